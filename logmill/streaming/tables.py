@@ -1,0 +1,35 @@
+"""Result tables that a micro-batch updates by writing only what it changed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from logmill.functions.logic import is_true
+from logmill.operators.groups import keep_last
+from logmill.sources.table import DELETED, WRITE_ORDER, Table
+
+
+def totals_table(spark: SparkSession, path: str, columns: str, key: Sequence[str]) -> Table:
+    """A table of counts, with ``columns`` in DDL, to which each change adds."""
+
+    def merge(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in rows.columns if name not in key]
+        return rows.unionByName(changes.drop(WRITE_ORDER)).groupBy(*key).agg(*totals)
+
+    return Table(spark, path, empty_schema=StructType.fromDDL(columns), merge=merge)
+
+
+def latest_table(spark: SparkSession, path: str, columns: str, key: Sequence[str]) -> Table:
+    """A table, with ``columns`` in DDL, in which a change replaces or deletes the row of its key.
+
+    A change that does both to one key replaces it.
+    """
+
+    def merge(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        states = rows.unionByName(changes, allowMissingColumns=True)
+        present = ~is_true(F.col(DELETED)) if DELETED in states.columns else F.lit(True)
+        return keep_last(states, key, [WRITE_ORDER, present]).where(present).drop(WRITE_ORDER)
+
+    return Table(spark, path, empty_schema=StructType.fromDDL(columns), merge=merge)
