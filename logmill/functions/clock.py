@@ -28,6 +28,16 @@ def parse_clock(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_LAYOUT), text.substr(1, 19).try_cast("timestamp_ntz"))
 
 
+def is_written_after(text: Column, moment: datetime) -> Column:
+    """True for text that ``parse_clock`` reads as later than ``moment``.
+
+    The layout sorts as time does. Comparing the text first reaches the file scan as a filter,
+    and spares nearly all rows the parsing.
+    """
+    written = f"{moment.replace(tzinfo=None).isoformat(timespec='seconds')}Z"
+    return (text > written) & parse_clock(text).isNotNull()
+
+
 def format_clock(time: Column) -> Column:
     """The text that ``parse_clock`` reads as ``time``."""
     return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("Z"))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators.groups import keep_first
-from logmill.operators.layout import rebalance
+from logmill.operators.layout import rebalance, stack_named
 from logmill.operators.merge import last_per_key, upsert
 from logmill.operators.rules import NotNull, Unique
 from logmill.operators.validation import distinct_passing, failing, tag
-from logmill.plans.cleaning import clean_logs, clean_logs_with_id, parse_timestamp, stamp, valid_logs
+from logmill.plans.cleaning import clean_log_pairs, clean_logs, parse_timestamp, stamp, valid_logs
 from logmill.plans.monitoring import load_date
 from logmill.plans.snapshots import merge_edits_win, merge_raw_wins
 from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
+from logmill.session import run_together
 from logmill.sources.parquet import replace_partitions, write_parquet
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import WRITE_ORDER, Table
@@ -38,7 +39,7 @@ def load_snapshot(
 
 def merge_snapshots(table: Table, raw: DataFrame, modified: DataFrame, run_time: datetime) -> None:
     """Clean both snapshots, and replace the table with their merge, in which the raw one wins."""
-    merged = merge_raw_wins(clean_logs(raw, run_time), clean_logs(modified, run_time), run_time)
+    merged = merge_raw_wins(clean_log_pairs(raw, modified, run_time), run_time)
     table.overwrite(merged, add_columns=True)
 
 
@@ -49,17 +50,20 @@ def sync_snapshots(
 
     Clean rows without a log_id can't be followed between snapshots, and go to ``set_aside``.
     """
-    raw_aside, modified_aside = (
-        clean_logs(snapshot.where(F.isnull("log_id")), run_time).withColumn("snapshot", F.lit(name))
+    keyless = {
+        name: clean_logs(snapshot.where(F.isnull("log_id")), run_time)
         for name, snapshot in (("raw", raw), ("modified", modified))
+    }
+    merged = merge_edits_win(clean_log_pairs(raw, modified, run_time), run_time)
+    run_together(
+        table.spark,
+        lambda: write_parquet(stack_named(keyless, "snapshot"), set_aside),
+        lambda: table.overwrite(merged, add_columns=True),
     )
-    write_parquet(raw_aside.unionByName(modified_aside), set_aside)
-    old, new = clean_logs_with_id(raw, run_time), clean_logs_with_id(modified, run_time)
-    table.overwrite(merge_edits_win(old, new, run_time), add_columns=True)
 
 
 def upsert_logs(table: Table, source: DataFrame) -> None:
-    """Update and insert by log_id. A merge that fails or is ambiguous leaves the table as it was."""
+    """Update and insert by log_id. A failed or ambiguous merge leaves the table as it was."""
     table.overwrite(upsert(table.read(), source, LOG_KEY))
 
 
@@ -75,10 +79,15 @@ def append_new_records(table: Table, feed: DataFrame, set_aside: str, run_time:
     no log_id go to ``set_aside``.
     """
     rules = [*row_rules(run_time), NotNull("null_log_id", "log_id")]
-    write_parquet(failing(tag(feed, rules)), set_aside)
-    first = keep_first(valid_logs(feed, run_time).dropna(subset="log_id"), LOG_KEY, DELIVERY_ORDER)
-    new = first.join(table.read().select("log_id").distinct(), "log_id", "left_anti")
-    table.append(stamp(new, "inserted", F.col("received_at")).drop(*DELIVERY_ORDER), add_columns=True)
+    keyed = valid_logs(feed, run_time).where(F.isnotnull("log_id"))
+    stored_ids = table.read().select("log_id").distinct()
+    new = keep_first(keyed, LOG_KEY, DELIVERY_ORDER).join(stored_ids, "log_id", "left_anti")
+    stamped = stamp(new, "inserted", F.col("received_at")).drop(*DELIVERY_ORDER)
+    run_together(
+        table.spark,
+        lambda: write_parquet(failing(tag(feed, rules)), set_aside),
+        lambda: table.append(stamped, add_columns=True),
+    )
 
 
 def daily_load_table(spark: SparkSession, path: str) -> Table:

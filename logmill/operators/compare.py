@@ -1,4 +1,4 @@
-"""Compare two tables, by whole rows or by key. Columns match by name and null equals null."""
+"""Compare two tables by whole rows. Columns match by name and null equals null."""
 
 from collections.abc import Sequence
 
@@ -23,14 +23,3 @@ def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 def subtract(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that equal no row of ``known``."""
     return count_copies(rows, known).where(F.col("right_copies") == 0).select(*rows.columns)
-
-
-def pair_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Line up two tables whose keys are unique and non-null.
-
-    The other columns come as the structs ``old`` and ``new``, null where a side lacks the key.
-    """
-    values = F.struct(*[name for name in old.columns if name not in key])
-    return old.select(*key, values.alias("old")).join(
-        new.select(*key, values.alias("new")), list(key), "full"
-    )

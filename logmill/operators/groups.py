@@ -2,12 +2,20 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
 
+def group_rows(rows: DataFrame, *key: Column | str) -> GroupedData:
+    """Group for aggregates that hold whole rows, which Spark computes by sorting.
+
+    A hash leads the key, so the sort compares one number instead of texts that begin alike.
+    """
+    return rows.groupBy(F.xxhash64(*key), *key)
+
+
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The row of each key that comes first in ``order``. Null is a key, and sorts first."""
     return _keep_one(rows, key, order, F.min_by)
@@ -42,5 +50,5 @@ def _keep_one(
     rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
     values = F.struct(*[name for name in rows.columns if name not in key])
-    chosen = rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row"))
+    chosen = group_rows(rows, *key).agg(pick(values, F.struct(*order)).alias("_row"))
     return chosen.select(*[name if name in key else f"_row.{name}" for name in rows.columns])

@@ -1,11 +1,22 @@
 """Arrange rows over partitions for later work or for writing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables. Columns match by name, and are null where a table lacks them."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def stack_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """All rows of the tables, each led by its table's name in ``column``."""
+    return stack(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+
+
 def spread_with_salt(
     rows: DataFrame, key: str, salts: int = 10, partitions: int | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.logic import true_names
@@ -39,20 +39,25 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def rule_scorecard(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: its ``violations``, their share, and how often it is the ``sole_cause``."""
-    alone = F.size(FAILED_RULES) == 1
-    scores = []
-    for rule in rules:
+    """For each rule, its ``violations``, how many it is the ``sole_cause`` of, and their share.
+
+    Rows are counted by their set of failed rules first, so the rules look at those few sets only.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    def score(rule: Rule) -> Column:
         broken = F.array_contains(FAILED_RULES, rule.name)
-        scores.append(
-            F.struct(
-                F.lit(rule.name).alias("rule"),
-                F.count_if(broken).alias("violations"),
-                F.count_if(broken & alone).alias("sole_cause"),
-                F.try_divide(F.count_if(broken), F.count("*")).alias("violation_share"),
-            )
+        return F.struct(
+            F.lit(rule.name).alias("rule"),
+            rows_where(broken).alias("violations"),
+            rows_where(broken & (F.size(FAILED_RULES) == 1)).alias("sole_cause"),
+            F.try_divide(rows_where(broken), F.sum("count")).alias("violation_share"),
         )
-    return tag(rows, rules).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+    verdicts = tag(rows, rules).groupBy(FAILED_RULES).count()
+    return verdicts.agg(F.array(*map(score, rules)).alias("scores")).select(F.inline("scores"))
 
 
 def offending_values(rows: DataFrame, rules: Sequence[RowRule], size: int) -> DataFrame:
@@ -70,7 +75,7 @@ def offending_values(rows: DataFrame, rules: Sequence[RowRule], size: int) -> Da
 
 
 def repeated_key_profile(rows: DataFrame, key: str) -> DataFrame:
-    """For each repeated key, its ``copies``, its distinct ``variants`` and the columns that differ."""
+    """Each repeated key with its ``copies``, distinct ``variants`` and differing columns."""
     differs = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in rows.columns

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from logmill.functions.clock import clock_literal, parse_clock
+from logmill.functions.clock import clock_literal, is_written_after, parse_clock
 from logmill.functions.text import is_blank
 
 
@@ -71,7 +71,8 @@ class RealTime(RowRule):
     """The time must be present, either typed or as text in the log layout."""
 
     def broken(self, rows: DataFrame) -> Column:
-        return F.isnull(_as_time(rows, self.column))
+        time = F.col(self.column)
+        return F.isnull(parse_clock(time) if _is_text(rows, self.column) else time)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,9 @@ class NotAfter(RowRule):
     limit: datetime
 
     def broken(self, rows: DataFrame) -> Column:
-        return _as_time(rows, self.column) > clock_literal(self.limit)
+        if _is_text(rows, self.column):
+            return is_written_after(F.col(self.column), self.limit)
+        return F.col(self.column) > clock_literal(self.limit)
 
 
 @dataclass(frozen=True)
@@ -125,6 +128,5 @@ def _rule_from(kind: str, **fields: Any) -> Rule:
     return RULE_KINDS[kind](**fields)
 
 
-def _as_time(rows: DataFrame, column: str) -> Column:
-    is_text = isinstance(rows.schema[column].dataType, StringType)
-    return parse_clock(F.col(column)) if is_text else F.col(column)
+def _is_text(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, StringType)

@@ -1,16 +1,18 @@
 """Apply quality rules to a table.
 
-``clean_rows`` gives the survivors alone, in one scan and one shuffle. When the rejected rows are
-wanted too, ``tag`` marks every row with the rules it fails, and ``passing``, ``failing`` and
-``violations`` all read from that one frame.
+``clean_rows`` gives the survivors alone, in one scan and one shuffle, and ``clean_pairs`` does so
+for two tables at once. When the rejected rows are wanted too, ``tag`` marks every row with the
+rules it fails, and ``passing``, ``failing`` and ``violations`` all read from that one frame.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.logic import any_null, any_of, is_true, true_names
+from logmill.operators.groups import group_rows
+from logmill.operators.layout import stack
 from logmill.operators.rules import RowRule, Rule, Unique
 from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
 
@@ -42,16 +44,13 @@ def tag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Single-row rules need no shuffle, so with only those it also works on a stream.
     """
     row_rules, unique_rules = _by_kind(rules)
-    tagged = rows.withColumn(FAILED_RULES, true_names(rule_tests(rows, row_rules)))
-    for rule in unique_rules:
-        repeated = _repeated_keys(rows, rule)
-        verdict = true_names({rule.name: F.isnotnull(KEY_ROWS)})
-        tagged = (
-            salted_join(tagged, repeated, rule.columns, "left", counts=repeated)
-            .withColumn(FAILED_RULES, F.concat(FAILED_RULES, verdict))
-            .drop(KEY_ROWS)
-        )
-    return tagged
+    tests, counted = rule_tests(rows, row_rules), rows
+    for number, rule in enumerate(unique_rules):
+        repeated, copies = _repeated_keys(rows, rule), f"_copies_{number}"
+        marks = repeated.withColumnRenamed(KEY_ROWS, copies)
+        counted = salted_join(counted, marks, rule.columns, "left", counts=repeated)
+        tests[rule.name] = F.isnotnull(copies)
+    return counted.select(*rows.columns, true_names(tests).alias(FAILED_RULES))
 
 
 def failing(tagged: DataFrame) -> DataFrame:
@@ -89,39 +88,40 @@ def clean_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if len(unique_rules) != 1:
         return passing(tag(rows, rules)).distinct()
     key = unique_rules[0].columns
-    keyless = any_null(key)
-    return (
-        rows.select(*key, _valid_row(rows, key, row_rules))
-        .groupBy(*key, F.when(keyless, F.col("_row")))
-        .agg(F.count("*").alias(KEY_ROWS), F.first("_row").alias("_row"))
-        .where(F.isnotnull("_row") & (keyless | (F.col(KEY_ROWS) == 1)))
-        .select(*_unpacked(rows, key))
-    )
+    packed = _clean_packed({"_row": rows}, key, row_rules)
+    return packed.select(*[name if name in key else f"_row.{name}" for name in rows.columns])
 
 
-def clean_keyed_rows(rows: DataFrame, key: Sequence[str], rules: Sequence[RowRule]) -> DataFrame:
-    """The valid rows whose key is present and on no other row.
+def clean_pairs(
+    old: DataFrame, new: DataFrame, key: Sequence[str], rules: Sequence[RowRule]
+) -> DataFrame:
+    """Clean two tables, in each of which ``key`` must be unique, and line up their rows by it.
 
-    The result is partitioned by ``key``, so joining two such frames takes no further shuffle.
+    The other columns come as the structs ``old`` and ``new``, null where that table has no clean
+    row for the key. Rows without a key match nothing. All this takes one shuffle, and no join.
     """
-    return (
-        rows.where(~any_null(key))
-        .select(*key, _valid_row(rows, key, rules))
-        .groupBy(*key)
-        .agg(F.count("*").alias(KEY_ROWS), F.first("_row").alias("_row"))
-        .where(F.isnotnull("_row") & (F.col(KEY_ROWS) == 1))
-        .select(*_unpacked(rows, key))
-    )
+    return _clean_packed({"old": old, "new": new.select(*old.columns)}, key, rules)
 
 
-def _valid_row(rows: DataFrame, key: Sequence[str], rules: Sequence[RowRule]) -> Column:
-    """Pack the other columns of a valid row. An invalid row brings only its key to the shuffle."""
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    return F.when(is_valid(rows, rules), values).alias("_row")
-
-
-def _unpacked(rows: DataFrame, key: Sequence[str]) -> list[str]:
-    return [name if name in key else f"_row.{name}" for name in rows.columns]
+def _clean_packed(
+    tables: Mapping[str, DataFrame], key: Sequence[str], rules: Sequence[RowRule]
+) -> DataFrame:
+    """Each key with its clean row in every table, as a struct under the table's name."""
+    keyless = any_null(key)
+    packed, survivors = [], []
+    for number, (name, rows) in enumerate(tables.items()):
+        values = F.struct(*[column for column in rows.columns if column not in key])
+        # An invalid row still counts as a repeat, but brings only its key to the shuffle.
+        row = F.when(is_valid(rows, rules), values)
+        packed.append(rows.select(*key, F.lit(number).alias("_table"), row.alias(name)))
+        alone = keyless | (F.count_if(F.col("_table") == number) == 1)
+        survivors.append(F.when(alone, F.first(name, ignorenulls=True)).alias(name))
+    return (
+        group_rows(stack(packed), *key, F.when(keyless, F.struct(*tables)))
+        .agg(*survivors)
+        .where(any_of(map(F.isnotnull, tables)))
+        .select(*key, *tables)
+    )
 
 
 def _repeated_keys(rows: DataFrame, rule: Unique) -> DataFrame:

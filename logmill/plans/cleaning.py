@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logmill.functions.clock import clock_literal, clock_seconds, parse_clock
 from logmill.functions.text import ascii_lower, ascii_upper
-from logmill.operators.groups import keep_first
+from logmill.operators.groups import group_rows
 from logmill.operators.validation import (
     FAILED_RULES,
-    clean_keyed_rows,
+    clean_pairs,
     clean_rows,
     is_valid,
     tag,
@@ -29,8 +29,7 @@ def parse_timestamp(logs: DataFrame) -> DataFrame:
 
 def valid_logs(raw: DataFrame, run_time: datetime) -> DataFrame:
     """The records that pass the nine single-row rules, parsed; repeats and other columns stay."""
-    parsed = parse_timestamp(raw)
-    return parsed.where(is_valid(parsed, row_rules(run_time)))
+    return parse_timestamp(raw.where(is_valid(raw, row_rules(run_time))))
 
 
 def clean_logs(raw: DataFrame, run_time: datetime) -> DataFrame:
@@ -38,9 +37,10 @@ def clean_logs(raw: DataFrame, run_time: datetime) -> DataFrame:
     return clean_rows(parse_timestamp(raw.select(*LOG_FIELDS)), log_rules(run_time))
 
 
-def clean_logs_with_id(raw: DataFrame, run_time: datetime) -> DataFrame:
-    """The clean records that have a log_id, partitioned by it."""
-    return clean_keyed_rows(parse_timestamp(raw.select(*LOG_FIELDS)), LOG_KEY, row_rules(run_time))
+def clean_log_pairs(raw: DataFrame, modified: DataFrame, run_time: datetime) -> DataFrame:
+    """Clean two snapshots and line them up by log_id, with the raw one as ``old``."""
+    old, new = (parse_timestamp(snapshot.select(*LOG_FIELDS)) for snapshot in (raw, modified))
+    return clean_pairs(old, new, LOG_KEY, row_rules(run_time))
 
 
 def log_violations(raw: DataFrame, run_time: datetime) -> DataFrame:
@@ -97,13 +97,19 @@ def keep_latest(raw: DataFrame, run_time: datetime) -> DataFrame:
     Ties go to the smallest values, field by field, with nulls last. Valid records without a
     log_id are all kept, identical ones once.
     """
-    order = [-clock_seconds(F.col("timestamp"))]
-    for name in LOG_FIELDS[2:]:
-        order += [F.isnull(name), F.col(name)]
-    valid = valid_logs(raw.select(*LOG_FIELDS), run_time).withColumn(
-        "_keyless_record", F.when(F.isnull("log_id"), F.struct(*LOG_FIELDS))
+    rank = F.struct(
+        -clock_seconds(F.col("timestamp")),
+        *("timestamp", "user_id", "action", "status", "ip_address"),
+        *(F.isnull("region"), "region"),
+        *(F.isnull("version"), "version"),
+    )
+    ranked = valid_logs(raw, run_time).select("log_id", rank.alias("_row"))
+    return (
+        group_rows(ranked, "log_id", F.when(F.isnull("log_id"), F.col("_row")))
+        .agg(F.min("_row").alias("_row"))
+        .select("log_id", "_row.*")
+        .select(*LOG_FIELDS)
     )
-    return keep_first(valid, ["log_id", "_keyless_record"], order).drop("_keyless_record")
 
 
 def repair(raw: DataFrame) -> DataFrame:
@@ -124,6 +130,6 @@ def repair_and_recheck(rejected: DataFrame, run_time: datetime) -> DataFrame:
     No repair touches log_id, so the verdict on repeats in the whole snapshot carries over.
     """
     repeats = F.array_intersect(FAILED_RULES, F.lit([UNIQUE_LOG_ID.name])).alias("_repeats")
-    repaired = repair(rejected.select(*LOG_FIELDS, F.struct(*LOG_FIELDS).alias("original"), repeats))
-    rechecked = tag(repaired, row_rules(run_time))
+    original = F.struct(*LOG_FIELDS).alias("original")
+    rechecked = tag(repair(rejected.select(*LOG_FIELDS, original, repeats)), row_rules(run_time))
     return rechecked.withColumn(FAILED_RULES, F.concat(FAILED_RULES, "_repeats")).drop("_repeats")

@@ -7,7 +7,7 @@ from logmill.functions.clock import parse_clock, unix_time
 from logmill.jobs import quality as jobs
 from logmill.operators import profile
 from logmill.operators.groups import sample_per_group
-from logmill.operators.layout import cluster_by, spread_with_salt
+from logmill.operators.layout import cluster_by, spread_with_salt, stack_named
 from logmill.operators.rules import rules_from_settings
 from logmill.operators.validation import violations
 from logmill.plans import cleaning
@@ -99,13 +99,12 @@ def cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both snapshots, how many rows each rule rejects, and how many it alone rejects."""
-
-    def scores(snapshot: str) -> DataFrame:
-        rows = read_table(spark, data_dir, f"{snapshot}_logs")
-        card = profile.rule_scorecard(rows, log_rules(RUN_TIME))
-        return card.select(F.lit(snapshot).alias("snapshot"), "*")
-
-    return scores("raw").unionByName(scores("modified"))
+    rules = log_rules(RUN_TIME)
+    cards = {
+        snapshot: profile.rule_scorecard(read_table(spark, data_dir, f"{snapshot}_logs"), rules)
+        for snapshot in ("raw", "modified")
+    }
+    return stack_named(cards, "snapshot")
 
 
 def quality_by_day_and_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill.jobs import loads
 from logmill.operators.compare import subtract
 from logmill.plans import snapshots
-from logmill.plans.cleaning import clean_logs, clean_logs_with_id, stamp
+from logmill.plans.cleaning import clean_log_pairs, clean_logs, stamp
 from logmill.queries.dataset import RUN_TIME, read_table, working_copy
 from logmill.record import LOG_FIELDS
 from logmill.sources.scratch import scratch_path
@@ -55,8 +55,7 @@ def snapshot_sync_edits_win(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new ids, lost ids and edited values between the clean snapshots."""
-    old, new = (clean_logs_with_id(rows, RUN_TIME) for rows in _snapshots(spark, data_dir))
-    return snapshots.change_log(old, new)
+    return snapshots.change_log(clean_log_pairs(*_snapshots(spark, data_dir), RUN_TIME))
 
 
 def snapshot_quality_shift(spark: SparkSession, data_dir: str) -> DataFrame:

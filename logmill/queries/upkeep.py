@@ -3,9 +3,9 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logmill.jobs import loads, maintenance
+from logmill.operators.layout import stack_named
 from logmill.operators.merge import merge_conflicts
 from logmill.plans.reports import daily_action_summary
 from logmill.queries.dataset import RUN_TIME, read_table, working_copy
@@ -69,8 +69,7 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     live = working_copy(stored)
     archive = Table(spark, scratch_path(spark, "archive"), empty_schema=stored.schema)
     maintenance.purge_expired(live, archive, RUN_TIME - RETENTION)
-    kept = live.read().select(F.lit("live").alias("location"), "*")
-    return kept.unionByName(archive.read().withColumn("location", F.lit("archive")))
+    return stack_named({"live": live.read(), "archive": archive.read()}, "location")
 
 
 def _stored_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

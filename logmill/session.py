@@ -1,10 +1,15 @@
-"""Scoped changes to a Spark session. The library otherwise leaves the caller's session alone."""
+"""Scoped uses of a Spark session. The library otherwise leaves the caller's session alone."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -35,6 +40,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that a narrow one doesn't leave the cluster idle.
+
+    All steps are waited for, even if one fails, so that none is still writing during a rerun.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -3,7 +3,7 @@
 Replacing one is not atomic. Data that must outlive a failed write belongs in a ``Table``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,16 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return _overwrite(rebalance(rows, column), path, [column], "dynamic")
 
 
+def empty_partitions(table: DataFrame, path: str, column: str, values: Iterable[object]) -> None:
+    """Take all rows out of the folders of ``values``, which ``replace_partitions`` can't do.
+
+    ``table`` gives the columns. The values must be plain in a folder name, as dates are.
+    """
+    present = set(Folder(table.sparkSession, path).names())
+    for name in sorted(present.intersection(f"{column}={value}" for value in values)):
+        write_parquet(table.drop(column).limit(0), f"{path}/{name}")
+
+
 def refuse_own_input(rows: DataFrame, path: str) -> None:
     """Raise if ``rows`` reads files below ``path``: overwriting would destroy them unread."""
     target = Folder(rows.sparkSession, path)

@@ -12,7 +12,7 @@ from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
 from logmill.session import cached
 from logmill.sources.table import DELETED, WRITE_ORDER, Table
-from logmill.streaming.job import DISK_STATE, StreamJob, bundle, track_groups, unbundle
+from logmill.streaming.job import BATCH_TIME, DISK_STATE, StreamJob, bundle, track_groups, unbundle
 
 
 class CleanLogStream(StreamJob):
@@ -38,7 +38,7 @@ class CleanLogStream(StreamJob):
             deliveries,
             ["log_id", keyless_record.alias("_keyless_record")],
             F.count("*").alias("copies"),
-            F.first(F.struct(*deliveries.columns)).alias("first"),
+            F.min_by(F.struct(*deliveries.columns), BATCH_TIME).alias("first"),
         )
         return bundle(deliveries=deliveries, records=records.drop("_keyless_record"))
 

@@ -1,7 +1,6 @@
 """Streams that take records in: parse and route JSON lines, and drop redeliveries."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from logmill.functions.clock import format_clock
 from logmill.functions.json_text import whole_object
+from logmill.operators.layout import stack_named
 from logmill.operators.validation import FAILED_RULES, failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, RAW_SCHEMA, row_rules
@@ -28,8 +28,9 @@ class JsonIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, run_time: datetime):
         super().__init__(spark, folder)
         self.run_time = run_time
+        tagged_columns = f"{RAW_SCHEMA.toDDL()}, {FAILED_RULES} array<string>"
         self.accepted = self._table("accepted", CLEAN_SCHEMA.toDDL(), "region")
-        self.rejected = self._table("rejected", f"{RAW_SCHEMA.toDDL()}, {FAILED_RULES} array<string>")
+        self.rejected = self._table("rejected", tagged_columns)
         self.malformed = self._table("malformed", "payload string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -46,16 +47,13 @@ class JsonIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Every line with its ``route`` and its log fields as text."""
+        as_written = format_clock(F.col("timestamp"))
         routes = {
-            "accepted": self.accepted.read().withColumn("timestamp", format_clock(F.col("timestamp"))),
+            "accepted": self.accepted.read().withColumn("timestamp", as_written),
             "rejected": self.rejected.read(),
-            "malformed": self.malformed.read().withColumns(dict.fromkeys(LOG_FIELDS, F.lit(None))),
+            "malformed": self.malformed.read(),
         }
-        labelled = [
-            rows.select("line_id", F.lit(route).alias("route"), *LOG_FIELDS)
-            for route, rows in routes.items()
-        ]
-        return reduce(DataFrame.unionByName, labelled)
+        return stack_named(routes, "route").select("line_id", "route", *LOG_FIELDS)
 
     def _table(self, name: str, columns: str, *partition_by: str) -> Table:
         schema = StructType.fromDDL(f"{_LINE_COLUMNS}, {columns}")

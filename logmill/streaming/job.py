@@ -2,15 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logmill.operators.layout import stack
 from logmill.session import cached, session_settings
 
+# Within ``track_groups``: when the micro-batch that brought a row began.
+BATCH_TIME = "_batch_time"
+
 # For state that grows with the feed, and so must live on the executors' disks, not their heaps.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +49,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, partitions: int | None = None, **trigger: Any
+    ) -> StreamingQuery:
         """Start or resume the job; ``trigger`` takes the arguments of Spark's ``trigger``.
 
         ``partitions`` replaces the session's number of shuffle partitions. For a job with state
@@ -93,18 +98,17 @@ def track_groups(stream: DataFrame, key: Sequence[Column | str], *aggregates: Co
     In a stream the current time is the batch's start, which is saved and used again on a repeat.
     """
     return (
-        stream.withColumn("_batch", F.current_timestamp())
+        stream.withColumn(BATCH_TIME, F.current_timestamp())
         .groupBy(*key)
-        .agg(F.first("_batch").alias("_batch"), *aggregates)
-        .withColumn("is_new", F.col("_batch") == F.current_timestamp())
-        .drop("_batch")
+        .agg(F.min(BATCH_TIME).alias(BATCH_TIME), *aggregates)
+        .withColumn("is_new", F.col(BATCH_TIME) == F.current_timestamp())
+        .drop(BATCH_TIME)
     )
 
 
 def bundle(**streams: DataFrame) -> DataFrame:
     """Carry several outputs of one source through a single query; ``unbundle`` parts them again."""
-    packed = [stream.select(F.struct("*").alias(name)) for name, stream in streams.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), packed)
+    return stack(stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
 
 
 def unbundle(batch: DataFrame, name: str) -> DataFrame:
