@@ -7,6 +7,7 @@ short and lets the work survive lost executors.
 """
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,8 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     memberships = materialize(memberships, "memberships")
     hubs = _shared_links(memberships)
-    shared = materialize(salted_join(memberships, hubs, ["link"], "left_semi", counts=hubs), "links")
+    shared = salted_join(memberships, hubs, ["link"], "left_semi", counts=hubs)
+    shared = materialize(shared, "links")
     hot = {side: _hot_counts(shared, side) for side in ("member", "link")}
 
     def cross(rows: DataFrame, reached: DataFrame, start: str, end: str) -> DataFrame:
@@ -92,30 +94,45 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     itself. A constant share of the nodes vanishes at each step, even on a long chain.
     """
     edges = materialize(edges, "edges")
-    merges: list[DataFrame] = []
+    steps: list[_Contraction] = []
     while edge_count := edges.count():
-        merged = materialize(_lowest_neighbours(edges, seed=len(merges)), "merges")
-        merges.append(merged)
+        merges = materialize(_lowest_neighbours(edges, seed=len(steps)), "merges")
+        steps.append(_Contraction(merges, may_be_hot=edge_count > skew.ROWS_PER_SALT))
+        edges = materialize(steps[-1].contract(edges), "edges")
+    if not steps:
+        return edges.toDF("node", "root")
+
+    roots = steps.pop().merges.select("node", "root")
+    for step in reversed(steps):
+        roots = step.expand(roots)
+    return materialize(roots, "roots")
+
+
+class _Contraction(NamedTuple):
+    """One step: ``merges`` has each ``node``, the ``root`` it merges into, and its degree."""
+
+    merges: DataFrame
+    may_be_hot: bool
+
+    def contract(self, edges: DataFrame) -> DataFrame:
+        """The edges that are left between the merged nodes."""
         for end in ("a", "b"):
-            new_names = merged.withColumnRenamed("node", end)
-            degrees = new_names if edge_count > skew.ROWS_PER_SALT else None
-            renamed = salted_join(edges, new_names, [end], "inner", counts=degrees)
+            new_names = self.merges.withColumnRenamed("node", end)
+            renamed = salted_join(edges, new_names, [end], "inner", counts=self._degrees(end))
             edges = renamed.withColumn(end, F.col("root")).select("a", "b")
-        between = edges.where(F.col("a") != F.col("b"))
-        ordered = between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.distinct(), "edges")
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
-    if not merges:
-        return edges.toDF("node", "root")
-    roots = merges.pop().select("node", "root")
-    for merged in reversed(merges):
+    def expand(self, roots: DataFrame) -> DataFrame:
+        """Hand the final roots of the merged nodes down to the nodes that merged into them."""
         # No more nodes merge into a root than it has neighbours.
-        degrees = merged.select(F.col("node").alias("root"), KEY_ROWS)
+        sizes = self._degrees("root")
         onward = roots.toDF("root", "_final")
-        roots = salted_join(merged, onward, ["root"], "left", counts=degrees).select(
-            "node", F.coalesce("_final", "root").alias("root")
-        )
-    return materialize(roots, "roots")
+        joined = salted_join(self.merges, onward, ["root"], "left", counts=sizes)
+        return joined.select("node", F.coalesce("_final", "root").alias("root"))
+
+    def _degrees(self, key: str) -> DataFrame | None:
+        return self.merges.select(F.col("node").alias(key), KEY_ROWS) if self.may_be_hot else None
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

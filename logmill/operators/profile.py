@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logmill.functions.logic import true_names
 from logmill.functions.text import is_blank
 from logmill.operators.groups import top_per_group
+from logmill.operators.layout import stack_named
 from logmill.operators.rules import RowRule, Rule, Unique
 from logmill.operators.validation import FAILED_RULES, offenders, rule_tests, tag
 
@@ -18,10 +19,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     All columns share one scan. Among equally common values the first by code point is given.
     """
     value, copies = F.col("value"), F.col("copies")
-    as_text = [F.col(name).cast("string") for name in rows.columns]
     counted = (
-        rows.select(*as_text)
-        .unpivot([], rows.columns, "column_name", "value")
+        _cells(rows, rows.columns)
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("copies"))
         .unionByName(_no_values(rows.sparkSession, rows.columns), allowMissingColumns=True)
@@ -38,6 +37,34 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def distribution_drift(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each column, how far its mix of values has moved between two tables; null is a value.
+
+    ``moved_share`` is the share of rows that would have to change for the mixes to agree (the
+    total variation distance). ``top_value`` is the value whose share changed most.
+    """
+    tables = {"before": before, "after": after}
+    shares = {
+        side: F.try_divide(side, rows.agg(F.count("*")).scalar()) for side, rows in tables.items()
+    }
+    change = F.abs(F.col("after") - F.col("before"))
+    top = F.min(F.struct((-change).alias("rank"), "value", *tables))
+    return (
+        stack_named({side: _cells(rows, columns) for side, rows in tables.items()}, "side")
+        .groupBy("column_name", "value")
+        .agg(*[F.count_if(F.col("side") == side).alias(side) for side in tables])
+        .withColumns(shares)
+        .groupBy("column_name")
+        .agg(
+            (F.sum(change) / 2).alias("moved_share"),
+            F.count_if(F.col("before") == 0).alias("new_values"),
+            F.count_if(F.col("after") == 0).alias("lost_values"),
+            top["value"].alias("top_value"),
+            *[top[side].alias(f"share_{side}") for side in tables],
+        )
+    )
+
+
 def rule_scorecard(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """For each rule, its ``violations``, how many it is the ``sole_cause`` of, and their share.
 
@@ -94,6 +121,12 @@ def repeated_key_profile(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One (column_name, value) row for every value of the columns, as text."""
+    as_text = rows.select(*[F.col(name).cast("string") for name in columns])
+    return as_text.unpivot([], list(columns), "column_name", "value")
+
+
 def _no_values(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
     """A zero count for each column, so that the columns of an empty table are listed too."""
     names = F.explode(F.lit(list(columns))).alias("column_name")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR, period_index
 from logmill.functions.logic import any_null, is_true
+from logmill.operators.layout import stack
 from logmill.operators.skew import key_counts, salted_join
 
 SLICE = "_slice"
@@ -95,30 +96,28 @@ def as_of_join(
         frame = frame.rowsBetween(Window.unboundedPreceding, upto)
         return {name: F.last(name, ignorenulls=True).over(frame) for name in values}
 
-    events = (
-        rows.select(*instant, F.lit(True).alias(_ASKED))
-        .unionByName(facts, allowMissingColumns=True)
+    asked = F.max(_ASKED).alias(_ASKED)
+    per_instant = (
+        stack([rows.select(*instant, F.lit(True).alias(_ASKED)), facts])
         .where(~any_null(instant))
+        .groupBy(*instant)
+        .agg(asked, *[nearest(name).alias(name) for name in values])
         .withColumn(SLICE, period_index(F.col(time), HOUR))
     )
-    asked = F.max(_ASKED).alias(_ASKED)
-    per_instant = events.groupBy(*instant, SLICE).agg(
-        asked, *[nearest(name).alias(name) for name in values]
-    )
     closing_values = [
         nearest(F.when(F.isnotnull(name), F.struct(time, name)))[name].alias(name)
         for name in values
     ]
     # What a slice inherits from those before it enters as a row without a time, which sorts first.
     inherited = (
-        events.groupBy(*key, SLICE)
+        per_instant.groupBy(*key, SLICE)
         .agg(asked, *closing_values)
         .withColumns(carry(key, SLICE, -1))
         .where(_ASKED)
         .drop(_ASKED)
     )
     answers = (
-        per_instant.unionByName(inherited, allowMissingColumns=True)
+        stack([per_instant, inherited])
         .withColumns(carry([*key, SLICE], time, -1 if strict else 0))
         .where(_ASKED)
         .select(*instant, *values)

@@ -44,13 +44,17 @@ def tag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Single-row rules need no shuffle, so with only those it also works on a stream.
     """
     row_rules, unique_rules = _by_kind(rules)
-    tests, counted = rule_tests(rows, row_rules), rows
-    for number, rule in enumerate(unique_rules):
-        repeated, copies = _repeated_keys(rows, rule), f"_copies_{number}"
-        marks = repeated.withColumnRenamed(KEY_ROWS, copies)
-        counted = salted_join(counted, marks, rule.columns, "left", counts=repeated)
-        tests[rule.name] = F.isnotnull(copies)
-    return counted.select(*rows.columns, true_names(tests).alias(FAILED_RULES))
+    # Tagging ahead of the join lets the shuffle leave out columns that only the rules read.
+    tagged = rows.withColumn(FAILED_RULES, true_names(rule_tests(rows, row_rules)))
+    for rule in unique_rules:
+        repeated = _repeated_keys(rows, rule)
+        verdict = true_names({rule.name: F.isnotnull(KEY_ROWS)})
+        tagged = (
+            salted_join(tagged, repeated, rule.columns, "left", counts=repeated)
+            .withColumn(FAILED_RULES, F.concat(FAILED_RULES, verdict))
+            .drop(KEY_ROWS)
+        )
+    return tagged
 
 
 def failing(tagged: DataFrame) -> DataFrame:

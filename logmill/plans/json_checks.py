@@ -50,7 +50,7 @@ def schema_drift(lines: DataFrame, expected: Sequence[str] = LOG_FIELDS) -> Data
         .select("date", F.inline(_problems(F.col("_fields"), expected)), "line_count")
         .groupBy("date", "field", "problem")
         .agg(F.sum("line_count").alias("line_count"))
-        .join(F.broadcast(lines_per_date), "date")
+        .join(lines_per_date, "date")
         .withColumn("line_share", F.col("line_count") / F.col("_lines"))
         .drop("_lines")
     )
@@ -106,7 +106,7 @@ def _problems(fields: Column, expected: Sequence[str]) -> Column:
 
 
 def _file_shape(content: Column) -> Column:
-    """The first shape that fits, with its number of records. Later shapes are tried only if needed."""
+    """The first shape that fits, with its number of records. Later ones are not even tried."""
 
     def fits(shape: str, records: Column) -> Column:
         entry = F.struct(F.lit(shape).alias("shape"), records.cast("long").alias("records"))

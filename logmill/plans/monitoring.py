@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions.addresses import address_kind
 from logmill.functions.clock import parse_clock
 from logmill.functions.logic import is_true
 from logmill.operators.validation import FAILED_RULES, is_valid, tag
@@ -36,6 +37,26 @@ def rejections_by_day_and_version(raw: DataFrame, run_time: datetime) -> DataFra
     )
 
 
+def address_formats(raw: DataFrame, run_time: datetime) -> DataFrame:
+    """Count rows and distinct addresses by the kind of address.
+
+    The rules ask only that an address be there, so ``valid_rows`` shows what they let through.
+    """
+    return (
+        raw.groupBy("ip_address")
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(is_valid(raw, row_rules(run_time))).alias("valid_rows"),
+        )
+        .groupBy(address_kind(F.col("ip_address")).alias("address_kind"))
+        .agg(
+            F.count("ip_address").alias("addresses"),
+            F.sum("total_rows").alias("total_rows"),
+            F.sum("valid_rows").alias("valid_rows"),
+        )
+    )
+
+
 def load_verdicts(feed: DataFrame, run_time: datetime, max_invalid_percent: float) -> DataFrame:
     """One row per daily load, ``passed`` if few enough of its deliveries are invalid."""
     return (

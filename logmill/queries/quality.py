@@ -11,7 +11,7 @@ from logmill.operators.layout import cluster_by, spread_with_salt, stack_named
 from logmill.operators.rules import rules_from_settings
 from logmill.operators.validation import violations
 from logmill.plans import cleaning
-from logmill.plans.monitoring import rejections_by_day_and_version
+from logmill.plans.monitoring import address_formats, rejections_by_day_and_version
 from logmill.queries.dataset import RUN_TIME, read_table
 from logmill.record import LOG_ZONE, log_rules, row_rules
 from logmill.sources.scratch import scratch_path
@@ -134,6 +134,18 @@ def duplicate_id_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.repeated_key_profile(_raw(spark, data_dir), "log_id")
 
 
+def address_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows by kind of address, which shows the malformed ones that pass the rules."""
+    return address_formats(_raw(spark, data_dir), RUN_TIME)
+
+
+def value_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the valid feed differs from the log table in its mix of values, which no rule sees."""
+    stored = read_table(spark, data_dir, "stored_logs")
+    feed = cleaning.valid_logs(read_table(spark, data_dir, "log_feed"), RUN_TIME)
+    return profile.distribution_drift(stored, feed, ["action", "status", "region", "version"])
+
+
 def orders_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a table of another schema, ``orders``, with rules given as settings."""
     orders, rules = read_table(spark, data_dir, "orders"), rules_from_settings(ORDER_RULES)

@@ -129,3 +129,25 @@ UNION ALL SELECT o_orderkey, 'duplicate_order' FROM orders a WHERE EXISTS (
     FROM orders b WHERE b.o_custkey = a.o_custkey AND b.o_orderdate = a.o_orderdate
         AND b.o_orderkey <> a.o_orderkey)
 """
+
+VALUE_DRIFT = " UNION ALL ".join(
+    f"""(
+    WITH stored AS (
+        SELECT {column} AS value, count(*) / sum(count(*)) OVER () AS share
+        FROM stored_logs GROUP BY 1
+    ), feed AS (
+        SELECT {column} AS value, count(*) / sum(count(*)) OVER () AS share
+        FROM {valid("log_feed")} GROUP BY 1
+    ), shares AS (
+        SELECT coalesce(s.value, f.value) AS top_value,
+            coalesce(s.share, (SELECT 0 FROM stored LIMIT 1)) AS share_before,
+            coalesce(f.share, (SELECT 0 FROM feed LIMIT 1)) AS share_after
+        FROM stored s FULL JOIN feed f ON s.value IS NOT DISTINCT FROM f.value
+    )
+    SELECT '{column}' AS column_name,
+        sum(abs(share_after - share_before)) OVER () / 2 AS moved_share,
+        count(*) FILTER (share_before = 0) OVER () AS new_values,
+        count(*) FILTER (share_after = 0) OVER () AS lost_values, *
+    FROM shares ORDER BY abs(share_after - share_before) DESC, top_value NULLS FIRST LIMIT 1)"""
+    for column in ("action", "status", "region", "version")
+)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,25 @@ class DatabaseTable:
         counted = self.spark.read.jdbc(self.database.url, query, properties=self._options())
         return int(counted.first()[0])
 
+    def create_view(self, name: str, column: str, value: str) -> None:
+        """Give the database a view of the rows whose text ``column`` is the plain word ``value``.
+
+        A view of that name that exists is left as it is, with its grants and dependants.
+        """
+        if not value.isalnum():
+            raise ValueError(f"{value!r} is not a plain word")
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll(self._options())
+        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
+        with closing(connection):
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            if not catalog.getTables(None, connection.getSchema(), stored_name, None).next():
+                # Unlike =, LIKE works on long text types and never ignores trailing spaces.
+                rows = f"SELECT * FROM {self.name} WHERE \"{column}\" LIKE '{value}'"
+                connection.createStatement().execute(f"CREATE VIEW {name} AS {rows}")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(truncate=True, numPartitions=self.database.connections)
         writer.jdbc(self.database.url, self.name, mode, self._options())

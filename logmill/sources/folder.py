@@ -43,8 +43,8 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._below(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        draft = self._below(f".draft-{name}")
+        stream = self._fs.create(draft, True)
         try:
             stream.write(text.encode())
         finally:

@@ -3,9 +3,10 @@
 import os
 import re
 import tempfile
+from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ from logmill.functions.json_text import (
     is_whole_object,
     whole_object,
 )
+from logmill.session import session_settings
 from logmill.sources.folder import Folder
 from logmill.sources.scratch import scratch_path
 
@@ -34,7 +36,7 @@ def read_json(
 
 
 def parse_files(files: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Read each text in ``column`` as ``read_json`` reads a whole file, keeping the other columns."""
+    """Read each text in ``column`` as ``read_json`` reads a whole file; other columns are kept."""
     text = F.col(column)
     unreadable = F.when(~is_white_space(text), F.array(F.lit(None).cast(schema)))
     records = F.coalesce(first_value_records(text, schema), unreadable)
@@ -51,11 +53,18 @@ def parse_lines_inferred(lines: DataFrame, column: str) -> DataFrame:
     """Parse the texts that are one complete JSON object, with a schema inferred from them all.
 
     Spark infers schemas only from files, so the objects pass through scratch space as JSON Lines.
+    The other columns are kept. Spark can't tell apart names that differ only in case, so a field
+    gets underscores appended until its name is free.
     """
-    path = scratch_path(lines.sparkSession, "json-lines")
+    spark, kept = lines.sparkSession, _other_columns(lines, column)
+    path = scratch_path(spark, "json-lines")
     objects = lines.where(is_whole_object(F.col(column)))
-    objects.select(F.translate(column, "\r\n", "  ")).write.text(path)
-    return read_json(lines.sparkSession, path, None, whole_files=False)
+    objects.select(F.regexp_replace(column, "[\r\n]", " ")).write.text(path)
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        schema = read_json(spark, path, None, whole_files=False).schema
+    record = F.from_json(column, schema, STRICT_JSON)
+    parsed = objects.select(*kept, F.inline(F.array(record)))
+    return parsed.toDF(*_free_names(parsed.columns))
 
 
 def unpack_files(files: DataFrame, path: str) -> None:
@@ -77,7 +86,7 @@ def _write_to_mount(files: DataFrame, root: str) -> None:
     longer than writing it.
     """
 
-    def write(rows) -> None:
+    def write(rows: Iterable[Row]) -> None:
         for file_id, snapshot, content in rows:
             name = re.sub(r"[^\w\x80-\U0010ffff]", lambda char: f"%{ord(char[0]):02X}", snapshot)
             folder = os.path.join(root, f"snapshot={name or '__HIVE_DEFAULT_PARTITION__'}")
@@ -92,3 +101,13 @@ def _write_to_mount(files: DataFrame, root: str) -> None:
 
 def _other_columns(rows: DataFrame, column: str) -> list[str]:
     return [name for name in rows.columns if name != column]
+
+
+def _free_names(names: Iterable[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        free = name
+        while free.lower() in taken:
+            free += "_"
+        taken[free.lower()] = free
+    return list(taken.values())

@@ -1,8 +1,9 @@
 """A Parquet table, addressed by path, on which a write takes full effect or none.
 
-Each write goes to a new numbered folder, and counts once its schema file is in place. The table
-is its last complete overwrite plus the complete writes after it. So a failed write leaves the
-earlier rows readable, and a job may overwrite a table with rows that it reads from that table.
+Spark writes each time to a new numbered folder, which counts once a receipt with its schema is in
+``_complete``. The table is its last complete overwrite plus the complete writes after it. So a
+failed write leaves the earlier rows readable, and a job may overwrite a table with rows that it
+reads from that table.
 """
 
 import json
@@ -23,7 +24,7 @@ WRITE_ORDER = "_write"
 # Optional on changes: true on a row that takes its key out of the table.
 DELETED = "_deleted"
 
-_SCHEMA_FILE = "_schema.json"
+_RECEIPTS = "_complete"
 _WRITE_NAME = re.compile(rf"{WRITE_ORDER}=(\d+)-(overwrite|append|change)-([\w.-]*)", re.ASCII)
 
 
@@ -76,7 +77,7 @@ class Table:
         rows = scan([write for write in writes if write.kind != "change"]).drop(WRITE_ORDER)
         if changes := [write for write in writes if write.kind == "change"]:
             if self.merge is None:
-                raise ValueError(f"{self.path} has unmerged changes; open it with its merge function")
+                raise ValueError(f"{self.path} has unmerged changes; give its merge function")
             rows = self.merge(rows, scan(changes))
         return rows.drop(DELETED)
 
@@ -108,26 +109,26 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label is complete."""
-        return bool(self._labelled(label))
+        return label in self.labels()
 
     def labels(self) -> list[str]:
         """The labels of the complete writes, oldest first."""
-        return [write.label for write in self._writes() if write.label and self._is_complete(write)]
+        return [write.label for write in self._complete_writes() if write.label]
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
-        writes = self._labelled(label)
+        writes = [write for write in self._complete_writes() if write.label == label]
         if not writes:
             raise KeyError(label)
         return self._scan(writes, self._schema(writes)).drop(WRITE_ORDER)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes. Their Parquet files may be cleared away."""
-        current = self._current_writes()
-        return [f"{self.path}/{write.name}" for write in self._writes() if write not in current]
+        """The folders of replaced and failed writes, which may go while no job uses the table."""
+        unused = set(_writes_in(self._folder)) - set(self._current_writes())
+        return [f"{self.path}/{write.name}" for write in sorted(unused)]
 
     def _write(self, kind: str, rows: DataFrame, label: str, add_columns: bool) -> None:
-        number = max((int(write.number) for write in self._writes()), default=0) + 1
+        number = max((int(write.number) for write in _writes_in(self._folder)), default=0) + 1
         name = f"{WRITE_ORDER}={number:010d}-{kind}-{label}"
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
@@ -136,7 +137,7 @@ class Table:
         if schema := self._schema(self._current_writes()):
             rows = _conform(rows, schema, add_columns)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        self._folder.write_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
+        self._receipts.write_text(name, rows.schema.json())
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         if not writes:
@@ -148,34 +149,27 @@ class Table:
     def _schema(self, writes: list[_Write]) -> StructType | None:
         if not writes:
             return self.empty_schema
-        stored = self._folder.read_text(f"{writes[-1].name}/{_SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(stored))
+        return StructType.fromJson(json.loads(self._receipts.read_text(writes[-1].name)))
 
     def _current_writes(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.insert(0, write)
-            if write.kind == "overwrite":
-                break
-        return current
+        writes = self._complete_writes()
+        overwrites = [place for place, write in enumerate(writes) if write.kind == "overwrite"]
+        return writes[max(overwrites, default=0) :]
 
     def _unmerged(self) -> int:
         return sum(write.kind == "change" for write in self._current_writes())
 
-    def _labelled(self, label: str) -> list[_Write]:
-        return [w for w in self._writes() if w.label == label and self._is_complete(w)]
-
-    def _writes(self) -> list[_Write]:
-        matches = map(_WRITE_NAME.fullmatch, self._folder.names())
-        return [_Write(match[0], *match.groups()) for match in matches if match]
-
-    def _is_complete(self, write: _Write) -> bool:
-        return self._folder.exists(f"{write.name}/{_SCHEMA_FILE}")
+    def _complete_writes(self) -> list[_Write]:
+        return _writes_in(self._receipts)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @cached_property
+    def _receipts(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/{_RECEIPTS}")
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
@@ -183,6 +177,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _writes_in(folder: Folder) -> list[_Write]:
+    matches = map(_WRITE_NAME.fullmatch, folder.names())
+    return [_Write(match[0], *match.groups()) for match in matches if match]
+
+
 def _conform(rows: DataFrame, schema: StructType, add_columns: bool) -> DataFrame:
     """Give ``rows`` the table's columns in the table's order, followed by any new ones."""
     given = dict(rows.dtypes)

@@ -15,6 +15,8 @@ from logmill.queries import (
     publishing_sql,
     quality,
     quality_sql,
+    reliability,
+    reliability_sql,
     reports,
     reports_sql,
     security,
@@ -67,6 +69,7 @@ QUERIES_AND_SQL = {
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.top_offending_values: quality_sql.TOP_OFFENDING_VALUES,
     quality.duplicate_id_diagnosis: quality_sql.REPEATED_ID_PROFILE,
+    quality.value_distribution_drift: quality_sql.VALUE_DRIFT,
     quality.orders_rule_check: quality_sql.ORDER_VIOLATIONS,
     reports.report_suite: reports_sql.STACKED_REPORTS,
     reports.clean_region_status: reports_sql.CLEAN_REGION_STATUS,
@@ -115,6 +118,10 @@ QUERIES_AND_SQL = {
     security.failed_login_bursts: security_sql.FAILED_LOGIN_BURSTS,
     security.linked_user_groups: security_sql.LINKED_USER_GROUPS,
     security.suspect_address_reach: security_sql.SUSPECT_ADDRESS_REACH,
+    reliability.region_outages: reliability_sql.REGION_OUTAGES,
+    reliability.release_regressions: reliability_sql.RELEASE_REGRESSIONS,
+    reliability.crash_hotspots: reliability_sql.CRASH_HOTSPOTS,
+    reliability.peak_concurrent_sessions: reliability_sql.PEAK_CONCURRENT_SESSIONS,
     streams.stream_json_ingest: streams_sql.ROUTED_LINES,
     streams.stream_file_summary: streams_sql.FILE_SUMMARY,
     streams.stream_clean_logs: streams_sql.CLEAN_FEED,
