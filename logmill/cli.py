@@ -2,20 +2,25 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logmill.jobs import loads, maintenance, publishing, quality
 from logmill.jobs.etl import EtlSettings, run_etl
-from logmill.jobs.loads import apply_daily_loads, daily_load_table
-from logmill.jobs.maintenance import purge_expired
-from logmill.jobs.quality import check_table, run_quality_on_files
 from logmill.operators.rules import rules_from_settings
-from logmill.record import LOG_ZONE, current_run_time
+from logmill.queries.catalog import all_queries
+from logmill.queries.dataset import RUN_TIME_SETTING
+from logmill.record import LOG_ZONE, RAW_SCHEMA, current_run_time
+from logmill.session import session_settings
 from logmill.sources.database import Database
+from logmill.sources.json_files import read_json
 from logmill.sources.table import Table
+from logmill.streaming.catalog import STREAMS, StreamSettings
+
+Job = Callable[[SparkSession, argparse.Namespace], dict]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -32,7 +37,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> dict:
         modified_input=args.modified,
         output=args.output,
         merged_table=args.table,
-        database=Database(args.jdbc_url, args.jdbc_options, args.connections),
+        database=_database(args),
         run_time=args.run_time,
         whole_files=not args.json_lines,
     )
@@ -46,38 +51,92 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> dict:
     }
 
 
+def _summary(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Add the total and failed counts of the database's clean logs to its summary table."""
+    database = _database(args)
+    summary = publishing.summary_table(spark, database)
+    publishing.define_views(publishing.clean_logs_table(spark, database).read())
+    publishing.append_log_summary(summary)
+    return {"summary_rows": summary.count()}
+
+
 def _quality(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Validate one JSON snapshot, and write its clean rows, quarantine and counts."""
     whole_files = not args.json_lines
-    run = run_quality_on_files(spark, args.input, args.output, args.run_time, whole_files)
+    run = quality.run_quality_on_files(spark, args.input, args.output, args.run_time, whole_files)
     return _only_row(run.counts)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Check any Parquet table against the rules in a JSON file."""
     rows = spark.read.parquet(args.input)
-    accepted, rejected = check_table(rows, rules_from_settings(args.rules), args.output)
+    accepted, rejected = quality.check_table(rows, rules_from_settings(args.rules), args.output)
     return {"accepted_rows": accepted.count(), "rejected_rows": rejected.count()}
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Mend the rejected records of a JSON snapshot, and write those that are now clean."""
+    sorting = quality.replay_quarantine(_snapshot(spark, args), args.output, args.run_time)
+    return {"recovered_rows": sorting.accepted.count(), "rejected_rows": sorting.rejected.count()}
+
+
+def _gate(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Publish the daily loads of a Parquet feed that have few invalid rows, and hold the rest."""
+    feed = spark.read.parquet(args.feed)
+    verdicts = quality.gate_daily_loads(feed, args.output, args.run_time, args.max_invalid_percent)
+    return {"loads": [load.asDict() for load in verdicts.orderBy("load_date").collect()]}
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Upsert the clean rows of a JSON snapshot into the log table."""
+    table = Table(spark, args.table)
+    loads.upsert_snapshot(table, _snapshot(spark, args), args.run_time)
+    return {"table_rows": table.read().count()}
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Upsert the daily loads of a Parquet feed that the log table hasn't had yet."""
-    table, feed = daily_load_table(spark, args.table), spark.read.parquet(args.feed)
-    return {"applied_loads": apply_daily_loads(table, feed, args.quarantine, args.run_time)}
+    table, feed = Table(spark, args.table), spark.read.parquet(args.feed)
+    return {"applied_loads": loads.apply_daily_loads(table, feed, args.quarantine, args.run_time)}
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Reload the dates that a JSON snapshot covers, in Parquet folders by date."""
+    table = maintenance.backfill_dates(_snapshot(spark, args), args.output, args.run_time)
+    return {"table_rows": table.count()}
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Move the logs past their retention from the log table to an archive."""
-    cutoff = args.run_time - timedelta(days=args.days)
-    purge_expired(Table(spark, args.table), Table(spark, args.archive), cutoff)
-    return {"cutoff": cutoff}
+    live, cutoff = Table(spark, args.table), args.run_time - timedelta(days=args.days)
+    maintenance.purge_expired(live, Table(spark, args.archive), cutoff)
+    return {"cutoff": cutoff, "unused_folders": live.unused_folders()}
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Start or resume a streaming job on the files that arrive in a folder."""
+    settings = StreamSettings(args.output, args.table or f"{args.output}/table", args.run_time)
+    stream = STREAMS[args.name]
+    job, source = stream.new_job(spark, settings), stream.watch(spark, args.input)
+    if args.every:
+        job.start(source, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(source)
+    return {"table_rows": job.result().count()}
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Run a ready-made query on a dataset folder, and write its result to a new Parquet folder."""
+    with session_settings(spark, {RUN_TIME_SETTING: args.run_time.isoformat()}):
+        all_queries()[args.name](spark, args.data).write.parquet(args.output)
+    return {"rows": spark.read.parquet(args.output).count()}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logmill", description="Run a job on application logs.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, job: Job, *paths: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         for path in paths:
@@ -85,35 +144,71 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     etl = command("etl", _etl, "raw", "modified", "output", "table")
-    etl.add_argument("--jdbc-url", required=True)
-    etl.add_argument(
-        "--jdbc-options",
-        type=_json_file,
-        default={},
-        metavar="FILE",
-        help="a JSON object of further JDBC options, such as user and password",
-    )
-    etl.add_argument("--connections", type=int, default=Database.connections)
     etl.add_argument("--append-summary", action="store_true", help="add a row to the summary table")
-    quality = command("quality", _quality, "input", "output")
+    summary = command("summary", _summary)
+    validate = command("quality", _quality, "input", "output")
     check = command("check", _check, "input", "output")
     check.add_argument("--rules", type=_json_file, required=True, metavar="FILE")
+    repair = command("repair", _repair, "input", "output")
+    gate = command("gate", _gate, "feed", "output")
+    gate.add_argument("--max-invalid-percent", type=float, default=20, help="(default: 20)")
+    upsert = command("upsert", _upsert, "input", "table")
     load = command("load", _load, "feed", "table", "quarantine")
+    backfill = command("backfill", _backfill, "input", "output")
     purge = command("purge", _purge, "table", "archive")
     purge.add_argument("--days", type=int, default=90, help="the retention period (default: 90)")
-
-    for reader in (etl, quality):
-        reader.add_argument("--json-lines", action="store_true", help="files hold a record per line")
-    for timed in (etl, quality, load, purge):
-        timed.add_argument(
-            "--run-time",
-            type=datetime.fromisoformat,
-            default=current_run_time(),
-            help=f"the clock time that counts as now (default: the present in {LOG_ZONE})",
-        )
+    stream = command("stream", _stream, "input", "output")
+    _add_choice(stream, {name: entry.purpose for name, entry in STREAMS.items()})
+    stream.add_argument("--table", metavar="PATH", help="the log table that upsert writes to")
+    stream.add_argument("--every", metavar="INTERVAL", help="run on, such as every '5 minutes'")
+    _add_run_time(stream, None, "the start of each batch")
+    query = command("query", _query, "data", "output")
+    _add_choice(query, {name: function.__doc__ for name, function in all_queries().items()})
+
+    for connected in (etl, summary):
+        _add_database(connected)
+    for reader in (etl, validate, repair, upsert, backfill):
+        reader.add_argument("--json-lines", action="store_true", help="one record per line")
+    for timed in (etl, validate, repair, gate, upsert, load, backfill, purge, query):
+        _add_run_time(timed, current_run_time(), "the present")
     return parser
 
 
+def _add_choice(parser: argparse.ArgumentParser, purposes: dict[str, str]) -> None:
+    parser.add_argument("name", choices=purposes, metavar="NAME", help="one of the names below")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
+def _add_run_time(parser: argparse.ArgumentParser, default: datetime | None, meaning: str) -> None:
+    parser.add_argument(
+        "--run-time",
+        type=datetime.fromisoformat,
+        default=default,
+        help=f"the clock time that counts as now (default: {meaning} in {LOG_ZONE})",
+    )
+
+
+def _add_database(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url", required=True)
+    parser.add_argument(
+        "--jdbc-options",
+        type=_json_file,
+        default={},
+        metavar="FILE",
+        help="a JSON object of further JDBC options, such as user and password",
+    )
+    parser.add_argument("--connections", type=int, default=Database.connections)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    return Database(args.jdbc_url, args.jdbc_options, args.connections)
+
+
+def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_json(spark, args.input, RAW_SCHEMA, whole_files=not args.json_lines)
+
+
 def _json_file(path: str) -> object:
     try:
         return json.loads(Path(path).read_text(encoding="utf-8"))

@@ -76,3 +76,8 @@ def to_instant(time: Column) -> Column:
 def from_instant(instant: Column) -> Column:
     """The inverse of ``to_instant``."""
     return clock_literal(_UNIX_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+
+
+def zone_clock(instant: Column, zone: str) -> Column:
+    """What the clocks of ``zone`` show at an instant."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_instant(instant))

@@ -2,12 +2,13 @@
 
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.operators.changes import Upsert
 from logmill.operators.groups import keep_first
 from logmill.operators.layout import rebalance, stack_named
-from logmill.operators.merge import last_per_key, upsert
+from logmill.operators.merge import upsert
 from logmill.operators.rules import NotNull, Unique
 from logmill.operators.validation import distinct_passing, failing, tag
 from logmill.plans.cleaning import clean_log_pairs, clean_logs, parse_timestamp, stamp, valid_logs
@@ -17,7 +18,7 @@ from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, r
 from logmill.session import run_together
 from logmill.sources.parquet import replace_partitions, write_parquet
 from logmill.sources.scratch import scratch_path
-from logmill.sources.table import WRITE_ORDER, Table
+from logmill.sources.table import Table
 
 _LOAD_LABEL = "load-"
 
@@ -90,16 +91,6 @@ def append_new_records(table: Table, feed: DataFrame, set_aside: str, run_time:
     )
 
 
-def daily_load_table(spark: SparkSession, path: str) -> Table:
-    """Open a log table for ``apply_daily_loads``: each change is an upsert, and later ones win."""
-
-    def merge(rows: DataFrame, loads: DataFrame) -> DataFrame:
-        latest = last_per_key(loads, LOG_KEY, [WRITE_ORDER])
-        return upsert(rows, latest, LOG_KEY, unique_source=True)
-
-    return Table(spark, path, merge=merge)
-
-
 def apply_daily_loads(
     table: Table, feed: DataFrame, quarantine: str, run_time: datetime
 ) -> list[date]:
@@ -117,10 +108,8 @@ def apply_daily_loads(
     if dates:
         tagged = _validate_loads(pending, run_time)
         replace_partitions(failing(tagged), quarantine, "load_date")
-    for day in dates:
-        load = distinct_passing(tagged.where(F.col("load_date") == day).drop("load_date"), LOG_KEY)
-        midnight = datetime.combine(day + timedelta(days=1), time())
-        table.change(stamp(parse_timestamp(load), "updated", midnight), f"{_LOAD_LABEL}{day}")
+        for day in dates:
+            table.change(_clean_load(tagged, day), Upsert(LOG_KEY), f"{_LOAD_LABEL}{day}")
     table.compact()
     return dates
 
@@ -136,3 +125,10 @@ def _validate_loads(loads: DataFrame, run_time: datetime) -> DataFrame:
     rules = [*row_rules(run_time), Unique(UNIQUE_LOG_ID.name, ["load_date", "log_id"])]
     tagged = rebalance(tag(loads, rules), "load_date")
     return write_parquet(tagged, scratch_path(loads.sparkSession, "loads"), ["load_date"])
+
+
+def _clean_load(tagged: DataFrame, day: date) -> DataFrame:
+    """The clean rows of one load, stamped with the midnight that ends its date."""
+    load = distinct_passing(tagged.where(F.col("load_date") == day).drop("load_date"), LOG_KEY)
+    midnight = datetime.combine(day + timedelta(days=1), time())
+    return stamp(parse_timestamp(load), "updated", midnight)

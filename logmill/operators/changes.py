@@ -1,0 +1,91 @@
+"""The ways in which a run of change batches alters a table's rows.
+
+Each folds any number of batches into the rows in one pass, so that a small batch need not rewrite
+a large table. All are plain values, which a table stores beside its changes.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logmill.functions.logic import is_true
+from logmill.operators.groups import keep_last
+from logmill.operators.layout import stack
+from logmill.operators.merge import last_per_key, upsert
+from logmill.operators.skew import salted_join
+
+# On the changes that a merge receives: sorts in the order in which they were written.
+WRITE_ORDER = "_write"
+# Optional on changes: true on a row that takes its key out of the table.
+DELETED = "_deleted"
+
+
+@dataclass(frozen=True)
+class Merge(ABC):
+    """How changes alter the rows that have their ``key``."""
+
+    key: Sequence[str]
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows after all the changes."""
+
+    def settings(self) -> dict[str, Any]:
+        """The merge as JSON values, for ``merge_from_settings``."""
+        return {**asdict(self), "key": list(self.key), "kind": type(self).__name__}
+
+
+@dataclass(frozen=True)
+class AddTotals(Merge):
+    """Every other column is a count, to which the changes add."""
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
+        return stack([rows, changes]).groupBy(*self.key).agg(*totals)
+
+
+@dataclass(frozen=True)
+class KeepLatest(Merge):
+    """A change replaces or deletes the one row of its key; a batch that does both replaces it."""
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        present = ~_is_deletion(changes)
+        return keep_last(stack([rows, changes]), self.key, [WRITE_ORDER, present]).where(present)
+
+
+@dataclass(frozen=True)
+class Upsert(Merge):
+    """Each batch is an ``upsert``. The greatest value of ``newer_by`` wins, or the last batch."""
+
+    newer_by: str | None = None
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = last_per_key(changes, self.key, [self.newer_by or WRITE_ORDER]).drop(WRITE_ORDER)
+        return upsert(rows, latest, self.key, newer_by=self.newer_by)
+
+
+@dataclass(frozen=True)
+class AddOrWithdraw(Merge):
+    """A change adds a row under a new or null key, or deletes its key for good."""
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        deleted = _is_deletion(changes)
+        added, withdrawn = changes.where(~deleted), changes.where(deleted).select(*self.key)
+        return salted_join(stack([rows, added]), withdrawn, self.key, "left_anti", counts=None)
+
+
+_KINDS = {kind.__name__: kind for kind in (AddTotals, KeepLatest, Upsert, AddOrWithdraw)}
+
+
+def merge_from_settings(settings: Mapping[str, Any]) -> Merge:
+    """The merge that gave these ``settings``."""
+    fields = dict(settings)
+    return _KINDS[fields.pop("kind")](**fields)
+
+
+def _is_deletion(changes: DataFrame) -> Column:
+    return is_true(F.col(DELETED)) if DELETED in changes.columns else F.lit(False)

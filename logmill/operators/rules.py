@@ -71,17 +71,18 @@ class RealTime(RowRule):
     """The time must be present, either typed or as text in the log layout."""
 
     def broken(self, rows: DataFrame) -> Column:
-        time = F.col(self.column)
-        return F.isnull(parse_clock(time) if _is_text(rows, self.column) else time)
+        return F.isnull(_as_time(rows, self.column))
 
 
 @dataclass(frozen=True)
 class NotAfter(RowRule):
     """The time must not be later than ``limit``; text that is no time passes."""
 
-    limit: datetime
+    limit: datetime | Column
 
     def broken(self, rows: DataFrame) -> Column:
+        if isinstance(self.limit, Column):
+            return _as_time(rows, self.column) > self.limit
         if _is_text(rows, self.column):
             return is_written_after(F.col(self.column), self.limit)
         return F.col(self.column) > clock_literal(self.limit)
@@ -128,5 +129,9 @@ def _rule_from(kind: str, **fields: Any) -> Rule:
     return RULE_KINDS[kind](**fields)
 
 
+def _as_time(rows: DataFrame, column: str) -> Column:
+    return parse_clock(F.col(column)) if _is_text(rows, column) else F.col(column)
+
+
 def _is_text(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType, StringType)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmill.functions.logic import any_null
@@ -34,11 +34,14 @@ def salted_join(
     how: Literal["inner", "left", "left_semi", "left_anti", "full"],
     *,
     counts: DataFrame | None,
+    count_right: str | None = None,
 ) -> DataFrame:
     """Give the rows of ``left.join(right, key, how)``, with the left side's columns first.
 
     ``counts`` has the key and ``KEY_ROWS``: how many left rows have that key, or an upper bound.
     It may omit rare keys, but must list only keys of ``left``. Pass None when no key can be hot.
+    ``count_right`` names a further column for the number of right rows that share a matched key.
+    It is taken within the join's own shuffle.
 
     Left rows of a hot key are dealt over its salts, and its right rows are copied to every salt.
     Other keys are not copied. Null keys match nothing, so they are dealt out without copies.
@@ -63,12 +66,16 @@ def salted_join(
         F.lit(True).alias(_IN_LEFT),
     )
     copied = with_salts(right).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    if how != "full":
-        return dealt.join(copied, [*key, _SALT], how).select(*columns)
-
-    copied = copied.withColumn(_SALT, F.when(keyless, partition).otherwise(F.col(_SALT)))
-    spare_copy = F.isnull(_IN_LEFT) & F.isnotnull(_SALTS)
-    return dealt.join(copied, [*key, _SALT], how).where(~spare_copy).select(*columns)
+    if how == "full":
+        copied = copied.withColumn(_SALT, F.when(keyless, partition).otherwise(F.col(_SALT)))
+    if count_right:
+        copied = copied.withColumn(count_right, F.count("*").over(Window.partitionBy(*key, _SALT)))
+        columns = [*columns, count_right]
+    joined = dealt.join(copied, [*key, _SALT], how)
+    if how == "full":
+        # A hot key has left rows, so its copy at a salt that got none of them is not unmatched.
+        joined = joined.where(F.isnotnull(_IN_LEFT) | F.isnull(_SALTS))
+    return joined.select(*columns)
 
 
 def _hot_keys(counts: DataFrame, key: Sequence[str]) -> DataFrame:

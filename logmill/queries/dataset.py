@@ -7,34 +7,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, RAW_SCHEMA
+from logmill.record import CLEAN_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, LOG_FIELDS, RAW_SCHEMA
 from logmill.sources.database import Database, embedded_database
 from logmill.sources.folder import Folder
 from logmill.sources.json_files import unpack_files
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
-# The "now" of every query, so that results don't depend on the day they are run.
-RUN_TIME = datetime(2024, 6, 1)
 JDBC_URL_SETTING = "spark.logmill.jdbc.url"
+RUN_TIME_SETTING = "spark.logmill.runTime"
+# Fixed, so that results don't depend on the day they are run.
+DEFAULT_RUN_TIME = "2024-06-01T00:00:00"
 
-_RECEIVED_AT = StructField("received_at", TimestampNTZType())
 _AUDIT = [StructField("event_time", TimestampNTZType()), StructField("cdc_flag", StringType())]
 SCHEMAS = {
     "raw_logs": RAW_SCHEMA,
     "modified_logs": RAW_SCHEMA,
     "stored_logs": StructType([*CLEAN_SCHEMA, *_AUDIT]),
-    "log_feed": StructType(
-        [
-            StructField("feed_id", LongType()),
-            _RECEIVED_AT,
-            *RAW_SCHEMA,
-            StructField("device", StringType()),
-        ]
-    ),
-    "log_lines": StructType(
-        [StructField("line_id", LongType()), _RECEIVED_AT, StructField("payload", StringType())]
-    ),
+    "log_feed": FEED_SCHEMA,
+    "log_lines": LINE_SCHEMA,
     "log_files": StructType(
         [
             StructField("file_id", LongType()),
@@ -47,6 +38,11 @@ SCHEMAS = {
 _MEGABYTE = 1024**2
 
 
+def run_time(spark: SparkSession) -> datetime:
+    """The clock time that the queries take for "now", from ``spark.logmill.runTime``."""
+    return datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the dataset keeps a table."""
     return f"{data_dir}/{name}.parquet"

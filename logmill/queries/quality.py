@@ -12,7 +12,7 @@ from logmill.operators.rules import rules_from_settings
 from logmill.operators.validation import violations
 from logmill.plans import cleaning
 from logmill.plans.monitoring import address_formats, rejections_by_day_and_version
-from logmill.queries.dataset import RUN_TIME, read_table
+from logmill.queries.dataset import read_table, run_time
 from logmill.record import LOG_ZONE, log_rules, row_rules
 from logmill.sources.scratch import scratch_path
 
@@ -33,17 +33,17 @@ ORDER_RULES = [
 
 def quality_run_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality job on the raw snapshot, and read the clean rows from its region folders."""
-    return jobs.run_quality(_raw(spark, data_dir), scratch_path(spark, "quality"), RUN_TIME).clean
+    return jobs.run_quality(_raw(spark, data_dir), scratch_path(spark, "quality"), run_time(spark)).clean
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the raw snapshot, with nothing written."""
-    return cleaning.clean_logs(_raw(spark, data_dir), RUN_TIME)
+    return cleaning.clean_logs(_raw(spark, data_dir), run_time(spark))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row once for every rule that it breaks, labelled with the rule."""
-    return cleaning.log_violations(_raw(spark, data_dir), RUN_TIME)
+    return cleaning.log_violations(_raw(spark, data_dir), run_time(spark))
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five control counts of the raw snapshot."""
-    return cleaning.control_counts(_raw(spark, data_dir), RUN_TIME)
+    return cleaning.control_counts(_raw(spark, data_dir), run_time(spark))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +73,13 @@ def drop_null_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw snapshot, but keep the latest valid row of each repeated log_id."""
-    return cleaning.keep_latest(_raw(spark, data_dir), RUN_TIME)
+    return cleaning.keep_latest(_raw(spark, data_dir), run_time(spark))
 
 
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows that are clean once their harmless faults of format are mended."""
     output = scratch_path(spark, "replay")
-    return jobs.replay_quarantine(_raw(spark, data_dir), output, RUN_TIME).accepted
+    return jobs.replay_quarantine(_raw(spark, data_dir), output, run_time(spark)).accepted
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both snapshots, how many rows each rule rejects, and how many it alone rejects."""
-    rules = log_rules(RUN_TIME)
+    rules = log_rules(run_time(spark))
     cards = {
         snapshot: profile.rule_scorecard(read_table(spark, data_dir, f"{snapshot}_logs"), rules)
         for snapshot in ("raw", "modified")
@@ -109,13 +109,13 @@ def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_day_and_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the rejected rows to the day and the client release that sent them."""
-    return rejections_by_day_and_version(_raw(spark, data_dir), RUN_TIME)
+    return rejections_by_day_and_version(_raw(spark, data_dir), run_time(spark))
 
 
 def quality_gate_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's daily loads that are at most 20% invalid, and account for every row."""
     feed = read_table(spark, data_dir, "log_feed")
-    return jobs.gate_daily_loads(feed, scratch_path(spark, "gate"), RUN_TIME)
+    return jobs.gate_daily_loads(feed, scratch_path(spark, "gate"), run_time(spark))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest invalid statuses, timestamps, regions and versions."""
-    rules = [rule for rule in row_rules(RUN_TIME) if rule.name.startswith("invalid_")]
+    rules = [rule for rule in row_rules(run_time(spark)) if rule.name.startswith("invalid_")]
     return profile.offending_values(_raw(spark, data_dir), rules, size=10)
 
 
@@ -136,13 +136,13 @@ def duplicate_id_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows by kind of address, which shows the malformed ones that pass the rules."""
-    return address_formats(_raw(spark, data_dir), RUN_TIME)
+    return address_formats(_raw(spark, data_dir), run_time(spark))
 
 
 def value_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the valid feed differs from the log table in its mix of values, which no rule sees."""
     stored = read_table(spark, data_dir, "stored_logs")
-    feed = cleaning.valid_logs(read_table(spark, data_dir, "log_feed"), RUN_TIME)
+    feed = cleaning.valid_logs(read_table(spark, data_dir, "log_feed"), run_time(spark))
     return profile.distribution_drift(stored, feed, ["action", "status", "region", "version"])
 
 

@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill.jobs.publishing import deliver_reports
 from logmill.plans import reports, trends
 from logmill.plans.cleaning import clean_logs
-from logmill.queries.dataset import RUN_TIME, read_table, stored_logs
+from logmill.queries.dataset import read_table, run_time, stored_logs
 from logmill.sources.scratch import materialize, scratch_path
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw snapshot, deliver the six standard reports, and stack their counts."""
-    clean = materialize(clean_logs(read_table(spark, data_dir, "raw_logs"), RUN_TIME), "clean")
+    clean = materialize(clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark)), "clean")
     return reports.stack_reports(deliver_reports(clean, scratch_path(spark, "reports")))
 
 
 def clean_region_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests failed and succeeded in each region, once bad raw records are removed."""
-    return reports.region_status_pivot(clean_logs(read_table(spark, data_dir, "raw_logs"), RUN_TIME))
+    return reports.region_status_pivot(clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark)))
 
 
 def filter_region_status(spark: SparkSession, data_dir: str) -> DataFrame:

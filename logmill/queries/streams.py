@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.queries.dataset import (
-    RUN_TIME,
     SCHEMAS,
     delivered_files,
     partitions_for,
     read_table,
+    run_time,
     table_path,
     working_copy,
 )
@@ -29,19 +29,19 @@ _REPLAY_BATCH_FILES = 1024
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each JSON line to the accepted, the rejected or the malformed table."""
-    return _catch_up(JsonIngest(spark, _folder(spark), RUN_TIME), data_dir, "log_lines")
+    return _catch_up(JsonIngest(spark, _folder(spark), run_time(spark)), data_dir, "log_lines")
 
 
 def stream_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the folder of delivered files, and keep totals per snapshot and region."""
     files = watch_snapshot_files(spark, delivered_files(spark, data_dir))
-    job = FileSummary(spark, _folder(spark), RUN_TIME)
+    job = FileSummary(spark, _folder(spark), run_time(spark))
     return job.catch_up(files, partitions_for(spark, data_dir, "log_files"))
 
 
 def stream_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean table current, withdrawing a row when its log_id comes again."""
-    return _catch_up(CleanLogStream(spark, _folder(spark), RUN_TIME), data_dir, "log_feed")
+    return _catch_up(CleanLogStream(spark, _folder(spark), run_time(spark)), data_dir, "log_feed")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +51,18 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily action summary current, counting late records on the day they happened."""
-    return _catch_up(DailyActionSummary(spark, _folder(spark), RUN_TIME), data_dir, "log_feed")
+    return _catch_up(DailyActionSummary(spark, _folder(spark), run_time(spark)), data_dir, "log_feed")
 
 
 def stream_upsert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the log table as it comes; the latest delivery wins."""
     table = working_copy(read_table(spark, data_dir, "stored_logs"))
-    return _catch_up(UpsertStream(spark, _folder(spark), table.path, RUN_TIME), data_dir, "log_feed")
+    return _catch_up(UpsertStream(spark, _folder(spark), table.path, run_time(spark)), data_dir, "log_feed")
 
 
 def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each single-row rule per hour of arrival."""
-    return _replay_feed(RuleCounts(spark, _folder(spark), RUN_TIME), data_dir)
+    return _replay_feed(RuleCounts(spark, _folder(spark), run_time(spark)), data_dir)
 
 
 def stream_region_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

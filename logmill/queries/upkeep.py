@@ -8,7 +8,7 @@ from logmill.jobs import loads, maintenance
 from logmill.operators.layout import stack_named
 from logmill.operators.merge import merge_conflicts
 from logmill.plans.reports import daily_action_summary
-from logmill.queries.dataset import RUN_TIME, read_table, working_copy
+from logmill.queries.dataset import read_table, run_time, working_copy
 from logmill.record import LOG_FIELDS, LOG_KEY
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
@@ -26,8 +26,8 @@ def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_upserts_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and upsert the feed's daily loads in order, each exactly once, and read the table."""
     stored, feed = _stored_and_feed(spark, data_dir)
-    table = loads.daily_load_table(spark, working_copy(stored).path)
-    loads.apply_daily_loads(table, feed, scratch_path(spark, "quarantine"), RUN_TIME)
+    table = working_copy(stored)
+    loads.apply_daily_loads(table, feed, scratch_path(spark, "quarantine"), run_time(spark))
     return table.read()
 
 
@@ -35,14 +35,14 @@ def append_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's records that the log table lacks; the table gains the column ``device``."""
     stored, feed = _stored_and_feed(spark, data_dir)
     table = working_copy(stored)
-    loads.append_new_records(table, feed, scratch_path(spark, "set-aside"), RUN_TIME)
+    loads.append_new_records(table, feed, scratch_path(spark, "set-aside"), run_time(spark))
     return table.read()
 
 
 def log_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each record of the feed has had, with the time when it was current."""
     history = Table(spark, scratch_path(spark, "history"))
-    maintenance.rebuild_history(history, read_table(spark, data_dir, "log_feed"), RUN_TIME)
+    maintenance.rebuild_history(history, read_table(spark, data_dir, "log_feed"), run_time(spark))
     return history.read()
 
 
@@ -51,7 +51,7 @@ def daily_summary_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, feed = _stored_and_feed(spark, data_dir)
     summary = working_copy(daily_action_summary(stored))
     before = summary.read().withColumnRenamed("action_count", "old_count")
-    maintenance.update_daily_summary(summary, stored, feed, RUN_TIME, label="log_feed")
+    maintenance.update_daily_summary(summary, stored, feed, run_time(spark), label="log_feed")
     after = summary.read().withColumnRenamed("action_count", "new_count")
     return before.join(after, ["date", "action"], "full").fillna(0)
 
@@ -60,7 +60,7 @@ def date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a log table kept by date, reload the dates that the modified snapshot covers."""
     path = scratch_path(spark, "by-date")
     maintenance.write_dates(read_table(spark, data_dir, "stored_logs"), path)
-    return maintenance.backfill_dates(read_table(spark, data_dir, "modified_logs"), path, RUN_TIME)
+    return maintenance.backfill_dates(read_table(spark, data_dir, "modified_logs"), path, run_time(spark))
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "stored_logs")
     live = working_copy(stored)
     archive = Table(spark, scratch_path(spark, "archive"), empty_schema=stored.schema)
-    maintenance.purge_expired(live, archive, RUN_TIME - RETENTION)
+    maintenance.purge_expired(live, archive, run_time(spark) - RETENTION)
     return stack_named({"live": live.read(), "archive": archive.read()}, "location")
 
 

@@ -5,8 +5,9 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from logmill.functions.clock import zone_clock
 from logmill.operators.rules import (
     Matches,
     NotAfter,
@@ -20,7 +21,16 @@ from logmill.operators.rules import (
 )
 
 # The record's fields, and the values, pattern, defaults and time zone that its senders agree on.
-LOG_FIELDS = ("log_id", "timestamp", "user_id", "action", "status", "ip_address", "region", "version")
+LOG_FIELDS = (
+    "log_id",
+    "timestamp",
+    "user_id",
+    "action",
+    "status",
+    "ip_address",
+    "region",
+    "version",
+)
 STATUSES = ("success", "failed")
 REGIONS = ("IN", "US", "EU", "AU")
 VERSION_PATTERN = r"^v\d+\.\d+$"
@@ -47,18 +57,36 @@ CLEAN_SCHEMA = StructType(
         for name in LOG_FIELDS
     ]
 )
+_RECEIVED_AT = StructField("received_at", TimestampNTZType())
+# One delivery of a record by a collector, and one line of JSON text from a collector.
+FEED_SCHEMA = StructType(
+    [
+        StructField("feed_id", LongType()),
+        _RECEIVED_AT,
+        *RAW_SCHEMA,
+        StructField("device", StringType()),
+    ]
+)
+LINE_SCHEMA = StructType(
+    [StructField("line_id", LongType()), _RECEIVED_AT, StructField("payload", StringType())]
+)
 
 UNIQUE_LOG_ID = Unique("duplicate_log_id", LOG_KEY)
 
 
-def row_rules(run_time: datetime) -> list[RowRule]:
-    """The nine rules that a single record decides. A record that passes them is *valid*."""
+def row_rules(run_time: datetime | None) -> list[RowRule]:
+    """The nine rules that a single record decides. A record that passes them is *valid*.
+
+    A stream that runs on gives no ``run_time``. "Now" is then the start of each micro-batch, which
+    Spark saves, so that a batch that is repeated after a stop gets the same verdicts.
+    """
+    now = run_time or zone_clock(F.current_timestamp(), LOG_ZONE)
     return [
         NotNull("null_user_id", "user_id"),
         NotNull("null_status", "status"),
         OneOf("invalid_status", "status", STATUSES),
         RealTime("invalid_timestamp", "timestamp"),
-        NotAfter("future_timestamp", "timestamp", run_time),
+        NotAfter("future_timestamp", "timestamp", now),
         NotBlank("missing_ip", "ip_address"),
         NotBlank("empty_action", "action"),
         OneOf("invalid_region", "region", REGIONS),

@@ -1,4 +1,8 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Each application works below ``logmill-<application id>``. Results read from there lazily, so that
+folder must stay until the application has ended.
+"""
 
 import atexit
 import shutil
@@ -21,7 +25,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/logmill-{purpose}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/logmill-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

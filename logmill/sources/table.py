@@ -1,30 +1,24 @@
 """A Parquet table, addressed by path, on which a write takes full effect or none.
 
-Spark writes each time to a new numbered folder, which counts once a receipt with its schema is in
-``_complete``. The table is its last complete overwrite plus the complete writes after it. So a
-failed write leaves the earlier rows readable, and a job may overwrite a table with rows that it
-reads from that table.
+Spark writes each time to a new numbered folder, which counts once its receipt is in ``_complete``.
+The table is its last complete overwrite plus the complete writes after it. So a failed write
+leaves the earlier rows readable, and a job may overwrite a table with rows that it reads from it.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logmill.operators.changes import DELETED, WRITE_ORDER, Merge, merge_from_settings
 from logmill.sources.folder import Folder
 
-# On the changes that a merge function receives: sorts in the order in which they were written.
-WRITE_ORDER = "_write"
-# Optional on changes: true on a row that takes its key out of the table.
-DELETED = "_deleted"
-
-_RECEIPTS = "_complete"
 _WRITE_NAME = re.compile(rf"{WRITE_ORDER}=(\d+)-(overwrite|append|change)-([\w.-]*)", re.ASCII)
 
 
@@ -44,26 +38,21 @@ class Table:
     """A stored table with one writer at a time.
 
     A write may carry a ``label``. It is skipped if a write with that label is complete, which
-    makes a load or a micro-batch take effect exactly once.
-
-    ``empty_schema`` gives the columns to read before the first write. ``merge(rows, changes)``
-    tells how the rows given to ``change`` alter the table. They are merged in when the table is
-    read, and for good after ``compact_after`` of them, so that a small batch does not rewrite a
-    large table.
+    makes a load or a micro-batch take effect exactly once. ``empty_schema`` gives the columns to
+    read before the first write.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
-    empty_schema: StructType | None = None
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    empty_schema: StructType | str | None = None
     compact_after: int = 32
 
     def read(self, prune: Column | None = None) -> DataFrame:
         """The current rows. Later writes don't affect the returned frame.
 
-        ``prune`` filters rows and changes ahead of the merge, so that files can be skipped. If it
-        keeps one state of a key, it must keep all later ones.
+        ``prune`` filters rows and changes ahead of their merge, so that files can be skipped. If
+        it keeps one state of a key, it must keep all later ones.
         """
         writes = self._current_writes()
         schema = self._schema(writes)
@@ -74,12 +63,13 @@ class Table:
             rows = self._scan(chosen, schema)
             return rows if prune is None else rows.where(prune)
 
-        rows = scan([write for write in writes if write.kind != "change"]).drop(WRITE_ORDER)
-        if changes := [write for write in writes if write.kind == "change"]:
-            if self.merge is None:
-                raise ValueError(f"{self.path} has unmerged changes; give its merge function")
-            rows = self.merge(rows, scan(changes))
-        return rows.drop(DELETED)
+        stored = [write for write in writes if write.kind != "change"]
+        rows = scan(stored).drop(WRITE_ORDER, DELETED)
+        if changes := writes[len(stored) :]:
+            how = self._receipt(changes[-1])["change"]
+            given = scan(changes).select(*how["columns"], WRITE_ORDER)
+            return merge_from_settings(how["merge"]).apply(rows, given).select(*rows.columns)
+        return rows
 
     def overwrite(self, rows: DataFrame, label: str = "", *, add_columns: bool = False) -> None:
         """Replace all rows.
@@ -94,30 +84,32 @@ class Table:
         self.compact()
         self._write("append", rows, label, add_columns)
 
-    def change(self, changes: DataFrame, label: str = "") -> None:
-        """Alter the table as its ``merge`` function says, at the cost of writing ``changes``."""
-        if self.merge is None:
-            raise ValueError(f"{self.path} was opened without a merge function")
-        self._write("change", changes, label, add_columns=True)
-        if self._unmerged() >= self.compact_after:
+    def change(self, changes: DataFrame, merge: Merge, label: str = "") -> None:
+        """Alter the rows as ``merge`` says, at the cost of writing only ``changes``.
+
+        Readers see the effect at once. The stored rows are rewritten after ``compact_after``
+        changes, or when one of another kind follows.
+        """
+        how = {"merge": merge.settings(), "columns": changes.columns}
+        pending = self._pending_changes()
+        if pending and self._receipt(pending[-1])["change"] != how:
+            self.compact()
+        self._write("change", changes, label, add_columns=True, change=how)
+        if len(self._pending_changes()) >= self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Merge the outstanding changes for good, so that reading is a plain scan again."""
-        if self._unmerged():
+        """Merge the pending changes for good, so that reading is a plain scan again."""
+        if self._pending_changes():
             self.overwrite(self.read())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label is complete."""
-        return label in self.labels()
-
     def labels(self) -> list[str]:
         """The labels of the complete writes, oldest first."""
-        return [write.label for write in self._complete_writes() if write.label]
+        return [write.label for write in _writes_in(self._receipts) if write.label]
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
-        writes = [write for write in self._complete_writes() if write.label == label]
+        writes = [write for write in _writes_in(self._receipts) if write.label == label]
         if not writes:
             raise KeyError(label)
         return self._scan(writes, self._schema(writes)).drop(WRITE_ORDER)
@@ -127,17 +119,20 @@ class Table:
         unused = set(_writes_in(self._folder)) - set(self._current_writes())
         return [f"{self.path}/{write.name}" for write in sorted(unused)]
 
-    def _write(self, kind: str, rows: DataFrame, label: str, add_columns: bool) -> None:
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, add_columns: bool, change: dict | None = None
+    ) -> None:
         number = max((int(write.number) for write in _writes_in(self._folder)), default=0) + 1
         name = f"{WRITE_ORDER}={number:010d}-{kind}-{label}"
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
-        if label and self.has(label):
+        if label and label in self.labels():
             return
         if schema := self._schema(self._current_writes()):
             rows = _conform(rows, schema, add_columns)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        self._receipts.write_text(name, rows.schema.json())
+        receipt = {"schema": rows.schema.jsonValue(), "change": change}
+        self._receipts.write_text(name, json.dumps(receipt))
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         if not writes:
@@ -147,20 +142,22 @@ class Table:
         return reader.parquet(*paths).select(*schema.names, WRITE_ORDER)
 
     def _schema(self, writes: list[_Write]) -> StructType | None:
-        if not writes:
-            return self.empty_schema
-        return StructType.fromJson(json.loads(self._receipts.read_text(writes[-1].name)))
+        if writes:
+            return StructType.fromJson(self._receipt(writes[-1])["schema"])
+        if isinstance(self.empty_schema, str):
+            return StructType.fromDDL(self.empty_schema)
+        return self.empty_schema
+
+    def _receipt(self, write: _Write) -> dict[str, Any]:
+        return json.loads(self._receipts.read_text(write.name))
 
     def _current_writes(self) -> list[_Write]:
-        writes = self._complete_writes()
+        writes = _writes_in(self._receipts)
         overwrites = [place for place, write in enumerate(writes) if write.kind == "overwrite"]
         return writes[max(overwrites, default=0) :]
 
-    def _unmerged(self) -> int:
-        return sum(write.kind == "change" for write in self._current_writes())
-
-    def _complete_writes(self) -> list[_Write]:
-        return _writes_in(self._receipts)
+    def _pending_changes(self) -> list[_Write]:
+        return [write for write in self._current_writes() if write.kind == "change"]
 
     @cached_property
     def _folder(self) -> Folder:
@@ -168,7 +165,7 @@ class Table:
 
     @cached_property
     def _receipts(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/{_RECEIPTS}")
+        return Folder(self.spark, f"{self.path}/_complete")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

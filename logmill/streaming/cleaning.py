@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.logic import is_true, true_names
+from logmill.functions.logic import true_names
+from logmill.operators.changes import DELETED, AddOrWithdraw
+from logmill.operators.layout import stack
 from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
 from logmill.operators.validation import FAILED_RULES, failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
 from logmill.session import cached
-from logmill.sources.table import DELETED, WRITE_ORDER, Table
+from logmill.sources.table import Table
 from logmill.streaming.job import BATCH_TIME, DISK_STATE, StreamJob, bundle, track_groups, unbundle
 
 
@@ -25,10 +27,10 @@ class CleanLogStream(StreamJob):
 
     preferred_settings = DISK_STATE
 
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime):
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.run_time = run_time
-        self.clean = Table(spark, f"{folder}/clean", empty_schema=CLEAN_SCHEMA, merge=_withdraw)
+        self.clean = Table(spark, f"{folder}/clean", empty_schema=CLEAN_SCHEMA)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ class CleanLogStream(StreamJob):
             )
             self.quarantine.append(rejected, label)
             deletions = withdrawn.select("log_id", F.lit(True).alias(DELETED))
-            changes = parse_timestamp(accepted).unionByName(deletions, allowMissingColumns=True)
-            self.clean.change(changes, label)
+            changes = stack([parse_timestamp(accepted), deletions])
+            self.clean.change(changes, AddOrWithdraw(LOG_KEY), label)
 
     def result(self) -> DataFrame:
         return self.clean.read()
@@ -68,11 +70,3 @@ class CleanLogStream(StreamJob):
 
 def _duplicate_if(condition: Column) -> Column:
     return true_names({UNIQUE_LOG_ID.name: condition})
-
-
-def _withdraw(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """A withdrawn log_id is never accepted again, so the order of the changes doesn't matter."""
-    deleted = is_true(F.col(DELETED))
-    accepted = rows.unionByName(changes.where(~deleted).drop(WRITE_ORDER))
-    withdrawn = changes.where(deleted).select(*LOG_KEY)
-    return salted_join(accepted, withdrawn, LOG_KEY, "left_anti", counts=None)

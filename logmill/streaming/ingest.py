@@ -25,7 +25,7 @@ class JsonIngest(StreamJob):
     ones with their failed rules, and ``malformed`` the text of lines that are no JSON object.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime):
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.run_time = run_time
         tagged_columns = f"{RAW_SCHEMA.toDDL()}, {FAILED_RULES} array<string>"

@@ -28,6 +28,8 @@ class StreamJob(ABC):
 
     After a stop Spark repeats the unfinished micro-batch with the same rows. Every table write
     carries the batch's label, so the writes that had completed are skipped.
+
+    Jobs that validate take a ``run_time``. Give None to a job that runs on, so that "now" moves.
     """
 
     # Session settings that the job prefers; those that the caller has set are left alone.

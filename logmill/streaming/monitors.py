@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR, SECOND, from_instant, parse_clock, to_instant
 from logmill.functions.logic import is_true
+from logmill.operators.changes import KeepLatest
 from logmill.operators.validation import rule_tests
 from logmill.plans.monitoring import is_timely
 from logmill.record import STATUSES, log_totals, row_rules
 from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob, bundle, unbundle
-from logmill.streaming.tables import latest_table
 
 
 class RuleCounts(StreamJob):
@@ -26,13 +26,13 @@ class RuleCounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_time: datetime, disorder: timedelta = HOUR
+        self, spark: SparkSession, folder: str, run_time: datetime | None, disorder: timedelta = HOUR
     ):
         super().__init__(spark, folder)
         self.rules = row_rules(run_time)
         self.disorder = disorder
         columns = "hour_start timestamp_ntz, rule string, total_rows bigint, violations bigint"
-        self.counts = latest_table(spark, f"{folder}/counts", columns, ["hour_start", "rule"])
+        self.counts = Table(spark, f"{folder}/counts", empty_schema=columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         tests = rule_tests(stream, self.rules)
@@ -48,7 +48,7 @@ class RuleCounts(StreamJob):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.counts.change(batch, label)
+        self.counts.change(batch, KeepLatest(["hour_start", "rule"]), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -78,7 +78,7 @@ class RegionFailureAlerts(StreamJob):
             "region string, window_start timestamp_ntz, total_logs bigint, failed_logs bigint, "
             "alert boolean"
         )
-        self.windows = latest_table(spark, f"{folder}/windows", columns, ["region", "window_start"])
+        self.windows = Table(spark, f"{folder}/windows", empty_schema=columns)
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ class RegionFailureAlerts(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.set_aside.append(unbundle(batch, "set_aside"), label)
-        self.windows.change(unbundle(batch, "windows"), label)
+        windows = unbundle(batch, "windows")
+        self.windows.change(windows, KeepLatest(["region", "window_start"]), label)
 
     def result(self) -> DataFrame:
         return self.windows.read()

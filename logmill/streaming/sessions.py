@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR, clock_literal
+from logmill.operators.changes import DELETED, KeepLatest
+from logmill.operators.layout import stack
 from logmill.operators.timeline import activity_spans, merge_spans
 from logmill.plans.behaviour import SESSION_GAP
 from logmill.plans.cleaning import parse_timestamp
 from logmill.plans.monitoring import is_timely
 from logmill.record import log_totals
 from logmill.session import cached
-from logmill.sources.table import DELETED, Table
+from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob
-from logmill.streaming.tables import latest_table
 
 _SESSION_COLUMNS = (
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -43,8 +44,7 @@ class SessionStream(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.tolerance = tolerance
-        key = ["user_id", "session_start"]
-        self.sessions = latest_table(spark, f"{folder}/sessions", _SESSION_COLUMNS, key)
+        self.sessions = Table(spark, f"{folder}/sessions", empty_schema=_SESSION_COLUMNS)
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ class SessionStream(StreamJob):
         with cached(activity_spans(logs, "user_id", "timestamp", self.gap, log_totals())) as spans:
             if earliest := spans.agg(F.min("session_start")).first()[0]:
                 in_reach = F.col("session_end") >= clock_literal(earliest - self.gap)
-                self.sessions.change(self._changes(self.sessions.read(in_reach), spans), label)
+                changes = self._changes(self.sessions.read(in_reach), spans)
+                self.sessions.change(changes, KeepLatest(["user_id", "session_start"]), label)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -66,8 +67,7 @@ class SessionStream(StreamJob):
         reach = spans.groupBy("user_id").agg(
             (F.min("session_start") - F.lit(self.gap)).alias("_reach")
         )
-        touched = (
-            recent.join(reach, "user_id").where(F.col("session_end") >= F.col("_reach")).drop("_reach")
-        )
+        in_reach = F.col("session_end") >= F.col("_reach")
+        touched = recent.join(reach, "user_id").where(in_reach).drop("_reach")
         merged = merge_spans(spans.unionByName(touched), "user_id", self.gap).drop("session_no")
-        return merged.unionByName(touched.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+        return stack([merged, touched.withColumn(DELETED, F.lit(True))])

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR
+from logmill.operators.changes import AddTotals
 from logmill.plans.cleaning import valid_logs
 from logmill.record import SNAPSHOT_FILE_SCHEMA, log_date, log_totals
 from logmill.sources.streams import watch_json_files
+from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob
-from logmill.streaming.tables import totals_table
 
 
 def watch_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,43 +27,45 @@ def watch_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
 class FileSummary(StreamJob):
     """Count the valid and the failed records of delivered files, per snapshot and region."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_time: datetime):
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.run_time = run_time
         columns = "snapshot string, region string, total_logs bigint, failed_logs bigint"
-        self.summary = totals_table(spark, f"{folder}/summary", columns, ["snapshot", "region"])
+        self.summary = Table(spark, f"{folder}/summary", empty_schema=columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_logs(stream, self.run_time).select("snapshot", "region", "status")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.summary.change(batch.groupBy("snapshot", "region").agg(*log_totals()), label)
+        key = ["snapshot", "region"]
+        self.summary.change(batch.groupBy(*key).agg(*log_totals()), AddTotals(key), label)
 
     def result(self) -> DataFrame:
         return self.summary.read()
 
 
 class DailyActionSummary(StreamJob):
-    """Count valid deliveries on the date they happened, and those that came after ``late_after``."""
+    """Count valid deliveries on the date they happened, and those later than ``late_after``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_time: datetime, late_after: timedelta = HOUR
+        self, spark: SparkSession, folder: str, run_time: datetime | None, late_after: timedelta = HOUR
     ):
         super().__init__(spark, folder)
         self.run_time = run_time
         self.late_after = late_after
         columns = "date date, action string, action_count bigint, late_count bigint"
-        self.summary = totals_table(spark, f"{folder}/summary", columns, ["date", "action"])
+        self.summary = Table(spark, f"{folder}/summary", empty_schema=columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         late = F.col("received_at") - F.col("timestamp") > F.lit(self.late_after)
         return valid_logs(stream, self.run_time).select(log_date(), "action", late.alias("late"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        counts = batch.groupBy("date", "action").agg(
+        key = ["date", "action"]
+        counts = batch.groupBy(*key).agg(
             F.count("*").alias("action_count"), F.count_if("late").alias("late_count")
         )
-        self.summary.change(counts, label)
+        self.summary.change(counts, AddTotals(key), label)
 
     def result(self) -> DataFrame:
         return self.summary.read()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.operators.merge import last_per_key, upsert
+from logmill.operators.changes import Upsert
 from logmill.operators.validation import failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp, stamp
 from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, row_rules
@@ -22,10 +22,10 @@ class UpsertStream(StreamJob):
     older one can't overwrite it in a later batch. Invalid deliveries go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table_path: str, run_time: datetime):
+    def __init__(self, spark: SparkSession, folder: str, table_path: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.run_time = run_time
-        self.table = Table(spark, table_path, merge=_latest_delivery_wins)
+        self.table = Table(spark, table_path)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -35,12 +35,7 @@ class UpsertStream(StreamJob):
         self.quarantine.append(failing(batch), label)
         stamped = stamp(parse_timestamp(passing(batch)), "updated", F.col("received_at"))
         changes = stamped.withColumn(_DELIVERY, F.struct(*DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
-        self.table.change(changes, label)
+        self.table.change(changes, Upsert(LOG_KEY, newer_by=_DELIVERY), label)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(_DELIVERY)
-
-
-def _latest_delivery_wins(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    latest = last_per_key(changes, LOG_KEY, [_DELIVERY])
-    return upsert(rows, latest, LOG_KEY, newer_by=_DELIVERY, unique_source=True)

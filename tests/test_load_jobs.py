@@ -40,7 +40,7 @@ def test_a_snapshot_merge_adds_audit_columns_and_survives_a_stop(spark):
 
 
 def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path):
-    table = loads.daily_load_table(spark, stored_table(spark, Log("a"), Log("a")).path)
+    table = stored_table(spark, Log("a"), Log("a"))
     deliveries = {
         25: [Log("a", action="first"), Log(None), Log(None), Log("twin"), Log("twin")],
         26: [Log("a", action="second", region=None), Log(None), Log("twin")],

@@ -36,10 +36,17 @@ def test_an_ambiguous_upsert_fails_even_if_only_counted(spark):
 def test_an_older_source_row_does_not_overwrite(spark):
     target = frame(spark, [("2", "newer"), ("0", "older"), (None, "undated")], COLUMNS)
     source = frame(spark, [("1", "newer"), ("1", "older"), ("1", "undated")], COLUMNS)
-    merged = upsert(target, source, ["key"], newer_by="value", unique_source=True)
+    merged = upsert(target, source, ["key"], newer_by="value")
     assert bag(merged) == bag([("2", "newer"), ("1", "older"), ("1", "undated")])
 
 
+def test_columns_that_the_source_lacks_keep_their_values(spark):
+    target = frame(spark, [("old", "both", "phone")], f"{COLUMNS}, device string")
+    source = frame(spark, [("new", "both"), ("new", "source only")], COLUMNS)
+    expected = [("new", "both", "phone"), ("new", "source only", None)]
+    assert bag(upsert(target, source, ["key"])) == bag(expected)
+
+
 def test_subtraction_matches_columns_by_name_and_null_with_null(spark):
     rows = frame(spark, [("a", None), ("a", None), ("a", ""), ("a", ""), (None, "a")], COLUMNS)
     known = frame(spark, [(None, "a")], "key string, value string")

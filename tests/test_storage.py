@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from logmill.operators.changes import DELETED, AddTotals, KeepLatest, Upsert
 from logmill.sources.parquet import write_parquet
 from logmill.sources.scratch import materialize, scratch_path
-from logmill.sources.table import DELETED, SchemaMismatch, Table
-from logmill.streaming.tables import latest_table, totals_table
+from logmill.sources.table import SchemaMismatch, Table
 from tests.builders import Stop, frame, stop_at_table_write
 from tests.comparison import bag
 
@@ -65,25 +65,30 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 
 
 def test_changes_are_merged_on_reading_and_compacted_in_time(spark, table):
-    adding = totals_table(spark, table.path, COLUMNS, ["key"])
-    totals = Table(spark, table.path, merge=adding.merge, compact_after=2)
+    totals = Table(spark, table.path, compact_after=2)
     change = frame(spark, [("a", 10), (None, 5)], COLUMNS)
-    totals.change(change)
-    assert bag(totals.read()) == bag([("a", 11), (None, 5)])
-    with pytest.raises(ValueError, match="unmerged changes"):
-        table.read()
-    totals.change(change)
+    totals.change(change, AddTotals(["key"]))
+    assert bag(table.read()) == bag([("a", 11), (None, 5)])
+    assert table.unused_folders() == []
+    totals.change(change, AddTotals(["key"]))
     assert bag(table.read()) == bag([("a", 21), (None, 10)])
+    assert len(table.unused_folders()) == 3
 
 
 def test_the_latest_change_replaces_or_deletes(spark, table):
-    latest = latest_table(spark, table.path, COLUMNS, ["key"])
-    latest.change(frame(spark, [("b", 2), (None, 3)], COLUMNS))
-    changes = [("a", 1, True), ("b", 2, True), ("b", 4, False)]
-    latest.change(frame(spark, changes, f"{COLUMNS}, {DELETED} boolean"))
-    assert bag(latest.read()) == bag([("b", 4), (None, 3)])
-    latest.compact()
+    batches = [[("b", 2, None), (None, 3, None)], [("a", 1, True), ("b", 2, True), ("b", 4, False)]]
+    for changes in batches:
+        table.change(frame(spark, changes, f"{COLUMNS}, {DELETED} boolean"), KeepLatest(["key"]))
     assert bag(table.read()) == bag([("b", 4), (None, 3)])
+    table.compact()
+    assert bag(table.read()) == bag([("b", 4), (None, 3)])
+
+
+def test_writes_of_different_kinds_take_effect_in_order(spark, table):
+    table.change(frame(spark, [("a", 10), ("b", 1)], COLUMNS), AddTotals(["key"]))
+    table.change(frame(spark, [("b", "noted")], "key string, note string"), Upsert(["key"]))
+    table.append(frame(spark, [("b", 7)], COLUMNS))
+    assert bag(table.read()) == bag([("a", 11, None), ("b", 1, "noted"), ("b", 7, None)])
 
 
 def test_a_folder_is_not_overwritten_with_its_own_rows(spark, tmp_path):
