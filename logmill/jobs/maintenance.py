@@ -65,7 +65,8 @@ def purge_expired(live: Table, archive: Table, cutoff: datetime) -> None:
     finished = set(live.labels())
     for label in archive.labels():
         if label.startswith(_PURGE_LABEL) and label not in finished:
-            live.overwrite(live.read().exceptAll(archive.read_write(label)), label)
+            rows = live.read()
+            live.overwrite(rows.exceptAll(archive.read_write(label).to(rows.schema)), label)
 
     rows, limit, time = live.read(), clock_literal(cutoff), F.col("timestamp")
     expired = rows.where(time < limit)

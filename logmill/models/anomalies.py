@@ -94,6 +94,9 @@ def _user_days(logs: DataFrame) -> DataFrame:
     def total(habit: str, amount: Column) -> Column:
         return F.sum(F.when((F.col("habit") == habit) & F.isnotnull("value"), amount))
 
+    def mean_familiarity(habit: str) -> Column:
+        return (total(habit, F.col("familiarity")) / total(habit, rows)).alias(habit)
+
     return (
         logs.select("user_id", log_date(), "status", F.explode(values).alias("habit", "value"))
         .groupBy("user_id", "date", "habit", "value")
@@ -103,6 +106,6 @@ def _user_days(logs: DataFrame) -> DataFrame:
         .agg(
             total("hours", rows).alias("total_logs"),
             total("hours", F.col("failed_logs")).alias("failed_logs"),
-            *[(total(name, F.col("familiarity")) / total(name, rows)).alias(name) for name in _HABITS],
+            *map(mean_familiarity, _HABITS),
         )
     )

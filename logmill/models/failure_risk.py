@@ -65,7 +65,7 @@ def score_failure_risk(logs: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _tokens() -> Column:
     """The features as words ``name=value``; a null is the bare name."""
-    action, *others = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in FEATURES)
+    action, *others = (F.concat_ws("=", F.lit(name), name) for name in FEATURES)
     return F.concat(F.array_repeat(action, _ACTION_SCALE), F.array(*others)).alias("tokens")
 
 

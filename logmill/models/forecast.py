@@ -39,8 +39,9 @@ def forecast_hourly_volume(logs: DataFrame, cutoff: datetime) -> DataFrame:
     Rows from the cutoff on only fill ``actual_logs``.
     """
     hour, count = F.col("hour"), F.col("logs")
-    since_cutoff = period_index(F.col("timestamp"), HOUR) - period_index(clock_literal(cutoff), HOUR)
-    usual_peak = F.percentile_approx(F.when(hour < 0, count), 0.99).over(Window.partitionBy("region"))
+    first_hour, region = period_index(clock_literal(cutoff), HOUR), Window.partitionBy("region")
+    since_cutoff = period_index(F.col("timestamp"), HOUR) - first_hour
+    usual_peak = F.percentile_approx(F.when(hour < 0, count), 0.99).over(region)
     hourly = materialize(
         logs.groupBy("region", since_cutoff.alias("hour"))
         .agg(F.count("*").alias("logs"))
@@ -108,8 +109,9 @@ def _blend(means: DataFrame, pooled: _Pooled) -> DataFrame:
     same_hour = Window.partitionBy("region", F.col("slot") % _DAY)
     rhythm = F.sum("mean").over(same_hour) * F.lit(pooled.day_shares)[_day()]
     detail = F.col("mean") - F.col("rhythm")
+    spread = F.sum("spread").over(region)
     # A single week shows no spread; the division then gives null, and no detail is trusted.
-    noise = F.try_divide(F.sum("spread").over(region) * pooled.noise_share, F.lit(1 - pooled.noise_share))
+    noise = F.try_divide(spread * pooled.noise_share, F.lit(1 - pooled.noise_share))
     trust = F.greatest(1 - F.try_divide(noise, F.sum(detail**2).over(region)), F.lit(0.0))
     forecast = F.greatest((F.col("rhythm") + trust * detail) * pooled.growth, F.lit(0.0))
     return means.withColumn("rhythm", rhythm).withColumn("forecast_logs", forecast)

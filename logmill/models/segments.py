@@ -46,7 +46,8 @@ def segment_users(
     if not profiles.isEmpty():
         kmeans = KMeans(k=segments, tol=_TOLERANCE, maxIter=_MAX_STEPS, seed=seed)
         model = kmeans.fit(profiles.select(array_to_vector(F.col("profile")).alias("features")))
-        centres = _settle(profiles, [centre.tolist() for centre in model.clusterCenters()], segments)
+        fitted = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _settle(profiles, fitted, segments)
     assigned = _assign(profiles, centres)
     action_shares = F.map_from_arrays(F.lit(commonest).cast("array<string>"), "profile")
     return Segmentation(

@@ -1,7 +1,5 @@
 """Compare two tables by whole rows. Columns match by name and null equals null."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

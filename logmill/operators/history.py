@@ -74,7 +74,8 @@ def _border_corrections(local: DataFrame, key: str) -> DataFrame:
         )
     )
     forward = Window.partitionBy(key).orderBy(_RANGE)
-    later = Window.partitionBy(key).orderBy(F.desc(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+    backward = Window.partitionBy(key).orderBy(F.desc(_RANGE))
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
     first, continues = F.col("_first"), F.col("_continues")
     so_far = F.sum(F.col("_revisions") - continues.cast("int")).over(forward)
     start = F.when(continues, first["valid_to"]).otherwise(first["valid_from"])

@@ -18,7 +18,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], percent: float) ->
 
     Counting every value would shuffle them all. Instead a first pass counts a fixed number of
     hash buckets. Only a bucket that reaches the share can hold a frequent value, so the second
-    pass counts the values in those few buckets alone. The counts are exact.
+    pass counts the values in those buckets alone, of which a column has 100 / ``percent`` at most.
+    The counts are exact.
     """
     cells = rows.unpivot([], list(columns), "column_name", "value").withColumn(
         "_bucket", F.pmod(F.xxhash64("value"), F.lit(_HISTOGRAM_BUCKETS))
@@ -74,6 +75,6 @@ def _word(column: str, words: Column) -> Column:
 def _bits(column: str) -> Column:
     """Each six-bit piece of a second hash names one bit of the word."""
     digest, one = F.xxhash64(column, F.lit(1)), F.lit(1).cast("long")
-    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_VALUE)]
-    bits = [F.call_function("shiftleft", one, place) for place in places]
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_VALUE)]
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -98,7 +98,8 @@ def rolling_active_users(logs: DataFrame, windows: Sequence[int] = (1, 7, 28)) -
     """
     visits = Window.partitionBy("user_id").orderBy("date")
     days_standing = F.least(F.datediff(F.lead("date").over(visits), "date"), F.lit(max(windows)))
-    age = F.col("_age")
+    age, users = F.col("_age"), F.col("_users")
+    active = [F.sum(F.when(age < days, users)).alias(f"users_{days}d") for days in windows]
     return (
         logs.select("user_id", log_date())
         .distinct()
@@ -107,10 +108,7 @@ def rolling_active_users(logs: DataFrame, windows: Sequence[int] = (1, 7, 28)) -
         .agg(F.count("*").alias("_users"), F.count_if(F.isnull("_before")).alias("_new"))
         .withColumn("_age", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
         .groupBy(F.date_add("date", age).alias("date"))
-        .agg(
-            *[F.sum(F.when(age < days, F.col("_users"))).alias(f"users_{days}d") for days in windows],
-            F.sum(F.when(age == 0, F.col("_new"))).alias("new_users"),
-        )
+        .agg(*active, F.sum(F.when(age == 0, F.col("_new"))).alias("new_users"))
         .dropna(subset="new_users")
     )
 

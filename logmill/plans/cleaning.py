@@ -27,7 +27,7 @@ def parse_timestamp(logs: DataFrame) -> DataFrame:
     return logs.withColumn("timestamp", parse_clock(F.col("timestamp")))
 
 
-def valid_logs(raw: DataFrame, run_time: datetime) -> DataFrame:
+def valid_logs(raw: DataFrame, run_time: datetime | None) -> DataFrame:
     """The records that pass the nine single-row rules, parsed; repeats and other columns stay."""
     return parse_timestamp(raw.where(is_valid(raw, row_rules(run_time))))
 

@@ -26,7 +26,7 @@ def daily_user_sketches(logs: DataFrame) -> DataFrame:
 
 def active_users_by_period(sketches: DataFrame) -> DataFrame:
     """Estimate distinct users by day, week and month from the daily sketches alone."""
-    starts = {"day": F.col("date"), "week": F.trunc("date", "week"), "month": F.trunc("date", "month")}
+    starts = {"day": F.col("date"), **{unit: F.trunc("date", unit) for unit in ("week", "month")}}
     periods = [
         F.struct(F.lit(period).alias("period"), start.alias("period_start"))
         for period, start in starts.items()

@@ -14,7 +14,7 @@ from logmill.record import DEFAULTS, failed, log_totals, succeeded
 def failed_login_bursts(
     logs: DataFrame, within: timedelta = timedelta(minutes=10), min_failures: int = 5
 ) -> DataFrame:
-    """The addresses that failed ``min_failures`` logins ``within`` a span, with their worst span."""
+    """The addresses that failed ``min_failures`` logins ``within`` a span, with the worst span."""
     failures = logs.where(_is_login() & failed())
     per_time = failures.groupBy("ip_address", "timestamp").agg(F.count("*").alias("_failures"))
     span = (

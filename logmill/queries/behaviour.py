@@ -3,39 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.plans import behaviour
-from logmill.queries.dataset import stored_logs
+from logmill.queries.dataset import Dataset
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, cut at pauses of more than thirty minutes."""
-    return behaviour.user_sessions(stored_logs(spark, data_dir))
+    return behaviour.user_sessions(Dataset(spark, data_dir).logs)
 
 
 def action_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each action follows each other one within a session."""
-    return behaviour.action_transitions(stored_logs(spark, data_dir))
+    return behaviour.action_transitions(Dataset(spark, data_dir).logs)
 
 
 def login_to_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the users who get from login through viewing and the cart to a purchase."""
-    return behaviour.daily_funnel(stored_logs(spark, data_dir))
+    return behaviour.daily_funnel(Dataset(spark, data_dir).logs)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact daily, weekly and four-weekly active users, and each day's newcomers."""
-    return behaviour.rolling_active_users(stored_logs(spark, data_dir))
+    return behaviour.rolling_active_users(Dataset(spark, data_dir).logs)
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each weekly cohort come back in later weeks."""
-    return behaviour.weekly_retention(stored_logs(spark, data_dir))
+    return behaviour.weekly_retention(Dataset(spark, data_dir).logs)
 
 
 def failure_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed request, when the same user next succeeded at the same action."""
-    return behaviour.recovery_times(stored_logs(spark, data_dir))
+    return behaviour.recovery_times(Dataset(spark, data_dir).logs)
 
 
 def fill_from_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs with missing regions and versions taken from the user's latest known ones."""
-    return behaviour.fill_from_history(stored_logs(spark, data_dir))
+    return behaviour.fill_from_history(Dataset(spark, data_dir).logs)

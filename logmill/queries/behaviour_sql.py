@@ -9,7 +9,8 @@ def sessions(source: str) -> str:
     SELECT user_id, session_no, min(timestamp) AS session_start, max(timestamp) AS session_end,
         {TOTALS}
     FROM (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY timestamp) AS session_no
+        SELECT *,
+            count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY timestamp) AS session_no
         FROM (
             SELECT *, (timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp)
                 <= INTERVAL 1800 SECONDS) IS NOT TRUE AS opens

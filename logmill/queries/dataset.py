@@ -1,13 +1,14 @@
-"""The tables of a dataset folder, each stored as ``<name>.parquet``, and the settings of a run."""
+"""A dataset folder, which holds each table as ``<name>.parquet``, and the settings of a run."""
 
 import hashlib
 import math
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from logmill.record import CLEAN_SCHEMA, FEED_SCHEMA, LINE_SCHEMA, LOG_FIELDS, RAW_SCHEMA
+from logmill import record
+from logmill.plans.cleaning import clean_logs
 from logmill.sources.database import Database, embedded_database
 from logmill.sources.folder import Folder
 from logmill.sources.json_files import unpack_files
@@ -19,54 +20,103 @@ RUN_TIME_SETTING = "spark.logmill.runTime"
 # Fixed, so that results don't depend on the day they are run.
 DEFAULT_RUN_TIME = "2024-06-01T00:00:00"
 
-_AUDIT = [StructField("event_time", TimestampNTZType()), StructField("cdc_flag", StringType())]
 SCHEMAS = {
-    "raw_logs": RAW_SCHEMA,
-    "modified_logs": RAW_SCHEMA,
-    "stored_logs": StructType([*CLEAN_SCHEMA, *_AUDIT]),
-    "log_feed": FEED_SCHEMA,
-    "log_lines": LINE_SCHEMA,
-    "log_files": StructType(
-        [
-            StructField("file_id", LongType()),
-            StructField("snapshot", StringType()),
-            StructField("content", StringType()),
-        ]
-    ),
+    "raw_logs": record.RAW_SCHEMA,
+    "modified_logs": record.RAW_SCHEMA,
+    "stored_logs": record.STORED_SCHEMA,
+    "log_feed": record.FEED_SCHEMA,
+    "log_lines": record.LINE_SCHEMA,
+    "log_files": record.ARCHIVED_FILE_SCHEMA,
 }
 
 _MEGABYTE = 1024**2
 
 
-def run_time(spark: SparkSession) -> datetime:
-    """The clock time that the queries take for "now", from ``spark.logmill.runTime``."""
-    return datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME))
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where the dataset keeps a table."""
-    return f"{data_dir}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table: a log table with its declared schema, any other with its own."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
-
-
-def stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight log fields of the stored log table."""
-    return read_table(spark, data_dir, "stored_logs").select(*LOG_FIELDS)
-
-
-def partitions_for(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many partitions suit a table where Spark won't adapt them itself, as in a stream.
-
-    That is one per 64 MB of Parquet, or one per core as long as each still gets a megabyte.
-    """
-    megabytes = Folder(spark, table_path(data_dir, name)).size() / _MEGABYTE
-    busy_cores = min(math.ceil(megabytes), spark.sparkContext.defaultParallelism)
-    return max(1, busy_cores, math.ceil(megabytes / 64))
+@dataclass(frozen=True)
+class Dataset:
+    """The inputs of the ready-made queries. Nothing is written to ``folder``."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def run_time(self) -> datetime:
+        """The clock time that counts as now, from ``spark.logmill.runTime``."""
+        return datetime.fromisoformat(self.spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME))
+
+    @property
+    def raw(self) -> DataFrame:
+        """The first snapshot of the logs, unchecked."""
+        return self.table("raw_logs")
+
+    @property
+    def clean_raw(self) -> DataFrame:
+        """The clean rows of the first snapshot."""
+        return clean_logs(self.raw, self.run_time)
+
+    @property
+    def modified(self) -> DataFrame:
+        """A later export of the same period, unchecked."""
+        return self.table("modified_logs")
+
+    @property
+    def stored(self) -> DataFrame:
+        """The log table as earlier loads left it, with its audit columns."""
+        return self.table("stored_logs")
+
+    @property
+    def logs(self) -> DataFrame:
+        """The eight log fields of the log table."""
+        return self.stored.select(*record.LOG_FIELDS)
+
+    @property
+    def feed(self) -> DataFrame:
+        """Records as a collector received them, one row per delivery."""
+        return self.table("log_feed")
+
+    @property
+    def lines(self) -> DataFrame:
+        """Unparsed JSON lines from a collector."""
+        return self.table("log_lines")
+
+    @property
+    def files(self) -> DataFrame:
+        """Whole JSON snapshot files, archived as one row each."""
+        return self.table("log_files")
+
+    def path(self, name: str) -> str:
+        """Where a table is kept."""
+        return f"{self.folder}/{name}.parquet"
+
+    def table(self, name: str) -> DataFrame:
+        """Read a table: a log table with its declared schema, any other with its own."""
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(self.path(name))
+
+    def partitions_for(self, name: str) -> int:
+        """How many partitions suit a table where Spark won't adapt them itself, as in a stream.
+
+        That is one per 64 MB of Parquet, or one per core as long as each still gets a megabyte.
+        """
+        megabytes = Folder(self.spark, self.path(name)).size() / _MEGABYTE
+        busy_cores = min(math.ceil(megabytes), self.spark.sparkContext.defaultParallelism)
+        return max(1, busy_cores, math.ceil(megabytes / 64))
+
+    def restore_files(self) -> str:
+        """Restore the archived JSON files to scratch space, and return their folder."""
+        folder = scratch_path(self.spark, "files")
+        unpack_files(self.files, folder)
+        return folder
+
+    def database(self, purpose: str) -> Database:
+        """The database named in ``spark.logmill.jdbc.url``, or else an embedded one.
+
+        Each dataset and purpose has its own embedded database, which a rerun finds as it was left.
+        """
+        if url := self.spark.conf.get(JDBC_URL_SETTING, None):
+            return Database(url)
+        dataset_id = hashlib.sha256(str(self.folder).encode()).hexdigest()[:16]
+        return embedded_database(self.spark, f"{purpose}-{dataset_id}")
 
 
 def working_copy(rows: DataFrame) -> Table:
@@ -74,21 +124,3 @@ def working_copy(rows: DataFrame) -> Table:
     table = Table(rows.sparkSession, scratch_path(rows.sparkSession, "table"))
     table.overwrite(rows)
     return table
-
-
-def delivered_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the files archived in ``log_files`` to scratch space, and return their folder."""
-    folder = scratch_path(spark, "files")
-    unpack_files(read_table(spark, data_dir, "log_files"), folder)
-    return folder
-
-
-def database(spark: SparkSession, data_dir: str, purpose: str) -> Database:
-    """The database named in ``spark.logmill.jdbc.url``, or else an embedded one.
-
-    Each dataset and purpose has its own embedded database, which a rerun finds as it was left.
-    """
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(url)
-    dataset_id = hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]
-    return embedded_database(spark, f"{purpose}-{dataset_id}")

@@ -12,7 +12,7 @@ from logmill.models.forecast import forecast_hourly_volume
 from logmill.models.segments import segment_users
 from logmill.operators.sketches import bloom_filter, frequent_values, might_contain
 from logmill.plans import estimates
-from logmill.queries.dataset import read_table, stored_logs
+from logmill.queries.dataset import Dataset
 from logmill.sources.parquet import write_parquet
 from logmill.sources.scratch import scratch_path
 
@@ -22,33 +22,36 @@ FORECAST_CUTOFF = datetime(2024, 4, 8)
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users per region by day, week and month, from stored daily sketches."""
-    sketches = estimates.daily_user_sketches(stored_logs(spark, data_dir))
-    return estimates.active_users_by_period(write_parquet(sketches, scratch_path(spark, "sketches")))
+    data = Dataset(spark, data_dir)
+    sketches = estimates.daily_user_sketches(data.logs)
+    stored = write_parquet(sketches, scratch_path(spark, "sketches"))
+    return estimates.active_users_by_period(stored)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users, addresses and log_ids that fill at least 1% of the raw snapshot."""
-    raw = read_table(spark, data_dir, "raw_logs")
+    raw = Dataset(spark, data_dir).raw
     hot = frequent_values(raw, ["user_id", "ip_address", "log_id"], percent=1)
     return hot.withColumnRenamed("row_count", "estimated_rows")
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of how late records arrive, by day and region."""
-    return estimates.arrival_delays(read_table(spark, data_dir, "log_feed"))
+    return estimates.arrival_delays(Dataset(spark, data_dir).feed)
 
 
 def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed's log_ids against a stored Bloom filter; false means surely new."""
-    known = bloom_filter(stored_logs(spark, data_dir), "log_id")
+    data = Dataset(spark, data_dir)
+    known = bloom_filter(data.logs, "log_id")
     stored_filter = write_parquet(known, scratch_path(spark, "known-ids"))
-    incoming = read_table(spark, data_dir, "log_feed").select("log_id").dropna().distinct()
+    incoming = data.feed.select("log_id").dropna().distinct()
     return might_contain(incoming, "log_id", stored_filter, "maybe_stored")
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn failure risk from the logs before April 2024, save the model, and score the rest."""
-    logs = stored_logs(spark, data_dir)
+    logs = Dataset(spark, data_dir).logs
     earlier = F.col("timestamp") < clock_literal(RISK_CUTOFF)
     model = train_failure_model(logs.where(earlier), scratch_path(spark, "failure-model"))
     return score_failure_risk(logs.where(~earlier), model)
@@ -56,16 +59,16 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort active users into four segments by their mix of actions, and store the centres."""
-    segmentation = segment_users(stored_logs(spark, data_dir))
+    segmentation = segment_users(Dataset(spark, data_dir).logs)
     write_parquet(segmentation.centres, scratch_path(spark, "segment-centres"))
     return segmentation.users
 
 
 def log_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's hourly volume in the week from 8 April 2024: forecast and actual."""
-    return forecast_hourly_volume(stored_logs(spark, data_dir), FORECAST_CUTOFF)
+    return forecast_hourly_volume(Dataset(spark, data_dir).logs, FORECAST_CUTOFF)
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred days on which accounts departed most from their own habits, with the reason."""
-    return most_unusual_days(stored_logs(spark, data_dir))
+    return most_unusual_days(Dataset(spark, data_dir).logs)

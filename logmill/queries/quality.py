@@ -12,7 +12,7 @@ from logmill.operators.rules import rules_from_settings
 from logmill.operators.validation import violations
 from logmill.plans import cleaning
 from logmill.plans.monitoring import address_formats, rejections_by_day_and_version
-from logmill.queries.dataset import read_table, run_time
+from logmill.queries.dataset import Dataset
 from logmill.record import LOG_ZONE, log_rules, row_rules
 from logmill.sources.scratch import scratch_path
 
@@ -33,17 +33,19 @@ ORDER_RULES = [
 
 def quality_run_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality job on the raw snapshot, and read the clean rows from its region folders."""
-    return jobs.run_quality(_raw(spark, data_dir), scratch_path(spark, "quality"), run_time(spark)).clean
+    data = Dataset(spark, data_dir)
+    return jobs.run_quality(data.raw, scratch_path(spark, "quality"), data.run_time).clean
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the raw snapshot, with nothing written."""
-    return cleaning.clean_logs(_raw(spark, data_dir), run_time(spark))
+    return Dataset(spark, data_dir).clean_raw
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw row once for every rule that it breaks, labelled with the rule."""
-    return cleaning.log_violations(_raw(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return cleaning.log_violations(data.raw, data.run_time)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +55,14 @@ def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five control counts of the raw snapshot."""
-    return cleaning.control_counts(_raw(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return cleaning.control_counts(data.raw, data.run_time)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timestamp text with the clock time it names, and its Unix time in the logs' zone."""
     return (
-        _raw(spark, data_dir)
+        Dataset(spark, data_dir).raw
         .select("log_id", F.col("timestamp").alias("timestamp_text"))
         .withColumn("parsed_time", parse_clock(F.col("timestamp_text")))
         .withColumn("epoch_seconds", unix_time(F.col("parsed_time"), LOG_ZONE))
@@ -68,18 +71,20 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that names a user: the lenient alternative to cleaning."""
-    return cleaning.drop_null_users(cleaning.parse_timestamp(_raw(spark, data_dir)))
+    return cleaning.drop_null_users(cleaning.parse_timestamp(Dataset(spark, data_dir).raw))
 
 
 def dedupe_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw snapshot, but keep the latest valid row of each repeated log_id."""
-    return cleaning.keep_latest(_raw(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return cleaning.keep_latest(data.raw, data.run_time)
 
 
 def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows that are clean once their harmless faults of format are mended."""
+    data = Dataset(spark, data_dir)
     output = scratch_path(spark, "replay")
-    return jobs.replay_quarantine(_raw(spark, data_dir), output, run_time(spark)).accepted
+    return jobs.replay_quarantine(data.raw, output, data.run_time).accepted
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +104,10 @@ def cluster_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both snapshots, how many rows each rule rejects, and how many it alone rejects."""
-    rules = log_rules(run_time(spark))
+    data = Dataset(spark, data_dir)
+    rules = log_rules(data.run_time)
     cards = {
-        snapshot: profile.rule_scorecard(read_table(spark, data_dir, f"{snapshot}_logs"), rules)
+        snapshot: profile.rule_scorecard(data.table(f"{snapshot}_logs"), rules)
         for snapshot in ("raw", "modified")
     }
     return stack_named(cards, "snapshot")
@@ -109,49 +115,50 @@ def rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_by_day_and_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the rejected rows to the day and the client release that sent them."""
-    return rejections_by_day_and_version(_raw(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return rejections_by_day_and_version(data.raw, data.run_time)
 
 
 def quality_gate_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the feed's daily loads that are at most 20% invalid, and account for every row."""
-    feed = read_table(spark, data_dir, "log_feed")
-    return jobs.gate_daily_loads(feed, scratch_path(spark, "gate"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    feed = data.feed
+    return jobs.gate_daily_loads(feed, scratch_path(spark, "gate"), data.run_time)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the commonest value of each raw field."""
-    return profile.column_profile(_raw(spark, data_dir))
+    return profile.column_profile(Dataset(spark, data_dir).raw)
 
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest invalid statuses, timestamps, regions and versions."""
-    rules = [rule for rule in row_rules(run_time(spark)) if rule.name.startswith("invalid_")]
-    return profile.offending_values(_raw(spark, data_dir), rules, size=10)
+    data = Dataset(spark, data_dir)
+    rules = [rule for rule in row_rules(data.run_time) if rule.name.startswith("invalid_")]
+    return profile.offending_values(data.raw, rules, size=10)
 
 
 def duplicate_id_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each repeated log_id, whether its rows are mere resends or in which fields they differ."""
-    return profile.repeated_key_profile(_raw(spark, data_dir), "log_id")
+    """For each repeated log_id, whether its rows are mere resends, or where they differ."""
+    return profile.repeated_key_profile(Dataset(spark, data_dir).raw, "log_id")
 
 
 def address_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows by kind of address, which shows the malformed ones that pass the rules."""
-    return address_formats(_raw(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return address_formats(data.raw, data.run_time)
 
 
 def value_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the valid feed differs from the log table in its mix of values, which no rule sees."""
-    stored = read_table(spark, data_dir, "stored_logs")
-    feed = cleaning.valid_logs(read_table(spark, data_dir, "log_feed"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    stored = data.stored
+    feed = cleaning.valid_logs(data.feed, data.run_time)
     return profile.distribution_drift(stored, feed, ["action", "status", "region", "version"])
 
 
 def orders_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a table of another schema, ``orders``, with rules given as settings."""
-    orders, rules = read_table(spark, data_dir, "orders"), rules_from_settings(ORDER_RULES)
+    orders, rules = Dataset(spark, data_dir).table("orders"), rules_from_settings(ORDER_RULES)
     rejected = jobs.check_table(orders, rules, scratch_path(spark, "orders")).rejected
     return violations(rejected).select("o_orderkey", "rule")
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_logs")

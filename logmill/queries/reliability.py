@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.plans import reliability
 from logmill.plans.behaviour import user_sessions
-from logmill.queries.dataset import stored_logs
+from logmill.queries.dataset import Dataset
 
 
 def region_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each region was down: runs of quarter hours in which most requests failed."""
-    return reliability.region_outages(stored_logs(spark, data_dir))
+    return reliability.region_outages(Dataset(spark, data_dir).logs)
 
 
 def release_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each action, whether a client release fails more often than the one before it."""
-    return reliability.release_regressions(stored_logs(spark, data_dir))
+    return reliability.release_regressions(Dataset(spark, data_dir).logs)
 
 
 def crash_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The functions in the stacks of crash reports, with the crashes and users they touch."""
-    return reliability.crash_hotspots(stored_logs(spark, data_dir))
+    return reliability.crash_hotspots(Dataset(spark, data_dir).logs)
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions open at once on each day, and when, for sizing the service."""
-    return reliability.peak_concurrency(user_sessions(stored_logs(spark, data_dir)))
+    return reliability.peak_concurrency(user_sessions(Dataset(spark, data_dir).logs))

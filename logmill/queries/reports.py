@@ -4,72 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logmill.jobs.publishing import deliver_reports
 from logmill.plans import reports, trends
-from logmill.plans.cleaning import clean_logs
-from logmill.queries.dataset import read_table, run_time, stored_logs
+from logmill.queries.dataset import Dataset
 from logmill.sources.scratch import materialize, scratch_path
 
 
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw snapshot, deliver the six standard reports, and stack their counts."""
-    clean = materialize(clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark)), "clean")
+    clean = materialize(Dataset(spark, data_dir).clean_raw, "clean")
     return reports.stack_reports(deliver_reports(clean, scratch_path(spark, "reports")))
 
 
 def clean_region_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests failed and succeeded in each region, once bad raw records are removed."""
-    return reports.region_status_pivot(clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark)))
+    return reports.region_status_pivot(Dataset(spark, data_dir).clean_raw)
 
 
 def filter_region_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs of region IN that succeeded."""
-    return reports.filter_region_status(stored_logs(spark, data_dir), "IN", "success")
+    return reports.filter_region_status(Dataset(spark, data_dir).logs, "IN", "success")
 
 
 def count_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs per action, most frequent first."""
-    return reports.count_by_action(stored_logs(spark, data_dir))
+    return reports.count_by_action(Dataset(spark, data_dir).logs)
 
 
 def daily_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs per date and action, in that order."""
-    return reports.daily_action_summary(stored_logs(spark, data_dir))
+    return reports.daily_action_summary(Dataset(spark, data_dir).logs)
 
 
 def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users by their number of stored logs, most active first."""
-    return reports.top_active_users(stored_logs(spark, data_dir))
+    return reports.top_active_users(Dataset(spark, data_dir).logs)
 
 
 def version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored logs per client version, most used first."""
-    return reports.version_usage(stored_logs(spark, data_dir))
+    return reports.version_usage(Dataset(spark, data_dir).logs)
 
 
 def region_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's failed and successful stored logs, side by side."""
-    return reports.region_status_pivot(stored_logs(spark, data_dir))
+    return reports.region_status_pivot(Dataset(spark, data_dir).logs)
 
 
 def region_success_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's success rate by day and over the trailing week."""
-    return trends.success_rate_trend(stored_logs(spark, data_dir))
+    return trends.success_rate_trend(Dataset(spark, data_dir).logs)
 
 
 def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a region fails at least twice as often as in the week before."""
-    return trends.failure_spikes(stored_logs(spark, data_dir))
+    return trends.failure_spikes(Dataset(spark, data_dir).logs)
 
 
 def activity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes, failures and users for every combination of region, version and action."""
-    return trends.activity_subtotals(stored_logs(spark, data_dir))
+    return trends.activity_subtotals(Dataset(spark, data_dir).logs)
 
 
 def top_users_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users of each region, and their share of its traffic."""
-    return trends.top_users_per_region(stored_logs(spark, data_dir))
+    return trends.top_users_per_region(Dataset(spark, data_dir).logs)
 
 
 def version_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's users have each version as their highest."""
-    return trends.version_adoption(stored_logs(spark, data_dir))
+    return trends.version_adoption(Dataset(spark, data_dir).logs)

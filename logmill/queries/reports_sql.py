@@ -38,12 +38,14 @@ FROM stored_logs GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 _REGION_DAYS = f"""
-SELECT region, timestamp::DATE AS date, {TOTALS}, count(*) FILTER (status = 'success') AS success_logs
+SELECT region, timestamp::DATE AS date, {TOTALS},
+    count(*) FILTER (status = 'success') AS success_logs
 FROM stored_logs GROUP BY 1, 2"""
 
 SUCCESS_RATE_TREND = f"""
 WITH days AS ({_REGION_DAYS})
-SELECT d.region, d.date, d.total_logs, d.success_logs, d.success_logs / d.total_logs AS success_rate,
+SELECT d.region, d.date, d.total_logs, d.success_logs,
+    d.success_logs / d.total_logs AS success_rate,
     sum(w.success_logs) / sum(w.total_logs) AS success_rate_7d
 FROM days d JOIN days w
     ON w.region IS NOT DISTINCT FROM d.region AND w.date BETWEEN d.date - 6 AND d.date

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.plans import security
-from logmill.queries.dataset import stored_logs
+from logmill.queries.dataset import Dataset
 
 
 def failed_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with five or more failed logins within ten minutes."""
-    return security.failed_login_bursts(stored_logs(spark, data_dir))
+    return security.failed_login_bursts(Dataset(spark, data_dir).logs)
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's group of accounts that shared addresses connect, over any number of steps."""
-    return security.linked_user_groups(stored_logs(spark, data_dir))
+    return security.linked_user_groups(Dataset(spark, data_dir).logs)
 
 
 def suspect_address_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that shared addresses lead to from password-guessing ones, and how far off."""
-    logs = stored_logs(spark, data_dir)
+    logs = Dataset(spark, data_dir).logs
     return security.address_reach(logs, security.suspect_addresses(logs))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.operators.validation import offenders
-from logmill.queries.dataset import read_table, run_time
+from logmill.queries.dataset import Dataset
 from logmill.record import log_rules
 
 
@@ -58,5 +58,6 @@ def duplicate_log_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _offenders(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rule = next(rule for rule in log_rules(run_time(spark)) if rule.name == name)
-    return offenders(read_table(spark, data_dir, "raw_logs"), rule)
+    data = Dataset(spark, data_dir)
+    rule = next(rule for rule in log_rules(data.run_time) if rule.name == name)
+    return offenders(data.raw, rule)

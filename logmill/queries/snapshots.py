@@ -5,75 +5,78 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill.jobs import loads
 from logmill.operators.compare import subtract
 from logmill.plans import snapshots
-from logmill.plans.cleaning import clean_log_pairs, clean_logs, stamp
-from logmill.queries.dataset import read_table, run_time, working_copy
-from logmill.record import LOG_FIELDS
+from logmill.plans.cleaning import clean_log_pairs, stamp
+from logmill.queries.dataset import Dataset, working_copy
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
 
 def modified_snapshot_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the log table with the clean modified rows, and read it by its path."""
-    table = working_copy(read_table(spark, data_dir, "stored_logs"))
-    loads.load_snapshot(table, read_table(spark, data_dir, "modified_logs"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.stored)
+    loads.load_snapshot(table, data.modified, data.run_time)
     return Table(spark, table.path).read()
 
 
 def schema_evolving_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite a log table that has no audit columns with stamped rows, so that it gains them."""
-    table = working_copy(read_table(spark, data_dir, "stored_logs").select(*LOG_FIELDS))
-    loads.load_snapshot(table, read_table(spark, data_dir, "modified_logs"), run_time(spark), "inserted")
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.logs)
+    loads.load_snapshot(table, data.modified, data.run_time, "inserted")
     return table.read()
 
 
 def upsert_stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the clean raw rows into the log table by log_id, and read the whole table."""
-    table = working_copy(read_table(spark, data_dir, "stored_logs"))
-    loads.upsert_snapshot(table, read_table(spark, data_dir, "raw_logs"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.stored)
+    loads.upsert_snapshot(table, data.raw, data.run_time)
     return table.read()
 
 
 def audit_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean raw rows as a merge receives them: with the run time and the flag ``updated``."""
-    return stamp(clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark)), "updated", run_time(spark))
+    data = Dataset(spark, data_dir)
+    return stamp(data.clean_raw, "updated", data.run_time)
 
 
 def snapshot_cdc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the clean snapshots into one table with audit columns; the raw snapshot wins."""
+    data = Dataset(spark, data_dir)
     table = Table(spark, scratch_path(spark, "merged"))
-    loads.merge_snapshots(table, *_snapshots(spark, data_dir), run_time(spark))
+    loads.merge_snapshots(table, data.raw, data.modified, data.run_time)
     return table.read()
 
 
 def snapshot_sync_edits_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the clean snapshots so that edits win and the flag tells what happened to a record."""
+    data = Dataset(spark, data_dir)
     output = scratch_path(spark, "synced")
     table = Table(spark, f"{output}/table")
-    loads.sync_snapshots(table, *_snapshots(spark, data_dir), f"{output}/set_aside", run_time(spark))
+    loads.sync_snapshots(table, data.raw, data.modified, f"{output}/set_aside", data.run_time)
     return table.read()
 
 
 def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new ids, lost ids and edited values between the clean snapshots."""
-    return snapshots.change_log(clean_log_pairs(*_snapshots(spark, data_dir), run_time(spark)))
+    data = Dataset(spark, data_dir)
+    return snapshots.change_log(clean_log_pairs(data.raw, data.modified, data.run_time))
 
 
 def snapshot_quality_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records the modified snapshot repaired, spoilt, dropped or added."""
-    return snapshots.quality_shift(*_snapshots(spark, data_dir), run_time(spark))
+    data = Dataset(spark, data_dir)
+    return snapshots.quality_shift(data.raw, data.modified, data.run_time)
 
 
 def subtract_known_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that only the modified snapshot has, compared whole and unvalidated."""
-    raw, modified = _snapshots(spark, data_dir)
-    return subtract(modified, raw)
+    data = Dataset(spark, data_dir)
+    return subtract(data.modified, data.raw)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date by date, whether the log table holds exactly the clean rows of the raw snapshot."""
-    source = clean_logs(read_table(spark, data_dir, "raw_logs"), run_time(spark))
-    return snapshots.reconcile(source, read_table(spark, data_dir, "stored_logs"))
-
-
-def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "raw_logs"), read_table(spark, data_dir, "modified_logs")
+    data = Dataset(spark, data_dir)
+    return snapshots.reconcile(data.clean_raw, data.stored)

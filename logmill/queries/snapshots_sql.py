@@ -11,7 +11,8 @@ def merged_raw_wins(raw: str, modified: str) -> str:
     """A query for the merge of two snapshots in which the raw one takes precedence."""
     return f"""
     SELECT * FROM {_stamped(raw, "updated")}
-    UNION ALL SELECT * FROM {_stamped(modified, "inserted")} ANTI JOIN {clean(raw)} USING (log_id)"""
+    UNION ALL
+    SELECT * FROM {_stamped(modified, "inserted")} ANTI JOIN {clean(raw)} USING (log_id)"""
 
 
 LOADED_MODIFIED_LOGS = f"""
@@ -31,7 +32,8 @@ WITH earlier AS (FROM {clean("raw_logs")} WHERE log_id IS NOT NULL),
     later AS (FROM {clean("modified_logs")} WHERE log_id IS NOT NULL)"""
 
 SYNCED_SNAPSHOTS = f"""{_SIDES}
-SELECT *, {RUN_TIME} AS event_time, 'inserted' AS cdc_flag FROM later ANTI JOIN earlier USING (log_id)
+SELECT *, {RUN_TIME} AS event_time, 'inserted' AS cdc_flag
+FROM later ANTI JOIN earlier USING (log_id)
 UNION ALL SELECT *, {RUN_TIME}, 'deleted' FROM earlier ANTI JOIN later USING (log_id)
 UNION ALL SELECT *, {RUN_TIME}, 'unchanged' FROM (FROM later INTERSECT FROM earlier)
 UNION ALL SELECT *, {RUN_TIME}, 'updated'
@@ -68,7 +70,8 @@ RECONCILIATION = f"""
 WITH source AS {clean("raw_logs")}, kept AS (SELECT {FIELDS} FROM stored_logs)
 SELECT timestamp::DATE AS date, count(*) FILTER (side = 'source') AS source_rows,
     count(*) FILTER (side = 'stored') AS stored_rows,
-    count(*) FILTER (side = 'missing') AS missing_rows, count(*) FILTER (side = 'extra') AS extra_rows
+    count(*) FILTER (side = 'missing') AS missing_rows,
+    count(*) FILTER (side = 'extra') AS extra_rows
 FROM (
     SELECT timestamp, 'source' AS side FROM source
     UNION ALL SELECT timestamp, 'stored' FROM kept

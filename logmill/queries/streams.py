@@ -2,15 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmill.queries.dataset import (
-    SCHEMAS,
-    delivered_files,
-    partitions_for,
-    read_table,
-    run_time,
-    table_path,
-    working_copy,
-)
+from logmill.queries.dataset import SCHEMAS, Dataset, working_copy
 from logmill.record import DELIVERY_ORDER
 from logmill.sources.scratch import scratch_path
 from logmill.sources.streams import replay_in_order, watch_parquet
@@ -29,64 +21,69 @@ _REPLAY_BATCH_FILES = 1024
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each JSON line to the accepted, the rejected or the malformed table."""
-    return _catch_up(JsonIngest(spark, _folder(spark), run_time(spark)), data_dir, "log_lines")
+    data = Dataset(spark, data_dir)
+    return _catch_up(JsonIngest(spark, _folder(spark), data.run_time), data, "log_lines")
 
 
 def stream_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the folder of delivered files, and keep totals per snapshot and region."""
-    files = watch_snapshot_files(spark, delivered_files(spark, data_dir))
-    job = FileSummary(spark, _folder(spark), run_time(spark))
-    return job.catch_up(files, partitions_for(spark, data_dir, "log_files"))
+    data = Dataset(spark, data_dir)
+    files = watch_snapshot_files(spark, data.restore_files())
+    job = FileSummary(spark, _folder(spark), data.run_time)
+    return job.catch_up(files, data.partitions_for("log_files"))
 
 
 def stream_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean table current, withdrawing a row when its log_id comes again."""
-    return _catch_up(CleanLogStream(spark, _folder(spark), run_time(spark)), data_dir, "log_feed")
+    data = Dataset(spark, data_dir)
+    return _catch_up(CleanLogStream(spark, _folder(spark), data.run_time), data, "log_feed")
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct record of the feed on once."""
-    return _catch_up(DropRedeliveries(spark, _folder(spark)), data_dir, "log_feed")
+    return _catch_up(DropRedeliveries(spark, _folder(spark)), Dataset(spark, data_dir), "log_feed")
 
 
 def stream_daily_action_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily action summary current, counting late records on the day they happened."""
-    return _catch_up(DailyActionSummary(spark, _folder(spark), run_time(spark)), data_dir, "log_feed")
+    data = Dataset(spark, data_dir)
+    return _catch_up(DailyActionSummary(spark, _folder(spark), data.run_time), data, "log_feed")
 
 
 def stream_upsert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the log table as it comes; the latest delivery wins."""
-    table = working_copy(read_table(spark, data_dir, "stored_logs"))
-    return _catch_up(UpsertStream(spark, _folder(spark), table.path, run_time(spark)), data_dir, "log_feed")
+    data = Dataset(spark, data_dir)
+    job = UpsertStream(spark, _folder(spark), working_copy(data.stored).path, data.run_time)
+    return _catch_up(job, data, "log_feed")
 
 
 def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each single-row rule per hour of arrival."""
-    return _replay_feed(RuleCounts(spark, _folder(spark), run_time(spark)), data_dir)
+    data = Dataset(spark, data_dir)
+    return _replay_feed(RuleCounts(spark, _folder(spark), data.run_time), data)
 
 
 def stream_region_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's sliding hours, marked as alerts where at least 40% of ten or more logs fail."""
-    return _replay_feed(RegionFailureAlerts(spark, _folder(spark)), data_dir)
+    return _replay_feed(RegionFailureAlerts(spark, _folder(spark)), Dataset(spark, data_dir))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep user sessions current, merging two when a late record bridges them."""
-    return _replay_feed(SessionStream(spark, _folder(spark)), data_dir)
+    return _replay_feed(SessionStream(spark, _folder(spark)), Dataset(spark, data_dir))
 
 
-def _catch_up(job: StreamJob, data_dir: str, name: str) -> DataFrame:
+def _catch_up(job: StreamJob, data: Dataset, name: str) -> DataFrame:
     """Stream a table's own files, for a job to which their order doesn't matter."""
-    stream = watch_parquet(job.spark, table_path(data_dir, name), SCHEMAS[name])
-    return job.catch_up(stream, partitions_for(job.spark, data_dir, name))
+    stream = watch_parquet(job.spark, data.path(name), SCHEMAS[name])
+    return job.catch_up(stream, data.partitions_for(name))
 
 
-def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
+def _replay_feed(job: StreamJob, data: Dataset) -> DataFrame:
     """Stream the feed in order of arrival."""
-    partitions = partitions_for(job.spark, data_dir, "log_feed")
+    partitions = data.partitions_for("log_feed")
     batches = max(_REPLAY_BATCHES, partitions // _REPLAY_BATCH_FILES)
-    feed = read_table(job.spark, data_dir, "log_feed")
-    return job.catch_up(replay_in_order(feed, DELIVERY_ORDER, partitions, batches), partitions)
+    return job.catch_up(replay_in_order(data.feed, DELIVERY_ORDER, partitions, batches), partitions)
 
 
 def _folder(spark: SparkSession) -> str:

@@ -2,7 +2,16 @@
 
 from logmill.queries.behaviour_sql import sessions
 from logmill.queries.json_input_sql import FILE_RECORDS, LINE_RECORDS
-from logmill.queries.record_sql import FIELDS, IS_VALID, ROW_RULES, TIME, TOTALS, clean, upserted, valid
+from logmill.queries.record_sql import (
+    FIELDS,
+    IS_VALID,
+    ROW_RULES,
+    TIME,
+    TOTALS,
+    clean,
+    upserted,
+    valid,
+)
 
 ROUTED_LINES = f"""
 SELECT line_id, CASE WHEN record IS NULL THEN 'malformed' WHEN {IS_VALID} THEN 'accepted'

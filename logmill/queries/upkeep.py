@@ -8,8 +8,8 @@ from logmill.jobs import loads, maintenance
 from logmill.operators.layout import stack_named
 from logmill.operators.merge import merge_conflicts
 from logmill.plans.reports import daily_action_summary
-from logmill.queries.dataset import read_table, run_time, working_copy
-from logmill.record import LOG_FIELDS, LOG_KEY
+from logmill.queries.dataset import Dataset, working_copy
+from logmill.record import LOG_FIELDS, LOG_KEY, STORED_SCHEMA
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
@@ -18,59 +18,57 @@ RETENTION = timedelta(days=90)
 
 def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log_ids on which upserting the unvalidated feed into the log table would fail."""
-    stored, feed = _stored_and_feed(spark, data_dir)
-    conflicts = merge_conflicts(stored, feed.select(*LOG_FIELDS), LOG_KEY)
+    data = Dataset(spark, data_dir)
+    conflicts = merge_conflicts(data.stored, data.feed.select(*LOG_FIELDS), LOG_KEY)
     return conflicts.withColumnRenamed("target_rows", "stored_rows")
 
 
 def daily_upserts_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and upsert the feed's daily loads in order, each exactly once, and read the table."""
-    stored, feed = _stored_and_feed(spark, data_dir)
-    table = working_copy(stored)
-    loads.apply_daily_loads(table, feed, scratch_path(spark, "quarantine"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.stored)
+    loads.apply_daily_loads(table, data.feed, scratch_path(spark, "quarantine"), data.run_time)
     return table.read()
 
 
 def append_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's records that the log table lacks; the table gains the column ``device``."""
-    stored, feed = _stored_and_feed(spark, data_dir)
-    table = working_copy(stored)
-    loads.append_new_records(table, feed, scratch_path(spark, "set-aside"), run_time(spark))
+    data = Dataset(spark, data_dir)
+    table = working_copy(data.stored)
+    loads.append_new_records(table, data.feed, scratch_path(spark, "set-aside"), data.run_time)
     return table.read()
 
 
 def log_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state that each record of the feed has had, with the time when it was current."""
+    data = Dataset(spark, data_dir)
     history = Table(spark, scratch_path(spark, "history"))
-    maintenance.rebuild_history(history, read_table(spark, data_dir, "log_feed"), run_time(spark))
+    maintenance.rebuild_history(history, data.feed, data.run_time)
     return history.read()
 
 
 def daily_summary_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily action summary, correct it for the feed, and show counts before and after."""
-    stored, feed = _stored_and_feed(spark, data_dir)
-    summary = working_copy(daily_action_summary(stored))
+    data = Dataset(spark, data_dir)
+    summary = working_copy(daily_action_summary(data.stored))
     before = summary.read().withColumnRenamed("action_count", "old_count")
-    maintenance.update_daily_summary(summary, stored, feed, run_time(spark), label="log_feed")
+    maintenance.update_daily_summary(summary, data.stored, data.feed, data.run_time, label="feed")
     after = summary.read().withColumnRenamed("action_count", "new_count")
     return before.join(after, ["date", "action"], "full").fillna(0)
 
 
 def date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """In a log table kept by date, reload the dates that the modified snapshot covers."""
+    data = Dataset(spark, data_dir)
     path = scratch_path(spark, "by-date")
-    maintenance.write_dates(read_table(spark, data_dir, "stored_logs"), path)
-    return maintenance.backfill_dates(read_table(spark, data_dir, "modified_logs"), path, run_time(spark))
+    maintenance.write_dates(data.stored, path)
+    return maintenance.backfill_dates(data.modified, path, data.run_time)
 
 
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the logs older than ninety days to an archive, and list both tables by ``location``."""
-    stored = read_table(spark, data_dir, "stored_logs")
-    live = working_copy(stored)
-    archive = Table(spark, scratch_path(spark, "archive"), empty_schema=stored.schema)
-    maintenance.purge_expired(live, archive, run_time(spark) - RETENTION)
+    data = Dataset(spark, data_dir)
+    live = working_copy(data.stored)
+    archive = Table(spark, scratch_path(spark, "archive"), empty_schema=STORED_SCHEMA)
+    maintenance.purge_expired(live, archive, data.run_time - RETENTION)
     return stack_named({"live": live.read(), "archive": archive.read()}, "location")
-
-
-def _stored_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "stored_logs"), read_table(spark, data_dir, "log_feed")

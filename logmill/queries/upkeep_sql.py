@@ -16,7 +16,8 @@ WITH unrepeated AS (
     FROM log_feed
     QUALIFY log_id IS NULL OR count(*) OVER (PARTITION BY log_id, received_at::DATE) = 1),
 loads AS (
-    SELECT DISTINCT {FIELDS}, (received_at::DATE + 1)::TIMESTAMP AS event_time, 'updated' AS cdc_flag
+    SELECT DISTINCT {FIELDS}, (received_at::DATE + 1)::TIMESTAMP AS event_time,
+        'updated' AS cdc_flag
     FROM {valid("unrepeated")}),
 source AS (
     FROM loads QUALIFY log_id IS NULL OR event_time = max(event_time) OVER (PARTITION BY log_id))

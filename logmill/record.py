@@ -5,7 +5,14 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from logmill.functions.clock import zone_clock
 from logmill.operators.rules import (
@@ -48,28 +55,23 @@ LOG_KEY = ("log_id",)
 # A feed's deliveries are ordered by arrival, and then by their unique number.
 DELIVERY_ORDER = ("received_at", "feed_id")
 
-RAW_SCHEMA = StructType([StructField(name, StringType()) for name in LOG_FIELDS])
+_TEXT, _TIME, _NUMBER = StringType(), TimestampNTZType(), LongType()
+_RAW = dict.fromkeys(LOG_FIELDS, _TEXT)
+_CLEAN = {**_RAW, "timestamp": _TIME}
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in columns.items()])
+
+
+RAW_SCHEMA = _schema(**_RAW)
+CLEAN_SCHEMA = _schema(**_CLEAN)
+STORED_SCHEMA = _schema(**_CLEAN, event_time=_TIME, cdc_flag=_TEXT)
+FEED_SCHEMA = _schema(feed_id=_NUMBER, received_at=_TIME, **_RAW, device=_TEXT)
+LINE_SCHEMA = _schema(line_id=_NUMBER, received_at=_TIME, payload=_TEXT)
+ARCHIVED_FILE_SCHEMA = _schema(file_id=_NUMBER, snapshot=_TEXT, content=_TEXT)
 # Delivered files lie in folders named snapshot=<name>, which fill one more column.
-SNAPSHOT_FILE_SCHEMA = StructType([*RAW_SCHEMA, StructField("snapshot", StringType())])
-CLEAN_SCHEMA = StructType(
-    [
-        StructField(name, TimestampNTZType() if name == "timestamp" else StringType())
-        for name in LOG_FIELDS
-    ]
-)
-_RECEIVED_AT = StructField("received_at", TimestampNTZType())
-# One delivery of a record by a collector, and one line of JSON text from a collector.
-FEED_SCHEMA = StructType(
-    [
-        StructField("feed_id", LongType()),
-        _RECEIVED_AT,
-        *RAW_SCHEMA,
-        StructField("device", StringType()),
-    ]
-)
-LINE_SCHEMA = StructType(
-    [StructField("line_id", LongType()), _RECEIVED_AT, StructField("payload", StringType())]
-)
+SNAPSHOT_FILE_SCHEMA = _schema(**_RAW, snapshot=_TEXT)
 
 UNIQUE_LOG_ID = Unique("duplicate_log_id", LOG_KEY)
 

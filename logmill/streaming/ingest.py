@@ -13,7 +13,7 @@ from logmill.operators.validation import FAILED_RULES, failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, RAW_SCHEMA, row_rules
 from logmill.sources.table import Table
-from logmill.streaming.job import DISK_STATE, StreamJob, track_groups
+from logmill.streaming.job import DISK_STATE, StreamJob, track_groups, unbundle
 
 _LINE_COLUMNS = "line_id bigint, received_at timestamp_ntz"
 
@@ -34,16 +34,16 @@ class JsonIngest(StreamJob):
         self.malformed = self._table("malformed", "payload string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        parsed = stream.withColumn("record", whole_object(F.col("payload"), RAW_SCHEMA))
-        return parsed.withColumn("payload", F.when(F.isnull("record"), F.col("payload")))
+        line = ["line_id", "received_at"]
+        parsed = stream.withColumn("_record", whole_object(F.col("payload"), RAW_SCHEMA))
+        malformed = F.when(F.isnull("_record"), F.struct(*line, "payload")).alias("_malformed")
+        return tag(parsed.select(*line, "_record.*", malformed), row_rules(self.run_time))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        line = ["line_id", "received_at"]
-        records = batch.where(F.isnotnull("record")).select(*line, "record.*")
-        tagged = tag(records, row_rules(self.run_time))
-        self.accepted.append(parse_timestamp(passing(tagged)), label)
-        self.rejected.append(failing(tagged), label)
-        self.malformed.append(batch.where(F.isnull("record")).select(*line, "payload"), label)
+        records = batch.where(F.isnull("_malformed")).drop("_malformed")
+        self.accepted.append(parse_timestamp(passing(records)), label)
+        self.rejected.append(failing(records), label)
+        self.malformed.append(unbundle(batch, "_malformed"), label)
 
     def result(self) -> DataFrame:
         """Every line with its ``route`` and its log fields as text."""

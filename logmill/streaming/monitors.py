@@ -26,7 +26,11 @@ class RuleCounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_time: datetime | None, disorder: timedelta = HOUR
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_time: datetime | None,
+        disorder: timedelta = HOUR,
     ):
         super().__init__(spark, folder)
         self.rules = row_rules(run_time)

@@ -48,7 +48,11 @@ class DailyActionSummary(StreamJob):
     """Count valid deliveries on the date they happened, and those later than ``late_after``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, run_time: datetime | None, late_after: timedelta = HOUR
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_time: datetime | None,
+        late_after: timedelta = HOUR,
     ):
         super().__init__(spark, folder)
         self.run_time = run_time

@@ -22,7 +22,9 @@ class UpsertStream(StreamJob):
     older one can't overwrite it in a later batch. Invalid deliveries go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table_path: str, run_time: datetime | None):
+    def __init__(
+        self, spark: SparkSession, folder: str, table_path: str, run_time: datetime | None
+    ):
         super().__init__(spark, folder)
         self.run_time = run_time
         self.table = Table(spark, table_path)

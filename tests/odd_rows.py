@@ -98,6 +98,13 @@ STORED = [
     _at(5, "nomad", region="US", version="v02.9", ip_address="0.0.0.0"),
     _at(5, "nomad", region=None, version="v9.9\n", ip_address="0.0.0.0"),
     *[_at(500_000, "nomad", region=None, version=None, ip_address="0.0.0.0")] * 2,
+    *[
+        _at(seconds, "cut off", status="failed", ip_address=f"198.51.100.{host}", region="XX")
+        for seconds in (-1, 0, 899.5, 1800)
+        for host in range(3)
+    ],
+    _at(0, "crasher", action="crash_report: at a.b:1\n at c.d:2\n at a.b:3"),
+    _at(0, "crasher", action="crash_report: no stack"),
     *[_at(0, "upgrader", version=v) for v in ("v2.9", "v2.10", "v1.99999999999999999999999")],
 ]
 
@@ -178,5 +185,5 @@ ORDERS = [
     {"o_orderkey": -2},
     {"o_orderkey": -3, "o_custkey": 1, "o_orderstatus": "f", "o_orderpriority": "  "},
     {"o_orderkey": -4, "o_custkey": 1, "o_orderpriority": "1-URGENT\n"},
-    *[{"o_orderkey": key, "o_custkey": -1, "o_orderdate": datetime(2001, 1, 1)} for key in (-5, -6)],
+    *[{"o_orderkey": n, "o_custkey": -1, "o_orderdate": datetime(2001, 1, 1)} for n in (-5, -6)],
 ]

@@ -1,10 +1,16 @@
 import json
+from pathlib import Path
+
+import pytest
 
 from logmill.cli import main
+from logmill.queries.catalog import all_queries
 from logmill.sources.database import DatabaseTable, embedded_database
 from logmill.sources.table import Table
-from tests.builders import RUN_TIME, Log, add_file
+from logmill.streaming.catalog import STREAMS, StreamSettings
+from tests.builders import RUN_TIME, Log, add_file, frame
 from tests.comparison import bag
+from tests.odd_rows import as_json
 
 
 def run(capsys, command: str, *flags: str, **options: object) -> dict:
@@ -13,6 +19,11 @@ def run(capsys, command: str, *flags: str, **options: object) -> dict:
     return json.loads(capsys.readouterr().out)
 
 
+def json_lines(path: Path, *records: Log) -> Path:
+    path.write_text("\n".join(map(as_json, records)))
+    return path
+
+
 def test_the_nightly_run_fills_every_output_and_can_be_repeated(spark, tmp_path, capsys):
     snapshots = {
         "raw": [Log("a", status="failed"), Log("b", user_id=None, region="XX")],
@@ -42,6 +53,7 @@ def test_the_nightly_run_fills_every_output_and_can_be_repeated(spark, tmp_path,
     assert len(list(paths["output"].glob("reports/*/_SUCCESS"))) == 6
     regions = spark.read.parquet(str(paths["output"] / "reports" / "region_status"))
     assert regions.first().asDict() == {"region": "IN", "failed": 1, "success": 0}
+    assert run(capsys, "summary", jdbc_url=database.url) == {"summary_rows": 3}
 
 
 def test_any_table_is_checked_against_a_rules_file(spark, tmp_path, capsys):
@@ -59,3 +71,45 @@ def test_loads_start_a_table_and_a_purge_archives_it(spark, tmp_path, capsys):
     assert run(capsys, "load", table=table, **paths) == {"applied_loads": ["2024-05-25"]}
     run(capsys, "purge", table=table, archive=archive, days=7, run_time=RUN_TIME)
     assert [Table(spark, str(path)).read().count() for path in (table, archive)] == [0, 1]
+
+
+def test_a_snapshot_is_repaired_backfilled_and_upserted(spark, tmp_path, capsys):
+    snapshot = json_lines(tmp_path / "logs.json", Log("a"), Log("b", region="in"))
+    table = Table(spark, str(tmp_path / "table"))
+    table.overwrite(frame(spark, [Log("a").stored(), Log("c").stored()], "stored_logs"))
+
+    def run_on_snapshot(command: str, **paths: object) -> dict:
+        return run(capsys, command, "--json-lines", input=snapshot, **paths)
+
+    repaired = run_on_snapshot("repair", output=tmp_path / "repaired")
+    assert repaired == {"recovered_rows": 1, "rejected_rows": 0}
+    assert run_on_snapshot("backfill", output=tmp_path / "by-date") == {"table_rows": 1}
+    assert run_on_snapshot("upsert", table=table.path) == {"table_rows": 2}
+
+
+def test_a_feed_is_gated_and_streamed(spark, tmp_path, capsys):
+    add_file(tmp_path, "log_feed", [Log().delivered(1, "2024-05-25T12:00")])
+    feed, table = tmp_path / "log_feed.parquet", tmp_path / "table"
+    [verdict] = run(capsys, "gate", feed=feed, output=tmp_path / "gate")["loads"]
+    assert (verdict["load_date"], verdict["published_rows"]) == ("2024-05-25", 1)
+    run(capsys, "stream", "upsert", input=feed, output=tmp_path / "stream", table=table)
+    assert Table(spark, str(table)).read().select(*Log._fields).collect() == [Log().parsed()]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_stream_fits_the_folder_that_it_watches(spark, tmp_path, name):
+    job = STREAMS[name].new_job(spark, StreamSettings(f"{tmp_path}/job", f"{tmp_path}/table", None))
+    assert job.transform(STREAMS[name].watch(spark, str(tmp_path))).isStreaming
+
+
+def test_a_query_is_run_by_name_at_the_given_time(spark, tmp_path, capsys):
+    add_file(tmp_path, "raw_logs", [Log()])
+    options = {"data": tmp_path, "output": tmp_path / "result", "run_time": "2024-05-01"}
+    assert run(capsys, "query", "future_timestamp", **options) == {"rows": 1}
+
+
+def test_the_help_tells_what_every_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__}" in shown for name, query in all_queries().items())

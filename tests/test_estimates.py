@@ -33,7 +33,8 @@ def test_active_users_are_within_five_percent(spark, data_dir):
         data_dir,
         """SELECT period, date_trunc(period, timestamp)::DATE, region, count(*),
             count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM stored_logs) GROUP BY ALL""",
+        FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM stored_logs)
+        GROUP BY ALL""",
     )
     found = {row[:4]: row.users for row in estimates.approx_active_users(spark, data_dir).collect()}
     assert len(found) == len(truth)
@@ -96,7 +97,8 @@ def test_a_bloom_filter_is_smaller_than_its_values_and_may_be_empty(spark, tmp_p
         return sum(file.stat().st_size for file in folder.glob("*.parquet"))
 
     ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).substr(1, 12).alias("id"))
-    write_parquet(bloom_filter(write_parquet(ids, str(tmp_path / "ids")), "id"), str(tmp_path / "bloom"))
+    stored = write_parquet(ids, str(tmp_path / "ids"))
+    write_parquet(bloom_filter(stored, "id"), str(tmp_path / "bloom"))
     assert size(tmp_path / "bloom") < size(tmp_path / "ids") / 3
     screened = might_contain(ids, "id", bloom_filter(ids.limit(0), "id"), "maybe")
     assert screened.select("maybe").distinct().collect() == [(False,)]

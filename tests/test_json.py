@@ -23,7 +23,8 @@ def corrupted_texts(count: int) -> list[str]:
     while len(texts) < count:
         text = chance.choice(sound)
         place = chance.choice([0, len(text), chance.randrange(len(text))])
-        texts.append(text[:place] + chance.choice([chance.choice(pieces) + text[place:]] * 3 + [""]))
+        rest = chance.choice([chance.choice(pieces) + text[place:]] * 3 + [""])
+        texts.append(text[:place] + rest)
     return texts
 
 
@@ -73,7 +74,8 @@ def test_files_in_folders_read_like_archived_ones(spark, tmp_path):
     files = frame(spark, [(n, "raw", text) for n, text in enumerate(texts)], "log_files")
     unpack_files(files, str(tmp_path))
     records = read_json(spark, str(tmp_path), SNAPSHOT_FILE_SCHEMA, whole_files=True)
-    assert bag(records) == bag((*record, "raw") for text in texts for record in records_of_file(text))
+    expected = [(*record, "raw") for text in texts for record in records_of_file(text)]
+    assert bag(records) == bag(expected)
 
 
 def test_json_lines_are_read_in_full_only_as_lines(spark, tmp_path):
@@ -95,3 +97,10 @@ def test_inferred_schema_covers_every_line(spark):
     parsed = parse_lines_inferred(frame(spark, zip(payloads), "payload string"), "payload")
     assert parsed.dtypes == [("a", "string"), ("b", "double"), ("c", "struct<d:array<boolean>>")]
     assert parsed.orderBy("b").collect() == [("x", 1.0, None), (None, 2.5, ([True],))]
+
+
+def test_inferred_fields_that_differ_only_in_case_both_get_a_column(spark):
+    payload = '{"Status": "up", "status": 2, "line_id": true}'
+    lines = frame(spark, [(1, payload)], "line_id bigint, payload string")
+    [row] = parse_lines_inferred(lines, "payload").collect()
+    assert row.asDict() == {"line_id": 1, "Status": "up", "status_": 2, "line_id_": True}

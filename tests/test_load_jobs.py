@@ -46,10 +46,13 @@ def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path):
         26: [Log("a", action="second", region=None), Log(None), Log("twin")],
         27: [Log("a", status=None)],
     }
-    rows = [log.delivered(0, f"2024-05-{day}T23:59") for day in deliveries for log in deliveries[day]]
+    rows = [
+        log.delivered(0, f"2024-05-{day}T23:59") for day, logs in deliveries.items() for log in logs
+    ]
 
-    def run(feed: list[tuple]) -> list[date]:
-        return loads.apply_daily_loads(table, frame(spark, feed, "log_feed"), str(tmp_path), RUN_TIME)
+    def run(delivered: list[tuple]) -> list[date]:
+        feed = frame(spark, delivered, "log_feed")
+        return loads.apply_daily_loads(table, feed, str(tmp_path), RUN_TIME)
 
     with pytest.raises(Stop), stop_at_table_write(2):
         run(rows)

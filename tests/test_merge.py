@@ -28,7 +28,8 @@ def test_upsert_follows_the_rules_of_merge(spark):
 
 
 def test_an_ambiguous_upsert_fails_even_if_only_counted(spark):
-    target, source = frame(spark, [("old", "k")], COLUMNS), frame(spark, [("new", "k")] * 2, COLUMNS)
+    target = frame(spark, [("old", "k")], COLUMNS)
+    source = frame(spark, [("new", "k")] * 2, COLUMNS)
     with pytest.raises(PySparkException, match="Merge conflict: 2 source rows"):
         upsert(target, source, ["key"]).count()
 

@@ -85,7 +85,9 @@ def test_each_user_is_nearest_to_the_mean_of_their_segment(spark, data_dir, logs
         assert distances[row.segment] <= min(distances) + 0.005
 
 
-@pytest.mark.parametrize(("views", "segments"), [([], 0), ([5, 5, 9], 2), ([0] * 60 + [1, 2, 3], 4)])
+@pytest.mark.parametrize(
+    ("views", "segments"), [([], 0), ([5, 5, 9], 2), ([0] * 60 + [1, 2, 3], 4)]
+)
 def test_there_are_as_many_segments_as_profiles_allow(spark, views, segments):
     rows = [
         Log(user_id=f"u{user}", action="view" if n < count else "login").stored()
@@ -104,7 +106,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, logs):
     actual = [hourly[row[:2]] for row in rows]
     assert [row.actual_logs for row in rows] == actual
     last_week = [hourly[row.region, row.hour_start - timedelta(weeks=1)] for row in rows]
-    assert math.dist(actual, [row.forecast_logs for row in rows]) < 0.8 * math.dist(actual, last_week)
+    forecast = [row.forecast_logs for row in rows]
+    assert math.dist(actual, forecast) < 0.8 * math.dist(actual, last_week)
 
 
 def test_an_exact_weekly_rhythm_is_forecast_despite_strays_and_later_rows(spark):

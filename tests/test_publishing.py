@@ -55,7 +55,9 @@ def test_rows_doubled_by_a_repeated_task_are_loaded_afresh(spark, database):
 @pytest.mark.parametrize("kind", ["files", "database"])
 def test_views_and_summary_follow_each_reload(spark, tmp_path, database, kind):
     logs, summary = (
-        Table(spark, str(tmp_path / name)) if kind == "files" else DatabaseTable(spark, database, name)
+        Table(spark, str(tmp_path / name))
+        if kind == "files"
+        else DatabaseTable(spark, database, name)
         for name in (publishing.CLEAN_LOGS, publishing.SUMMARY_TABLE)
     )
     later = [Log("a", action="Login", status="failed"), Log("b", region=None)]
@@ -71,7 +73,19 @@ def test_views_and_summary_follow_each_reload(spark, tmp_path, database, kind):
     assert bag(summary.read()) == bag([(0, 0), (2, 1)])
 
 
+def test_clients_of_the_database_get_the_views_too(spark, database):
+    table = publishing.clean_logs_table(spark, database)
+    later = [Log("a", action="login ", status="failed"), Log("b", region=None)]
+    for records in ([Log("earlier")], later):
+        publishing.publish_clean_logs(clean_frame(spark, records), table)
+    shown = [DatabaseTable(spark, database, name).read().collect() for name in publishing.VIEWS]
+    assert shown == [[later[1].parsed()], [later[0].parsed()], [later[0].parsed()]]
+    with pytest.raises(ValueError, match="plain word"):
+        table.create_view("everything", "action", "%")
+
+
 def test_connection_secrets_stay_out_of_messages():
     # The password is made up for the test.
-    database = Database("jdbc:postgresql://db.example/logs?password=made-up", {"password": "made-up"})
+    url = "jdbc:postgresql://db.example/logs?password=made-up"
+    database = Database(url, {"password": "made-up"})
     assert "made-up" not in repr(database)

@@ -1,7 +1,7 @@
 """Each stream, fed in several batches and stopped on the way, must end where batch SQL does."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from logmill.queries import streams_sql
 from logmill.queries.dataset import SCHEMAS, working_copy
+from logmill.record import current_run_time
 from logmill.sources.json_files import unpack_files
 from logmill.sources.streams import replay_in_order, watch_parquet
 from logmill.streaming.cleaning import CleanLogStream
@@ -21,10 +22,11 @@ from logmill.streaming.summaries import DailyActionSummary, FileSummary, watch_s
 from logmill.streaming.upserts import UpsertStream
 from tests.builders import RUN_TIME, Log, add_file, frame, stop_at_table_write
 from tests.comparison import assert_matches_sql, bag
-from tests.odd_rows import FEED, FILES, LINES, STORED
+from tests.odd_rows import FEED, FILES, LINES, STORED, as_json
 
 IN_ORDER = [
-    [row for row in FEED if first <= row[1].day <= last] for first, last in ((25, 25), (26, 27), (28, 31))
+    [row for row in FEED if first <= row[1].day <= last]
+    for first, last in ((25, 25), (26, 27), (28, 31))
 ]
 OUT_OF_ORDER = [IN_ORDER[1], IN_ORDER[0], IN_ORDER[2]]
 
@@ -61,16 +63,28 @@ def test_json_lines_are_routed_once(spark, tmp_path, folder):
     job = feed_with_a_stop(new_job, tmp_path, [LINES[::2], LINES[1::2]], 2, "log_lines")
     assert_matches_sql(job.result(), streams_sql.ROUTED_LINES, tmp_path)
     assert set(bag(job.malformed.read())) < set(LINES)
-    assert job.rejected.read().where("log_id = 'feb_30'").first().failed_rules == ["invalid_timestamp"]
+    unreal = job.rejected.read().where("log_id = 'feb_30'").first()
+    assert unreal.failed_rules == ["invalid_timestamp"]
     assert list(Path(folder).glob("accepted/*/region=IN/*.parquet"))
 
 
+def test_a_stream_without_a_run_time_follows_the_clock(spark, tmp_path, folder):
+    now = current_run_time()
+    times = [now + timedelta(minutes=minutes) for minutes in (-1, 20)]
+    payloads = [as_json(Log(timestamp=f"{time:%Y-%m-%dT%H:%M:%SZ}")) for time in times]
+    add_file(tmp_path, "log_lines", [(n, now, payload) for n, payload in enumerate(payloads)])
+    stream = watch_parquet(spark, f"{tmp_path}/log_lines.parquet", SCHEMAS["log_lines"])
+    routed = JsonIngest(spark, folder, run_time=None).catch_up(stream, 2)
+    assert bag(routed.select("line_id", "route")) == bag([(0, "accepted"), (1, "rejected")])
+
+
 def test_each_delivered_file_is_counted_once(spark, tmp_path, folder):
     inbox = str(tmp_path / "inbox")
     for files in ([], FILES[::2], FILES[1::2]):
         add_file(tmp_path, "log_files", files)
         unpack_files(frame(spark, files, "log_files"), inbox)
-        summary = FileSummary(spark, folder, RUN_TIME).catch_up(watch_snapshot_files(spark, inbox), 2)
+        stream = watch_snapshot_files(spark, inbox)
+        summary = FileSummary(spark, folder, RUN_TIME).catch_up(stream, 2)
     assert_matches_sql(summary, streams_sql.FILE_SUMMARY, tmp_path)
 
 
@@ -141,9 +155,13 @@ def test_a_late_record_merges_two_sessions(spark, tmp_path, folder):
 
 def test_a_replay_comes_in_order_and_in_batches(spark, tmp_path):
     batches = []
+
+    def note(rows, _batch_id):
+        batches.append(sorted(row.id for row in rows.collect()))
+
     query = (
         replay_in_order(spark.range(300).orderBy("id", ascending=False), ["id"], files=5, batches=3)
-        .writeStream.foreachBatch(lambda rows, _: batches.append(sorted(r.id for r in rows.collect())))
+        .writeStream.foreachBatch(note)
         .trigger(availableNow=True)
         .start(checkpointLocation=str(tmp_path))
     )

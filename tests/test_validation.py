@@ -5,7 +5,7 @@ from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
 from logmill.operators.rules import NotAfter, NotNull, Unique, rules_from_settings
-from logmill.operators.validation import clean_rows, distinct_passing, offenders, tag
+from logmill.operators.validation import clean_pairs, clean_rows, distinct_passing, offenders, tag
 from logmill.plans.cleaning import clean_logs, control_counts, fill_defaults, parse_timestamp
 from logmill.record import LOG_FIELDS, current_run_time, log_rules
 from tests.builders import RUN_TIME, Log, frame, physical_plan
@@ -78,6 +78,20 @@ def test_both_ways_of_cleaning_agree_with_brute_force(spark, records):
     assert bag(distinct_passing(tag(rows, rules), ["site", "number"])) == bag(expected)
 
 
+def test_paired_tables_are_each_cleaned_alone(spark):
+    old = [("both", 1), ("twin", 2), ("twin", None), ("spoilt", 3), (None, 4), (None, 4)]
+    new = [("both", 5), ("twin", 6), ("spoilt", None), ("invalid", None), (None, 4), (None, None)]
+    pairs = clean_pairs(
+        frame(spark, old, "key string, n int"),
+        frame(spark, new, "key string, n int").select("n", "key"),
+        ["key"],
+        [NotNull("no_n", "n")],
+    )
+    assert bag(pairs.select("key", "old.n", "new.n")) == bag(
+        [("both", 1, 5), ("twin", None, 6), ("spoilt", 3, None), (None, 4, None), (None, None, 4)]
+    )
+
+
 def test_cleaning_takes_any_number_of_unique_keys(spark):
     rows = frame(spark, [(1, 1), (1, 2), (2, 3), (3, 3), (4, 4), (None, None)], "a int, b int")
     both = [Unique("same_a", ["a"]), Unique("same_b", ["b"])]
