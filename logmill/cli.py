@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -24,8 +25,10 @@ Job = Callable[[SparkSession, argparse.Namespace], dict]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and print what it did as a line of JSON."""
+    """Run one job, and print what it did as a line of JSON. Its steps are logged to stderr."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logmill").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"logmill {args.command}").getOrCreate()
     print(json.dumps(args.job(spark, args), default=str))
 
@@ -95,8 +98,9 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
-    """Upsert the daily loads of a Parquet feed that the log table hasn't had yet."""
-    table, feed = Table(spark, args.table), spark.read.parquet(args.feed)
+    """Upsert the daily loads of a Parquet feed, up to yesterday's, that the table hasn't had."""
+    table = Table(spark, args.table)
+    feed = loads.closed_loads(spark.read.parquet(args.feed), args.run_time)
     return {"applied_loads": loads.apply_daily_loads(table, feed, args.quarantine, args.run_time)}
 
 

@@ -1,10 +1,11 @@
 """Jobs that load snapshots and daily feeds into the stored log table."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.functions.clock import clock_literal
 from logmill.operators.changes import Upsert
 from logmill.operators.groups import keep_first
 from logmill.operators.layout import rebalance, stack_named
@@ -12,7 +13,7 @@ from logmill.operators.merge import upsert
 from logmill.operators.rules import NotNull, Unique
 from logmill.operators.validation import distinct_passing, failing, tag
 from logmill.plans.cleaning import clean_log_pairs, clean_logs, parse_timestamp, stamp, valid_logs
-from logmill.plans.monitoring import load_date
+from logmill.plans.monitoring import in_loads, load_date
 from logmill.plans.snapshots import merge_edits_win, merge_raw_wins
 from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
 from logmill.session import run_together
@@ -91,6 +92,12 @@ def append_new_records(table: Table, feed: DataFrame, set_aside: str, run_time:
     )
 
 
+def closed_loads(feed: DataFrame, run_time: datetime) -> DataFrame:
+    """The deliveries of the dates that have ended. A load that is marked done takes no more."""
+    today = datetime.combine(run_time.date(), time())
+    return feed.where(F.col("received_at") < clock_literal(today))
+
+
 def apply_daily_loads(
     table: Table, feed: DataFrame, quarantine: str, run_time: datetime
 ) -> list[date]:
@@ -101,7 +108,8 @@ def apply_daily_loads(
     and the stored rows are rewritten once for them all.
     """
     done = loads_done(table)
-    pending = feed.select(*LOG_FIELDS, load_date()).where(~F.col("load_date").isin(done))
+    pending = feed.select(*LOG_FIELDS, load_date()).where(~in_loads(done))
+    # One row for each calendar date is fetched, however large the feed.
     dates = sorted(row.load_date for row in pending.select("load_date").distinct().collect())
     if dates and done and dates[0] < max(done):
         raise ValueError(f"The load of {dates[0]} would undo the later load of {max(done)}")
@@ -129,6 +137,6 @@ def _validate_loads(loads: DataFrame, run_time: datetime) -> DataFrame:
 
 def _clean_load(tagged: DataFrame, day: date) -> DataFrame:
     """The clean rows of one load, stamped with the midnight that ends its date."""
-    load = distinct_passing(tagged.where(F.col("load_date") == day).drop("load_date"), LOG_KEY)
-    midnight = datetime.combine(day + timedelta(days=1), time())
-    return stamp(parse_timestamp(load), "updated", midnight)
+    load = parse_timestamp(distinct_passing(tagged.where(in_loads([day])), LOG_KEY))
+    midnight = F.date_add("load_date", 1).cast("timestamp_ntz")
+    return stamp(load, "updated", midnight).drop("load_date")

@@ -24,6 +24,9 @@ _LASTING_PENALTY = 0.02
 # The action is the steadiest cause of failure. Scaling its indicator loosens its prior as much.
 _ACTION_SCALE = 7
 _LEAST_PROBABILITY = 1e-9
+# Requests with equal features often fail together, as in a storm of retries. So a combination's
+# weight levels off towards this many times the average size, and none can decide the model alone.
+_SATURATION = 20
 
 
 def feature_counts(logs: DataFrame) -> DataFrame:
@@ -36,16 +39,14 @@ def train_failure_model(logs: DataFrame, path: str) -> PipelineModel:
     # One failure in two featureless requests keeps the odds finite, even with no failure at all.
     prior = logs.sparkSession.sql("SELECT array() AS tokens, 2L AS total_logs, 1L AS failed_logs")
     counted = feature_counts(logs).select(_tokens(), "total_logs", "failed_logs").unionByName(prior)
-    cells = materialize(
-        counted.withColumn("label", F.col("failed_logs") / F.col("total_logs")), "failure-cells"
-    )
-    total, failures = cells.agg(F.sum("total_logs"), F.sum("failed_logs")).first()
+    cells = _weighted(materialize(counted, "failure-cells"))
+    total, failures = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     information = failures * (total - failures) / total
     stages = [
         CountVectorizerModel.from_vocabulary(_vocabulary(cells), "tokens", "features"),
         GeneralizedLinearRegression(
             family="binomial",
-            weightCol="total_logs",
+            weightCol="weight",
             regParam=_PRIOR_PRECISION / information + _LASTING_PENALTY,
             tol=1e-3,
         ),
@@ -63,6 +64,13 @@ def score_failure_risk(logs: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(cells.select("*", _tokens())).select(*cells.columns, probability)
 
 
+def _weighted(cells: DataFrame) -> DataFrame:
+    size = F.col("total_logs")
+    [average] = cells.agg(F.avg(size)).first()
+    weight = size / (1 + size / (_SATURATION * average))
+    return cells.withColumns({"label": F.col("failed_logs") / size, "weight": weight})
+
+
 def _tokens() -> Column:
     """The features as words ``name=value``; a null is the bare name."""
     action, *others = (F.concat_ws("=", F.lit(name), name) for name in FEATURES)

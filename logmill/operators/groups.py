@@ -13,7 +13,7 @@ def group_rows(rows: DataFrame, *key: Column | str) -> GroupedData:
 
     A hash leads the key, so the sort compares one number instead of texts that begin alike.
     """
-    return rows.groupBy(F.xxhash64(*key), *key)
+    return rows.groupBy(F.hash(*key), *key)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:

@@ -1,6 +1,7 @@
 """Where faulty records come from, and whether a load is fit to publish."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def load_date() -> Column:
     return F.col("received_at").cast("date").alias("load_date")
 
 
+def in_loads(dates: Iterable[date]) -> Column:
+    """True where ``load_date`` is one of ``dates``."""
+    return F.col("load_date").isin([F.lit(day.isoformat()).cast("date") for day in sorted(dates)])
+
+
 def is_timely(tolerance: timedelta) -> Column:
     """True for a delivery whose timestamp is real and within ``tolerance`` of its arrival."""
     distance = F.abs(F.col("received_at") - parse_clock(F.col("timestamp")))

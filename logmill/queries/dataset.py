@@ -1,7 +1,6 @@
 """A dataset folder, which holds each table as ``<name>.parquet``, and the settings of a run."""
 
 import hashlib
-import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -29,8 +28,6 @@ SCHEMAS = {
     "log_files": record.ARCHIVED_FILE_SCHEMA,
 }
 
-_MEGABYTE = 1024**2
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -93,14 +90,9 @@ class Dataset:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
-    def partitions_for(self, name: str) -> int:
-        """How many partitions suit a table where Spark won't adapt them itself, as in a stream.
-
-        That is one per 64 MB of Parquet, or one per core as long as each still gets a megabyte.
-        """
-        megabytes = Folder(self.spark, self.path(name)).size() / _MEGABYTE
-        busy_cores = min(math.ceil(megabytes), self.spark.sparkContext.defaultParallelism)
-        return max(1, busy_cores, math.ceil(megabytes / 64))
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return Folder(self.spark, self.path(name)).size()
 
     def restore_files(self) -> str:
         """Restore the archived JSON files to scratch space, and return their folder."""

@@ -1,11 +1,13 @@
 """Run the streaming jobs over all that the dataset holds, and read their final tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logmill.queries.dataset import SCHEMAS, Dataset, working_copy
 from logmill.record import DELIVERY_ORDER
 from logmill.sources.scratch import scratch_path
-from logmill.sources.streams import replay_in_order, watch_parquet
+from logmill.sources.streams import BATCH_BYTES, batch_partitions, replay_in_order, watch_parquet
 from logmill.streaming.cleaning import CleanLogStream
 from logmill.streaming.ingest import DropRedeliveries, JsonIngest
 from logmill.streaming.job import StreamJob
@@ -14,9 +16,8 @@ from logmill.streaming.sessions import SessionStream
 from logmill.streaming.summaries import DailyActionSummary, FileSummary, watch_snapshot_files
 from logmill.streaming.upserts import UpsertStream
 
-# A replay has at least this many micro-batches, and more where they would outgrow this many files.
-_REPLAY_BATCHES = 2
-_REPLAY_BATCH_FILES = 1024
+_LEAST_REPLAY_BATCHES = 2
+_REPLAY_FILE_BYTES = 1024**3
 
 
 def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def stream_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     files = watch_snapshot_files(spark, data.restore_files())
     job = FileSummary(spark, _folder(spark), data.run_time)
-    return job.catch_up(files, data.partitions_for("log_files"))
+    return job.catch_up(files, batch_partitions(spark, data.size("log_files")))
 
 
 def stream_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +77,16 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catch_up(job: StreamJob, data: Dataset, name: str) -> DataFrame:
     """Stream a table's own files, for a job to which their order doesn't matter."""
     stream = watch_parquet(job.spark, data.path(name), SCHEMAS[name])
-    return job.catch_up(stream, data.partitions_for(name))
+    return job.catch_up(stream, batch_partitions(job.spark, data.size(name)))
 
 
 def _replay_feed(job: StreamJob, data: Dataset) -> DataFrame:
     """Stream the feed in order of arrival."""
-    partitions = data.partitions_for("log_feed")
-    batches = max(_REPLAY_BATCHES, partitions // _REPLAY_BATCH_FILES)
-    return job.catch_up(replay_in_order(data.feed, DELIVERY_ORDER, partitions, batches), partitions)
+    size = data.size("log_feed")
+    partitions = batch_partitions(job.spark, size)
+    files = max(partitions, math.ceil(size / _REPLAY_FILE_BYTES))
+    batches = max(_LEAST_REPLAY_BATCHES, math.ceil(size / BATCH_BYTES))
+    return job.catch_up(replay_in_order(data.feed, DELIVERY_ORDER, files, batches), partitions)
 
 
 def _folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Tables in an SQL database, reached through JDBC."""
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -8,9 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logmill.session import cached, is_single_process
+from logmill.session import is_single_process
 from logmill.sources.table import empty_frame
 
+_log = logging.getLogger(__name__)
+
 _LOAD_ATTEMPTS = 3
 
 
@@ -67,16 +70,17 @@ class DatabaseTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Empty the table and load ``rows``; its definition and the views on it stay.
 
-        The rows are computed before the table is emptied. Each task commits on its own, so one
-        that is lost just after its commit would load its rows twice. The table is therefore
-        counted afterwards, and loaded afresh if it is off.
+        Each task commits on its own, so one that is lost just after its commit would load its rows
+        twice. The table is therefore counted afterwards, and loaded afresh if it is off. ``rows``
+        is counted before the table is touched, so it should be stored or cached.
         """
-        with cached(rows):
-            expected = rows.count()
-            for _ in range(_LOAD_ATTEMPTS):
-                self._write(rows, "overwrite")
-                if (loaded := self.count()) == expected:
-                    return
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._write(rows, "overwrite")
+            if (loaded := self.count()) == expected:
+                _log.info("Loaded %d rows into %s", loaded, self.name)
+                return
+            _log.warning("%s holds %d rows, not %d", self.name, loaded, expected)
         raise RuntimeError(f"{self.name} holds {loaded} rows after a load of {expected}")
 
     def count(self) -> int:

@@ -3,6 +3,7 @@
 Replacing one is not atomic. Data that must outlive a failed write belongs in a ``Table``.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote, urlsplit
 
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from logmill.operators.layout import rebalance
 from logmill.sources.folder import Folder
 
+_log = logging.getLogger(__name__)
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a known schema, which keeps the type and place of partition columns."""
@@ -55,6 +58,7 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: st
     refuse_own_input(rows, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.parquet(path, partitionBy=list(partition_by) or None)
+    _log.info("Wrote %s", path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

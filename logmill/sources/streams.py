@@ -11,10 +11,21 @@ from logmill.functions.json_text import STRICT_JSON
 from logmill.sources.folder import Folder
 from logmill.sources.scratch import scratch_path
 
+_MEGABYTE = 1024**2
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 1024**3
 
 
+def batch_partitions(spark: SparkSession, backlog_bytes: int) -> int:
+    """How many shuffle partitions suit a backlog's micro-batches; Spark won't adapt them itself.
+
+    That is one per 64 MB of a batch, or one per core as long as each still gets a megabyte.
+    """
+    megabytes = min(backlog_bytes, BATCH_BYTES) / _MEGABYTE
+    busy_cores = min(math.ceil(megabytes), spark.sparkContext.defaultParallelism)
+    return max(1, busy_cores, math.ceil(megabytes / 64))
+
+
 def watch_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

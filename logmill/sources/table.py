@@ -6,6 +6,7 @@ leaves the earlier rows readable, and a job may overwrite a table with rows that
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from logmill.operators.changes import DELETED, WRITE_ORDER, Merge, merge_from_settings
 from logmill.sources.folder import Folder
 
+_log = logging.getLogger(__name__)
+
 _WRITE_NAME = re.compile(rf"{WRITE_ORDER}=(\d+)-(overwrite|append|change)-([\w.-]*)", re.ASCII)
 
 
@@ -127,12 +130,14 @@ class Table:
         if not _WRITE_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
         if label and label in self.labels():
+            _log.info("%s has had %s already", self.path, label)
             return
         if schema := self._schema(self._current_writes()):
             rows = _conform(rows, schema, add_columns)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
         receipt = {"schema": rows.schema.jsonValue(), "change": change}
         self._receipts.write_text(name, json.dumps(receipt))
+        _log.info("Completed %s/%s", self.path, name)
 
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         if not writes:

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class StreamJob(ABC):
     """
 
     # Session settings that the job prefers; those that the caller has set are left alone.
-    preferred_settings: dict[str, str] = {}
+    preferred_settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -59,21 +59,13 @@ class StreamJob(ABC):
         ``partitions`` replaces the session's number of shuffle partitions. For a job with state
         the first start fixes it for good.
         """
-        settings = {
-            name: self.spark.conf.get(name, None) or value
-            for name, value in self.preferred_settings.items()
-        }
-        # Update mode emits results at once, so a batch without data has nothing to write.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._store_batch)
             .option("checkpointLocation", f"{self.folder}/progress")
         )
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, self._settings(partitions)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -85,6 +77,20 @@ class StreamJob(ABC):
             query.stop()
         return self.result()
 
+    def _settings(self, partitions: int | None) -> dict[str, str]:
+        cores = self.spark.sparkContext.defaultParallelism
+        preferred = {
+            # Spark would otherwise start a task for each file of a batch, just to look it up.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * cores),
+            # Update mode emits results at once, so a batch without data has nothing to write.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            **self.preferred_settings,
+        }
+        settings = {name: self.spark.conf.get(name, value) for name, value in preferred.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        return settings
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The id is saved with the progress, and tells this stream's batches from another's.
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

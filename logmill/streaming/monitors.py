@@ -18,6 +18,10 @@ from logmill.record import STATUSES, log_totals, row_rules
 from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob, bundle, unbundle
 
+# Spark's watermark starts at 1970, and would drop the rows of a clock that was reset to before.
+# Windows are therefore formed exactly 2,000 years later, which progress reports show too.
+_SHIFT = timedelta(days=730_485)
+
 
 class RuleCounts(StreamJob):
     """Count the violations of each single-row rule per hour of arrival.
@@ -47,7 +51,7 @@ class RuleCounts(StreamJob):
                 F.count("*").alias("total_rows"),
                 *[F.count_if(broken).alias(name) for name, broken in tests.items()],
             )
-            .withColumn("hour_start", from_instant(F.col("window.start")))
+            .withColumn("hour_start", _window_start())
             .unpivot(["hour_start", "total_rows"], list(tests), "rule", "violations")
         )
 
@@ -94,7 +98,7 @@ class RegionFailureAlerts(StreamJob):
             _watermarked(stream.where(counts), parse_clock(F.col("timestamp")), 2 * self.tolerance)
             .groupBy("region", F.window("_instant", "1 hour", "15 minutes"))
             .agg(*log_totals())
-            .withColumns({"window_start": from_instant(F.col("window.start")), "alert": alert})
+            .withColumns({"window_start": _window_start(), "alert": alert})
             .drop("window")
         )
         return bundle(windows=windows, set_aside=stream.where(~counts))
@@ -109,5 +113,9 @@ class RegionFailureAlerts(StreamJob):
 
 
 def _watermarked(stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
-    timed = stream.withColumn("_instant", to_instant(time))
+    timed = stream.withColumn("_instant", to_instant(time + F.lit(_SHIFT)))
     return timed.withWatermark("_instant", f"{delay // SECOND} seconds")
+
+
+def _window_start() -> Column:
+    return from_instant(F.col("window.start")) - F.lit(_SHIFT)

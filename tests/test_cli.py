@@ -65,10 +65,13 @@ def test_any_table_is_checked_against_a_rules_file(spark, tmp_path, capsys):
 
 
 def test_loads_start_a_table_and_a_purge_archives_it(spark, tmp_path, capsys):
-    add_file(tmp_path, "log_feed", [Log().delivered(1, "2024-05-25T12:00")])
+    today = "2024-05-26T00:00"
+    deliveries = [Log().delivered(1, "2024-05-25T12:00"), Log("b").delivered(2, today)]
+    add_file(tmp_path, "log_feed", deliveries)
     table, archive = tmp_path / "table", tmp_path / "archive"
     paths = {"feed": tmp_path / "log_feed.parquet", "quarantine": tmp_path / "quarantine"}
-    assert run(capsys, "load", table=table, **paths) == {"applied_loads": ["2024-05-25"]}
+    loaded = run(capsys, "load", table=table, run_time=today, **paths)
+    assert loaded == {"applied_loads": ["2024-05-25"]}
     run(capsys, "purge", table=table, archive=archive, days=7, run_time=RUN_TIME)
     assert [Table(spark, str(path)).read().count() for path in (table, archive)] == [0, 1]
 

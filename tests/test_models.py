@@ -15,6 +15,7 @@ from logmill.models.failure_risk import score_failure_risk, train_failure_model
 from logmill.models.forecast import forecast_hourly_volume
 from logmill.models.segments import segment_users
 from logmill.queries import estimates
+from logmill.queries.dataset import Dataset
 from tests.builders import Log, frame
 from tests.comparison import bag
 
@@ -65,6 +66,16 @@ def test_a_saved_model_scores_unseen_values_whatever_their_status(spark, tmp_pat
     assert all(0 < probability < 1 for _, probability in succeeded)
 
 
+def test_a_storm_of_one_failing_request_does_not_decide_the_model(spark, data_dir, tmp_path):
+    stored = Dataset(spark, data_dir).stored
+    retry = frame(spark, [Log(action="view", status="failed").stored()], "stored_logs")
+    storm = retry.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6_000)))).drop("copy")
+    model = train_failure_model(stored.unionByName(storm), str(tmp_path / "model"))
+    scored = score_failure_risk(stored, model).collect()
+    expected_failures = sum(row.total_logs * row.failure_probability for row in scored)
+    assert expected_failures == pytest.approx(sum(row.failed_logs for row in scored), rel=0.1)
+
+
 def test_each_user_is_nearest_to_the_mean_of_their_segment(spark, data_dir, logs):
     totals = Counter(log["action"] for log in logs)
     actions = sorted(totals, key=lambda action: (-totals[action], action))[:10]

@@ -132,7 +132,8 @@ def test_an_older_delivery_never_overwrites_a_newer_one(spark, tmp_path, folder)
 
 def test_an_hour_that_spans_batches_is_counted_whole(spark, tmp_path, folder):
     by_arrival = sorted(FEED, key=lambda row: row[1])
-    batches = [by_arrival[:20], by_arrival[20:]]
+    reset_clock = Log().delivered(0, "1969-12-31T19:00")
+    batches = [[reset_clock, *by_arrival[:20]], by_arrival[20:]]
     job = feed_with_a_stop(partial(RuleCounts, spark, folder, RUN_TIME), tmp_path, batches, 1)
     assert_matches_sql(job.result(), streams_sql.HOURLY_RULE_COUNTS, tmp_path)
 
