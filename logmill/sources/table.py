@@ -142,9 +142,10 @@ class Table:
     def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
         if not writes:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        columns = StructType([*schema]).add(WRITE_ORDER, "string")
+        reader = self.spark.read.schema(columns).option("basePath", self.path)
         paths = [f"{self.path}/{write.name}" for write in writes]
-        return reader.parquet(*paths).select(*schema.names, WRITE_ORDER)
+        return reader.parquet(*paths).select(*columns.names)
 
     def _schema(self, writes: list[_Write]) -> StructType | None:
         if writes:

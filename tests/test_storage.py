@@ -59,6 +59,13 @@ def test_columns_are_kept_added_on_request_and_never_retyped(spark, table):
     assert bag(table.read()) == bag([("a", 1, None), ("b", None, "x")])
 
 
+def test_a_partitioned_table_is_readable_before_it_has_a_row(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    for rows in ([], [("a", 1)]):
+        table.append(frame(spark, rows, COLUMNS))
+        assert table.read().collect() == rows
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "missing")).read()
