@@ -6,10 +6,11 @@ costs no more than its rows. Each step is written to the shared scratch folder,
 short and lets the work survive lost executors.
 """
 
+import math
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.operators import skew
@@ -17,6 +18,8 @@ from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
 from logmill.sources.parquet import write_parquet
 from logmill.sources.scratch import materialize, scratch_path
 
+_STEPS_PER_HASH = 3
+
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
     """Give each member that shares a link its ``group_id`` and ``group_size``.
@@ -90,13 +93,13 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (a, b) to a ``root`` that its whole component shares.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node merges into its lowest-hashed neighbour, or stays if it is lowest
-    itself. A constant share of the nodes vanishes at each step, even on a long chain.
+    analysis", 2020). Every node merges into its lowest-ranked neighbour, or stays if it is lowest
+    itself. Each fresh random ranking removes a constant share of the nodes, even on a long chain.
     """
     edges = materialize(edges, "edges")
     steps: list[_Contraction] = []
     while edge_count := edges.count():
-        merges = materialize(_lowest_neighbours(edges, seed=len(steps)), "merges")
+        merges = materialize(_lowest_neighbours(edges, step=len(steps)), "merges")
         steps.append(_Contraction(merges, may_be_hot=edge_count > skew.ROWS_PER_SALT))
         edges = materialize(steps[-1].contract(edges), "edges")
     if not steps:
@@ -135,10 +138,19 @@ class _Contraction(NamedTuple):
         return self.merges.select(F.col("node").alias(key), KEY_ROWS) if self.may_be_hot else None
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lots = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("a", "b")]
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    lots = [F.struct(_rank(end, step), F.col(end).alias("node")) for end in ("a", "b")]
     return (
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("_lot"))
         .groupBy("node")
         .agg(F.min("_lot")["node"].alias("root"), F.count("*").alias(KEY_ROWS))
     )
+
+
+def _rank(node: str, step: int) -> Column:
+    """How the nodes rank at a step; ties go by name.
+
+    The first step goes by name alone, which folds each link's members into their hub. After that a
+    hash is kept for a few steps, in which a large cluster ranks low and swallows its neighbours.
+    """
+    return F.xxhash64(node, F.lit(math.ceil(step / _STEPS_PER_HASH))) if step else F.lit(0)
