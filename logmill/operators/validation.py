@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.logic import any_null, any_of, is_true, true_names
-from logmill.operators.groups import group_rows
 from logmill.operators.layout import stack
 from logmill.operators.rules import RowRule, Rule, Unique
 from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
@@ -121,7 +120,8 @@ def _clean_packed(
         alone = keyless | (F.count_if(F.col("_table") == number) == 1)
         survivors.append(F.when(alone, F.first(name, ignorenulls=True)).alias(name))
     return (
-        group_rows(stack(packed), *key, F.when(keyless, F.struct(*tables)))
+        stack(packed)
+        .groupBy(*key, F.when(keyless, F.struct(*tables)))
         .agg(*survivors)
         .where(any_of(map(F.isnotnull, tables)))
         .select(*key, *tables)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from logmill.functions.clock import clock_literal, clock_seconds, parse_clock
 from logmill.functions.text import ascii_lower, ascii_upper
-from logmill.operators.groups import group_rows
 from logmill.operators.validation import (
     FAILED_RULES,
     clean_pairs,
@@ -103,9 +102,10 @@ def keep_latest(raw: DataFrame, run_time: datetime) -> DataFrame:
         *(F.isnull("region"), "region"),
         *(F.isnull("version"), "version"),
     )
-    ranked = valid_logs(raw, run_time).select("log_id", rank.alias("_row"))
     return (
-        group_rows(ranked, "log_id", F.when(F.isnull("log_id"), F.col("_row")))
+        valid_logs(raw, run_time)
+        .select("log_id", rank.alias("_row"))
+        .groupBy("log_id", F.when(F.isnull("log_id"), F.col("_row")))
         .agg(F.min("_row").alias("_row"))
         .select("log_id", "_row.*")
         .select(*LOG_FIELDS)
