@@ -32,7 +32,7 @@ from logmill.queries import (
 )
 from logmill.queries.dataset import SCHEMAS
 from tests import odd_rows
-from tests.builders import arrow_table
+from tests.builders import add_file, arrow_table
 from tests.comparison import assert_matches_sql, connect
 
 QUERIES_AND_SQL = {
@@ -153,6 +153,26 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), QUERIES_AND_SQL[query], data_dir)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        json_input.log_etl_end_to_end,
+        quality.column_profile,
+        quality.quality_gate_daily_loads,
+        quality.rule_scorecard,
+        reports.report_suite,
+        streams.stream_json_ingest,
+        upkeep.daily_upserts_with_restart,
+        upkeep.date_backfill,
+        upkeep.retention_purge,
+    ],
+)
+def test_a_night_without_input_is_no_error(spark, tmp_path, query):
+    for name in SCHEMAS:
+        add_file(tmp_path, name, [])
+    assert_matches_sql(query(spark, str(tmp_path)), QUERIES_AND_SQL[query], tmp_path)
+
+
 @pytest.mark.parametrize(
     "query",
     [
