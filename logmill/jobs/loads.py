@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logmill.functions.clock import clock_literal
 from logmill.operators.changes import Upsert
 from logmill.operators.groups import keep_first
-from logmill.operators.layout import rebalance, stack_named
+from logmill.operators.layout import rebalance, stack, stack_named
 from logmill.operators.merge import upsert
 from logmill.operators.rules import NotNull, Unique
 from logmill.operators.validation import distinct_passing, failing, tag
@@ -65,8 +65,12 @@ def sync_snapshots(
 
 
 def upsert_logs(table: Table, source: DataFrame) -> None:
-    """Update and insert by log_id. A failed or ambiguous merge leaves the table as it was."""
-    table.overwrite(upsert(table.read(), source, LOG_KEY))
+    """Update and insert by log_id. A failed or ambiguous merge leaves the table as it was.
+
+    The table gains any columns that only the source has.
+    """
+    widened = stack([table.read(), source.limit(0)])
+    table.overwrite(upsert(widened, source, LOG_KEY), add_columns=True)
 
 
 def upsert_snapshot(table: Table, snapshot: DataFrame, run_time: datetime) -> None:

@@ -25,6 +25,12 @@ def test_an_ambiguous_upsert_leaves_the_table_as_it_was(spark):
     assert table.read().collect() == [Log("a").stored()]
 
 
+def test_an_upsert_adds_the_audit_columns_that_the_table_lacks(spark):
+    table = working_copy(stored_table(spark, Log("a"), Log("b")).read().select(*Log._fields))
+    loads.upsert_snapshot(table, frame(spark, [Log("a")]), RUN_TIME)
+    assert bag(table.read()) == bag([Log("a").stored(RUN_TIME, "updated"), Log("b").stored()])
+
+
 def test_a_snapshot_merge_adds_audit_columns_and_survives_a_stop(spark):
     table = working_copy(stored_table(spark, Log("earlier")).read().select(*Log._fields))
     raw = frame(spark, [Log("both", region=None), Log(None)])
