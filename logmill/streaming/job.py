@@ -22,6 +22,8 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StreamJob(ABC):
     """A stream that keeps tables below ``folder`` current, with its progress saved beside them.
@@ -70,18 +72,19 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
-        query = self.start(stream, partitions, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        # Spark would otherwise start a task for each file of the backlog, just to look it up.
+        tasks = str(4 * self.spark.sparkContext.defaultParallelism)
+        lookup = {_LOOKUP_TASKS: self.spark.conf.get(_LOOKUP_TASKS, tasks)}
+        with session_settings(self.spark, lookup):
+            query = self.start(stream, partitions, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.result()
 
     def _settings(self, partitions: int | None) -> dict[str, str]:
-        cores = self.spark.sparkContext.defaultParallelism
         preferred = {
-            # Spark would otherwise start a task for each file of a batch, just to look it up.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * cores),
             # Update mode emits results at once, so a batch without data has nothing to write.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             **self.preferred_settings,
