@@ -32,7 +32,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
         .select(F.col("hub").alias("a"), F.col("member").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    roots = _component_roots(edges)
+    roots = component_roots(edges)
     groups = roots.groupBy("root").agg(
         F.min("node").alias("group_id"), F.count("*").alias(KEY_ROWS)
     )
@@ -89,7 +89,7 @@ def _hot_counts(rows: DataFrame, key: str) -> DataFrame | None:
     return None if hot.isEmpty() else materialize(hot, "hot-keys")
 
 
-def _component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges (a, b) to a ``root`` that its whole component shares.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
