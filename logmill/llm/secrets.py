@@ -1,0 +1,184 @@
+"""Find credentials in texts, with built-in Spark functions only.
+
+A credential has up to three parts: an identifier, a secret and an endpoint. Some parts are
+*strong*, and are reported wherever they stand. The *weak* ones, such as a URL or a random-looking
+word, are common in harmless text. An interval join links parts that stand close together in one
+paragraph, and a weak part is reported only if it is linked to a part that complements it.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logmill.llm.documents import DOC_KEY, key_id, keyed_texts
+from logmill.sources.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Detector:
+    """A pattern whose leftmost, non-overlapping matches are candidates of one ``kind``.
+
+    The candidate is the pattern's ``group``, which must end the match, if it has ``min_chars``.
+    Every match holds one of ``clues``, so that the pattern need not run on texts without any.
+    """
+
+    kind: str
+    role: str
+    pattern: str
+    strong: bool = False
+    group: int = 0
+    min_chars: int = 1
+    clues: tuple[str, ...] = ()
+
+
+def _assignment(kind: str, role: str, names: str, value: str, **more) -> Detector:
+    pattern = rf"""(?i:{names})["']? *[:=] *["']?({value}+)"""
+    return Detector(kind, role, pattern, group=1, clues=(":", "="), **more)
+
+
+_VALUE, _BASE64 = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/]"
+# The formats in which services issue credentials and in which programs are configured with them.
+DETECTORS = (
+    _assignment(
+        "assign", "secret", "password|passwd|secret|token|api_?key", _VALUE, strong=True, min_chars=8
+    ),
+    Detector("access", "identifier", "AKIA[A-Z0-9]{12,}", strong=True, clues=("AKIA",)),
+    Detector("hex", "secret", "[0-9a-f]{32,}", strong=True),
+    _assignment(
+        "passphrase",
+        "secret",
+        r"password|passwd|passphrase|pwd|(?<![a-z])pass|(?:secret|access|private|account)[_-]?key",
+        r"""[^\s"',;]""",
+        min_chars=4,
+    ),
+    Detector("url_password", "secret", r"://[^\s:/@]+:([^\s/@]+)(?=@)", group=1, clues=("://",)),
+    Detector(
+        "random_key",
+        "secret",
+        f"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*?[0-9])(?={_BASE64}*?[a-z])"
+        f"(?={_BASE64}*?[A-Z]){_BASE64}++={{0,2}}",
+    ),
+    Detector("session_id", "identifier", "ASIA[A-Z0-9]{16}", clues=("ASIA",)),
+    _assignment(
+        "account",
+        "identifier",
+        r"(?<![a-z])(?:user(?:_?name)?|uid|login|(?:user|client|app|account|key)[_-]?id)",
+        "[A-Za-z0-9@_.-]",
+        min_chars=2,
+    ),
+    Detector(
+        "url",
+        "endpoint",
+        r"://(?:[^\s/@]++@)?([A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::[0-9]+)?)",
+        group=1,
+        clues=("://",),
+    ),
+    _assignment(
+        "host", "endpoint", "(?<![a-z])(?:host(?:name)?|server|endpoint)", "[A-Za-z0-9.:/-]"
+    ),
+)
+_SCOPE_END = Detector("scope_end", "none", r"\n[ \t\r]*+\n", clues=("\n",))
+
+
+def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+    """One row per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``strong``,
+    ``linked`` and ``doc_key``.
+
+    Places are in code points, and ends are exclusive. A secret complements an identifier or an
+    endpoint, and the other way round, if they don't overlap, no blank line parts them, and at most
+    ``reach`` characters lie between them. A weak part that overlaps a strong one of the same role
+    is left out. Null and empty texts have no findings, and a repeated row's are listed once.
+    """
+    parts = materialize(_candidates(keyed_texts(docs)), "credential-parts")
+    return (
+        _link(parts, reach)
+        .where(F.col("strong") | (F.col("linked") & ~F.col("covered")))
+        .select(key_id(), "kind", "role", "start", "end", "strong", "linked", DOC_KEY)
+    )
+
+
+def _candidates(texts: DataFrame) -> DataFrame:
+    """Every detector's matches with their places, and the number of their paragraph as ``scope``.
+
+    Spark can't list the places of matches, so they are summed from the lengths of the matches and
+    of the gaps between them. The sums run over one document at a time, and no text is shuffled.
+    """
+    found = texts.select(DOC_KEY, "text", *[_matches(d).alias(d.kind) for d in DETECTORS])
+    has_parts = reduce(or_, [F.size(d.kind) > 0 for d in DETECTORS if d.role == "secret"])
+    has_parts |= reduce(or_, [F.size(d.kind) > 0 for d in DETECTORS if d.strong])
+    steps = [_steps(d, F.col(d.kind)) for d in DETECTORS] + [_steps(_SCOPE_END, _matches(_SCOPE_END))]
+
+    of_kind = Window.partitionBy(DOC_KEY, "kind").orderBy("number")
+    in_text = Window.partitionBy(DOC_KEY).orderBy("end")
+    return (
+        found.select(DOC_KEY, F.inline(F.when(has_parts, F.concat(*steps))))
+        .repartition(DOC_KEY)
+        .distinct()
+        .withColumn("end", F.sum("advance").over(of_kind))
+        .withColumn("scope", F.count_if(F.col("kind") == _SCOPE_END.kind).over(in_text))
+        .where(F.col("is_long_enough") & (F.col("kind") != _SCOPE_END.kind))
+        .withColumn("start", F.col("end") - F.col("chars"))
+        .select(DOC_KEY, "scope", "kind", "role", "strong", "start", "end")
+    )
+
+
+def _matches(detector: Detector) -> Column:
+    matches = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
+    if not detector.clues:
+        return matches
+    has_clue = reduce(or_, [F.col("text").contains(clue) for clue in detector.clues])
+    return F.when(has_clue, matches).otherwise(F.array())
+
+
+def _steps(detector: Detector, matches: Column) -> Column:
+    """For each match, how far its end lies from that of the match before, and its length."""
+    pattern = F.lit(detector.pattern)
+    pieces = F.arrays_zip(
+        F.slice(F.split("text", pattern), 1, F.size(matches)).alias("gap"),
+        matches.alias("match"),
+        F.regexp_extract_all("text", pattern, detector.group).alias("value"),
+    )
+
+    def step(piece: Column, number: Column) -> Column:
+        return F.struct(
+            F.lit(detector.kind).alias("kind"),
+            F.lit(detector.role).alias("role"),
+            F.lit(detector.strong).alias("strong"),
+            number.alias("number"),
+            (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["value"]).alias("chars"),
+            (F.length(piece["value"]) >= detector.min_chars).alias("is_long_enough"),
+        )
+
+    return F.when(F.size(matches) > 0, F.transform(pieces, step)).otherwise(F.array())
+
+
+def _link(parts: DataFrame, reach: int) -> DataFrame:
+    """Add whether each part is ``linked`` to a complement, and ``covered`` by a strong part.
+
+    Texts are cut into cells of ``reach`` characters, and only parts that share a cell meet. So the
+    work grows with the number of parts, even in a dump of a million credentials.
+    """
+
+    def in_cells(margin: int) -> DataFrame:
+        first, last = F.col("start") - margin, F.col("end") + margin
+        cells = F.sequence(F.floor(first / (reach + 1)), F.floor(last / (reach + 1)))
+        return parts.withColumn("cell", F.explode(cells))
+
+    where = [DOC_KEY, "scope", "cell"]
+    others = in_cells(reach).select(*where, F.struct("role", "strong", "start", "end").alias("other"))
+    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
+    complements = (F.col("role") == "secret") != (F.col("other.role") == "secret")
+    covers = F.col("other.strong") & (F.col("other.role") == F.col("role"))
+    return (
+        in_cells(0)
+        .join(others, where)
+        .groupBy(*parts.columns)
+        .agg(
+            F.bool_or(complements & gap.between(0, reach)).alias("linked"),
+            F.bool_or(covers & (gap < 0)).alias("covered"),
+        )
+    )
