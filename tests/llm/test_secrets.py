@@ -1,0 +1,84 @@
+"""Every credential, host and account here is made up for the tests, and opens nothing."""
+
+import random
+
+from logmill.llm.queries import document_secrets
+from logmill.llm.secrets import find_secrets
+from tests.comparison import bag
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS, dataset, documents
+
+ACCESS_ID = "AKIA" + "MADEUP00" * 2
+RANDOM_KEY = "madeUp/0" * 5
+HEX = "0123456789abcdef" * 2
+
+
+def findings(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
+    rows = find_secrets(documents(spark, enumerate(texts))).orderBy("start", "kind").collect()
+    return [
+        [(row.kind, text[row.start : row.end]) for row in rows if row.doc_id == number]
+        for number, text in enumerate(texts)
+    ]
+
+
+def test_strong_findings_agree_with_python_s_own_patterns(spark, tmp_path, texts):
+    chance = random.Random(5)
+    parts = [*"=: \"'\n😀é-", "token", "PassWord=", "api_key: ", "ſecret=", "AKIA", ACCESS_ID, HEX, "abcd"]
+    jumbles = ["".join(chance.choices(parts, k=30)) for _ in range(400)]
+    rows = list(enumerate([*texts.values(), *jumbles, "token=token: abcdefghij"]))
+
+    def expected(text: str | None) -> tuple:
+        spans = brute_force.strong_secrets(text)
+        counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
+        return *counts, brute_force.sha256(",".join("{}:{}:{}".format(*span) for span in spans))
+
+    found = document_secrets(spark, dataset(tmp_path, documents=documents(spark, rows))).collect()
+    assert bag(row[:5] for row in found) == bag((n, *expected(text)) for n, text in rows)
+    for row in found:
+        strong = [s for s in row.spans.split(",") if s.startswith(("assign:", "access:", "hex:"))]
+        assert brute_force.sha256(",".join(strong)) == row.base_sha256
+
+
+def test_weak_parts_are_reported_beside_a_complement(spark):
+    texts = [
+        f"😀 {ACCESS_ID}\n{RANDOM_KEY}",
+        "postgres://app:pw12@db.example:5432/logs",
+        "host=db.example user: app pwd='x!y2'",
+        f"curl https://api.example -H token={HEX}",
+    ]
+    assert findings(spark, texts) == [
+        [("access", ACCESS_ID), ("random_key", RANDOM_KEY)],
+        [("url_password", "pw12"), ("url", "db.example:5432")],
+        [("host", "db.example"), ("account", "app"), ("passphrase", "x!y2")],
+        [("url", "api.example"), ("assign", HEX), ("hex", HEX)],
+    ]
+
+
+def test_weak_parts_without_a_complement_in_scope_are_not(spark):
+    texts = [
+        RANDOM_KEY,
+        f"{RANDOM_KEY} pwd=abcd",
+        "see https://example.org and ask user: someone",
+        f"user=app\n \n{RANDOM_KEY}",
+        f"user=app{' ' * 201}{RANDOM_KEY}",
+        f"user=app{' ' * 200}{RANDOM_KEY}",
+    ]
+    assert findings(spark, texts) == [[]] * 5 + [[("account", "app"), ("random_key", RANDOM_KEY)]]
+
+
+def test_a_long_dump_is_linked_in_full(spark):
+    dump = f"{ACCESS_ID} {RANDOM_KEY}\n" * 3_000
+    found = find_secrets(documents(spark, [(1, dump)]))
+    assert bag(found.select("kind", "linked")) == {("access", True): 3_000, ("random_key", True): 3_000}
+
+
+def test_repeated_rows_and_ids_each_get_their_own_text_s_spans(spark, tmp_path):
+    rows = [(None, HEX), (1, f" {HEX} {HEX}"), (1, f" {HEX} {HEX}"), *[(1, t) for t in ODD_TEXTS[:3]]]
+    docs = documents(spark, rows)
+    found = document_secrets(spark, dataset(tmp_path / "odd", documents=docs))
+    assert bag(found.select("doc_id", "spans")) == {
+        (None, "hex:0:32"): 1,
+        (1, "hex:1:33,hex:34:66"): 2,
+        (1, ""): 3,
+    }
+    assert document_secrets(spark, dataset(tmp_path / "none", documents=docs.limit(0))).isEmpty()
