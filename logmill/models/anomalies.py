@@ -19,10 +19,12 @@ _LEAST_SPREAD = {"volume": 0.5, "hours": 0.75, "addresses": 0.75, "regions": 0.7
 
 
 def score_user_days(logs: DataFrame, min_days: int = 5) -> DataFrame:
-    """Score every active day of the accounts that have at least ``min_days``.
+    """Score every active day of every account.
 
     Each ``<signal>_z`` tells by how many standard deviations the day departs from the account's
-    other days. ``score`` combines them, and ``main_reason`` names the largest.
+    other days. ``score`` combines them, and ``main_reason`` names the largest. An account with
+    fewer than ``min_days`` has a ``short_history``, so its scores deserve less trust. Its only day
+    departs from nothing, and scores 0.
     """
     account = Window.partitionBy("user_id")
     logs_today, failures = F.col("total_logs"), F.col("failed_logs")
@@ -33,8 +35,8 @@ def score_user_days(logs: DataFrame, min_days: int = 5) -> DataFrame:
 
     def departure(signal: str) -> Column:
         value = F.col(signal)
-        mean = on_other_days(value) / other_days
-        variance = on_other_days(value**2) / other_days - mean**2
+        mean = F.try_divide(on_other_days(value), other_days)
+        variance = F.try_divide(on_other_days(value**2), other_days) - mean**2
         return (value - mean) / F.sqrt(variance + _LEAST_SPREAD[signal] ** 2)
 
     usual_rate = (on_other_days(failures) + 1) / (on_other_days(logs_today) + 2)
@@ -48,30 +50,28 @@ def score_user_days(logs: DataFrame, min_days: int = 5) -> DataFrame:
     }
     # Volume is odd in both directions; a day with more familiar habits or fewer failures is not.
     excess = {name: F.greatest(f"{name}_z", F.lit(0.0)) for name in SIGNALS}
-    excess["volume"] = F.abs("volume_z")
+    excess["volume"] = F.greatest(F.abs("volume_z"), F.lit(0.0))
     reasons = [F.struct(size, F.lit(name).alias("name")) for name, size in excess.items()]
     return (
         _user_days(logs)
         .withColumns(measures)
-        .where(F.col("other_days") >= max(min_days - 1, 1))
         .select(
             "user_id",
             "date",
             "total_logs",
             "failed_logs",
             "usual_logs",
+            (F.col("other_days") < min_days - 1).alias("short_history"),
             *[departure(name).alias(f"{name}_z") for name in SIGNALS],
         )
         .withColumn("score", F.sqrt(sum(size**2 for size in excess.values())))
-        .withColumn("main_reason", F.greatest(*reasons)["name"])
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
     )
 
 
-def most_unusual_days(logs: DataFrame, size: int = 100) -> DataFrame:
-    """The ``size`` highest-scoring days of all accounts, numbered from 1 in ``position``."""
-    order = [F.desc("score"), "user_id", "date"]
-    leaders = score_user_days(logs).orderBy(*order).limit(size)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+def rank_user_days(logs: DataFrame) -> DataFrame:
+    """All days of all accounts, the most unusual first."""
+    return score_user_days(logs).orderBy(F.desc("score"), "user_id", "date")
 
 
 def _user_days(logs: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def release_regressions(logs: DataFrame, min_logs: int = 30, min_z: float = 3) -
     """Compare each action's failure rate in every release with that in the release before.
 
     ``z_score`` is the rise in standard errors (a two-proportion test), and from ``min_z`` on it is
-    a regression. Releases with fewer than ``min_logs`` of an action are too rare to compare.
+    a regression, provided that both releases have ``min_logs`` of the action to go by.
     """
     releases = Window.partitionBy("action").orderBy(release_order(F.col("version")))
     total, failures = F.col("total_logs"), F.col("failed_logs")
@@ -57,11 +57,12 @@ def release_regressions(logs: DataFrame, min_logs: int = 30, min_z: float = 3) -
     rate, rate_before = failures / total, failures_before / total_before
     pooled = (failures + failures_before) / (total + total_before)
     error = F.sqrt(pooled * (1 - pooled) * (1 / total + 1 / total_before))
+    z_score = F.try_divide(rate - rate_before, error)
+    enough_logs = (total >= min_logs) & (total_before >= min_logs)
     return (
         logs.where(is_release(F.col("version")))
         .groupBy("action", "version")
         .agg(*log_totals())
-        .where(total >= min_logs)
         .select(
             "action",
             "version",
@@ -69,9 +70,9 @@ def release_regressions(logs: DataFrame, min_logs: int = 30, min_z: float = 3) -
             total,
             rate.alias("failure_rate"),
             rate_before.alias("previous_rate"),
-            F.try_divide(rate - rate_before, error).alias("z_score"),
+            z_score.alias("z_score"),
+            is_true(enough_logs & (z_score >= min_z)).alias("is_regression"),
         )
-        .withColumn("is_regression", is_true(F.col("z_score") >= min_z))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import clock_literal
-from logmill.models.anomalies import most_unusual_days
+from logmill.models.anomalies import rank_user_days
 from logmill.models.failure_risk import score_failure_risk, train_failure_model
 from logmill.models.forecast import forecast_hourly_volume
 from logmill.models.segments import segment_users
@@ -70,5 +70,5 @@ def log_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred days on which accounts departed most from their own habits, with the reason."""
-    return most_unusual_days(Dataset(spark, data_dir).logs)
+    """Every account's days, ranked by how far they depart from its own habits, with the reason."""
+    return rank_user_days(Dataset(spark, data_dir).logs)

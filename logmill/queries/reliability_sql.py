@@ -20,7 +20,7 @@ FROM runs GROUP BY region, run"""
 RELEASE_REGRESSIONS = rf"""
 WITH releases AS (
     SELECT action, version, {TOTALS} FROM stored_logs
-    WHERE regexp_full_match(version, 'v\d+\.\d+') GROUP BY ALL HAVING total_logs >= 30
+    WHERE regexp_full_match(version, 'v\d+\.\d+') GROUP BY ALL
 ), compared AS (
     SELECT *, lag(releases) OVER (
         PARTITION BY action ORDER BY string_split(version[2:], '.')::HUGEINT[], version) AS earlier
@@ -34,7 +34,7 @@ SELECT action, version, earlier.version AS previous_version, total_logs,
     earlier.failed_logs / earlier.total_logs AS previous_rate,
     (failure_rate - previous_rate) / nullif(
         sqrt(pooled * (1 - pooled) * (1 / total_logs + 1 / earlier.total_logs)), 0) AS z_score,
-    (z_score >= 3) IS TRUE AS is_regression
+    (z_score >= 3 AND total_logs >= 30 AND earlier.total_logs >= 30) IS TRUE AS is_regression
 FROM rated"""
 
 CRASH_HOTSPOTS = r"""

@@ -1,6 +1,11 @@
 from datetime import date, datetime, timedelta
 
-from logmill.plans.reliability import peak_concurrency, region_outages, release_regressions
+from logmill.plans.reliability import (
+    crash_hotspots,
+    peak_concurrency,
+    region_outages,
+    release_regressions,
+)
 from tests.builders import Log, frame
 from tests.comparison import bag
 
@@ -24,16 +29,32 @@ def test_bad_slots_join_into_one_outage_and_a_lone_client_makes_none(spark):
     )
 
 
-def test_a_release_is_compared_with_the_last_common_one_before_it(spark):
-    totals_and_failures = {"v2.7": (50, 0), "v2.8": (100, 0), "v2.9": (5, 5), "v2.10": (100, 20)}
+def test_every_release_is_listed_but_only_common_ones_are_judged(spark):
+    totals_and_failures = {"v2.7": (50, 0), "v2.8": (5, 5), "v2.9": (100, 0), "v2.10": (100, 20)}
     rows = [
         Log(version=version, status="failed" if n < failures else "success").stored()
         for version, (total, failures) in totals_and_failures.items()
         for n in range(total)
     ]
     compared = release_regressions(frame(spark, rows, "stored_logs"))
-    assert bag(compared.select("version", "previous_version", "is_regression")) == bag(
-        [("v2.7", None, False), ("v2.8", "v2.7", False), ("v2.10", "v2.8", True)]
+    assert bag(compared.select("version", "previous_version", "failure_rate", "is_regression")) == {
+        ("v2.7", None, 0, False): 1,
+        ("v2.8", "v2.7", 1, False): 1,
+        ("v2.9", "v2.8", 0, False): 1,
+        ("v2.10", "v2.9", 0.2, True): 1,
+    }
+
+
+def test_a_function_counts_once_per_crash_and_as_innermost_only_at_the_top(spark):
+    actions = [
+        (0, "u1", "crash_report:\n at io.read:1\n at main:7\n at io.read:2"),
+        (5, "u2", "crash_report:\n at main:9"),
+        (9, "u2", "crash_report:\n at main:9"),
+        (7, "u3", "view at main:3"),
+    ]
+    rows = [Log(None, minutes(n).isoformat(), user, action).stored() for n, user, action in actions]
+    assert bag(crash_hotspots(frame(spark, rows, "stored_logs"))) == bag(
+        [("io.read", 1, 1, 1, minutes(0), minutes(0)), ("main", 3, 2, 2, minutes(0), minutes(9))]
     )
 
 
