@@ -1,88 +1,121 @@
 """How likely a request is to fail, given its action, region, version and hour.
 
-The model is a logistic regression with a ridge penalty. Logs are counted per combination of
-features first, so fitting iterates over a small weighted table and never over the logs.
+The model adds log odds. It starts from each action's own failure rate. The other features' effects
+are learnt one after another, by comparing requests of the same action and day, so that a storm of
+failures on one day is not blamed on regions or hours. The model is a table with a row for every
+value seen, without limit: fitting is a few aggregations, and scoring is a join.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.record import log_totals
+from logmill.operators.layout import stack
+from logmill.record import log_date, log_totals
+from logmill.sources.parquet import write_parquet
 from logmill.sources.scratch import materialize
 
 FEATURES = ("action", "region", "version", "hour")
 
-# Values beyond the commonest ones are too rare to learn from, and score like unseen ones.
-_LEARNT_VALUES = 1_000
-# Outages make a region or an hour look worse than it will be. Their effects get a tight prior
-# (standard deviation 0.2 in log odds), and a little shrinkage that no amount of data removes.
-_PRIOR_PRECISION = 25
-_LASTING_PENALTY = 0.02
-# The action is the steadiest cause of failure. Scaling its indicator loosens its prior as much.
-_ACTION_SCALE = 7
+# An action's rate is pulled towards that of a typical action as if by so many logs.
+_PRIOR_LOGS = 2
+# Another value's effect is pulled towards none as if by so many failures and successes that went
+# as expected, and more so the more its days disagree: an outage says little about next week.
+_PRIOR_OUTCOMES = 25
 _LEAST_PROBABILITY = 1e-9
-# Requests with equal features often fail together, as in a storm of retries. So a combination's
-# weight levels off towards this many times the average size, and none can decide the model alone.
-_SATURATION = 20
-
-
-def feature_counts(logs: DataFrame) -> DataFrame:
-    """The total and failed logs of each combination of features."""
-    return logs.withColumn("hour", F.hour("timestamp")).groupBy(*FEATURES).agg(*log_totals())
-
-
-def train_failure_model(logs: DataFrame, path: str) -> PipelineModel:
-    """Fit the model and save it at the new ``path``, from where ``PipelineModel.load`` gets it."""
-    # One failure in two featureless requests keeps the odds finite, even with no failure at all.
-    prior = logs.sparkSession.sql("SELECT array() AS tokens, 2L AS total_logs, 1L AS failed_logs")
-    counted = feature_counts(logs).select(_tokens(), "total_logs", "failed_logs").unionByName(prior)
-    cells = _weighted(materialize(counted, "failure-cells"))
-    total, failures = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-    information = failures * (total - failures) / total
-    stages = [
-        CountVectorizerModel.from_vocabulary(_vocabulary(cells), "tokens", "features"),
-        GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=_PRIOR_PRECISION / information + _LASTING_PENALTY,
-            tol=1e-3,
-        ),
+# The model's row for the log odds of a typical action, to which all effects add.
+_TYPICAL = "typical"
+_LOG_ODDS = "_log_odds"
+
+
+def feature_counts(logs: DataFrame, *more: Column) -> DataFrame:
+    """The total and failed logs of each combination of features, and of ``more``."""
+    with_hour = logs.withColumn("hour", F.hour("timestamp"))
+    return with_hour.groupBy(*FEATURES, *more).agg(*log_totals())
+
+
+def train_failure_model(logs: DataFrame, path: str) -> DataFrame:
+    """Fit the model, and save it at ``path`` as Parquet: ``feature``, ``value`` and ``effect``."""
+    cells = materialize(feature_counts(logs, log_date()), "failure-cells")
+    typical = _typical_rate(cells)
+    actions = _log_odds_by(cells, ["action"], typical)
+    parts = [
+        logs.sparkSession.range(1).select(*_entry(_TYPICAL, F.lit(None), _log_odds(typical))),
+        actions.select(*_entry("action", F.col("action"), F.col(_LOG_ODDS) - _log_odds(typical))),
     ]
-    model = Pipeline(stages=stages).fit(cells)
-    model.save(path)
-    return model
+    scored = cells.join(_log_odds_by(cells, ["action", "date"], typical), ["action", "date"])
+    for feature in FEATURES[1:]:
+        parts.append(materialize(_remaining_effects(scored, feature), "effects"))
+        scored = _add_effects(scored, parts[-1], feature)
+    return write_parquet(stack(parts), path)
 
 
-def score_failure_risk(logs: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each combination of features in ``logs``, with its counts and its ``failure_probability``."""
-    cells = feature_counts(logs)
-    low, high = F.lit(_LEAST_PROBABILITY), F.lit(1 - _LEAST_PROBABILITY)
-    probability = F.least(F.greatest("prediction", low), high).alias("failure_probability")
-    return model.transform(cells.select("*", _tokens())).select(*cells.columns, probability)
+def score_failure_risk(logs: DataFrame, model: DataFrame) -> DataFrame:
+    """Each combination of features in ``logs``, with its counts and its ``failure_probability``.
 
+    A value that the model has not seen has no effect.
+    """
+    [typical] = model.where(F.col("feature") == _TYPICAL).select("effect").first()
+    scored = feature_counts(logs).withColumn(_LOG_ODDS, F.lit(typical))
+    for feature in FEATURES:
+        scored = _add_effects(scored, model, feature)
+    return scored.withColumn("failure_probability", _probability()).drop(_LOG_ODDS)
 
-def _weighted(cells: DataFrame) -> DataFrame:
-    size = F.col("total_logs")
-    [average] = cells.agg(F.avg(size)).first()
-    weight = size / (1 + size / (_SATURATION * average))
-    return cells.withColumns({"label": F.col("failed_logs") / size, "weight": weight})
 
+def _typical_rate(cells: DataFrame) -> Column:
+    """The mean failure rate of the actions, kept off 0 and 1."""
+    rates = cells.groupBy("action").agg((F.sum("failed_logs") / F.sum("total_logs")).alias("rate"))
+    total, count = rates.agg(F.sum("rate"), F.count("*")).first()
+    return F.lit(((total or 0) + 1) / (count + 2))
 
-def _tokens() -> Column:
-    """The features as words ``name=value``; a null is the bare name."""
-    action, *others = (F.concat_ws("=", F.lit(name), name) for name in FEATURES)
-    return F.concat(F.array_repeat(action, _ACTION_SCALE), F.array(*others)).alias("tokens")
 
+def _log_odds_by(cells: DataFrame, key: list[str], typical: Column) -> DataFrame:
+    rate = (F.sum("failed_logs") + _PRIOR_LOGS * typical) / (F.sum("total_logs") + _PRIOR_LOGS)
+    return cells.groupBy(*key).agg(_log_odds(rate).alias(_LOG_ODDS))
 
-def _vocabulary(cells: DataFrame) -> list[str]:
-    commonest = (
-        cells.select(F.explode(F.array_distinct("tokens")).alias("token"), "total_logs")
-        .groupBy("token")
-        .agg(F.sum("total_logs").alias("total_logs"))
-        .orderBy(F.desc("total_logs"), "token")
-        .take(_LEARNT_VALUES)
+
+def _remaining_effects(scored: DataFrame, feature: str) -> DataFrame:
+    """For each value, the shrunken log of the ratio of observed to expected odds."""
+    total, chance = F.col("total_logs"), _probability()
+    days = scored.groupBy(feature, "date").agg(
+        F.sum(total).alias("logs"),
+        F.sum("failed_logs").alias("failed"),
+        F.sum(total * chance).alias("expected"),
+        F.sum(total * chance * (1 - chance)).alias("variance"),
+    )
+    value = Window.partitionBy(feature)
+    excess, variance = F.col("failed") - F.col("expected"), F.col("variance")
+    steady_excess = variance * F.sum(excess).over(value) / F.sum(variance).over(value)
+    prior = _PRIOR_OUTCOMES * F.greatest(F.sum("scatter") / F.sum(variance), F.lit(1.0))
+
+    def log_odds_of(failures: str) -> Column:
+        return _log_odds((F.sum(failures) + prior) / (F.sum("logs") + 2 * prior))
+
+    return (
+        days.withColumn("scatter", (excess - steady_excess) ** 2)
+        .groupBy(feature)
+        .agg((log_odds_of("failed") - log_odds_of("expected")).alias("effect"))
+        .select(*_entry(feature, F.col(feature), F.col("effect")))
     )
-    return [row.token for row in commonest] or [""]
+
+
+def _add_effects(scored: DataFrame, model: DataFrame, feature: str) -> DataFrame:
+    effects = model.where(F.col("feature") == feature).select("value", "effect")
+    return (
+        scored.join(effects, F.col(feature).cast("string").eqNullSafe(F.col("value")), "left")
+        .withColumn(_LOG_ODDS, F.col(_LOG_ODDS) + F.coalesce("effect", F.lit(0.0)))
+        .drop("value", "effect")
+    )
+
+
+def _probability() -> Column:
+    low, high = F.lit(_LEAST_PROBABILITY), F.lit(1 - _LEAST_PROBABILITY)
+    return F.least(F.greatest(1 / (1 + F.exp(-F.col(_LOG_ODDS))), low), high)
+
+
+def _entry(feature: str, value: Column, effect: Column) -> list[Column]:
+    value = value.cast("string")
+    return [F.lit(feature).alias("feature"), value.alias("value"), effect.alias("effect")]
+
+
+def _log_odds(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))

@@ -1,36 +1,32 @@
 """Forecast each region's hourly log volume for the week after a cutoff.
 
-An hour of the week is first estimated by its mean over past weeks, with recent ones counting
-more. That mean is noisy, so it is pulled towards the region's daily rhythm times the weekly
-rhythm of all regions, the more so the more the weeks disagree. Last, everything is scaled to the
-volume of the latest week. Only the first step reads the logs; the rest works on hourly counts.
+Spark counts the logs per region and hour. Each region's counts, of which a year has 8,760, are
+then modelled on their own, from the region's first week on.
+
+An hour of the week is estimated by its mean over past weeks, with recent ones counting more. That
+mean is noisy, so it is pulled towards the region's daily and weekly rhythm as far as noise explains
+the difference. The result is scaled to the latest week. Where simply repeating the week before
+would have done better in recent weeks, that is the forecast instead.
 """
 
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR, clock_literal, period_index
-from logmill.sources.scratch import materialize
 
 _DAY = 24
 _WEEK = 7 * _DAY
-# A week counts this much less than the one after it, so stray times from years ago count nothing.
+# A week counts this much less than the one after it.
 _WEEKLY_DECAY = 0.75
-# An hour above this many times the region's 99th percentile is a one-off, and is learnt as that.
-_BURST_FACTOR = 3
-
-
-class _Pooled(NamedTuple):
-    """What all regions have in common."""
-
-    latest_week: int
-    total_weight: float
-    noise_share: float
-    day_shares: list[float]
-    growth: float
+# After so long a silence a region starts afresh, so stray times from years ago play no part.
+_LONGEST_SILENCE = 4 * _WEEK
+# A distance of this many standard deviations is taken to be no chance.
+_BEYOND_CHANCE = 5
+_BACKTEST_WEEKS = 3
 
 
 def forecast_hourly_volume(logs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -38,84 +34,91 @@ def forecast_hourly_volume(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
     Rows from the cutoff on only fill ``actual_logs``.
     """
-    hour, count = F.col("hour"), F.col("logs")
-    first_hour, region = period_index(clock_literal(cutoff), HOUR), Window.partitionBy("region")
-    since_cutoff = period_index(F.col("timestamp"), HOUR) - first_hour
-    usual_peak = F.percentile_approx(F.when(hour < 0, count), 0.99).over(region)
-    hourly = materialize(
-        logs.groupBy("region", since_cutoff.alias("hour"))
-        .agg(F.count("*").alias("logs"))
-        .where(hour < _WEEK)
-        .select(
-            "region",
-            F.floor(hour / _WEEK).alias("week"),
-            F.pmod(hour, F.lit(_WEEK)).cast("int").alias("slot"),
-            F.when(hour < 0, F.least(count, usual_peak * _BURST_FACTOR)).alias("past"),
-            F.when(hour >= 0, count).alias("actual"),
-        ),
-        "hourly-volume",
-    )
-    pooled = _pool(hourly)
-    return _blend(_weekly_means(hourly, pooled), pooled).select(
-        "region",
-        (clock_literal(cutoff) + F.lit(HOUR) * F.col("slot")).alias("hour_start"),
-        "actual_logs",
-        "forecast_logs",
-    )
-
-
-def _pool(hourly: DataFrame) -> _Pooled:
-    """Sum up all regions; one row per week of history is fetched."""
-    day_totals = [F.sum(F.when(_day() == day, F.col("past")).otherwise(0)) for day in range(7)]
-    per_week = hourly.dropna(subset="past").groupBy("week").agg(F.array(*day_totals))
-    weeks = dict(per_week.collect()) or {-1: [1] * 7}
-    latest = max(weeks)
-    weights = {week: _WEEKLY_DECAY ** (latest - week) for week in weeks}
-    total_weight = sum(weights.values())
-    days = [sum(weights[week] * weeks[week][day] for week in weeks) for day in range(7)]
-    concentration = sum(weight**2 for weight in weights.values()) / total_weight**2
-    return _Pooled(
-        latest_week=latest,
-        total_weight=total_weight,
-        noise_share=concentration,
-        day_shares=[day / sum(days) for day in days],
-        growth=sum(weeks[latest]) * total_weight / sum(days),
-    )
-
-
-def _weekly_means(hourly: DataFrame, pooled: _Pooled) -> DataFrame:
-    """Each region's 168 hours with their weighted mean and spread. An hour without rows is 0."""
-    slots = F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))).alias("slot")
-    all_slots = hourly.dropna(subset="past").select("region").distinct().select("region", slots)
-    weight = F.pow(F.lit(_WEEKLY_DECAY), pooled.latest_week - F.col("week")) / pooled.total_weight
-    past = F.col("past")
+    hour = period_index(F.col("timestamp"), HOUR) - period_index(clock_literal(cutoff), HOUR)
+    columns = "region string, hour long, actual_logs long, forecast_logs double"
     return (
-        hourly.unionByName(all_slots.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
-        .groupBy("region", "slot")
-        .agg(
-            F.max("wanted").alias("wanted"),
-            F.sum("actual").alias("actual_logs"),
-            F.sum(weight * past).alias("mean"),
-            (F.sum(weight * past * past) - F.sum(weight * past) ** 2).alias("spread"),
-        )
-        .where("wanted")
-        .fillna(0)
+        logs.groupBy("region", hour.alias("hour"))
+        .count()
+        .where(F.col("hour") < _WEEK)
+        .groupBy("region")
+        .applyInArrow(_region_week, columns)
+        .withColumn("hour", clock_literal(cutoff) + F.lit(HOUR) * F.col("hour"))
+        .withColumnRenamed("hour", "hour_start")
     )
 
 
-def _blend(means: DataFrame, pooled: _Pooled) -> DataFrame:
-    """Trust a mean's distance from the smooth rhythm as far as noise can't explain it."""
-    region = Window.partitionBy("region")
-    same_hour = Window.partitionBy("region", F.col("slot") % _DAY)
-    rhythm = F.sum("mean").over(same_hour) * F.lit(pooled.day_shares)[_day()]
-    detail = F.col("mean") - F.col("rhythm")
-    spread = F.sum("spread").over(region)
-    # A single week shows no spread; the division then gives null, and no detail is trusted.
-    noise = F.try_divide(spread * pooled.noise_share, F.lit(1 - pooled.noise_share))
-    trust = F.greatest(1 - F.try_divide(noise, F.sum(detail**2).over(region)), F.lit(0.0))
-    forecast = F.greatest((F.col("rhythm") + trust * detail) * pooled.growth, F.lit(0.0))
-    return means.withColumn("rhythm", rhythm).withColumn("forecast_logs", forecast)
-
-
-def _day() -> Column:
-    return F.floor(F.col("slot") / _DAY).cast("int")
+def _region_week(hourly: pa.Table) -> pa.Table:
+    hourly = hourly.sort_by("hour")
+    hours, counts = hourly["hour"].to_numpy(), hourly["count"].to_numpy()
+    past = hours < 0
+    week = pa.table(
+        {
+            "region": pa.repeat(hourly["region"][0], _WEEK),
+            "hour": np.arange(_WEEK),
+            "actual_logs": np.bincount(hours[~past], counts[~past], _WEEK).astype(np.int64),
+            "forecast_logs": _next_week(_history(hours[past], counts[past])),
+        }
+    )
+    return week if past.any() else week.slice(0, 0)
+
+
+def _history(hours: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A row of hourly counts for each week up to the cutoff; NaN before the region began."""
+    silences = np.flatnonzero(np.diff(hours, append=0) > _LONGEST_SILENCE)
+    start = silences.max(initial=-1) + 1
+    # Under two days show no rhythm, so the rest of such a first week counts as silent.
+    first = hours[start] if start < len(hours) and hours[start] <= -2 * _DAY else -_WEEK
+    series = np.full(-(first // _WEEK) * _WEEK, np.nan)
+    series[first:] = 0
+    series[hours[start:]] = counts[start:]
+    return series.reshape(-1, _WEEK)
+
+
+def _next_week(weeks: np.ndarray) -> np.ndarray:
+    """The smoothed forecast, unless the backtest speaks for repeating the last week."""
+    gain = 0.0
+    for known in range(1, len(weeks))[-_BACKTEST_WEEKS:]:
+        repeated, smoothed = np.nan_to_num(weeks[known - 1]), _smoothed(weeks[:known])
+        gain += np.sum((repeated - weeks[known]) ** 2 - (smoothed - weeks[known]) ** 2)
+    return _smoothed(weeks) if gain > 0 or len(weeks) == 1 else weeks[-1]
+
+
+def _smoothed(weeks: np.ndarray) -> np.ndarray:
+    weeks = _without_one_offs(weeks)
+    weights = _WEEKLY_DECAY ** np.arange(len(weeks))[::-1, None] * ~np.isnan(weeks)
+    seen = weights.any(axis=0)
+    weights, counts = weights[:, seen] / weights[:, seen].sum(axis=0), np.nan_to_num(weeks[:, seen])
+    mean = (weights * counts).sum(axis=0)
+    if not mean.any():
+        return np.zeros(_WEEK)
+
+    concentration = (weights**2).sum(axis=0).mean()
+    spread = (weights * (counts - mean) ** 2).sum(axis=0).mean()
+    # A single week shows no spread, so its counts are taken to scatter like Poisson counts.
+    noise = spread * concentration / (1 - concentration) if len(weeks) > 1 else mean.mean()
+    forecast = _rhythm(mean, np.flatnonzero(seen))
+    detail = mean - forecast[seen]
+    # Detail is trusted as far as all of it exceeds the noise, or as one hour's is beyond chance.
+    power = np.maximum(np.mean(detail**2), (detail / _BEYOND_CHANCE) ** 2)
+    forecast[seen] += np.clip(1 - noise / np.maximum(power, 1e-12), 0, 1) * detail
+    return forecast * counts[-1].sum() / mean.sum()
+
+
+def _without_one_offs(weeks: np.ndarray) -> np.ndarray:
+    """Lower a count that towers over the same hour of all other weeks to the highest of those."""
+    if len(weeks) < 3:
+        return weeks
+    runner_up = np.sort(np.nan_to_num(weeks), axis=0)[-2]
+    towering = weeks > 2 * runner_up + _BEYOND_CHANCE * np.sqrt(runner_up + 1)
+    return np.where(towering, runner_up, weeks)
+
+
+def _rhythm(counts: np.ndarray, hours: np.ndarray) -> np.ndarray:
+    """A whole week, as the mean of each hour of the day times the level of each day."""
+
+    def ratios(group: np.ndarray, size: int, base: np.ndarray, default: float) -> np.ndarray:
+        totals, bases = np.bincount(group, counts, size), np.bincount(group, base, size)
+        return np.divide(totals, bases, out=np.full(size, default), where=bases > 0)
+
+    by_hour = ratios(hours % _DAY, _DAY, np.ones(len(hours)), counts.mean())
+    return np.outer(ratios(hours // _DAY, 7, by_hour[hours % _DAY], 1.0), by_hour).ravel()

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +11,9 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     """One session for all tests. Its zone has daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
+    # Python workers must find the package wherever the tests are started from.
+    paths = [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -36,4 +40,6 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets() -> str:
     """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]

@@ -1,22 +1,22 @@
 """Models against simple baselines on held-out rows, and on degenerate input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from logmill.models.anomalies import most_unusual_days
+from logmill.models.anomalies import rank_user_days
 from logmill.models.failure_risk import score_failure_risk, train_failure_model
 from logmill.models.forecast import forecast_hourly_volume
 from logmill.models.segments import segment_users
 from logmill.queries import estimates
 from logmill.queries.dataset import Dataset
-from tests.builders import Log, frame
+from tests.builders import Log, frame, physical_plan
 from tests.comparison import bag
 
 
@@ -34,12 +34,7 @@ def stored_at(time: datetime, user_id: str = "u1", **fields: str | None) -> tupl
     return Log(None, time.isoformat(), user_id, **fields).stored()
 
 
-def test_failure_risk_beats_the_rate_per_action_on_later_logs(spark, data_dir, logs):
-    earlier = [log for log in logs if log["timestamp"] < estimates.RISK_CUTOFF]
-    seen = Counter(log["action"] for log in earlier)
-    failures = Counter(log["action"] for log in earlier if log["status"] == "failed")
-    scored = estimates.failure_risk_model(spark, data_dir).collect()
-
+def loss_against_rate_per_action(scored: list, seen: dict, failures: dict) -> float:
     def log_loss(probability) -> float:
         return -sum(
             row.failed_logs * math.log(probability(row))
@@ -47,9 +42,37 @@ def test_failure_risk_beats_the_rate_per_action_on_later_logs(spark, data_dir, l
             for row in scored
         )
 
-    assert sum(row.total_logs for row in scored) == len(logs) - len(earlier)
     baseline = log_loss(lambda row: (failures[row.action] + 1) / (seen[row.action] + 2))
-    assert log_loss(lambda row: row.failure_probability) < baseline
+    return log_loss(lambda row: row.failure_probability) / baseline
+
+
+def test_failure_risk_beats_the_rate_per_action_on_later_logs(spark, data_dir, logs):
+    earlier = [log for log in logs if log["timestamp"] < estimates.RISK_CUTOFF]
+    seen = Counter(log["action"] for log in earlier)
+    failures = Counter(log["action"] for log in earlier if log["status"] == "failed")
+    scored = estimates.failure_risk_model(spark, data_dir).collect()
+    assert sum(row.total_logs for row in scored) == len(logs) - len(earlier)
+    assert loss_against_rate_per_action(scored, seen, failures) < 1
+
+
+@pytest.mark.parametrize("actions", [900, 1_500])
+def test_failure_risk_keeps_up_with_the_rates_of_many_actions(spark, tmp_path, actions):
+    def logs(seed: int):
+        action = F.col("id") % actions
+        lots = [F.pmod(F.xxhash64("id", F.lit(seed), F.lit(n)), F.lit(100)) for n in range(4)]
+        fails = lots[0] < F.when(action % 2 == 0, 5).otherwise(60)
+        return spark.range(100 * actions).select(
+            action.cast("string").alias("action"),
+            F.when(fails, "failed").otherwise("success").alias("status"),
+            (lots[1] % 4).cast("string").alias("region"),
+            (lots[2] % 2).cast("string").alias("version"),
+            F.timestamp_seconds(lots[3] * 8 * 3_600).alias("timestamp"),
+        )
+
+    model = train_failure_model(logs(1), str(tmp_path / "model"))
+    failures = Counter(dict(logs(1).where("status = 'failed'").groupBy("action").count().collect()))
+    scored = score_failure_risk(logs(2), model).collect()
+    assert loss_against_rate_per_action(scored, defaultdict(lambda: 100), failures) < 1.002
 
 
 @pytest.mark.parametrize("training", [[], [Log().stored()] * 50])
@@ -57,7 +80,7 @@ def test_a_saved_model_scores_unseen_values_whatever_their_status(spark, tmp_pat
     path = str(tmp_path / "model")
     train_failure_model(frame(spark, training, "stored_logs"), path)
     later = frame(spark, [Log().stored(), Log(action="new", region=None).stored()], "stored_logs")
-    model = PipelineModel.load(path)
+    model = spark.read.parquet(path)
     succeeded, failed = (
         bag(score_failure_risk(rows, model).select("action", "failure_probability"))
         for rows in (later, later.withColumn("status", F.lit("failed")))
@@ -66,14 +89,35 @@ def test_a_saved_model_scores_unseen_values_whatever_their_status(spark, tmp_pat
     assert all(0 < probability < 1 for _, probability in succeeded)
 
 
-def test_a_storm_of_one_failing_request_does_not_decide_the_model(spark, data_dir, tmp_path):
+def test_every_repeat_of_a_failure_counts_but_only_for_its_action(spark, data_dir, tmp_path):
     stored = Dataset(spark, data_dir).stored
     retry = frame(spark, [Log(action="view", status="failed").stored()], "stored_logs")
     storm = retry.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6_000)))).drop("copy")
     model = train_failure_model(stored.unionByName(storm), str(tmp_path / "model"))
     scored = score_failure_risk(stored, model).collect()
-    expected_failures = sum(row.total_logs * row.failure_probability for row in scored)
-    assert expected_failures == pytest.approx(sum(row.failed_logs for row in scored), rel=0.1)
+    for is_view, repeats in ((True, 6_000), (False, 0)):
+        rows = [row for row in scored if (row.action == "view") == is_view]
+        sizes, failures = [row.total_logs for row in rows], sum(row.failed_logs for row in rows)
+        predicted = fmean([row.failure_probability for row in rows], sizes)
+        assert predicted == pytest.approx((failures + repeats) / (sum(sizes) + repeats), rel=0.1)
+
+
+def test_a_steady_effect_of_each_feature_is_learnt(spark, tmp_path):
+    worse = [{"region": "AU"}, {"version": None}, {"hour": 3}]
+
+    def log(day: int, hour: int = 9, **fields: str | None) -> tuple:
+        return stored_at(datetime(2024, 3, day, hour), **fields)
+
+    rows = [
+        log(day, status="failed" if n < (20 if fields else 4) else "success", **fields)
+        for fields in [*worse, *[{}] * 5]
+        for day in range(1, 21)
+        for n in range(40)
+    ]
+    logs = frame(spark, rows, "stored_logs")
+    scored = score_failure_risk(logs, train_failure_model(logs, str(tmp_path / "model")))
+    usual, *others = scored.orderBy(F.desc("total_logs")).collect()
+    assert all(row.failure_probability > 2 * usual.failure_probability for row in others)
 
 
 def test_each_user_is_nearest_to_the_mean_of_their_segment(spark, data_dir, logs):
@@ -139,6 +183,33 @@ def test_an_exact_weekly_rhythm_is_forecast_despite_strays_and_later_rows(spark)
         assert row.forecast_logs == pytest.approx(0 if region else rhythm.get(hour, 0), abs=1e-6)
 
 
+CUTOFF = datetime(2024, 4, 8)
+# For each case and region: the level of an hour, counted from the cutoff, before noise is added.
+VOLUMES = {
+    "a weekly peak": {"IN": lambda hour: 500 if hour % 168 == 50 else 10},
+    "a new region": {"IN": lambda hour: 20, "US": lambda hour: 20 * (hour >= -168)},
+    "a region that starts midweek": {"US": lambda hour: 20 * (hour >= -100)},
+    "an old one-off burst": {"IN": lambda hour: 5_000 if hour == -200 else 10},
+}
+
+
+@pytest.mark.parametrize("case", VOLUMES)
+def test_the_forecast_is_no_worse_than_repeating_last_week_with(spark, case):
+    chance = random.Random(3)
+    counts = {
+        (region, CUTOFF + timedelta(hours=hour)): level(hour) and level(hour) + chance.randrange(3)
+        for region, level in VOLUMES[case].items()
+        for hour in range(-5 * 168, 168)
+    }
+    columns = "region string, timestamp timestamp_ntz, n int"
+    hourly = frame(spark, [(*key, count) for key, count in counts.items()], columns)
+    logs = hourly.withColumn("copy", F.explode(F.array_repeat(F.lit(1), "n")))
+    rows = forecast_hourly_volume(logs, CUTOFF).collect()
+    actual = [counts[row[:2]] for row in rows]
+    last_week = [counts[row.region, row.hour_start - timedelta(weeks=1)] for row in rows]
+    assert math.dist(actual, [row.forecast_logs for row in rows]) <= math.dist(actual, last_week)
+
+
 def test_each_kind_of_odd_day_is_found_and_a_busy_account_is_not(spark):
     def day(number: int, user: str, count: int = 6, hour: int = 9, **fields: str) -> list[tuple]:
         return [stored_at(datetime(2024, 4, number, hour), user, **fields)] * count
@@ -156,8 +227,13 @@ def test_each_kind_of_odd_day_is_found_and_a_busy_account_is_not(spark):
         for user, oddity in odd_days.items():
             rows += day(number, user, **(oddity if number == 4 else {}))
 
-    *found, runner_up = most_unusual_days(frame(spark, rows, "stored_logs"), size=6).collect()
+    ranking = rank_user_days(frame(spark, rows, "stored_logs"))
+    assert "SinglePartition" not in physical_plan(ranking)
+    ranked = ranking.collect()
+    *found, runner_up = ranked[:6]
     expected = {(reason, date(2024, 4, 4), reason) for reason in odd_days}
     assert {(row.user_id, row.date, row.main_reason) for row in found} == expected
-    assert [row.position for row in found] == [1, 2, 3, 4, 5]
     assert runner_up.score < 1 and found[-1].score > 3
+    assert len(ranked) == 61
+    flagged = [(row.user_id, row.score, row.main_reason) for row in ranked if row.short_history]
+    assert flagged == [("newcomer", 0, None)]
