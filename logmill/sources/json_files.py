@@ -1,12 +1,8 @@
 """JSON input: files in folders, whole files archived in a table, and single lines in a column."""
 
-import os
-import re
-import tempfile
 from collections.abc import Iterable
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,34 +65,12 @@ def parse_lines_inferred(lines: DataFrame, column: str) -> DataFrame:
 
 def unpack_files(files: DataFrame, path: str) -> None:
     """Restore archived files (file_id, snapshot, content) to folders ``path/snapshot=<name>``."""
-    folder = Folder(files.sparkSession, path)
-    folder.create()
-    target = urlsplit(folder.uri())
-    if target.scheme == "file":
-        _write_to_mount(files, unquote(target.path))
-    else:
-        writer = files.select("snapshot", "content").write.option("maxRecordsPerFile", 1)
-        writer.partitionBy("snapshot").mode("append").text(path)
-
-
-def _write_to_mount(files: DataFrame, root: str) -> None:
-    """Let each task write its files directly.
-
-    On a mounted file system Hadoop starts two ``chmod`` processes for each file, which takes far
-    longer than writing it.
-    """
-
-    def write(rows: Iterable[Row]) -> None:
-        for file_id, snapshot, content in rows:
-            name = re.sub(r"[^\w\x80-\U0010ffff]", lambda char: f"%{ord(char[0]):02X}", snapshot)
-            folder = os.path.join(root, f"snapshot={name or '__HIVE_DEFAULT_PARTITION__'}")
-            os.makedirs(folder, exist_ok=True)
-            with tempfile.NamedTemporaryFile(dir=folder, prefix=".", delete=False) as draft:
-                draft.write(content.encode())
-            os.chmod(draft.name, 0o644)
-            os.replace(draft.name, os.path.join(folder, f"{file_id}.json"))
-
-    files.select("file_id", "snapshot", "content").foreachPartition(write)
+    spark = files.sparkSession
+    Folder(spark, path).create()
+    # Creating a file costs far more than its few bytes suggest, so all cores get a share.
+    tasks = max(spark.sparkContext.defaultParallelism, len(files.inputFiles()))
+    contents = files.repartition(tasks, "file_id").select("snapshot", "content")
+    contents.write.option("maxRecordsPerFile", 1).partitionBy("snapshot").mode("append").text(path)
 
 
 def _other_columns(rows: DataFrame, column: str) -> list[str]:

@@ -6,9 +6,17 @@ import random
 from pyspark.sql import functions as F
 
 from logmill.functions.json_text import is_whole_object, object_fields, whole_array_size
+from logmill.jobs.quality import run_quality_on_lines
+from logmill.plans.json_checks import infer_fields, schema_drift
 from logmill.record import LOG_FIELDS, RAW_SCHEMA, SNAPSHOT_FILE_SCHEMA
-from logmill.sources.json_files import parse_files, parse_lines_inferred, read_json, unpack_files
-from tests.builders import Log, frame
+from logmill.sources.json_files import (
+    parse_files,
+    parse_lines,
+    parse_lines_inferred,
+    read_json,
+    unpack_files,
+)
+from tests.builders import RUN_TIME, Log, frame
 from tests.comparison import bag
 from tests.odd_rows import as_json
 
@@ -16,7 +24,7 @@ from tests.odd_rows import as_json
 def corrupted_texts(count: int) -> list[str]:
     """Sound documents, most of them cut off or with a piece of JSON syntax put in."""
     chance = random.Random(7)
-    record = '{"log_id": "a\\u00e9", "user_id": 7, "other": {"b": [1, null]}}'
+    record = '{"log_id": "a\\u00e9", "user_id": 7, "version": 2.10, "other": {"b": [1e3, null]}}'
     sound = [record, f"[{record},\n {record}]", f"{record}\n{record}", "[]", "{}", " "]
     pieces = [*"[]{},:'\n", '"x"', "null", "NaN", "{}", ',{"_seal":1}]']
     texts = list(sound)
@@ -32,7 +40,7 @@ def parse_strictly(text: str, whole: bool) -> object:
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
-    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=str)
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=str, parse_float=str)
     try:
         return decoder.decode(text) if whole else decoder.raw_decode(text.lstrip())[0]
     except ValueError:
@@ -104,3 +112,44 @@ def test_inferred_fields_that_differ_only_in_case_both_get_a_column(spark):
     lines = frame(spark, [(1, payload)], "line_id bigint, payload string")
     [row] = parse_lines_inferred(lines, "payload").collect()
     assert row.asDict() == {"line_id": 1, "Status": "up", "status_": 2, "line_id_": True}
+
+
+def test_every_reader_keeps_numbers_as_they_were_written(spark, tmp_path):
+    numbers = ["2.10", "1e3", "-1.0E+02", "12345678901234567890.5", "-0", "1e999", "10", "-7"]
+    values = [*numbers, "[2.10,{\"k\":-0.50},\"1.10\"]", "true"]
+    texts = [f'{{"action": "a\\": 1.10, \\\\", "version" :\n{value} }}' for value in values]
+    expected = bag(('a": 1.10, \\', value) for value in values)
+    files = frame(spark, [(n, "raw", text) for n, text in enumerate(texts)], "log_files")
+    unpack_files(files, str(tmp_path))
+    for records in (
+        read_json(spark, str(tmp_path), RAW_SCHEMA, whole_files=True),
+        parse_files(files, "content", RAW_SCHEMA),
+        parse_lines(files, "content", RAW_SCHEMA),
+    ):
+        assert bag(records.select("action", "version")) == expected
+
+
+def test_a_faulty_number_still_makes_a_line_malformed(spark):
+    faults = ['"b": 01.5', '"b": 1.', '"b": 1.5.5', '"b": --1.5', '"b": +1.5', "1.5: 2", '"b": 1e']
+    lines = frame(spark, [(f'{{"a": 1.50, {fault}}}',) for fault in faults], "payload string")
+    assert parse_lines(lines, "payload", RAW_SCHEMA).isEmpty()
+
+
+def test_ids_that_differ_only_in_a_trailing_zero_both_stay_clean(spark, tmp_path):
+    payloads = [as_json(Log("ID")).replace('"ID"', number) for number in ("1.10", "1.1")]
+    lines = frame(spark, zip(payloads), "payload string")
+    clean = run_quality_on_lines(lines, str(tmp_path), RUN_TIME).clean
+    assert bag(clean) == bag([Log("1.10").parsed(), Log("1.1").parsed()])
+
+
+def test_an_object_with_a_repeated_nested_key_is_an_object(spark):
+    payload = '{"log_id":"z","only_here":1,"ctx":{"k":1,"k":2},"quoted":"true","bare":true}'
+    lines = frame(spark, [(1, RUN_TIME, payload)], "log_lines")
+    assert dict(infer_fields(lines).drop("filled_rows").collect()) == {
+        "log_id": "string",
+        "only_here": "bigint",
+        "ctx": "struct",
+        "quoted": "string",
+        "bare": "boolean",
+    }
+    assert bag(schema_drift(lines).select("problem")) == {("missing",): 7, ("unexpected",): 4}
