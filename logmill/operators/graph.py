@@ -45,30 +45,32 @@ def nearest_source(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Search outwards from the distinct links in ``sources``, until nobody new is reached.
 
     Members of a source are 1 hop away, and those who share a link with them 2. Each reachable
-    member comes with its least ``hops`` and the smallest ``source`` at that distance.
+    member comes with its least ``hops`` and the smallest ``source`` at that distance. A link is
+    crossed once and then dropped, so every hop works on fewer rows than the one before.
     """
     memberships = materialize(memberships, "memberships")
     hubs = _shared_links(memberships)
     shared = salted_join(memberships, hubs, ["link"], "left_semi", counts=hubs)
-    shared = materialize(shared, "links")
-    hot = {side: _hot_counts(shared, side) for side in ("member", "link")}
+    uncrossed = materialize(shared, "links")
+    hot = {side: _hot_counts(uncrossed, side) for side in ("member", "link")}
 
-    def cross(rows: DataFrame, reached: DataFrame, start: str, end: str) -> DataFrame:
-        stepped = salted_join(rows, reached, [start], "inner", counts=hot[start])
-        return stepped.groupBy(end).agg(F.min("source").alias("source"))
+    def reach(rows: DataFrame, reached: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        return salted_join(rows, reached, [by], how, counts=hot[by])
+
+    def least_source(rows: DataFrame, of: str) -> DataFrame:
+        return rows.groupBy(of).agg(F.min("source").alias("source"))
 
     folder = scratch_path(memberships.sparkSession, "hops")
-    found = cross(memberships, sources.withColumn("source", F.col("link")), "link", "member")
-    levels: list[DataFrame] = []
+    found = reach(memberships, sources.withColumn("source", F.col("link")), "link")
     for hops in count(1):
-        level = write_parquet(found, f"{folder}/hops={hops}")
+        level = write_parquet(least_source(found, "member"), f"{folder}/hops={hops}")
         if level.isEmpty():
             break
-        levels.append(level)
-        found = cross(shared, cross(shared, level, "member", "link"), "link", "member")
-        # Links work both ways, so a neighbour that is already known is in the last two levels.
-        for known in levels[-2:]:
-            found = found.join(known, "member", "left_anti")
+        links = least_source(reach(uncrossed, level, "member"), "link")
+        marked = materialize(reach(uncrossed, links, "link", "left"), "links")
+        uncrossed = marked.where(F.isnull("source")).drop("source")
+        # Members of earlier levels have no uncrossed link left, so only this one can come again.
+        found = reach(marked.dropna(subset="source"), level.drop("source"), "member", "left_anti")
     return memberships.sparkSession.read.parquet(folder).select(
         "member", F.col("hops").cast("int"), "source"
     )

@@ -1,7 +1,8 @@
 import random
 
-from logmill.operators import skew
+from logmill.operators import graph, skew
 from logmill.operators.graph import connected_groups, nearest_source
+from logmill.sources.scratch import materialize
 from tests.builders import frame
 from tests.comparison import bag
 
@@ -38,6 +39,22 @@ def test_the_nearest_source_wins_and_ties_go_to_the_smallest(spark, monkeypatch)
     )
 
 
+def test_each_hop_along_a_chain_works_on_fewer_links(spark, monkeypatch):
+    sizes = []
+
+    def store_and_count(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(graph, "materialize", store_and_count)
+    line = [f"line {n:02d}" for n in range(12)]
+    memberships = frame(spark, [(line[0], "source"), *chain(line)], COLUMNS)
+    reached = nearest_source(memberships, frame(spark, [("source",)], "link string"))
+    assert bag(reached) == bag((member, n, "source") for n, member in enumerate(line, 1))
+    assert sizes[-12:] == list(range(22, -1, -2))
+
+
 def test_nothing_shared_and_no_sources_give_no_rows(spark):
     memberships = frame(spark, [("a", "x"), ("b", "y")], COLUMNS)
     assert connected_groups(memberships).isEmpty()
