@@ -8,17 +8,18 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logmill.jobs import loads, maintenance, publishing, quality
+from logmill.jobs import loads, maintenance, privacy, publishing, quality
 from logmill.jobs.etl import EtlSettings, run_etl
 from logmill.operators.rules import rules_from_settings
 from logmill.queries.catalog import all_queries
 from logmill.queries.dataset import RUN_TIME_SETTING
-from logmill.record import LOG_ZONE, RAW_SCHEMA, current_run_time
+from logmill.record import LOG_ZONE, RAW_SCHEMA, STORED_SCHEMA, current_run_time
 from logmill.session import session_settings
 from logmill.sources.database import Database
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.json_files import read_json
-from logmill.sources.table import Table
 from logmill.streaming.catalog import STREAMS, StreamSettings
 
 Job = Callable[[SparkSession, argparse.Namespace], dict]
@@ -57,10 +58,15 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> dict:
 def _summary(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Add the total and failed counts of the database's clean logs to its summary table."""
     database = _database(args)
-    summary = publishing.summary_table(spark, database)
-    publishing.define_views(publishing.clean_logs_table(spark, database).read())
-    publishing.append_log_summary(summary)
-    return {"summary_rows": summary.count()}
+    publishing.append_database_summary(spark, database)
+    return {"summary_rows": publishing.summary_table(spark, database).count()}
+
+
+def _views(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Bring the database's views of the clean logs to their present definitions."""
+    database = _database(args)
+    publishing.migrate_database_views(publishing.clean_logs_table(spark, database))
+    return publishing.database_view_sizes(spark, database)
 
 
 def _quality(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -92,14 +98,14 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Upsert the clean rows of a JSON snapshot into the log table."""
-    table = Table(spark, args.table)
+    table = _log_table(spark, args.table)
     loads.upsert_snapshot(table, _snapshot(spark, args), args.run_time)
     return {"table_rows": table.read().count()}
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Upsert the daily loads of a Parquet feed, up to yesterday's, that the table hasn't had."""
-    table = Table(spark, args.table)
+    table = _log_table(spark, args.table)
     feed = loads.closed_loads(spark.read.parquet(args.feed), args.run_time)
     return {"applied_loads": loads.apply_daily_loads(table, feed, args.quarantine, args.run_time)}
 
@@ -112,9 +118,29 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Move the logs past their retention from the log table to an archive."""
-    live, cutoff = Table(spark, args.table), args.run_time - timedelta(days=args.days)
-    maintenance.purge_expired(live, Table(spark, args.archive), cutoff)
-    return {"cutoff": cutoff, "unused_folders": live.unused_folders()}
+    live, cutoff = _log_table(spark, args.table), args.run_time - timedelta(days=args.days)
+    maintenance.purge_expired(live, _log_table(spark, args.archive), cutoff)
+    return {"cutoff": cutoff, "table_rows": live.read().count()}
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge the small files in the log table's date folders."""
+    dates = maintenance.merge_small_files(_log_table(spark, args.table), args.megabytes * 1024**2)
+    return _sums(dates, "files_before", "files_after")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Remove the users that a Parquet table of requests names from the log table and archive."""
+    tables = {"live": _log_table(spark, args.table), "archive": _log_table(spark, args.archive)}
+    report = privacy.erase_users(tables, spark.read.parquet(args.requests))
+    return _sums(report, "live_removed", "archive_removed")
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Write a JSON snapshot's clean rows with hashed users and networks in place of addresses."""
+    key = Path(args.key_file).read_bytes().strip()
+    rows = privacy.export_pseudonymous(_snapshot(spark, args), args.output, key, args.run_time)
+    return {"exported_rows": rows.count()}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -149,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     etl = command("etl", _etl, "raw", "modified", "output", "table")
     etl.add_argument("--append-summary", action="store_true", help="add a row to the summary table")
-    summary = command("summary", _summary)
+    summary, views = command("summary", _summary), command("views", _views)
     validate = command("quality", _quality, "input", "output")
     check = command("check", _check, "input", "output")
     check.add_argument("--rules", type=_json_file, required=True, metavar="FILE")
@@ -161,6 +187,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "input", "output")
     purge = command("purge", _purge, "table", "archive")
     purge.add_argument("--days", type=int, default=90, help="the retention period (default: 90)")
+    compact = command("compact", _compact, "table")
+    compact.add_argument("--megabytes", type=int, default=128, help="of a file (default: 128)")
+    command("erase", _erase, "requests", "table", "archive")
+    export = command("export", _export, "input", "output", "key-file")
     stream = command("stream", _stream, "input", "output")
     _add_choice(stream, {name: entry.purpose for name, entry in STREAMS.items()})
     stream.add_argument("--table", metavar="PATH", help="the log table that upsert writes to")
@@ -169,11 +199,11 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data", "output")
     _add_choice(query, {name: function.__doc__ for name, function in all_queries().items()})
 
-    for connected in (etl, summary):
+    for connected in (etl, summary, views):
         _add_database(connected)
-    for reader in (etl, validate, repair, upsert, backfill):
+    for reader in (etl, validate, repair, upsert, backfill, export):
         reader.add_argument("--json-lines", action="store_true", help="one record per line")
-    for timed in (etl, validate, repair, gate, upsert, load, backfill, purge, query):
+    for timed in (etl, validate, repair, gate, upsert, load, backfill, purge, export, query):
         _add_run_time(timed, current_run_time(), "the present")
     return parser
 
@@ -209,6 +239,10 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(args.jdbc_url, args.jdbc_options, args.connections)
 
 
+def _log_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, STORED_SCHEMA)
+
+
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_json(spark, args.input, RAW_SCHEMA, whole_files=not args.json_lines)
 
@@ -222,3 +256,7 @@ def _json_file(path: str) -> object:
 
 def _only_row(rows: DataFrame) -> dict:
     return rows.first().asDict()
+
+
+def _sums(rows: DataFrame, *columns: str) -> dict:
+    return _only_row(rows.agg(*[F.sum(name).alias(name) for name in columns]).fillna(0))

@@ -1,4 +1,4 @@
-"""Tell what kind of network address a text is."""
+"""Tell what kind of network address a text is, and which network it lies in."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,19 @@ def address_kind(address: Column) -> Column:
     )
 
 
+def network(address: Column) -> Column:
+    """The /24 of an IPv4 address, or the /48 of an IPv6 one in hex groups; else null."""
+    head, tail = (F.substring_index(address, "::", side) for side in (1, -1))
+    zeros = F.repeat(F.lit(":0:"), 8 - F.regexp_count(address, F.lit(_GROUP)))
+    groups = F.regexp_extract_all(F.lower(F.concat(head, zeros, tail)), F.lit(f"0*({_GROUP})"))
+    return F.when(
+        address.rlike(rf"\A{_IPV4}\z"), F.regexp_replace(address, r"[0-9]+\z", "0/24")
+    ).when(
+        _is_ipv6(address) & ~address.contains("."),
+        F.concat(F.array_join(F.slice(groups, 1, 3), ":"), F.lit("::/48")),
+    )
+
+
 def _is_ipv6(address: Column) -> Column:
     """Eight groups, or fewer around one ``::``. An IPv4 address may stand for the last two."""
     text = F.regexp_replace(address, rf":{_IPV4}\z", ":0:0")

@@ -68,16 +68,7 @@ def period_start(time: Column, width: timedelta) -> Column:
     return clock_literal(datetime.min) + F.lit(width) * period_index(time, width)
 
 
-def to_instant(time: Column) -> Column:
-    """Read a clock time as UTC. Watermarks accept only instants."""
-    return F.timestamp_micros((clock_seconds(time) * 1_000_000).cast("long"))
-
-
-def from_instant(instant: Column) -> Column:
-    """The inverse of ``to_instant``."""
-    return clock_literal(_UNIX_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
-
-
 def zone_clock(instant: Column, zone: str) -> Column:
     """What the clocks of ``zone`` show at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_instant(instant))
+    in_utc = clock_literal(_UNIX_EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)

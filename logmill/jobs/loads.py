@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import clock_literal
-from logmill.operators.changes import Upsert
 from logmill.operators.groups import keep_first
-from logmill.operators.layout import rebalance, stack, stack_named
-from logmill.operators.merge import upsert
+from logmill.operators.layout import stack, stack_named
+from logmill.operators.merge import last_per_key, upsert
 from logmill.operators.rules import NotNull, Unique
 from logmill.operators.validation import distinct_passing, failing, tag
 from logmill.plans.cleaning import clean_log_pairs, clean_logs, parse_timestamp, stamp, valid_logs
 from logmill.plans.monitoring import in_loads, load_date
 from logmill.plans.snapshots import merge_edits_win, merge_raw_wins
 from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
-from logmill.session import run_together
+from logmill.session import cached, run_together
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.parquet import replace_partitions, write_parquet
-from logmill.sources.scratch import scratch_path
+from logmill.sources.scratch import materialize
 from logmill.sources.table import Table
 
+LogTable = Table | DatedTable
+
 _LOAD_LABEL = "load-"
 
 
 def load_snapshot(
-    table: Table, snapshot: DataFrame, run_time: datetime, flag: str | None = None
+    table: LogTable, snapshot: DataFrame, run_time: datetime, flag: str | None = None
 ) -> None:
     """Replace the table's rows with the snapshot's clean rows.
 
@@ -39,14 +41,16 @@ def load_snapshot(
         table.overwrite(stamp(clean, flag, run_time), add_columns=True)
 
 
-def merge_snapshots(table: Table, raw: DataFrame, modified: DataFrame, run_time: datetime) -> None:
+def merge_snapshots(
+    table: LogTable, raw: DataFrame, modified: DataFrame, run_time: datetime
+) -> None:
     """Clean both snapshots, and replace the table with their merge, in which the raw one wins."""
     merged = merge_raw_wins(clean_log_pairs(raw, modified, run_time), run_time)
     table.overwrite(merged, add_columns=True)
 
 
 def sync_snapshots(
-    table: Table, raw: DataFrame, modified: DataFrame, set_aside: str, run_time: datetime
+    table: LogTable, raw: DataFrame, modified: DataFrame, set_aside: str, run_time: datetime
 ) -> None:
     """Clean both snapshots, and replace the table with their merge, in which the edits win.
 
@@ -64,21 +68,31 @@ def sync_snapshots(
     )
 
 
-def upsert_logs(table: Table, source: DataFrame) -> None:
+def upsert_logs(
+    table: DatedTable, source: DataFrame, label: str = "", *, newer_by: str | None = None
+) -> None:
     """Update and insert by log_id. A failed or ambiguous merge leaves the table as it was.
 
-    The table gains any columns that only the source has.
+    Only the dates that gain or lose a row are rewritten; a scan of ids and times finds them. The
+    table gains any columns that only the source has. ``newer_by`` is as in ``upsert``.
     """
-    widened = stack([table.read(), source.limit(0)])
-    table.overwrite(upsert(widened, source, LOG_KEY), add_columns=True)
+    with cached(source):
+        stored = table.read().select(*LOG_KEY, "timestamp").dropna(subset=LOG_KEY)
+        by_date = stored.withColumn("timestamp", F.col("timestamp").cast("date")).distinct()
+        matched = by_date.join(source.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_semi")
+        dates = table.dates_of(matched, source)
+        widened = stack([table.read(dates), source.limit(0)])
+        table.replace(dates, upsert(widened, source, LOG_KEY, newer_by=newer_by), label)
 
 
-def upsert_snapshot(table: Table, snapshot: DataFrame, run_time: datetime) -> None:
+def upsert_snapshot(table: DatedTable, snapshot: DataFrame, run_time: datetime) -> None:
     """Upsert a snapshot's clean rows, stamped as ``updated``."""
     upsert_logs(table, stamp(clean_logs(snapshot, run_time), "updated", run_time))
 
 
-def append_new_records(table: Table, feed: DataFrame, set_aside: str, run_time: datetime) -> None:
+def append_new_records(
+    table: LogTable, feed: DataFrame, set_aside: str, run_time: datetime
+) -> None:
     """Append the first valid delivery of each log_id that the table doesn't have yet.
 
     The table gains any further fields that the feed brings. Deliveries that are invalid or have
@@ -103,13 +117,13 @@ def closed_loads(feed: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def apply_daily_loads(
-    table: Table, feed: DataFrame, quarantine: str, run_time: datetime
+    table: DatedTable, feed: DataFrame, quarantine: str, run_time: datetime, per_write: int = 7
 ) -> list[date]:
     """Upsert the feed's daily loads that the table hasn't had, in order, and return their dates.
 
-    Each load is one labelled write, so applying it and recording it as done are the same step,
-    and a run that stopped is simply started again. All pending loads are validated in one pass,
-    and the stored rows are rewritten once for them all.
+    The label of a write names its loads, so applying them and recording them as done are the same
+    step, and a run that stopped is simply started again. In a backlog, up to ``per_write`` loads
+    are folded into one write, in which the later load wins, so shared dates are rewritten once.
     """
     done = loads_done(table)
     pending = feed.select(*LOG_FIELDS, load_date()).where(~in_loads(done))
@@ -118,29 +132,24 @@ def apply_daily_loads(
     if dates and done and dates[0] < max(done):
         raise ValueError(f"The load of {dates[0]} would undo the later load of {max(done)}")
     if dates:
-        tagged = _validate_loads(pending, run_time)
+        rules = [*row_rules(run_time), Unique(UNIQUE_LOG_ID.name, ["load_date", "log_id"])]
+        tagged = materialize(tag(pending, rules), "loads")
         replace_partitions(failing(tagged), quarantine, "load_date")
-        for day in dates:
-            table.change(_clean_load(tagged, day), Upsert(LOG_KEY), f"{_LOAD_LABEL}{day}")
-    table.compact()
+        for days in (dates[first : first + per_write] for first in range(0, len(dates), per_write)):
+            upsert_logs(table, _clean_loads(tagged, days), _LOAD_LABEL + "_".join(map(str, days)))
     return dates
 
 
-def loads_done(table: Table) -> list[date]:
+def loads_done(table: DatedTable) -> list[date]:
     """The dates of the daily loads that have taken effect."""
     labels = [label for label in table.labels() if label.startswith(_LOAD_LABEL)]
-    return [date.fromisoformat(label.removeprefix(_LOAD_LABEL)) for label in labels]
-
-
-def _validate_loads(loads: DataFrame, run_time: datetime) -> DataFrame:
-    """Tag the rows, where a log_id must be unique within its load, into one folder per load."""
-    rules = [*row_rules(run_time), Unique(UNIQUE_LOG_ID.name, ["load_date", "log_id"])]
-    tagged = rebalance(tag(loads, rules), "load_date")
-    return write_parquet(tagged, scratch_path(loads.sparkSession, "loads"), ["load_date"])
+    days = [day for label in labels for day in label.removeprefix(_LOAD_LABEL).split("_")]
+    return list(map(date.fromisoformat, days))
 
 
-def _clean_load(tagged: DataFrame, day: date) -> DataFrame:
-    """The clean rows of one load, stamped with the midnight that ends its date."""
-    load = parse_timestamp(distinct_passing(tagged.where(in_loads([day])), LOG_KEY))
+def _clean_loads(tagged: DataFrame, days: list[date]) -> DataFrame:
+    """Each log_id's last clean row in the loads, stamped with the midnight that ends its load."""
+    loads = parse_timestamp(distinct_passing(tagged.where(in_loads(days)), LOG_KEY))
     midnight = F.date_add("load_date", 1).cast("timestamp_ntz")
-    return stamp(load, "updated", midnight).drop("load_date")
+    latest = last_per_key(loads, LOG_KEY, ["load_date"])
+    return stamp(latest, "updated", midnight).drop("load_date")

@@ -1,20 +1,28 @@
-"""Jobs that look after stored tables: history, summaries, backfills and retention."""
+"""Jobs that look after stored tables: history, summaries, backfills, retention and file sizes."""
 
+import math
 from datetime import datetime
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import clock_literal
-from logmill.operators.groups import keep_last
+from logmill.operators.groups import add_totals, keep_last
 from logmill.operators.history import revisions
 from logmill.plans.cleaning import clean_logs, valid_logs
 from logmill.plans.snapshots import summary_corrections
 from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, log_date
+from logmill.sources.dated_table import DatedTable
+from logmill.sources.folder import Folder
 from logmill.sources.parquet import replace_partitions
 from logmill.sources.table import Table
 
+# In an archive: the label of the purge that brought the row.
+ARCHIVED_BY = "archived_by"
+TARGET_FILE_BYTES = 128 * 1024**2
+
 _PURGE_LABEL = "purge-"
 
 
@@ -32,14 +40,8 @@ def update_daily_summary(
     emptied groups are dropped. ``label`` names the feed, which is counted only once under it.
     """
     changes = keep_last(_keyed_deliveries(feed, run_time), LOG_KEY, DELIVERY_ORDER)
-    corrected = (
-        summary.read()
-        .unionByName(summary_corrections(stored, changes))
-        .groupBy("date", "action")
-        .agg(F.sum("action_count").alias("action_count"))
-        .where(F.col("action_count") != 0)
-    )
-    summary.overwrite(corrected, label)
+    corrected = add_totals(summary.read(), summary_corrections(stored, changes), ["date", "action"])
+    summary.overwrite(corrected.where(F.col("action_count") != 0), label)
 
 
 def write_dates(logs: DataFrame, path: str) -> DataFrame:
@@ -55,8 +57,8 @@ def backfill_dates(snapshot: DataFrame, path: str, run_time: datetime) -> DataFr
     return write_dates(clean_logs(snapshot, run_time), path)
 
 
-def purge_expired(live: Table, archive: Table, cutoff: datetime) -> None:
-    """Move the logs from before ``cutoff`` out of the live table and into the archive.
+def purge_expired(live: DatedTable, archive: DatedTable, cutoff: datetime) -> None:
+    """Move the logs from before ``cutoff`` into the archive. Only their dates are rewritten.
 
     The archive is written first, and both writes share a label. A label that only the archive has
     marks a purge that stopped halfway. It is finished by taking exactly the archived rows out of
@@ -65,15 +67,53 @@ def purge_expired(live: Table, archive: Table, cutoff: datetime) -> None:
     finished = set(live.labels())
     for label in archive.labels():
         if label.startswith(_PURGE_LABEL) and label not in finished:
-            rows = live.read()
-            live.overwrite(rows.exceptAll(archive.read_write(label).to(rows.schema)), label)
-
-    rows, limit, time = live.read(), clock_literal(cutoff), F.col("timestamp")
-    expired = rows.where(time < limit)
-    if not expired.isEmpty():
-        label = f"{_PURGE_LABEL}{uuid4().hex}"
+            archived = archive.read().where(F.col(ARCHIVED_BY) == label)
+            rows = live.read(dates := live.dates_of(archived))
+            live.replace(dates, rows.exceptAll(archived.to(rows.schema)), label)
+
+    is_expired = F.col("timestamp") < clock_literal(cutoff)
+    early = live.read([day for day in live.dates() if day <= cutoff.date().isoformat()])
+    if dates := live.dates_of(early.where(is_expired)):
+        rows, label = live.read(dates), f"{_PURGE_LABEL}{uuid4().hex}"
+        expired = rows.where(is_expired).withColumn(ARCHIVED_BY, F.lit(label))
         archive.append(expired, label, add_columns=True)
-        live.overwrite(rows.where(time.isNull() | (time >= limit)), label)
+        live.replace(dates, rows.where(~is_expired), label)
+
+
+def merge_small_files(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the dates that have more files than their size calls for, and leave the others.
+
+    Returns each ``date`` with its ``total_logs``, ``files_before`` and ``files_after``.
+    """
+    before = _file_sizes(table)
+    needed = {day: math.ceil(sum(sizes) / target_bytes) for day, sizes in before.items()}
+    if merged := {day: files for day, files in needed.items() if files < len(before[day])}:
+        table.replace(merged, _dealt_to_files(table, merged), arranged=True)
+    files = [(day, len(before[day]), len(sizes)) for day, sizes in _file_sizes(table).items()]
+    counts = table.spark.createDataFrame(files, "date string, files_before long, files_after long")
+    logs = table.read().groupBy(table.date().alias("date")).agg(F.count("*").alias("total_logs"))
+    return logs.join(counts, "date").withColumn("date", F.col("date").cast("date"))
+
+
+def _file_sizes(table: DatedTable) -> dict[str, list[int]]:
+    return {d: Folder(table.spark, table.folder_of(d)).data_file_sizes() for d in table.dates()}
+
+
+def _dealt_to_files(table: DatedTable, files: dict[str, int]) -> DataFrame:
+    """The rows of the dates, with a partition for each file that a date is to have."""
+    firsts = accumulate(files.values(), initial=0)
+    plan = table.spark.createDataFrame(
+        list(zip(files, files.values(), firsts)), "_day string, _files int, _first int"
+    )
+    rows = table.read(files)
+    # A row's place in its file parts identical rows, and is the same when a task is retried.
+    placed = rows.withColumn("_lot", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    file = (F.col("_first") + F.pmod("_lot", "_files")).cast("int")
+    return (
+        placed.join(F.broadcast(plan), table.date() == F.col("_day"))
+        .repartitionById(sum(files.values()), file)
+        .select(*rows.columns)
+    )
 
 
 def _keyed_deliveries(feed: DataFrame, run_time: datetime) -> DataFrame:

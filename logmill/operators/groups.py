@@ -1,4 +1,4 @@
-"""Choose rows within groups. Each task narrows its own rows before anything is shuffled."""
+"""Choose or sum rows within groups. Each task narrows its own rows ahead of the shuffle."""
 
 from collections.abc import Callable, Sequence
 
@@ -18,6 +18,12 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     return _keep_one(rows, key, order, F.max_by)
 
 
+def add_totals(totals: DataFrame, more: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sum, per key, the counts that ``more`` has and the same columns of ``totals``."""
+    sums = [F.sum(name).alias(name) for name in more.columns if name not in key]
+    return totals.select(*more.columns).union(more).groupBy(*key).agg(*sums)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each group in ``order``, numbered from 1 in ``position``.
 

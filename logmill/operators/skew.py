@@ -27,6 +27,12 @@ def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias(KEY_ROWS))
 
 
+def hottest_keys(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hot keys among ``counts``, of which there are few enough to broadcast."""
+    hot = counts.where(F.col(KEY_ROWS) > ROWS_PER_SALT)
+    return hot.orderBy(F.desc(KEY_ROWS), *key).limit(MAX_HOT_KEYS).select(*key, KEY_ROWS)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -51,7 +57,7 @@ def salted_join(
     columns = [*left.columns, *(name for name in right.columns if name not in key)]
     if how in ("left_semi", "left_anti"):
         columns = left.columns
-    hot = None if counts is None else _hot_keys(counts, key)
+    hot = None if counts is None else _salt_counts(counts, key)
     keyless, partition = any_null(key), F.spark_partition_id()
     salts = F.coalesce(_SALTS, F.lit(1))
 
@@ -78,11 +84,6 @@ def salted_join(
     return joined.select(*columns)
 
 
-def _hot_keys(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+def _salt_counts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     salts = F.least(F.ceil(F.col(KEY_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    return (
-        counts.where(F.col(KEY_ROWS) > ROWS_PER_SALT)
-        .orderBy(F.desc(KEY_ROWS), *key)
-        .limit(MAX_HOT_KEYS)
-        .select(*key, salts.alias(_SALTS))
-    )
+    return hottest_keys(counts, key).select(*key, salts.alias(_SALTS))

@@ -9,6 +9,7 @@ from logmill.queries import (
     behaviour,
     estimates,
     json_input,
+    privacy,
     publishing,
     quality,
     reliability,
@@ -23,7 +24,7 @@ from logmill.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(json_input, single_rules, quality, reports, publishing, snapshots, upkeep),
+    *(json_input, single_rules, quality, reports, publishing, snapshots, upkeep, privacy),
     *(behaviour, security, reliability, streams, estimates),
 )
 

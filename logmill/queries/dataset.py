@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill import record
 from logmill.plans.cleaning import clean_logs
 from logmill.sources.database import Database, embedded_database
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.folder import Folder
 from logmill.sources.json_files import unpack_files
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
-JDBC_URL_SETTING = "spark.logmill.jdbc.url"
+# Followed by "url", or by the name of a JDBC option such as "user", "password" or "driver".
+JDBC_SETTINGS = "spark.logmill.jdbc."
 RUN_TIME_SETTING = "spark.logmill.runTime"
 # Fixed, so that results don't depend on the day they are run.
 DEFAULT_RUN_TIME = "2024-06-01T00:00:00"
@@ -26,6 +28,7 @@ SCHEMAS = {
     "log_feed": record.FEED_SCHEMA,
     "log_lines": record.LINE_SCHEMA,
     "log_files": record.ARCHIVED_FILE_SCHEMA,
+    "erasure_requests": record.ERASURE_REQUEST_SCHEMA,
 }
 
 
@@ -103,12 +106,18 @@ class Dataset:
     def database(self, purpose: str) -> Database:
         """The database named in ``spark.logmill.jdbc.url``, or else an embedded one.
 
-        Each dataset and purpose has its own embedded database, which a rerun finds as it was left.
+        The other ``spark.logmill.jdbc.*`` settings are the options of every connection. Each
+        dataset and purpose has its own embedded database, which a rerun finds as it was left.
         """
-        if url := self.spark.conf.get(JDBC_URL_SETTING, None):
-            return Database(url)
+        options = {
+            name.removeprefix(JDBC_SETTINGS): value
+            for name, value in self.spark.conf.getAll.items()
+            if name.startswith(JDBC_SETTINGS)
+        }
+        if url := options.pop("url", None):
+            return Database(url, options)
         dataset_id = hashlib.sha256(str(self.folder).encode()).hexdigest()[:16]
-        return embedded_database(self.spark, f"{purpose}-{dataset_id}")
+        return embedded_database(self.spark, f"{purpose}-{dataset_id}", options)
 
 
 def working_copy(rows: DataFrame) -> Table:
@@ -116,3 +125,10 @@ def working_copy(rows: DataFrame) -> Table:
     table = Table(rows.sparkSession, scratch_path(rows.sparkSession, "table"))
     table.overwrite(rows)
     return table
+
+
+def dated_copy(logs: DataFrame) -> DatedTable:
+    """A new table in scratch space, with a folder per date, that starts with ``logs``."""
+    table = DatedTable(logs.sparkSession, scratch_path(logs.sparkSession, "dated-table"))
+    table.overwrite(logs)
+    return table

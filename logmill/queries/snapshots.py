@@ -6,7 +6,7 @@ from logmill.jobs import loads
 from logmill.operators.compare import subtract
 from logmill.plans import snapshots
 from logmill.plans.cleaning import clean_log_pairs, stamp
-from logmill.queries.dataset import Dataset, working_copy
+from logmill.queries.dataset import Dataset, dated_copy, working_copy
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
@@ -30,7 +30,7 @@ def schema_evolving_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_stored_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the clean raw rows into the log table by log_id, and read the whole table."""
     data = Dataset(spark, data_dir)
-    table = working_copy(data.stored)
+    table = dated_copy(data.stored)
     loads.upsert_snapshot(table, data.raw, data.run_time)
     return table.read()
 

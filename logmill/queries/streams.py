@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logmill.queries.dataset import SCHEMAS, Dataset, working_copy
+from logmill.queries.dataset import SCHEMAS, Dataset, dated_copy
 from logmill.record import DELIVERY_ORDER
 from logmill.sources.scratch import scratch_path
 from logmill.sources.streams import BATCH_BYTES, batch_partitions, replay_in_order, watch_parquet
@@ -54,7 +54,7 @@ def stream_daily_action_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_upsert_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the log table as it comes; the latest delivery wins."""
     data = Dataset(spark, data_dir)
-    job = UpsertStream(spark, _folder(spark), working_copy(data.stored).path, data.run_time)
+    job = UpsertStream(spark, _folder(spark), dated_copy(data.stored).path, data.run_time)
     return _catch_up(job, data, "log_feed")
 
 
@@ -86,7 +86,9 @@ def _replay_feed(job: StreamJob, data: Dataset) -> DataFrame:
     partitions = batch_partitions(job.spark, size)
     files = max(partitions, math.ceil(size / _REPLAY_FILE_BYTES))
     batches = max(_LEAST_REPLAY_BATCHES, math.ceil(size / BATCH_BYTES))
-    return job.catch_up(replay_in_order(data.feed, DELIVERY_ORDER, files, batches), partitions)
+    for stream in replay_in_order(data.feed, DELIVERY_ORDER, files, batches):
+        job.catch_up(stream, partitions)
+    return job.result()
 
 
 def _folder(spark: SparkSession) -> str:

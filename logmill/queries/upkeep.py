@@ -8,8 +8,9 @@ from logmill.jobs import loads, maintenance
 from logmill.operators.layout import stack_named
 from logmill.operators.merge import merge_conflicts
 from logmill.plans.reports import daily_action_summary
-from logmill.queries.dataset import Dataset, working_copy
+from logmill.queries.dataset import Dataset, dated_copy, working_copy
 from logmill.record import LOG_FIELDS, LOG_KEY, STORED_SCHEMA
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.scratch import scratch_path
 from logmill.sources.table import Table
 
@@ -26,7 +27,7 @@ def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_upserts_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and upsert the feed's daily loads in order, each exactly once, and read the table."""
     data = Dataset(spark, data_dir)
-    table = working_copy(data.stored)
+    table = dated_copy(data.stored)
     loads.apply_daily_loads(table, data.feed, scratch_path(spark, "quarantine"), data.run_time)
     return table.read()
 
@@ -68,7 +69,8 @@ def date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the logs older than ninety days to an archive, and list both tables by ``location``."""
     data = Dataset(spark, data_dir)
-    live = working_copy(data.stored)
-    archive = Table(spark, scratch_path(spark, "archive"), empty_schema=STORED_SCHEMA)
+    live = dated_copy(data.stored)
+    archive = DatedTable(spark, scratch_path(spark, "archive"), STORED_SCHEMA)
     maintenance.purge_expired(live, archive, data.run_time - RETENTION)
-    return stack_named({"live": live.read(), "archive": archive.read()}, "location")
+    both = stack_named({"live": live.read(), "archive": archive.read()}, "location")
+    return both.drop(maintenance.ARCHIVED_BY)

@@ -70,6 +70,7 @@ STORED_SCHEMA = _schema(**_CLEAN, event_time=_TIME, cdc_flag=_TEXT)
 FEED_SCHEMA = _schema(feed_id=_NUMBER, received_at=_TIME, **_RAW, device=_TEXT)
 LINE_SCHEMA = _schema(line_id=_NUMBER, received_at=_TIME, payload=_TEXT)
 ARCHIVED_FILE_SCHEMA = _schema(file_id=_NUMBER, snapshot=_TEXT, content=_TEXT)
+ERASURE_REQUEST_SCHEMA = _schema(request_id=_NUMBER, user_id=_TEXT, requested_at=_TIME)
 # Delivered files lie in folders named snapshot=<name>, which fill one more column.
 SNAPSHOT_FILE_SCHEMA = _schema(**_RAW, snapshot=_TEXT)
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_THREADS = 16
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -45,7 +47,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     All steps are waited for, even if one fails, so that none is still writing during a rerun.
     """
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with ThreadPoolExecutor(_MAX_THREADS) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

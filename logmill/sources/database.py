@@ -2,11 +2,14 @@
 
 import logging
 import os
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logmill.session import is_single_process
@@ -25,8 +28,15 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
+    @property
+    def is_derby(self) -> bool:
+        """Derby can neither compare long text nor replace a view in one statement."""
+        return self.url.startswith("jdbc:derby:")
 
-def embedded_database(spark: SparkSession, name: str) -> Database:
+
+def embedded_database(
+    spark: SparkSession, name: str, options: Mapping[str, str] | None = None
+) -> Database:
     """An in-memory Derby database, which ships with Spark, for trials on one machine.
 
     It opens no port. Only its own process sees it, so it is of no use on a cluster.
@@ -35,23 +45,37 @@ def embedded_database(spark: SparkSession, name: str) -> Database:
         raise ValueError("Executors cannot reach an embedded database; give a JDBC URL")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
     # Derby keeps Spark's strings as CLOBs, which it can't compare, so Spark must do the filtering.
-    options = {"pushDownPredicate": "false"}
+    options = {"pushDownPredicate": "false", **(options or {})}
     return Database(f"jdbc:derby:memory:{name};create=true", options, connections=2)
 
 
+def is_word(column: str, value: str) -> str:
+    """An SQL test of whether a text column is exactly the plain word ``value``."""
+    if not value.isalnum():
+        raise ValueError(f"{value!r} is not a plain word")
+    # Unlike =, LIKE works on long text types and never ignores trailing spaces.
+    return f"\"{column}\" LIKE '{value}'"
+
+
 @dataclass(frozen=True)
 class DatabaseTable:
     """One table of a database.
 
-    Reads are split over the connections by how the text column ``split_column`` ends: each takes
-    a share of ``split_endings``, and the last also takes all other rows.
+    Reads are split over the connections into ranges of ``time_column``, which an index on it can
+    serve. It holds times, or text that mostly begins with a date.
     """
 
     spark: SparkSession
     database: Database
     name: str
-    split_column: str | None = None
-    split_endings: Sequence[str] = ()
+    time_column: str | None = None
+
+    def exists(self) -> bool:
+        """Whether the database has a table or view of this name."""
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            name = self.name.upper() if catalog.storesUpperCaseIdentifiers() else self.name
+            return catalog.getTables(None, connection.getSchema(), name, None).next()
 
     def create(self, schema: StructType) -> None:
         """Create the table unless it exists."""
@@ -60,7 +84,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The table's rows as they are whenever the frame is run."""
         return self.spark.read.jdbc(
-            self.database.url, self.name, predicates=self._splits(), properties=self._options()
+            self.database.url, self.name, predicates=self._ranges(), properties=self._options()
         )
 
     def append(self, rows: DataFrame) -> None:
@@ -85,28 +109,62 @@ class DatabaseTable:
 
     def count(self) -> int:
         """Have the database count the rows."""
-        query = f"(SELECT COUNT(*) AS row_count FROM {self.name}) counted"
-        counted = self.spark.read.jdbc(self.database.url, query, properties=self._options())
-        return int(counted.first()[0])
-
-    def create_view(self, name: str, column: str, value: str) -> None:
-        """Give the database a view of the rows whose text ``column`` is the plain word ``value``.
-
-        A view of that name that exists is left as it is, with its grants and dependants.
-        """
-        if not value.isalnum():
-            raise ValueError(f"{value!r} is not a plain word")
-        jvm = self.spark._jvm
+        return self.counts(row_count="1 = 1").first()[0]
+
+    def counts(self, **conditions: str) -> DataFrame:
+        """One row, in which the database has counted the rows that meet each SQL condition."""
+        tests = [f'COUNT(CASE WHEN {test} THEN 1 END) AS "{n}"' for n, test in conditions.items()]
+        counted = self._query(f"SELECT {', '.join(tests)} FROM {self.name}")
+        return counted.select(*[F.col(name).cast("long") for name in conditions])
+
+    def replace_view(self, name: str, column: str, value: str) -> None:
+        """Create or replace the database's view of the rows whose ``column`` is a plain word."""
+        definition = f"VIEW {name} AS SELECT * FROM {self.name} WHERE {is_word(column, value)}"
+        if self.database.is_derby:
+            self._execute(*self._derby_replacement(name, f"CREATE {definition}"))
+        else:
+            self._execute(f"CREATE OR REPLACE {definition}")
+
+    def drop_view(self, name: str) -> None:
+        """Retire one of the database's views, if it is there."""
+        if DatabaseTable(self.spark, self.database, name).exists():
+            self._execute(f"DROP VIEW {name}")
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _derby_replacement(self, name: str, creation: str) -> list[str]:
+        """Drop the view only if it is outdated, as that fails while other views depend on it."""
+        stored = self._query(
+            "SELECT viewdefinition FROM sys.sysviews JOIN sys.systables USING (tableid) "
+            "JOIN sys.sysschemas USING (schemaid) "
+            f"WHERE tablename = '{name.upper()}' AND schemaname = CURRENT SCHEMA"
+        ).first()
+        if stored is None:
+            return [creation]
+        return [] if stored[0] == creation else [f"DROP VIEW {name}", creation]
+
+    def _query(self, sql: str) -> DataFrame:
+        subquery = f"({sql}) answer"
+        return self.spark.read.jdbc(self.database.url, subquery, properties=self._options())
+
+    def _connect(self):
+        jvm, url = self.spark._jvm, self.database.url
         properties = jvm.java.util.Properties()
         properties.putAll(self._options())
-        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
-        with closing(connection):
-            catalog = connection.getMetaData()
-            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            if not catalog.getTables(None, connection.getSchema(), stored_name, None).next():
-                # Unlike =, LIKE works on long text types and never ignores trailing spaces.
-                rows = f"SELECT * FROM {self.name} WHERE \"{column}\" LIKE '{value}'"
-                connection.createStatement().execute(f"CREATE VIEW {name} AS {rows}")
+        if class_name := self.database.options.get("driver"):
+            # A class that came with --jars is visible only to the thread's own loader.
+            loader = jvm.Thread.currentThread().getContextClassLoader()
+            return loader.loadClass(class_name).newInstance().connect(url, properties)
+        return jvm.java.sql.DriverManager.getConnection(url, properties)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(truncate=True, numPartitions=self.database.connections)
@@ -116,13 +174,26 @@ class DatabaseTable:
         defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
         return {**defaults, **self.database.options}
 
-    def _splits(self) -> list[str] | None:
-        splits = min(self.database.connections, len(self.split_endings))
-        if splits < 2:
+    def _ranges(self) -> list[str] | None:
+        """Conditions that every row meets one of, cut at the midnights that even out the rows."""
+        if not self.time_column or self.database.connections < 2:
+            return None
+        days = self._rows_per_day()
+        total = sum(days.values())
+        shares = [rows * self.database.connections // total for rows in accumulate(days.values())]
+        steps = zip(list(days)[1:], pairwise([0, *shares]))
+        cuts = [f"'{day} 00:00:00'" for day, (before, after) in steps if after > before]
+        if not cuts:
             return None
-        cases = " ".join(
-            f"WHEN \"{self.split_column}\" LIKE '%{ending}' THEN {place % splits}"
-            for place, ending in enumerate(self.split_endings)
-            if place % splits < splits - 1
+        time = f'"{self.time_column}"'
+        time = f"CAST({time} AS VARCHAR(40))" if self.database.is_derby else time
+        inner = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
+        return [f"{time} < {cuts[0]} OR {time} IS NULL", *inner, f"{time} >= {cuts[-1]}"]
+
+    def _rows_per_day(self) -> dict[str, int]:
+        day = f'SUBSTR(CAST("{self.time_column}" AS CHAR(40)), 1, 10)'
+        counted = self._query(
+            f"SELECT written, COUNT(*) AS n FROM (SELECT {day} AS written FROM {self.name}) dated "
+            "WHERE written LIKE '____-__-__' GROUP BY written"
         )
-        return [f"CASE {cases} ELSE {splits - 1} END = {split}" for split in range(splits)]
+        return dict(sorted(row for row in counted.collect() if re.fullmatch("[0-9-]+", row[0])))

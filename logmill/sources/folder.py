@@ -1,10 +1,18 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
+def comparable_uri(uri: str) -> str:
+    """One spelling for all URIs of a path, which those of the paths below it begin with."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+
 class Folder:
-    """A path on a Hadoop-compatible file system. Nothing here deletes."""
+    """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -37,6 +45,10 @@ class Folder:
         """The bytes in all files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes in each file directly below the path that a reader would not skip."""
+        return [file.getLen() for file in self._fs.globStatus(self._below("[^_.]*"))]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._below(name))
@@ -47,20 +59,21 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._below(f".draft-{name}")
-        stream = self._fs.create(draft, True)
+        stream = self._fs.create(self._below(f".draft-{name}"), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._below(name)):
-            raise OSError(f"Could not create {name} in {self.uri()}")
-
-    def set_modified(self, name: str, unix_millis: int) -> bool:
-        """Set a file's modification time, and tell whether the file system kept it."""
-        path = self._below(name)
-        self._fs.setTimes(path, unix_millis, -1)
-        return self._fs.getFileStatus(path).getModificationTime() == unix_millis
+        self.move(f".draft-{name}", name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry below the folder to a name that is free."""
+        if not self._fs.rename(self._below(name), self._below(new_name)):
+            raise OSError(f"Could not create {new_name} in {self.uri()}")
+
+    def remove(self) -> None:
+        """Delete the folder. This is only for one that the caller has just written itself."""
+        self._fs.delete(self._path, True)
 
     def _below(self, name: str):
         return self._new_path(self._path, name)

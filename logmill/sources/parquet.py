@@ -4,14 +4,16 @@ Replacing one is not atomic. Data that must outlive a failed write belongs in a
 """
 
 import logging
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logmill.operators.layout import rebalance
-from logmill.sources.folder import Folder
+from logmill.session import run_together
+from logmill.sources.folder import Folder, comparable_uri
 
 _log = logging.getLogger(__name__)
 
@@ -40,8 +42,19 @@ def empty_partitions(table: DataFrame, path: str, column: str, values: Iterable[
     ``table`` gives the columns. The values must be plain in a folder name, as dates are.
     """
     present = set(Folder(table.sparkSession, path).names())
-    for name in sorted(present.intersection(f"{column}={value}" for value in values)):
-        write_parquet(table.drop(column).limit(0), f"{path}/{name}")
+    names = present.intersection(f"{column}={value}" for value in values)
+    no_rows = table.drop(column).limit(0)
+    writes = [partial(no_rows.write.parquet, f"{path}/{name}", "overwrite") for name in names]
+    run_together(table.sparkSession, *writes)
+
+
+@contextmanager
+def staged_parquet(rows: DataFrame, path: str, column: str) -> Iterator[None]:
+    """Keep ``rows`` at ``path``, in folders by ``column``, until the block has succeeded."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=column)
+    yield
+    Folder(rows.sparkSession, path).remove()
 
 
 def refuse_own_input(rows: DataFrame, path: str) -> None:
@@ -49,8 +62,8 @@ def refuse_own_input(rows: DataFrame, path: str) -> None:
     target = Folder(rows.sparkSession, path)
     if not target.exists():
         return
-    below = _comparable(target.uri())
-    if any(_comparable(name).startswith(below) for name in rows.inputFiles()):
+    below = comparable_uri(target.uri())
+    if any(comparable_uri(name).startswith(below) for name in rows.inputFiles()):
         raise ValueError(f"{path} holds input of the rows that would replace it")
 
 
@@ -60,8 +73,3 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: st
     writer.parquet(path, partitionBy=list(partition_by) or None)
     _log.info("Wrote %s", path)
     return read_parquet(rows.sparkSession, path, rows.schema)
-
-
-def _comparable(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"

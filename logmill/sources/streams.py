@@ -1,8 +1,7 @@
 """Streaming sources over files."""
 
 import math
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,23 +47,22 @@ def watch_json_files(
     return spark.readStream.schema(schema).options(**options).json(path)
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], files: int, batches: int) -> DataFrame:
-    """Stream stored rows again in ``order``, as ``batches`` micro-batches of ``files`` in all.
+def replay_in_order(
+    rows: DataFrame, order: Sequence[str], files: int, batches: int
+) -> Iterator[DataFrame]:
+    """Deliver stored rows to a stream again in ``order``, as ``batches`` of ``files`` in all.
 
-    The rows are written to scratch space as consecutive ranges. Spark takes up files oldest
-    first, so their modification times are set to follow the ranges.
+    The rows are written to scratch space as consecutive ranges, whose files are then moved into
+    an inbox batch by batch. After each, this yields the inbox's stream for a job to catch up on.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "replay")
-    files_per_batch = math.ceil(files / batches)
-    rows.repartitionByRange(files_per_batch * batches, *order).write.parquet(path)
-    folder = Folder(spark, path)
-    names = [name for name in folder.names() if name.startswith("part-")]
+    per_batch = math.ceil(files / batches)
+    rows.repartitionByRange(per_batch * batches, *order).write.parquet(f"{path}/waiting")
+    names = [name for name in Folder(spark, f"{path}/waiting").names() if name.startswith("part-")]
     names.sort(key=lambda name: int(name.split("-")[1]))
-    start = int(time.time()) - batches
-    stamps = [(start + place // files_per_batch) * 1000 for place in range(len(names))]
-    reader = spark.readStream.schema(rows.schema)
-    # Object stores ignore new modification times; there one batch of everything keeps the order.
-    if all(map(folder.set_modified, names, stamps)):
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    Folder(spark, f"{path}/inbox").create()
+    for first in range(0, len(names), per_batch):
+        for name in names[first : first + per_batch]:
+            Folder(spark, path).move(f"waiting/{name}", f"inbox/{name}")
+        yield watch_parquet(spark, f"{path}/inbox", rows.schema)

@@ -1,8 +1,11 @@
 """A Parquet table, addressed by path, on which a write takes full effect or none.
 
-Spark writes each time to a new numbered folder, which counts once its receipt is in ``_complete``.
-The table is its last complete overwrite plus the complete writes after it. So a failed write
-leaves the earlier rows readable, and a job may overwrite a table with rows that it reads from it.
+Spark writes each time to a new numbered folder, which counts once it is marked complete. The table
+is its last complete overwrite plus the complete appends after it. So a failed write leaves the
+earlier rows readable, and a job may overwrite a table with rows that it reads from it.
+
+This suits tables that only grow or are replaced whole. One whose rows are changed or removed
+belongs in a ``DatedTable``.
 """
 
 import json
@@ -11,18 +14,19 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logmill.operators.changes import DELETED, WRITE_ORDER, Merge, merge_from_settings
 from logmill.sources.folder import Folder
+from logmill.sources.views import refresh_views
 
 _log = logging.getLogger(__name__)
 
-_WRITE_NAME = re.compile(rf"{WRITE_ORDER}=(\d+)-(overwrite|append|change)-([\w.-]*)", re.ASCII)
+_LABEL = re.compile(r"[\w.-]*", re.ASCII)
+_WRITE_NAME = re.compile(rf"_write=(\d+)-(overwrite|append)-({_LABEL.pattern})", re.ASCII)
 
 
 class SchemaMismatch(ValueError):
@@ -49,122 +53,58 @@ class Table:
     path: str
     partition_by: Sequence[str] = ()
     empty_schema: StructType | str | None = None
-    compact_after: int = 32
-
-    def read(self, prune: Column | None = None) -> DataFrame:
-        """The current rows. Later writes don't affect the returned frame.
 
-        ``prune`` filters rows and changes ahead of their merge, so that files can be skipped. If
-        it keeps one state of a key, it must keep all later ones.
-        """
+    def read(self) -> DataFrame:
+        """The current rows. Later writes don't affect the returned frame."""
         writes = self._current_writes()
         schema = self._schema(writes)
         if schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
-
-        def scan(chosen: list[_Write]) -> DataFrame:
-            rows = self._scan(chosen, schema)
-            return rows if prune is None else rows.where(prune)
-
-        stored = [write for write in writes if write.kind != "change"]
-        rows = scan(stored).drop(WRITE_ORDER, DELETED)
-        if changes := writes[len(stored) :]:
-            how = self._receipt(changes[-1])["change"]
-            given = scan(changes).select(*how["columns"], WRITE_ORDER)
-            return merge_from_settings(how["merge"]).apply(rows, given).select(*rows.columns)
-        return rows
+        if not writes:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        paths = [f"{self.path}/{write.name}" for write in writes]
+        return reader.parquet(*paths).select(*schema.names)
 
     def overwrite(self, rows: DataFrame, label: str = "", *, add_columns: bool = False) -> None:
-        """Replace all rows.
-
-        The table keeps its columns, and those that ``rows`` lacks become null. New columns are
-        refused unless ``add_columns`` is set. A change of type is always refused.
-        """
+        """Replace all rows. Their columns must ``conform`` to the table's."""
         self._write("overwrite", rows, label, add_columns)
 
     def append(self, rows: DataFrame, label: str = "", *, add_columns: bool = False) -> None:
         """Add rows without touching the stored files. Columns are treated as in ``overwrite``."""
-        self.compact()
         self._write("append", rows, label, add_columns)
 
-    def change(self, changes: DataFrame, merge: Merge, label: str = "") -> None:
-        """Alter the rows as ``merge`` says, at the cost of writing only ``changes``.
-
-        Readers see the effect at once. The stored rows are rewritten after ``compact_after``
-        changes, or when one of another kind follows.
-        """
-        how = {"merge": merge.settings(), "columns": changes.columns}
-        pending = self._pending_changes()
-        if pending and self._receipt(pending[-1])["change"] != how:
-            self.compact()
-        self._write("change", changes, label, add_columns=True, change=how)
-        if len(self._pending_changes()) >= self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the pending changes for good, so that reading is a plain scan again."""
-        if self._pending_changes():
-            self.overwrite(self.read())
-
     def labels(self) -> list[str]:
         """The labels of the complete writes, oldest first."""
         return [write.label for write in _writes_in(self._receipts) if write.label]
 
-    def read_write(self, label: str) -> DataFrame:
-        """The rows that were written under ``label``."""
-        writes = [write for write in _writes_in(self._receipts) if write.label == label]
-        if not writes:
-            raise KeyError(label)
-        return self._scan(writes, self._schema(writes)).drop(WRITE_ORDER)
-
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, which may go while no job uses the table."""
         unused = set(_writes_in(self._folder)) - set(self._current_writes())
         return [f"{self.path}/{write.name}" for write in sorted(unused)]
 
-    def _write(
-        self, kind: str, rows: DataFrame, label: str, add_columns: bool, change: dict | None = None
-    ) -> None:
-        number = max((int(write.number) for write in _writes_in(self._folder)), default=0) + 1
-        name = f"{WRITE_ORDER}={number:010d}-{kind}-{label}"
-        if not _WRITE_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
-        if label and label in self.labels():
+    def _write(self, kind: str, rows: DataFrame, label: str, add_columns: bool) -> None:
+        if checked_label(label) in self.labels():
             _log.info("%s has had %s already", self.path, label)
             return
-        if schema := self._schema(self._current_writes()):
-            rows = _conform(rows, schema, add_columns)
+        number = max((int(write.number) for write in _writes_in(self._folder)), default=0) + 1
+        name = f"_write={number:010d}-{kind}-{label}"
+        rows = conform(rows, self._schema(self._current_writes()), add_columns)
         rows.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        receipt = {"schema": rows.schema.jsonValue(), "change": change}
-        self._receipts.write_text(name, json.dumps(receipt))
+        self._receipts.write_text(name, json.dumps({"schema": rows.schema.jsonValue()}))
         _log.info("Completed %s/%s", self.path, name)
-
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return empty_frame(self.spark, schema)
-        columns = StructType([*schema]).add(WRITE_ORDER, "string")
-        reader = self.spark.read.schema(columns).option("basePath", self.path)
-        paths = [f"{self.path}/{write.name}" for write in writes]
-        return reader.parquet(*paths).select(*columns.names)
+        refresh_views(self)
 
     def _schema(self, writes: list[_Write]) -> StructType | None:
-        if writes:
-            return StructType.fromJson(self._receipt(writes[-1])["schema"])
-        if isinstance(self.empty_schema, str):
-            return StructType.fromDDL(self.empty_schema)
-        return self.empty_schema
-
-    def _receipt(self, write: _Write) -> dict[str, Any]:
-        return json.loads(self._receipts.read_text(write.name))
+        if not writes:
+            return as_schema(self.empty_schema)
+        return StructType.fromJson(json.loads(self._receipts.read_text(writes[-1].name))["schema"])
 
     def _current_writes(self) -> list[_Write]:
         writes = _writes_in(self._receipts)
         overwrites = [place for place, write in enumerate(writes) if write.kind == "overwrite"]
         return writes[max(overwrites, default=0) :]
 
-    def _pending_changes(self) -> list[_Write]:
-        return [write for write in self._current_writes() if write.kind == "change"]
-
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -180,13 +120,25 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def _writes_in(folder: Folder) -> list[_Write]:
-    matches = map(_WRITE_NAME.fullmatch, folder.names())
-    return [_Write(match[0], *match.groups()) for match in matches if match]
+def as_schema(columns: StructType | str | None) -> StructType | None:
+    """Parse columns that are given as DDL text."""
+    return StructType.fromDDL(columns) if isinstance(columns, str) else columns
+
+
+def checked_label(label: str) -> str:
+    """The label, if it is fit to be part of a file name."""
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
+    return label
 
 
-def _conform(rows: DataFrame, schema: StructType, add_columns: bool) -> DataFrame:
-    """Give ``rows`` the table's columns in the table's order, followed by any new ones."""
+def conform(rows: DataFrame, schema: StructType | None, add_columns: bool) -> DataFrame:
+    """Give ``rows`` a table's columns in its order, null where they lack one, and then new ones.
+
+    New columns are refused unless ``add_columns`` is set. A change of type is always refused.
+    """
+    if schema is None:
+        return rows
     given = dict(rows.dtypes)
     for field in schema:
         stored = field.dataType.simpleString()
@@ -200,3 +152,8 @@ def _conform(rows: DataFrame, schema: StructType, add_columns: bool) -> DataFram
         for field in schema
     ]
     return rows.select(*kept, *added)
+
+
+def _writes_in(folder: Folder) -> list[_Write]:
+    matches = map(_WRITE_NAME.fullmatch, folder.names())
+    return [_Write(match[0], *match.groups()) for match in matches if match]

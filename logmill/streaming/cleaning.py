@@ -5,24 +5,24 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.clock import format_clock
 from logmill.functions.logic import true_names
-from logmill.operators.changes import DELETED, AddOrWithdraw
-from logmill.operators.layout import stack
-from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
+from logmill.operators.skew import KEY_ROWS, salted_join
 from logmill.operators.validation import FAILED_RULES, failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, LOG_KEY, UNIQUE_LOG_ID, row_rules
 from logmill.session import cached
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.table import Table
-from logmill.streaming.job import BATCH_TIME, DISK_STATE, StreamJob, bundle, track_groups, unbundle
+from logmill.streaming.job import DISK_STATE, StreamJob, batch_copies, count_copies, unbundle
 
 
 class CleanLogStream(StreamJob):
     """Keep ``clean`` equal to what cleaning all deliveries so far as one snapshot would give.
 
-    The stream's state holds each log_id's number of deliveries and its first one. A batch thus
-    knows which rows to accept and which to withdraw without reading the table. ``quarantine``
-    gets each rejected or withdrawn delivery once, with the rules that it failed at the time.
+    The stream's state holds each log_id's number of deliveries, from which a batch knows what to
+    accept and what to withdraw. Only the dates of those rows are rewritten. ``quarantine`` gets
+    each rejected or withdrawn delivery once, with the rules that it failed at the time.
     """
 
     preferred_settings = DISK_STATE
@@ -30,43 +30,44 @@ class CleanLogStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.run_time = run_time
-        self.clean = Table(spark, f"{folder}/clean", empty_schema=CLEAN_SCHEMA)
+        self.clean = DatedTable(spark, f"{folder}/clean", CLEAN_SCHEMA)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         deliveries = tag(stream.select(*LOG_FIELDS), row_rules(self.run_time))
-        keyless_record = F.when(F.isnull("log_id"), F.struct(*LOG_FIELDS))
-        records = track_groups(
-            deliveries,
-            ["log_id", keyless_record.alias("_keyless_record")],
-            F.count("*").alias("copies"),
-            F.min_by(F.struct(*deliveries.columns), BATCH_TIME).alias("first"),
-        )
-        return bundle(deliveries=deliveries, records=records.drop("_keyless_record"))
+        return count_copies(deliveries, _identity())
 
     def store(self, batch: DataFrame, label: str) -> None:
-        deliveries, records = unbundle(batch, "deliveries"), unbundle(batch, "records")
-        is_repeated = F.isnotnull("log_id") & (F.col("copies") > 1)
-        accepted = passing(records.where(F.col("is_new") & ~is_repeated).select("first.*"))
-        in_batch = key_counts(deliveries, LOG_KEY)
-        with cached(records.where(is_repeated).join(in_batch, "log_id")) as repeated:
-            was_single = F.col("copies") - F.col(KEY_ROWS) == 1
-            withdrawn = passing(repeated.where(was_single).select("first.*"))
-            ids = repeated.select("log_id", KEY_ROWS)
-            judged = salted_join(deliveries, ids, LOG_KEY, "left", counts=ids).withColumn(
-                FAILED_RULES, F.concat(FAILED_RULES, _duplicate_if(F.isnotnull(KEY_ROWS)))
-            )
-            rejected = failing(judged.drop(KEY_ROWS)).unionByName(
-                withdrawn.withColumn(FAILED_RULES, _duplicate_if(F.lit(True)))
-            )
-            self.quarantine.append(rejected, label)
-            deletions = withdrawn.select("log_id", F.lit(True).alias(DELETED))
-            changes = stack([parse_timestamp(accepted), deletions])
-            self.clean.change(changes, AddOrWithdraw(LOG_KEY), label)
+        earlier, in_batch = F.col("earlier"), F.col("in_batch")
+        is_repeated = F.isnotnull("row.log_id") & (earlier + in_batch > 1)
+        with cached(batch_copies(batch, _identity())) as records:
+            accepted = passing(records.where((earlier == 0) & ~is_repeated).select("row.*"))
+            were_single = records.where(is_repeated & (earlier == 1)).select("row.log_id")
+            repeated = records.where(is_repeated).select("row.log_id", in_batch.alias(KEY_ROWS))
+            with cached(self.clean.read().join(were_single, "log_id", "left_semi")) as withdrawn:
+                rejected = _rejected(unbundle(batch, "rows"), repeated, withdrawn)
+                self.quarantine.append(rejected, label)
+                self.clean.exchange(withdrawn, parse_timestamp(accepted), LOG_KEY, label)
 
     def result(self) -> DataFrame:
         return self.clean.read()
 
 
+def _identity() -> Column:
+    """What makes two deliveries the same record: the log_id or, without one, all the fields."""
+    return F.struct("log_id", F.when(F.isnull("log_id"), F.struct(*LOG_FIELDS)).alias("fields"))
+
+
+def _rejected(deliveries: DataFrame, repeated: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The batch's deliveries that fail a rule, and the withdrawn rows as they were delivered."""
+    judged = salted_join(deliveries, repeated, LOG_KEY, "left", counts=repeated).withColumn(
+        FAILED_RULES, F.concat(FAILED_RULES, _duplicate_if(F.isnotnull(KEY_ROWS)))
+    )
+    as_delivered = withdrawn.withColumns(
+        {"timestamp": format_clock(F.col("timestamp")), FAILED_RULES: _duplicate_if(F.lit(True))}
+    )
+    return failing(judged.drop(KEY_ROWS)).unionByName(as_delivered)
+
+
 def _duplicate_if(condition: Column) -> Column:
     return true_names({UNIQUE_LOG_ID.name: condition})

@@ -13,7 +13,7 @@ from logmill.operators.validation import FAILED_RULES, failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp
 from logmill.record import CLEAN_SCHEMA, LOG_FIELDS, RAW_SCHEMA, row_rules
 from logmill.sources.table import Table
-from logmill.streaming.job import DISK_STATE, StreamJob, track_groups, unbundle
+from logmill.streaming.job import DISK_STATE, StreamJob, batch_copies, count_copies, unbundle
 
 _LINE_COLUMNS = "line_id bigint, received_at timestamp_ntz"
 
@@ -64,7 +64,7 @@ class DropRedeliveries(StreamJob):
     """Append each distinct record to ``records`` when it first comes, however late it comes again.
 
     ``dropDuplicates`` would shuffle every copy of a record to one task. An aggregation folds the
-    copies before the shuffle, and its state remembers the batch that first brought the record.
+    copies before the shuffle, and its state remembers how many have come.
     """
 
     preferred_settings = DISK_STATE
@@ -74,10 +74,11 @@ class DropRedeliveries(StreamJob):
         self.records = Table(spark, f"{folder}/records", empty_schema=RAW_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return track_groups(stream, LOG_FIELDS).where("is_new").select(*LOG_FIELDS)
+        return count_copies(stream.select(*LOG_FIELDS), F.struct(*LOG_FIELDS))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.records.append(batch, label)
+        records = batch_copies(batch, F.struct(*LOG_FIELDS))
+        self.records.append(records.where(F.col("earlier") == 0).select("row.*"), label)
 
     def result(self) -> DataFrame:
         return self.records.read()

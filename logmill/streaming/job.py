@@ -1,7 +1,6 @@
 """What all streaming jobs share: saved progress, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from logmill.operators.layout import stack
 from logmill.session import cached, session_settings
 
-# Within ``track_groups``: when the micro-batch that brought a row began.
-BATCH_TIME = "_batch_time"
-
 # For state that grows with the feed, and so must live on the executors' disks, not their heaps.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -103,17 +99,26 @@ class StreamJob(ABC):
                 self.store(batch, f"batch-{stream_id}-{batch_id}")
 
 
-def track_groups(stream: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream, and add ``is_new``, which is true in the batch that first brings a key.
+def count_copies(stream: DataFrame, key: Column) -> DataFrame:
+    """Bundle a stream's ``rows`` with the running count of each ``key``, for ``batch_copies``."""
+    return bundle(rows=stream, totals=stream.groupBy(key.alias("key")).count())
+
 
-    In a stream the current time is the batch's start, which is saved and used again on a repeat.
+def batch_copies(batch: DataFrame, key: Column) -> DataFrame:
+    """Each key of a batch as one ``row``, with its copies ``in_batch`` and in ``earlier`` ones.
+
+    A key is new if it has no earlier copies, which depends on no clock.
     """
+    rows = unbundle(batch, "rows").select(key.alias("key"), F.struct("*").alias("row"))
     return (
-        stream.withColumn(BATCH_TIME, F.current_timestamp())
-        .groupBy(*key)
-        .agg(F.min(BATCH_TIME).alias(BATCH_TIME), *aggregates)
-        .withColumn("is_new", F.col(BATCH_TIME) == F.current_timestamp())
-        .drop(BATCH_TIME)
+        stack([rows, unbundle(batch, "totals")])
+        .groupBy("key")
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.count("row").alias("in_batch"),
+            (F.max("count") - F.count("row")).alias("earlier"),
+        )
+        .drop("key")
     )
 
 

@@ -1,62 +1,47 @@
-"""Live monitors over time windows, for a feed that comes in order of arrival.
+"""Live monitors over time windows.
 
-Watermarks drop the state of windows that no counted delivery can reach any more. Open windows
-are written too, and rewritten as they grow.
+Their counts add up, so each batch adds its own to the small stored table. There is no watermark:
+a delivery is counted in its window however late, or out of order, it comes.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.clock import HOUR, SECOND, from_instant, parse_clock, to_instant
+from logmill.functions.clock import HOUR, parse_clock, period_start
 from logmill.functions.logic import is_true
-from logmill.operators.changes import KeepLatest
+from logmill.operators.groups import add_totals
 from logmill.operators.validation import rule_tests
 from logmill.plans.monitoring import is_timely
 from logmill.record import STATUSES, log_totals, row_rules
 from logmill.sources.table import Table
-from logmill.streaming.job import StreamJob, bundle, unbundle
+from logmill.streaming.job import StreamJob
 
-# Spark's watermark starts at 1970, and would drop the rows of a clock that was reset to before.
-# Windows are therefore formed exactly 2,000 years later, which progress reports show too.
-_SHIFT = timedelta(days=730_485)
+_SLIDE = timedelta(minutes=15)
 
 
 class RuleCounts(StreamJob):
-    """Count the violations of each single-row rule per hour of arrival.
+    """Count the violations of each single-row rule per hour of arrival."""
 
-    ``disorder`` is how far a delivery may lag behind the latest arrival and still be counted.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        run_time: datetime | None,
-        disorder: timedelta = HOUR,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, run_time: datetime | None):
         super().__init__(spark, folder)
         self.rules = row_rules(run_time)
-        self.disorder = disorder
         columns = "hour_start timestamp_ntz, rule string, total_rows bigint, violations bigint"
         self.counts = Table(spark, f"{folder}/counts", empty_schema=columns)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        tests = rule_tests(stream, self.rules)
-        return (
-            _watermarked(stream, F.col("received_at"), self.disorder)
-            .groupBy(F.window("_instant", "1 hour"))
-            .agg(
-                F.count("*").alias("total_rows"),
-                *[F.count_if(broken).alias(name) for name, broken in tests.items()],
-            )
-            .withColumn("hour_start", _window_start())
-            .unpivot(["hour_start", "total_rows"], list(tests), "rule", "violations")
-        )
+        tests = [broken.alias(name) for name, broken in rule_tests(stream, self.rules).items()]
+        return stream.select(period_start(F.col("received_at"), HOUR).alias("hour_start"), *tests)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.counts.change(batch, KeepLatest(["hour_start", "rule"]), label)
+        names = [rule.name for rule in self.rules]
+        counts = (
+            batch.groupBy("hour_start")
+            .agg(F.count("*").alias("total_rows"), *[F.count_if(n).alias(n) for n in names])
+            .unpivot(["hour_start", "total_rows"], names, "rule", "violations")
+        )
+        self.counts.overwrite(add_totals(self.counts.read(), counts, ["hour_start", "rule"]), label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -91,31 +76,19 @@ class RegionFailureAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         counts = is_true(F.col("status").isin(*STATUSES)) & is_timely(self.tolerance)
-        total, failures = F.col("total_logs"), F.col("failed_logs")
-        alert = (total >= self.min_logs) & (failures * 100 >= total * self.min_failed_percent)
-        # One delivery may be ahead of its arrival by the tolerance, and the next as far behind.
-        windows = (
-            _watermarked(stream.where(counts), parse_clock(F.col("timestamp")), 2 * self.tolerance)
-            .groupBy("region", F.window("_instant", "1 hour", "15 minutes"))
-            .agg(*log_totals())
-            .withColumns({"window_start": _window_start(), "alert": alert})
-            .drop("window")
-        )
-        return bundle(windows=windows, set_aside=stream.where(~counts))
+        return stream.withColumn("_counts", counts)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.set_aside.append(unbundle(batch, "set_aside"), label)
-        windows = unbundle(batch, "windows")
-        self.windows.change(windows, KeepLatest(["region", "window_start"]), label)
+        self.set_aside.append(batch.where(~F.col("_counts")).drop("_counts"), label)
+        latest = period_start(parse_clock(F.col("timestamp")), _SLIDE)
+        starts = F.array(*[latest - F.lit(step * _SLIDE) for step in range(HOUR // _SLIDE)])
+        key = ["region", "window_start"]
+        counted = batch.where("_counts").withColumn("window_start", F.explode(starts))
+        windows = add_totals(self.windows.read(), counted.groupBy(*key).agg(*log_totals()), key)
+
+        total, failures = F.col("total_logs"), F.col("failed_logs")
+        alert = (total >= self.min_logs) & (failures * 100 >= total * self.min_failed_percent)
+        self.windows.overwrite(windows.withColumn("alert", alert), label)
 
     def result(self) -> DataFrame:
         return self.windows.read()
-
-
-def _watermarked(stream: DataFrame, time: Column, delay: timedelta) -> DataFrame:
-    timed = stream.withColumn("_instant", to_instant(time + F.lit(_SHIFT)))
-    return timed.withWatermark("_instant", f"{delay // SECOND} seconds")
-
-
-def _window_start() -> Column:
-    return from_instant(F.col("window.start")) - F.lit(_SHIFT)

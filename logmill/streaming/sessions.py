@@ -5,15 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.functions.clock import HOUR, clock_literal
-from logmill.operators.changes import DELETED, KeepLatest
-from logmill.operators.layout import stack
+from logmill.functions.clock import HOUR
 from logmill.operators.timeline import activity_spans, merge_spans
 from logmill.plans.behaviour import SESSION_GAP
 from logmill.plans.cleaning import parse_timestamp
 from logmill.plans.monitoring import is_timely
 from logmill.record import log_totals
 from logmill.session import cached
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob
 
@@ -31,7 +30,8 @@ class SessionStream(StreamJob):
 
     Spark's ``session_window`` shows a session only once it has closed, and takes all rows of a
     user through one task. Here a batch is collapsed into spans, which are merged with the stored
-    sessions recent enough to touch them. Older files are skipped by their statistics.
+    sessions recent enough to touch them. Sessions are kept by the date on which they end, so
+    earlier dates are neither read nor rewritten.
     """
 
     def __init__(
@@ -44,7 +44,7 @@ class SessionStream(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.tolerance = tolerance
-        self.sessions = Table(spark, f"{folder}/sessions", empty_schema=_SESSION_COLUMNS)
+        self.sessions = DatedTable(spark, f"{folder}/sessions", _SESSION_COLUMNS, "session_end")
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -55,19 +55,19 @@ class SessionStream(StreamJob):
         logs = parse_timestamp(batch.where("_counts"))
         with cached(activity_spans(logs, "user_id", "timestamp", self.gap, log_totals())) as spans:
             if earliest := spans.agg(F.min("session_start")).first()[0]:
-                in_reach = F.col("session_end") >= clock_literal(earliest - self.gap)
-                changes = self._changes(self.sessions.read(in_reach), spans)
-                self.sessions.change(changes, KeepLatest(["user_id", "session_start"]), label)
+                since = (earliest - self.gap).date().isoformat()
+                recent = self.sessions.read([day for day in self.sessions.dates() if day >= since])
+                self._merge(recent, spans, label)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _changes(self, recent: DataFrame, spans: DataFrame) -> DataFrame:
-        """Delete the sessions that the spans may touch, and put their merge in their place."""
+    def _merge(self, recent: DataFrame, spans: DataFrame, label: str) -> None:
+        """Take out the sessions that the spans may touch, and put their merge in their place."""
         reach = spans.groupBy("user_id").agg(
             (F.min("session_start") - F.lit(self.gap)).alias("_reach")
         )
         in_reach = F.col("session_end") >= F.col("_reach")
         touched = recent.join(reach, "user_id").where(in_reach).drop("_reach")
         merged = merge_spans(spans.unionByName(touched), "user_id", self.gap).drop("session_no")
-        return stack([merged, touched.withColumn(DELETED, F.lit(True))])
+        self.sessions.exchange(touched, merged, ["user_id", "session_start"], label)

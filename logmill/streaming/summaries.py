@@ -1,7 +1,7 @@
 """Running totals that take any lateness.
 
-Counts add up, so each batch writes its own counts and the table sums them. There is no state to
-grow, and no watermark behind which a late record would be lost.
+Counts add up, so each batch overwrites the small summary table with the sums of its own counts and
+the stored ones. There is no state to grow, and no watermark behind which a record would be lost.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.functions.clock import HOUR
-from logmill.operators.changes import AddTotals
+from logmill.operators.groups import add_totals
 from logmill.plans.cleaning import valid_logs
 from logmill.record import SNAPSHOT_FILE_SCHEMA, log_date, log_totals
 from logmill.sources.streams import watch_json_files
@@ -38,7 +38,8 @@ class FileSummary(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         key = ["snapshot", "region"]
-        self.summary.change(batch.groupBy(*key).agg(*log_totals()), AddTotals(key), label)
+        counts = batch.groupBy(*key).agg(*log_totals())
+        self.summary.overwrite(add_totals(self.summary.read(), counts, key), label)
 
     def result(self) -> DataFrame:
         return self.summary.read()
@@ -69,7 +70,7 @@ class DailyActionSummary(StreamJob):
         counts = batch.groupBy(*key).agg(
             F.count("*").alias("action_count"), F.count_if("late").alias("late_count")
         )
-        self.summary.change(counts, AddTotals(key), label)
+        self.summary.overwrite(add_totals(self.summary.read(), counts, key), label)
 
     def result(self) -> DataFrame:
         return self.summary.read()

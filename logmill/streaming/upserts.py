@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.operators.changes import Upsert
+from logmill.jobs.loads import upsert_logs
+from logmill.operators.merge import last_per_key
 from logmill.operators.validation import failing, passing, tag
 from logmill.plans.cleaning import parse_timestamp, stamp
-from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, row_rules
+from logmill.record import DELIVERY_ORDER, LOG_FIELDS, LOG_KEY, STORED_SCHEMA, row_rules
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.table import Table
 from logmill.streaming.job import StreamJob
 
@@ -27,7 +29,7 @@ class UpsertStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self.run_time = run_time
-        self.table = Table(spark, table_path)
+        self.table = DatedTable(spark, table_path, STORED_SCHEMA)
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -37,7 +39,8 @@ class UpsertStream(StreamJob):
         self.quarantine.append(failing(batch), label)
         stamped = stamp(parse_timestamp(passing(batch)), "updated", F.col("received_at"))
         changes = stamped.withColumn(_DELIVERY, F.struct(*DELIVERY_ORDER)).drop(*DELIVERY_ORDER)
-        self.table.change(changes, Upsert(LOG_KEY, newer_by=_DELIVERY), label)
+        latest = last_per_key(changes, LOG_KEY, [_DELIVERY])
+        upsert_logs(self.table, latest, label, newer_by=_DELIVERY)
 
     def result(self) -> DataFrame:
         return self.table.read().drop(_DELIVERY)

@@ -69,7 +69,11 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_table_write(number: int) -> Iterator[None]:
-    """Stop the job when its ``number``-th table write has written its rows but is not complete."""
+    """Stop the job just before it sets its ``number``-th mark on a table.
+
+    A ``Table`` sets one once the rows are written. A ``DatedTable`` sets one once they are staged,
+    and another once they are in place.
+    """
     complete, calls = Folder.write_text, iter(range(1, 1_000))
 
     def stop_or_complete(folder: Folder, name: str, text: str) -> None:
@@ -81,5 +85,17 @@ def stop_at_table_write(number: int) -> Iterator[None]:
         yield
 
 
+def data_files(path: str, pattern: str = "date=*") -> dict[Path, int]:
+    """The Parquet files in a table's folders, each with the time when it was written."""
+    files = Path(path.removeprefix("file:")).glob(f"{pattern}/*.parquet")
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
+def values_on_disk(path: str, column: str) -> list:
+    """A column's values in every Parquet file anywhere below a folder, hidden ones too."""
+    files = data_files(path, "**")
+    return [value for file in files for value in pq.ParquetFile(file).read()[column].to_pylist()]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

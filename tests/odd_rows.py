@@ -171,6 +171,11 @@ _CONTENTS = [
 ]
 FILES = [(-number, *file) for number, file in enumerate(_CONTENTS, 1)]
 
+REQUESTS = [
+    (-day, user, datetime(2024, 5, day))
+    for day, user in enumerate(["u1", "u1", "U1", None, "", "nobody"], 1)
+]
+
 TABLES = {
     "raw_logs": RAW,
     "modified_logs": MODIFIED,
@@ -178,6 +183,7 @@ TABLES = {
     "log_feed": FEED,
     "log_lines": LINES,
     "log_files": FILES,
+    "erasure_requests": REQUESTS,
 }
 
 ORDERS = [

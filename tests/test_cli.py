@@ -6,7 +6,7 @@ import pytest
 from logmill.cli import main
 from logmill.queries.catalog import all_queries
 from logmill.sources.database import DatabaseTable, embedded_database
-from logmill.sources.table import Table
+from logmill.sources.dated_table import DatedTable
 from logmill.streaming.catalog import STREAMS, StreamSettings
 from tests.builders import RUN_TIME, Log, add_file, frame
 from tests.comparison import bag
@@ -40,7 +40,7 @@ def test_the_nightly_run_fills_every_output_and_can_be_repeated(spark, tmp_path,
 
     assert first == second
     assert list(first["raw"].values()) == [2, 1, 2, 1, 2]
-    assert bag(Table(spark, str(paths["table"])).read()) == bag(
+    assert bag(DatedTable(spark, str(paths["table"])).read()) == bag(
         [snapshots["raw"][0].stored(RUN_TIME, "updated"), Log("b").stored(RUN_TIME, "inserted")]
     )
     in_database = {
@@ -54,6 +54,7 @@ def test_the_nightly_run_fills_every_output_and_can_be_repeated(spark, tmp_path,
     regions = spark.read.parquet(str(paths["output"] / "reports" / "region_status"))
     assert regions.first().asDict() == {"region": "IN", "failed": 1, "success": 0}
     assert run(capsys, "summary", jdbc_url=database.url) == {"summary_rows": 3}
+    assert set(run(capsys, "views", jdbc_url=database.url).values()) == {1}
 
 
 def test_any_table_is_checked_against_a_rules_file(spark, tmp_path, capsys):
@@ -73,12 +74,12 @@ def test_loads_start_a_table_and_a_purge_archives_it(spark, tmp_path, capsys):
     loaded = run(capsys, "load", table=table, run_time=today, **paths)
     assert loaded == {"applied_loads": ["2024-05-25"]}
     run(capsys, "purge", table=table, archive=archive, days=7, run_time=RUN_TIME)
-    assert [Table(spark, str(path)).read().count() for path in (table, archive)] == [0, 1]
+    assert [DatedTable(spark, str(path)).read().count() for path in (table, archive)] == [0, 1]
 
 
 def test_a_snapshot_is_repaired_backfilled_and_upserted(spark, tmp_path, capsys):
     snapshot = json_lines(tmp_path / "logs.json", Log("a"), Log("b", region="in"))
-    table = Table(spark, str(tmp_path / "table"))
+    table = DatedTable(spark, str(tmp_path / "table"))
     table.overwrite(frame(spark, [Log("a").stored(), Log("c").stored()], "stored_logs"))
 
     def run_on_snapshot(command: str, **paths: object) -> dict:
@@ -90,13 +91,27 @@ def test_a_snapshot_is_repaired_backfilled_and_upserted(spark, tmp_path, capsys)
     assert run_on_snapshot("upsert", table=table.path) == {"table_rows": 2}
 
 
+def test_logs_are_exported_compacted_and_erased(spark, tmp_path, capsys):
+    snapshot = json_lines(tmp_path / "logs.json", Log("a"), Log("b", user_id="u2"))
+    key, table = tmp_path / "key", tmp_path / "table"
+    key.write_text("made up for the test")
+    paths = {"input": snapshot, "output": tmp_path / "export", "key_file": key}
+    assert run(capsys, "export", "--json-lines", **paths) == {"exported_rows": 2}
+
+    run(capsys, "upsert", "--json-lines", input=snapshot, table=table)
+    assert run(capsys, "compact", table=table) == {"files_before": 1, "files_after": 1}
+    add_file(tmp_path, "erasure_requests", [(1, "u2", RUN_TIME)])
+    paths = {"requests": tmp_path / "erasure_requests.parquet", "archive": tmp_path / "archive"}
+    assert run(capsys, "erase", table=table, **paths) == {"live_removed": 1, "archive_removed": 0}
+
+
 def test_a_feed_is_gated_and_streamed(spark, tmp_path, capsys):
     add_file(tmp_path, "log_feed", [Log().delivered(1, "2024-05-25T12:00")])
     feed, table = tmp_path / "log_feed.parquet", tmp_path / "table"
     [verdict] = run(capsys, "gate", feed=feed, output=tmp_path / "gate")["loads"]
     assert (verdict["load_date"], verdict["published_rows"]) == ("2024-05-25", 1)
     run(capsys, "stream", "upsert", input=feed, output=tmp_path / "stream", table=table)
-    assert Table(spark, str(table)).read().select(*Log._fields).collect() == [Log().parsed()]
+    assert spark.read.parquet(str(table)).select(*Log._fields).collect() == [Log().parsed()]
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -34,7 +34,7 @@ def test_arithmetic_ignores_the_session_zone(spark):
     time = clock.clock_literal(moment)
     result = spark.range(1).select(
         clock.seconds_between(clock.clock_literal(datetime(2024, 3, 10)), time),
-        clock.from_instant(clock.to_instant(time)),
+        clock.zone_clock(F.lit(f"{moment}+05:30").cast("timestamp"), "Asia/Kolkata"),
         clock.unix_time(clock.clock_literal(datetime(1970, 1, 1, 5, 30)), "Asia/Kolkata"),
     )
     assert result.first() == (Decimal("9000.000007"), moment, 0)

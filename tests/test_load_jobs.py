@@ -1,20 +1,32 @@
 """Jobs that change stored tables: each must survive a stop, and do nothing the second time."""
 
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from logmill.jobs import loads, maintenance
 from logmill.plans.reports import daily_action_summary
-from logmill.queries.dataset import working_copy
-from logmill.sources.table import Table
-from tests.builders import RUN_TIME, Log, Stop, frame, stop_at_table_write
+from logmill.queries.dataset import dated_copy, working_copy
+from logmill.record import STORED_SCHEMA
+from logmill.sources import dated_table
+from logmill.sources.dated_table import DatedTable
+from tests.builders import (
+    RUN_TIME,
+    Log,
+    Stop,
+    data_files,
+    frame,
+    stop_at_table_write,
+    values_on_disk,
+)
 from tests.comparison import bag
 
 
-def stored_table(spark, *records: Log) -> Table:
-    return working_copy(frame(spark, [record.stored() for record in records], "stored_logs"))
+def stored_table(spark, *records: Log) -> DatedTable:
+    return dated_copy(frame(spark, [record.stored() for record in records], "stored_logs"))
 
 
 def test_an_ambiguous_upsert_leaves_the_table_as_it_was(spark):
@@ -26,13 +38,13 @@ def test_an_ambiguous_upsert_leaves_the_table_as_it_was(spark):
 
 
 def test_an_upsert_adds_the_audit_columns_that_the_table_lacks(spark):
-    table = working_copy(stored_table(spark, Log("a"), Log("b")).read().select(*Log._fields))
+    table = dated_copy(stored_table(spark, Log("a"), Log("b")).read().select(*Log._fields))
     loads.upsert_snapshot(table, frame(spark, [Log("a")]), RUN_TIME)
     assert bag(table.read()) == bag([Log("a").stored(RUN_TIME, "updated"), Log("b").stored()])
 
 
 def test_a_snapshot_merge_adds_audit_columns_and_survives_a_stop(spark):
-    table = working_copy(stored_table(spark, Log("earlier")).read().select(*Log._fields))
+    table = dated_copy(stored_table(spark, Log("earlier")).read().select(*Log._fields))
     raw = frame(spark, [Log("both", region=None), Log(None)])
     modified = frame(spark, [Log("both", action="edited"), Log("new"), Log(None)])
     with pytest.raises(Stop), stop_at_table_write(1):
@@ -45,7 +57,8 @@ def test_a_snapshot_merge_adds_audit_columns_and_survives_a_stop(spark):
     )
 
 
-def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("stopped_write", [2, 3])
+def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path, stopped_write):
     table = stored_table(spark, Log("a"), Log("a"))
     deliveries = {
         25: [Log("a", action="first"), Log(None), Log(None), Log("twin"), Log("twin")],
@@ -56,12 +69,12 @@ def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path):
         log.delivered(0, f"2024-05-{day}T23:59") for day, logs in deliveries.items() for log in logs
     ]
 
-    def run(delivered: list[tuple]) -> list[date]:
+    def run(delivered: list[tuple], per_write: int = 7) -> list[date]:
         feed = frame(spark, delivered, "log_feed")
-        return loads.apply_daily_loads(table, feed, str(tmp_path), RUN_TIME)
+        return loads.apply_daily_loads(table, feed, str(tmp_path), RUN_TIME, per_write)
 
-    with pytest.raises(Stop), stop_at_table_write(2):
-        run(rows)
+    with pytest.raises(Stop), stop_at_table_write(stopped_write):
+        run(rows, per_write=1)
     assert loads.loads_done(table) == [date(2024, 5, 25)]
     assert run(rows) == [date(2024, 5, 26), date(2024, 5, 27)]
     files = table.read().inputFiles()
@@ -80,7 +93,7 @@ def test_daily_loads_take_effect_once_across_a_stop(spark, tmp_path):
 
 
 def test_appending_a_feed_again_adds_nothing(spark, tmp_path):
-    table = stored_table(spark, Log("known"))
+    table = working_copy(frame(spark, [Log("known").stored()], "stored_logs"))
     stored_files = set(table.read().inputFiles())
     records = [Log("known"), Log("new", status=None), Log("new"), Log("new", action="x"), Log(None)]
     rows = [record.delivered(n, "2024-05-28T12:00", "phone") for n, record in enumerate(records)]
@@ -117,14 +130,68 @@ def test_a_backfill_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     assert bag(table.drop("date")) == bag([kept.parsed(), kept.parsed(), Log("a").parsed()])
 
 
-@pytest.mark.parametrize("stopped_write", [1, 2])
+@pytest.mark.parametrize("stopped_write", [1, 2, 3, 4])
 def test_a_stopped_purge_neither_loses_nor_doubles_rows(spark, tmp_path, stopped_write):
     old, aging, fresh = (Log(None, f"2024-03-0{day}T00:00:00Z") for day in (1, 2, 3))
-    live, archive = stored_table(spark, old, old, aging, fresh), Table(spark, str(tmp_path))
+    live = stored_table(spark, old, old, aging, fresh)
+    archive = DatedTable(spark, str(tmp_path), STORED_SCHEMA)
     with pytest.raises(Stop), stop_at_table_write(stopped_write):
         maintenance.purge_expired(live, archive, datetime(2024, 3, 2))
     live.append(frame(spark, [old.stored()], "stored_logs"))
     for _ in range(2):
         maintenance.purge_expired(live, archive, datetime(2024, 3, 3))
     assert live.read().collect() == [fresh.stored()]
-    assert bag(archive.read()) == bag([old.stored()] * 3 + [aging.stored()])
+    archived = archive.read().drop(maintenance.ARCHIVED_BY)
+    assert bag(archived) == bag([old.stored()] * 3 + [aging.stored()])
+
+
+def on_day(log_id: str, day: int, hour: int = 10) -> Log:
+    return Log(log_id, f"2024-05-{day:02d}T{hour}:00:00Z")
+
+
+def test_an_upsert_rewrites_only_the_dates_that_a_row_leaves_or_enters(spark):
+    table = stored_table(spark, on_day("moves", 1), on_day("far", 2), on_day("near", 3))
+    untouched = data_files(table.path, "date=2024-05-02")
+    loads.upsert_logs(table, frame(spark, [on_day("moves", 3).stored()], "stored_logs"))
+    assert untouched and data_files(table.path, "date=2024-05-02") == untouched
+    plain = spark.read.parquet(table.path).select("log_id", F.day("date"))
+    assert bag(plain) == bag([("far", 2), ("near", 3), ("moves", 3)])
+
+
+def test_purged_rows_leave_the_live_folder_and_other_dates_stay_untouched(spark, tmp_path):
+    live = stored_table(
+        spark, on_day("old", 1), on_day("early", 2), on_day("late", 2, 12), on_day("new", 3)
+    )
+    untouched = data_files(live.path, "date=2024-05-03")
+    archive = DatedTable(spark, str(tmp_path), STORED_SCHEMA)
+    maintenance.purge_expired(live, archive, datetime(2024, 5, 2, 12))
+    assert sorted(values_on_disk(live.path, "log_id")) == ["late", "new"]
+    assert sorted(values_on_disk(archive.path, "log_id")) == ["early", "old"]
+    assert untouched and data_files(live.path, "date=2024-05-03") == untouched
+
+
+def test_a_write_that_stopped_between_two_folders_is_finished_on_the_next_use(spark):
+    table = stored_table(spark, on_day("moves", 1), on_day("stays", 2))
+    source = frame(spark, [on_day("moves", 2).stored(), on_day(None, 3).stored()], "stored_logs")
+    with pytest.raises(Stop), mock.patch.object(dated_table, "empty_partitions", side_effect=Stop):
+        loads.upsert_logs(table, source, "load")
+    loads.upsert_logs(table, source, "load")
+    assert bag(table.read()) == bag([*source.collect(), on_day("stays", 2).stored()])
+
+
+def test_small_files_are_merged_up_to_the_target_and_a_stop_changes_no_row(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    rows = [on_day("copy", 1).stored()] * 60 + [on_day("alone", 2).stored()]
+    table.replace([], frame(spark, rows, "stored_logs").repartition(6), arranged=True)
+    untouched = data_files(table.path, "date=2024-05-02")
+    size = sum(file.stat().st_size for file in data_files(table.path, "date=2024-05-01"))
+
+    with pytest.raises(Stop), stop_at_table_write(1):
+        maintenance.merge_small_files(table)
+    halved = maintenance.merge_small_files(table, target_bytes=size - 1)
+    assert bag(halved) == bag([(date(2024, 5, 1), 60, 6, 2), (date(2024, 5, 2), 1, 1, 1)])
+    with pytest.raises(Stop), stop_at_table_write(2):
+        maintenance.merge_small_files(table)
+    assert bag(maintenance.merge_small_files(table).select("files_after")) == {(1,): 2}
+    assert bag(spark.read.parquet(table.path).drop("date")) == bag(rows)
+    assert data_files(table.path, "date=2024-05-02") == untouched

@@ -1,8 +1,11 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from logmill.operators import skew
 from logmill.operators.compare import subtract
 from logmill.operators.merge import upsert
+from logmill.session import session_settings
 from tests.builders import frame
 from tests.comparison import bag
 
@@ -34,6 +37,18 @@ def test_an_ambiguous_upsert_fails_even_if_only_counted(spark):
         upsert(target, source, ["key"]).count()
 
 
+def test_a_hot_source_key_is_spread_over_tasks_or_refused(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    source = spark.range(0, 1_600, 1, 16).selectExpr("'new' AS value", "'hot' AS key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merged = upsert(frame(spark, [("old", "k")], COLUMNS), source, ["key"])
+        rows = merged.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rows) == {("old", "k"): 1, ("new", "hot"): 1_600}
+    assert max(bag(row[2:] for row in rows).values()) < 800
+    with pytest.raises(PySparkException, match="Merge conflict: 1600 source rows"):
+        upsert(frame(spark, [("old", "hot")], COLUMNS), source, ["key"]).count()
+
+
 def test_an_older_source_row_does_not_overwrite(spark):
     target = frame(spark, [("2", "newer"), ("0", "older"), (None, "undated")], COLUMNS)
     source = frame(spark, [("1", "newer"), ("1", "older"), ("1", "undated")], COLUMNS)

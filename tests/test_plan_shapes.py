@@ -55,7 +55,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, query, in_scan):
 
 def test_the_check_for_merge_conflicts_adds_no_scan_or_shuffle(spark, data_dir):
     data = Dataset(spark, data_dir)
-    plan = physical_plan(match_rows(data.raw, data.modified, ["log_id"], unique_target=True))
+    plan = physical_plan(match_rows(data.raw, data.modified, ["log_id"], unique_keys=True))
     assert "raise_error" in plan
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
 

@@ -3,12 +3,16 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from logmill.jobs import publishing
+from logmill.jobs import loads, publishing
+from logmill.queries.dataset import JDBC_SETTINGS, Dataset
 from logmill.record import CLEAN_SCHEMA
+from logmill.session import session_settings
 from logmill.sources.database import Database, DatabaseTable, embedded_database
+from logmill.sources.dated_table import DatedTable
 from logmill.sources.table import Table
-from tests.builders import Log, frame
+from tests.builders import RUN_TIME, Log, frame
 from tests.comparison import bag
 from tests.odd_rows import VERDICTS
 
@@ -81,7 +85,56 @@ def test_clients_of_the_database_get_the_views_too(spark, database):
     shown = [DatabaseTable(spark, database, name).read().collect() for name in publishing.VIEWS]
     assert shown == [[later[1].parsed()], [later[0].parsed()], [later[0].parsed()]]
     with pytest.raises(ValueError, match="plain word"):
-        table.create_view("everything", "action", "%")
+        table.replace_view("everything", "action", "%")
+
+
+@pytest.mark.parametrize("kind", [Table, DatedTable])
+def test_views_follow_a_reload_that_does_not_publish_again(spark, tmp_path, kind):
+    publishing.publish_clean_logs(clean_frame(spark, [Log("old")]), kind(spark, str(tmp_path)))
+    loads.load_snapshot(kind(spark, f"file:{tmp_path}/"), frame(spark, [Log("new")]), RUN_TIME)
+    assert spark.sql("SELECT log_id FROM login_view").collect() == [("new",)]
+
+    publishing.define_views(clean_frame(spark, [Log("elsewhere")]))
+    loads.load_snapshot(kind(spark, str(tmp_path)), frame(spark, [Log("newer")]), RUN_TIME)
+    assert spark.sql("SELECT log_id FROM login_view").collect() == [("elsewhere",)]
+
+
+def test_an_outdated_database_view_is_replaced_and_a_current_one_keeps_its_dependants(
+    spark, database
+):
+    table = publishing.clean_logs_table(spark, database)
+    table.overwrite(clean_frame(spark, [Log("a"), Log("b"), Log("c", action="logout")]))
+    table.replace_view("login_view", "action", "logout")
+    assert list(publishing.database_view_sizes(spark, database).values()) == [1, None, None]
+    publishing.migrate_database_views(table)
+    DatabaseTable(spark, database, "login_view").replace_view("in_logins", "region", "IN")
+    publishing.migrate_database_views(table)
+    assert list(publishing.database_view_sizes(spark, database).values()) == [2, 3, 0]
+
+
+def test_the_session_s_connection_options_reach_every_connection(spark, tmp_path):
+    # The account is made up for the test. Derby gives each user a schema of their own.
+    options = {
+        "user": "analyst",
+        "password": "made-up",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    data = Dataset(spark, str(tmp_path))
+    with session_settings(spark, {JDBC_SETTINGS + name: value for name, value in options.items()}):
+        own = data.database("test")
+    table = publishing.clean_logs_table(spark, own)
+    publishing.publish_clean_logs(clean_frame(spark, [Log()]), table)
+    assert publishing.database_view_sizes(spark, own)["login_view"] == 1
+    assert publishing.database_view_sizes(spark, data.database("test"))["login_view"] is None
+
+
+def test_reads_are_split_into_even_ranges_that_miss_no_row(spark, database):
+    dated = [Log(timestamp=f"2024-05-{day:02d}T00:00:00Z") for day in range(1, 21)]
+    strays = [Log(timestamp=text) for text in (None, "", "1970-01-01", "x' --_-__", "9" * 99)]
+    table = publishing.dirty_logs_table(spark, database)
+    table.overwrite(frame(spark, dated + strays))
+    assert bag(table.read()) == bag(dated + strays)
+    assert sorted(bag(table.read().select(F.spark_partition_id())).values()) == [12, 13]
 
 
 def test_connection_secrets_stay_out_of_messages():

@@ -11,6 +11,8 @@ from logmill.queries import (
     estimates_sql,
     json_input,
     json_input_sql,
+    privacy,
+    privacy_sql,
     publishing,
     publishing_sql,
     quality,
@@ -122,6 +124,7 @@ QUERIES_AND_SQL = {
     reliability.release_regressions: reliability_sql.RELEASE_REGRESSIONS,
     reliability.crash_hotspots: reliability_sql.CRASH_HOTSPOTS,
     reliability.peak_concurrent_sessions: reliability_sql.PEAK_CONCURRENT_SESSIONS,
+    privacy.erase_user_logs: privacy_sql.ERASURE_REPORT,
     streams.stream_json_ingest: streams_sql.ROUTED_LINES,
     streams.stream_file_summary: streams_sql.FILE_SUMMARY,
     streams.stream_clean_logs: streams_sql.CLEAN_FEED,
@@ -157,11 +160,13 @@ def test_query_matches_its_sql(spark, data_dir, query):
     "query",
     [
         json_input.log_etl_end_to_end,
+        privacy.erase_user_logs,
         quality.column_profile,
         quality.quality_gate_daily_loads,
         quality.rule_scorecard,
         reports.report_suite,
         streams.stream_json_ingest,
+        streams.stream_user_sessions,
         upkeep.daily_upserts_with_restart,
         upkeep.date_backfill,
         upkeep.retention_purge,

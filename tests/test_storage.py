@@ -5,7 +5,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logmill.operators.changes import DELETED, AddTotals, KeepLatest, Upsert
 from logmill.sources.parquet import write_parquet
 from logmill.sources.scratch import materialize, scratch_path
 from logmill.sources.table import SchemaMismatch, Table
@@ -43,7 +42,6 @@ def test_a_labelled_write_takes_effect_once(spark, table):
     for _ in range(2):
         table.append(frame(spark, [("b", 2)], COLUMNS), "load-1")
     assert bag(table.read()) == bag([("a", 1), ("b", 2)])
-    assert table.read_write("load-1").collect() == [("b", 2)]
     with pytest.raises(ValueError, match="label"):
         table.append(table.read(), "../elsewhere")
 
@@ -71,33 +69,6 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         Table(spark, str(tmp_path / "missing")).read()
 
 
-def test_changes_are_merged_on_reading_and_compacted_in_time(spark, table):
-    totals = Table(spark, table.path, compact_after=2)
-    change = frame(spark, [("a", 10), (None, 5)], COLUMNS)
-    totals.change(change, AddTotals(["key"]))
-    assert bag(table.read()) == bag([("a", 11), (None, 5)])
-    assert table.unused_folders() == []
-    totals.change(change, AddTotals(["key"]))
-    assert bag(table.read()) == bag([("a", 21), (None, 10)])
-    assert len(table.unused_folders()) == 3
-
-
-def test_the_latest_change_replaces_or_deletes(spark, table):
-    batches = [[("b", 2, None), (None, 3, None)], [("a", 1, True), ("b", 2, True), ("b", 4, False)]]
-    for changes in batches:
-        table.change(frame(spark, changes, f"{COLUMNS}, {DELETED} boolean"), KeepLatest(["key"]))
-    assert bag(table.read()) == bag([("b", 4), (None, 3)])
-    table.compact()
-    assert bag(table.read()) == bag([("b", 4), (None, 3)])
-
-
-def test_writes_of_different_kinds_take_effect_in_order(spark, table):
-    table.change(frame(spark, [("a", 10), ("b", 1)], COLUMNS), AddTotals(["key"]))
-    table.change(frame(spark, [("b", "noted")], "key string, note string"), Upsert(["key"]))
-    table.append(frame(spark, [("b", 7)], COLUMNS))
-    assert bag(table.read()) == bag([("a", 11, None), ("b", 1, "noted"), ("b", 7, None)])
-
-
 def test_a_folder_is_not_overwritten_with_its_own_rows(spark, tmp_path):
     path = str(tmp_path / "my logs")
     stored = write_parquet(frame(spark, [("a", 1)], COLUMNS), path)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logmill.queries import streams_sql
-from logmill.queries.dataset import SCHEMAS, working_copy
+from logmill.queries.dataset import SCHEMAS, dated_copy
 from logmill.record import current_run_time
 from logmill.sources.json_files import unpack_files
 from logmill.sources.streams import replay_in_order, watch_parquet
@@ -118,28 +118,23 @@ def test_a_batch_that_was_written_but_not_marked_done_is_not_counted_twice(spark
 
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, tmp_path, folder):
     add_file(tmp_path, "stored_logs", STORED)
-    table = working_copy(frame(spark, STORED, "stored_logs"))
-
-    def new_job() -> UpsertStream:
-        job = UpsertStream(spark, folder, table.path, RUN_TIME)
-        job.table.compact()
-        return job
-
+    table = dated_copy(frame(spark, STORED, "stored_logs"))
+    new_job = partial(UpsertStream, spark, folder, table.path, RUN_TIME)
     job = feed_with_a_stop(new_job, tmp_path, [IN_ORDER[1] + IN_ORDER[2], IN_ORDER[0]], 2)
     assert_matches_sql(job.result(), streams_sql.LOGS_AFTER_FEED, tmp_path)
     assert max(bag(job.quarantine.read().select("feed_id")).values()) == 1
 
 
-def test_an_hour_that_spans_batches_is_counted_whole(spark, tmp_path, folder):
+def test_an_hour_that_spans_batches_is_counted_whole_in_any_order(spark, tmp_path, folder):
     by_arrival = sorted(FEED, key=lambda row: row[1])
     reset_clock = Log().delivered(0, "1969-12-31T19:00")
-    batches = [[reset_clock, *by_arrival[:20]], by_arrival[20:]]
+    batches = [by_arrival[20:], [reset_clock, *by_arrival[:20]]]
     job = feed_with_a_stop(partial(RuleCounts, spark, folder, RUN_TIME), tmp_path, batches, 1)
     assert_matches_sql(job.result(), streams_sql.HOURLY_RULE_COUNTS, tmp_path)
 
 
-def test_the_watermark_loses_no_delivery_that_counts_for_an_alert(spark, tmp_path, folder):
-    batches = [IN_ORDER[0] + IN_ORDER[1], IN_ORDER[2][-1:], IN_ORDER[2][:-1]]
+def test_deliveries_that_come_days_out_of_order_count_for_an_alert(spark, tmp_path, folder):
+    batches = [IN_ORDER[2][-1:], IN_ORDER[2][:-1], IN_ORDER[0] + IN_ORDER[1]]
     job = feed_with_a_stop(partial(RegionFailureAlerts, spark, folder), tmp_path, batches, 2)
     assert_matches_sql(job.result(), streams_sql.FAILURE_WINDOWS, tmp_path)
     assert bag(job.result().where("alert").select("region")) == {("XX",): 4}
@@ -160,12 +155,9 @@ def test_a_replay_comes_in_order_and_in_batches(spark, tmp_path):
     def note(rows, _batch_id):
         batches.append(sorted(row.id for row in rows.collect()))
 
-    query = (
-        replay_in_order(spark.range(300).orderBy("id", ascending=False), ["id"], files=5, batches=3)
-        .writeStream.foreachBatch(note)
-        .trigger(availableNow=True)
-        .start(checkpointLocation=str(tmp_path))
-    )
-    query.awaitTermination()
+    backwards = spark.range(300).orderBy("id", ascending=False)
+    for stream in replay_in_order(backwards, ["id"], files=5, batches=3):
+        writer = stream.writeStream.foreachBatch(note).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(batches) == 3
     assert [number for batch in batches for number in batch] == list(range(300))
