@@ -112,7 +112,9 @@ def fit_language_model(
     return _calibrate(model, list(_draw(calibration, 3_000, random)), precision)
 
 
-def _sample_examples(docs: DataFrame, max_documents: int, max_examples: int, seed: int) -> DataFrame:
+def _sample_examples(
+    docs: DataFrame, max_documents: int, max_examples: int, seed: int
+) -> DataFrame:
     labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text")).select(
         "lang", "text", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1).alias("lot")
     )

@@ -43,7 +43,12 @@ _VALUE, _BASE64 = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/]"
 # The formats in which services issue credentials and in which programs are configured with them.
 DETECTORS = (
     _assignment(
-        "assign", "secret", "password|passwd|secret|token|api_?key", _VALUE, strong=True, min_chars=8
+        "assign",
+        "secret",
+        "password|passwd|secret|token|api_?key",
+        _VALUE,
+        strong=True,
+        min_chars=8,
     ),
     Detector("access", "identifier", "AKIA[A-Z0-9]{12,}", strong=True, clues=("AKIA",)),
     Detector("hex", "secret", "[0-9a-f]{32,}", strong=True),
@@ -109,7 +114,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     found = texts.select(DOC_KEY, "text", *[_matches(d).alias(d.kind) for d in DETECTORS])
     has_parts = reduce(or_, [F.size(d.kind) > 0 for d in DETECTORS if d.role == "secret"])
     has_parts |= reduce(or_, [F.size(d.kind) > 0 for d in DETECTORS if d.strong])
-    steps = [_steps(d, F.col(d.kind)) for d in DETECTORS] + [_steps(_SCOPE_END, _matches(_SCOPE_END))]
+    steps = [_steps(detector, F.col(detector.kind)) for detector in DETECTORS]
+    steps.append(_steps(_SCOPE_END, _matches(_SCOPE_END)))
 
     of_kind = Window.partitionBy(DOC_KEY, "kind").orderBy("number")
     in_text = Window.partitionBy(DOC_KEY).orderBy("end")
@@ -169,7 +175,8 @@ def _link(parts: DataFrame, reach: int) -> DataFrame:
         return parts.withColumn("cell", F.explode(cells))
 
     where = [DOC_KEY, "scope", "cell"]
-    others = in_cells(reach).select(*where, F.struct("role", "strong", "start", "end").alias("other"))
+    other = F.struct("role", "strong", "start", "end")
+    others = in_cells(reach).select(*where, other.alias("other"))
     gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
     complements = (F.col("role") == "secret") != (F.col("other.role") == "secret")
     covers = F.col("other.strong") & (F.col("other.role") == F.col("role"))

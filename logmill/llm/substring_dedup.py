@@ -59,7 +59,7 @@ class PassageSearch:
     votes: int = 2
 
     def __post_init__(self):
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hash_functions):
+        if not (0 < self.shingle_words <= self.min_words and 0 < self.votes <= self.hash_functions):
             raise ValueError("A passage must hold a shingle, and the votes must be attainable")
 
     @property
@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         F.sum(F.col("end") - F.col("start")).alias("n_removed_words"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("source_ids"),
     )
-    involved = DocumentSet(passages.select(F.explode(F.array(DOC_KEY, "source_key")).alias(DOC_KEY)))
+    involved = DocumentSet(passages.select(DOC_KEY).union(_sources(passages)))
     changed = (
         keyed_texts(involved.select_from(docs))
         .join(cuts.hint("shuffle_hash"), DOC_KEY, "left")
@@ -142,7 +142,7 @@ def _shared_windows(docs: DataFrame, search: PassageSearch) -> DataFrame:
             for function, found in enumerate(search.windows(batch["text"])):
                 passed = screen.value.may_contain(found.min_hash)
                 rows, hashes, *places = (column[passed] for column in found)
-                numbers = [each.astype(np.int32) for each in (np.full(len(rows), function), *places)]
+                numbers = np.array([np.full(len(rows), function), *places], np.int32)
                 yield pa.record_batch(
                     [batch[DOC_KEY].take(rows), hashes.view(np.int64), *numbers],
                     [DOC_KEY, "hash", "function", "first", "centre", "last"],
@@ -249,15 +249,17 @@ def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -
         hashes = [gram_hashes(each, search.min_words).view(np.int64) for each in words]
         return pa.array(hashes, pa.list_(pa.int64()))
 
-    starts = windows.select(DOC_KEY, F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
-    spans = merge_intervals(starts, [DOC_KEY]).withColumn("end", F.col("end") + search.min_words - 1)
+    starts = windows.withColumns({"start": F.col("first"), "end": F.col("last") + 1})
+    last_word = F.col("end") + (search.min_words - 1)
+    spans = merge_intervals(starts, [DOC_KEY]).withColumn("end", last_word)
     singles = (
         _fetch_words(docs, spans, DocumentSet(windows))
         .select(DOC_KEY, "start", F.posexplode(passage_hashes("words")).alias("step", "hash"))
         .select(DOC_KEY, "hash", (F.col("start") + F.col("step")).alias("centre"))
     )
     singles = materialize(singles, "single-passages")
-    met = _meet_first_holders(singles.withColumns({"first": F.col("centre"), "last": F.col("centre")}))
+    centre = F.col("centre")
+    met = _meet_first_holders(singles.withColumns({"first": centre, "last": centre}))
     repeats = met.withColumns({"start": F.col("first"), "end": F.col("last") + search.min_words})
     return merge_intervals(repeats, [DOC_KEY, "source_key", "shift"]).select(
         DOC_KEY,
@@ -274,7 +276,9 @@ def _sources(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.col("source_key").alias(DOC_KEY))
 
 
-def _fetch_words(docs: DataFrame, spans: DataFrame, owners: DocumentSet, side: str = "") -> DataFrame:
+def _fetch_words(
+    docs: DataFrame, spans: DataFrame, owners: DocumentSet, side: str = ""
+) -> DataFrame:
     """Add to each span its ``words``, as 32-bit hashes. ``side`` prefixes the column names.
 
     Only a source can own a large share of all spans, so only that side is salted.
@@ -292,8 +296,9 @@ def _fetch_words(docs: DataFrame, spans: DataFrame, owners: DocumentSet, side: s
         F.col(DOC_KEY).alias(key), word_hashes("text").alias("all_words")
     )
     start, end = F.col(f"{side}start"), F.col(f"{side}end")
+    counts = key_counts(spans, [key]) if side else None
     return (
-        salted_join(spans, hashed, [key], "inner", counts=key_counts(spans, [key]) if side else None)
+        salted_join(spans, hashed, [key], "inner", counts=counts)
         .withColumn(f"{side}words", F.substring("all_words", 4 * start + 1, 4 * (end - start)))
         .drop("all_words")
     )

@@ -45,7 +45,8 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 def test_the_query_gives_the_library_s_digests_without_a_shuffle(spark, corpus_dir, texts):
     library = Tokenizer.from_file(tokenizer_file(WORD_LEVEL))
-    encoded = {n: library.encode(text or "", add_special_tokens=False).ids for n, text in texts.items()}
+    encodings = library.encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    encoded = {doc_id: encoding.ids for doc_id, encoding in zip(texts, encodings, strict=True)}
     result = bpe_round_trips(spark, corpus_dir)
     assert bag(result) == bag(
         (n, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False)))

@@ -11,7 +11,8 @@ from tests.llm.corpora import dataset, documents, stored_rows
 
 
 def with_side_tables(spark, datasets, folder, docs) -> str:
-    given = {n: spark.read.parquet(f"{datasets}/sf0.01/{n}.parquet") for n in ("labels", "benchmark")}
+    names = "labels", "benchmark"
+    given = {name: spark.read.parquet(f"{datasets}/sf0.01/{name}.parquet") for name in names}
     return dataset(folder, documents=docs, **given)
 
 
@@ -41,7 +42,8 @@ def test_each_stage_drops_what_it_should_of_what_the_one_before_kept(
     assert sum((doc_id in good_ids) != bool(label) for doc_id, label in labels.items()) <= 2
     assert set(planted) <= set(good) and good_ids.isdisjoint([5_001, 5_002])
     with_ids = sorted((row for row in good if row[0] is not None), reverse=True)
-    assert bag(distinct) == bag({re.sub(r"[ \t-\r]+", " ", row[1]): row for row in with_ids}.values())
+    firsts = {re.sub(r"[ \t-\r]+", " ", text): (doc_id, text) for doc_id, text in with_ids}
+    assert bag(distinct) == bag(firsts.values())
     groups = brute_force.components({n: brute_force.simhash(text) for n, text in distinct})
     assert bag(apart) == bag(row for row in distinct if groups[row[0]] == row[0])
     hits = brute_force.contamination([text for _, text in apart], items)

@@ -22,11 +22,12 @@ ITEM_COLUMNS = "item_id bigint, text string"
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir):
-    assert_matches_sql(benchmark_contamination(spark, corpus_dir), BENCHMARK_CONTAMINATION, corpus_dir)
+    result = benchmark_contamination(spark, corpus_dir)
+    assert_matches_sql(result, BENCHMARK_CONTAMINATION, corpus_dir)
 
 
 def test_winnowing_keeps_the_last_least_hash_of_each_window_once():
-    hashes = np.array([77, 74, 42, 17, 98, 50, 17, 98, 8, 88, 67, 39, 77, 74, 42, 17, 98], np.uint64)
+    hashes = np.array([77, 74, 42, 17, 98, 50, 17, 98, 8, 88, 67, 39, 77, 74, 42, 17, 98])
     assert winnow(hashes, np.arange(14), 4).tolist() == [3, 6, 8, 11, 15]
 
 

@@ -45,7 +45,7 @@ def test_one_row_is_kept_even_of_repeated_rows_and_null_ids(spark):
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 100])
-def test_the_kept_rows_have_all_their_columns_whichever_join_is_used(spark, monkeypatch, max_broadcast):
+def test_kept_rows_have_all_their_columns_with_either_join(spark, monkeypatch, max_broadcast):
     monkeypatch.setattr(document_sets, "MAX_BROADCAST_KEYS", max_broadcast)
     kept = drop_exact_copies(documents(spark, ODD_ROWS))
     assert bag(kept) == bag(documents(spark, [(7, "b"), (3, "a"), (None, "c")]))

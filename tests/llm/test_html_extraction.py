@@ -28,7 +28,7 @@ LAYOUTS = {
         <div class="post">{ARTICLE}<div class="ad-slot">{NOTICE}</div></div>
         <div id="sidebar"><p>{prose(3, 80)}</p></div></div>""",
     "no hints": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">{NOTICE}</div>
-        <div class="c">{ARTICLE}</div><div class="d">{COMMENTS}</div><div class="e">(c) Site</div>""",
+        <div class="c">{ARTICLE}</div><div class="d">{COMMENTS}</div><div class="e">(c)</div>""",
     "bare divs": f"""<div><ul>{LINKS}</ul></div>
         <div>{"".join(f"<div>{block}</div>" for block in BLOCKS)}</div><div>{NOTICE}</div>""",
     "table": f"""<table><tr><td colspan=2>Site<tr><td><ul>{LINKS}</ul>

@@ -24,7 +24,8 @@ def model(docs):
 def test_held_out_documents_are_right_even_if_their_own_labels_lie(spark, datasets, docs, tmp_path):
     truth = dict(stored_rows(f"{datasets}/sf0.01", "documents", "doc_id", "lang"))
     held_out = [doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 3 == 1]
-    lying = docs.withColumn("lang", F.when(~F.col("doc_id").isin(held_out), F.col("lang")).otherwise("xx"))
+    lie = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
+    lying = docs.withColumn("lang", lie)
     rows = document_languages(spark, dataset(tmp_path, documents=lying)).collect()
     assert len(rows) == len(truth)
     assert sorted(row.doc_id for row in rows if row.held_out) == sorted(held_out)
@@ -33,7 +34,7 @@ def test_held_out_documents_are_right_even_if_their_own_labels_lie(spark, datase
 
 def test_scores_of_single_words_are_calibrated_and_rejection_raises_precision(docs, model):
     unseen = docs.where("doc_id % 2 = 1").collect()
-    words = [(word, row.lang) for row in unseen for word in row.text.split()[::40] if word.isalpha()]
+    words = [(w, row.lang) for row in unseen for w in row.text.split()[::40] if w.isalpha()]
     languages, scores, accepted = map(np.array, zip(*[model.classify(word) for word, _ in words]))
     right = languages == [lang for _, lang in words]
     assert scores.mean() == pytest.approx(right.mean(), abs=0.05)

@@ -18,7 +18,8 @@ LABEL_COLUMNS = "doc_id bigint, quality int"
 
 @pytest.fixture(scope="module")
 def tables(spark, datasets):
-    return [spark.read.parquet(f"{datasets}/sf0.01/{name}.parquet") for name in ("documents", "labels")]
+    names = "documents", "labels"
+    return [spark.read.parquet(f"{datasets}/sf0.01/{name}.parquet") for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_blocked_votes_equal_those_of_a_plain_search_text_by_text(model, texts):
         [vector] = model.space.embed(count_terms(batch[place : place + 1]))
         cosines = model.vectors.astype(float) @ vector
         nearest = cosines >= sorted(cosines)[-model.neighbours]
-        assert score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest] ** 8))
+        expected = np.average(model.labels[nearest], weights=cosines[nearest] ** 8)
+        assert score == pytest.approx(expected)
 
 
 def test_blank_texts_score_zero_and_repeated_rows_alike(spark, model):

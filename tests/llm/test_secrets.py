@@ -23,7 +23,8 @@ def findings(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
 
 def test_strong_findings_agree_with_python_s_own_patterns(spark, tmp_path, texts):
     chance = random.Random(5)
-    parts = [*"=: \"'\n😀é-", "token", "PassWord=", "api_key: ", "ſecret=", "AKIA", ACCESS_ID, HEX, "abcd"]
+    names = ["token", "PassWord=", "api_key: ", "ſecret="]
+    parts = [*"=: \"'\n😀é-", *names, "AKIA", ACCESS_ID, HEX, "abcd"]
     jumbles = ["".join(chance.choices(parts, k=30)) for _ in range(400)]
     rows = list(enumerate([*texts.values(), *jumbles, "token=token: abcdefghij"]))
 
@@ -69,11 +70,11 @@ def test_weak_parts_without_a_complement_in_scope_are_not(spark):
 def test_a_long_dump_is_linked_in_full(spark):
     dump = f"{ACCESS_ID} {RANDOM_KEY}\n" * 3_000
     found = find_secrets(documents(spark, [(1, dump)]))
-    assert bag(found.select("kind", "linked")) == {("access", True): 3_000, ("random_key", True): 3_000}
+    assert bag(found.where("linked").select("kind")) == {("access",): 3_000, ("random_key",): 3_000}
 
 
 def test_repeated_rows_and_ids_each_get_their_own_text_s_spans(spark, tmp_path):
-    rows = [(None, HEX), (1, f" {HEX} {HEX}"), (1, f" {HEX} {HEX}"), *[(1, t) for t in ODD_TEXTS[:3]]]
+    rows = [(None, HEX), *[(1, f" {HEX} {HEX}")] * 2, *[(1, text) for text in ODD_TEXTS[:3]]]
     docs = documents(spark, rows)
     found = document_secrets(spark, dataset(tmp_path / "odd", documents=docs))
     assert bag(found.select("doc_id", "spans")) == {

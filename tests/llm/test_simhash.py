@@ -27,7 +27,7 @@ def test_a_drifting_text_forms_chains_and_a_hot_group_stays_whole(spark, monkeyp
     texts |= dict.fromkeys(range(100, 160), texts[50].upper())
     fingerprints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     expected = brute_force.components(fingerprints)
-    assert any((fingerprints[n] ^ fingerprints[root]).bit_count() > 2 for n, root in expected.items())
+    assert any((fingerprints[a] ^ fingerprints[b]).bit_count() > 2 for a, b in expected.items())
     groups = simhash_groups(documents(spark, texts.items()))
     assert bag(groups.select("doc_id", "component_id")) == bag(expected.items())
 

@@ -17,7 +17,7 @@ def edited(text: str, *places: int) -> str:
     return " ".join("edit" if n in places else word for n, word in enumerate(text.split()))
 
 
-@pytest.mark.parametrize("text", [prose(1, 400), "a b c " * 130, "a " * 400], ids=["prose", "abc", "a"])
+@pytest.mark.parametrize("text", [prose(1, 400), "a b c " * 130, "a " * 400], ids=lambda t: t[:5])
 def test_each_passage_lies_in_one_window_which_has_its_min_hash(text):
     words = text.split()
     passages = [" ".join(run) for run in brute_force.runs(words, 50)]
@@ -50,7 +50,8 @@ def test_every_passage_is_similar_and_every_exact_repeat_is_in_one(spark, texts)
         doc_id, source_id = row.doc_key.doc_id, row.source_key.doc_id
         source = words[source_id][row.source_start : row.source_end]
         assert source_id < doc_id and row.end - row.start >= 50
-        assert brute_force.jaccard(words[doc_id][row.start : row.end], source) == row.similarity >= 0.8
+        similarity = brute_force.jaccard(words[doc_id][row.start : row.end], source)
+        assert similarity == row.similarity >= 0.8
         removed.update((doc_id, place) for place in range(row.start, row.end))
     repeats = brute_force.repeated_starts(texts, 50)
     assert len(repeats) > 10
@@ -64,7 +65,8 @@ def test_planted_repeats_go_and_their_first_copy_and_near_misses_stay(spark, tmp
     fragments = [" ".join(hidden.split()[start : start + 40]) for start in (0, 12)]
     stays = [*fragments, hot, near, hidden, short, short, edited(near, 15, 30, 45, 60, 75)]
     goes = [hidden, edited(near, 44), hot.upper(), *[hot] * 30]
-    texts = [f"{prose(10 + n, 30)}\n{part} {prose(100 + n, 9)}" for n, part in enumerate(stays + goes)]
+    parts = enumerate(stays + goes)
+    texts = [f"{prose(10 + n, 30)}\n{part} {prose(100 + n, 9)}" for n, part in parts]
     folder = dataset(tmp_path, documents=documents(spark, enumerate(texts)))
     rows = deduplicated_passages(spark, folder).orderBy("doc_id").collect()
 

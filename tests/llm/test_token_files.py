@@ -14,11 +14,13 @@ from tests.comparison import bag
 from tests.llm.corpora import documents, prose
 
 TOKENIZER = "byte_bpe_50k.json"
-VALUES = st.sampled_from([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1]) | st.integers(0, 2**32 - 1)
+LARGEST = 2**32 - 1
+VALUES = st.sampled_from([0, 255, 256, 65_535, 65_536, 2**24, LARGEST]) | st.integers(0, LARGEST)
 
 
 def test_the_bytes_are_those_of_the_published_code():
-    control, data = stream_vbyte.pack(np.array([1, 256, 65_536, 2**24, 7, 300]), np.array([5, 0, 1]))
+    values, counts = np.array([1, 256, 65_536, 2**24, 7, 300]), np.array([5, 0, 1])
+    control, data = stream_vbyte.pack(values, counts)
     assert control.to_pylist() == [bytes([0b11100100, 0]), b"", bytes([1])]
     assert [each.hex() for each in data.to_pylist()] == ["0100010000010000000107", "", "2c01"]
 
@@ -43,12 +45,14 @@ def test_the_files_give_back_the_library_s_ids_in_document_order(spark, corpus_d
 
 def test_shards_follow_one_another_and_common_tokens_take_one_byte(spark, tmp_path):
     rows = [(n * 7 % 500, prose(n % 5, 10)) for n in range(500)]
-    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(TOKENIZER), 50_256, 3_000)
+    docs, tokenizer = documents(spark, rows), tokenizer_file(TOKENIZER)
+    write_token_files(docs, str(tmp_path), tokenizer, end_id=50_256, shard_tokens=3_000)
     shards = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("tokens/*.parquet"))]
     stored = [row for shard in shards for row in shard]
     assert len(shards) > 3
     assert [row["doc_id"] for row in stored] == list(range(500))
-    assert [row["start"] for row in stored[1:]] == list(np.cumsum([r["n_tokens"] for r in stored[:-1]]))
+    ends = np.cumsum([row["n_tokens"] for row in stored])
+    assert [row["start"] for row in stored] == [0, *ends[:-1]]
     assert all(len(row["data"]) == row["n_tokens"] for row in stored)
     counts = pq.read_table(tmp_path / "vocabulary").sort_by("rank")["count"].to_pylist()
     assert counts == sorted(counts, reverse=True)
