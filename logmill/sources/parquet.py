@@ -20,7 +20,8 @@ _log = logging.getLogger(__name__)
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a known schema, which keeps the type and place of partition columns."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).select(*quoted)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
