@@ -2,11 +2,11 @@
 
 This follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's
 ratio is smoothed with a Gaussian, and two-means clustering sets the threshold between content and
-the rest. The content lines then select a region of the page, which is taken up to the edges of
-its element, so that a short heading or closing line is not lost to the smoothing.
+the rest. The content lines then select a region of the page. It takes in the lines that are marked
+up as they are, so that a short heading or closing line is not lost to the smoothing.
 """
 
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from logmill.llm.html_lines import HEADINGS, Block, Line, parse_lines
 
 # Blocks that are parts of an article and never its container.
 _PARTS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PROSE = _PARTS | set("caption header hgroup section table tbody td tfoot th thead tr".split())
 # What a content line counts for its container, and for the two containers around that.
 _SHARES = (1, 0.5, 0.25)
 # How much more a container counts if the page marks it as its article, or the title leads it.
@@ -45,18 +46,19 @@ def extract(html: str, sigma: float = 1.0) -> str:
     lines, blocks = parse_lines(html)
     chars = np.array([len(line.text) for line in lines], int)
     plain = chars - np.array([line.link_chars for line in lines], int)
-    titles = np.array([line.block.tag == "h1" for line in lines], bool)
-    usable = ~_furniture(lines, blocks, plain, titles)
+    tags = np.array([line.block.tag for line in lines], str)
+    usable = ~_furniture(lines, blocks, plain, tags == "h1")
+    usable &= (plain > chars / 4) | (tags == "h1")
     ratios = plain * usable / np.maximum([line.tags for line in lines], 1)
     if not ratios.any():
         return ""
 
     smooth = smoothed(np.sqrt(ratios), sigma)
     content = (smooth >= cluster_threshold(smooth[ratios > 0])) & (ratios > 0)
-    region = _region(lines, blocks, plain * content, np.flatnonzero(titles & usable))
-    headings = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    chosen = region & usable & (headings | (plain > chars / 4))
-    return "\n\n".join(lines[place].text for place in np.flatnonzero(chosen))
+    titles, subtitles = (np.flatnonzero(usable & (tags == tag)) for tag in ("h1", "h2"))
+    container = _main_container(lines, plain * content, titles if len(titles) else subtitles)
+    region = _from_title(_region(lines, blocks, container, plain * content) & usable, titles, plain)
+    return "\n\n".join(lines[place].text for place in np.flatnonzero(region))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -105,35 +107,61 @@ def _furniture(
     return np.cumsum(depth[:-1]) > 0
 
 
-def _region(
-    lines: list[Line], blocks: list[Block], content_chars: np.ndarray, titles: np.ndarray
-) -> np.ndarray:
-    """Which lines lie in the element that the content lines vote for."""
+def _main_container(lines: list[Line], content_chars: np.ndarray, titles: np.ndarray) -> Block:
+    """The element that the content lines vote for with their characters."""
     content = np.flatnonzero(content_chars)
-    votes: dict[Block, float] = defaultdict(float)
+    # The first content after the title is the start of the article.
+    opening = content[content > titles[0]][:1] if len(titles) else []
+    led = {_container(lines[place].block) for place in opening}
+    votes = Counter()
     for place in content:
         block = _container(lines[place].block)
+        if block in led:
+            votes[block] += (_MARKED_WEIGHT - 1) * content_chars[place]
         for share in _SHARES:
             votes[block] += share * content_chars[place]
             if block.is_landmark or not (block := block.parent):
                 break
-    # The first content after the title is the start of the article.
-    opening = content[content > titles[0]][:1] if len(titles) else []
-    led = {_container(lines[place].block) for place in opening}
-    best = max(votes, key=lambda b: votes[b] * _MARKED_WEIGHT ** (b.in_landmark + (b in led)))
-
-    region = np.zeros(len(lines), bool)
-    if best.tag in ("html", "body"):
-        first, end = _paragraph_run(lines, content[0], content[-1] + 1)
-        region[first:end] = True
-        return region
-    best = _enclosing_article(best)
+    return max(votes, key=lambda block: votes[block] * (_MARKED_WEIGHT if block.in_landmark else 1))
+
+
+def _region(
+    lines: list[Line], blocks: list[Block], container: Block, content_chars: np.ndarray
+) -> np.ndarray:
+    """The container's own prose, the lines marked up like most of its content, and what is between.
+
+    That leaves out other boxes at its edges, such as a notice or a list of comments.
+    """
+    article = _enclosing_article(container)
+    # Each block's path of tags and classes from the container, and whether that is all prose.
+    paths: dict[Block, tuple[int, bool]] = {}
+    numbers: dict[tuple, int] = {}
     for block in blocks:
-        if block is best or (block in votes and _are_sections(block, best)):
-            region[block.first : block.end] = True
-    if not region[titles].any():
-        start = region.argmax()
-        region[titles[(start - 4 <= titles) & (titles < start)][-1:]] = True
+        if block is article or block is container or _are_sections(block, container):
+            paths[block] = 0, True
+        elif block.parent in paths:
+            path, is_prose = paths[block.parent]
+            path = numbers.setdefault((path, block.tag, block.classes), len(numbers) + 1)
+            paths[block] = path, is_prose and block.tag in _PROSE
+    path, is_prose = map(np.array, zip(*[paths.get(line.block, (-1, False)) for line in lines]))
+
+    content = np.flatnonzero(content_chars * (path >= 0))
+    own = [place for place in content if _container(lines[place].block) is container] or content
+    region = is_prose | (path == np.bincount(path[own], content_chars[own]).argmax())
+    if article.tag != "article":
+        core = content[region[content]]
+        content = content[(core[0] < content) & (content < core[-1])]
+    region[content] = True
+    return region
+
+
+def _from_title(region: np.ndarray, titles: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Begin the region at its title, which may stand a few lines ahead of it."""
+    start = region.argmax()
+    inside, ahead = titles[region[titles]], titles[(start - 4 <= titles) & (titles < start)]
+    for title in [*inside, *ahead[::-1]][:1]:
+        if chars[:title][region[:title]].sum() < chars[region].sum() / 10:
+            region[:title], region[title] = False, True
     return region
 
 
@@ -157,17 +185,3 @@ def _are_sections(one: Block, other: Block) -> bool:
     """Whether two elements are alike and side by side, as the sections of one article are."""
     alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
     return alike and (one.tag == "section" or (one.tag != "article" and bool(one.classes)))
-
-
-def _paragraph_run(lines: list[Line], first: int, end: int) -> tuple[int, int]:
-    """On a page without containers, widen a run of lines over the paragraphs next to it."""
-
-    def continues(place: int, edge: int) -> bool:
-        block = lines[place].block
-        return block.tag in _PARTS and block.parent is lines[edge].block.parent
-
-    while first > 0 and continues(first - 1, first):
-        first -= 1
-    while end < len(lines) and continues(end, end - 1):
-        end += 1
-    return first, end

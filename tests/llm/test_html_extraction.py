@@ -34,6 +34,10 @@ LAYOUTS = {
     "table": f"""<table><tr><td colspan=2>Site<tr><td><ul>{LINKS}</ul>
         <td>{"<br><br>".join(BLOCKS)}<tr><td>{NOTICE}</table>""",
     "flat": f"<ul>{LINKS}</ul>{ARTICLE}<div><a href='/'>Home</a> <i>(c)</i> <b>Site</b></div>",
+    "one wrapper": f"""<div><div>{NOTICE}</div><p>Sign in</p>{ARTICLE}<div>{COMMENTS}</div>
+        <div><p>(c) Site</p></div></div>""",
+    "no main heading": f"""<div><h2>{BLOCKS[0]}</h2>{BODY}</div><div>{COMMENTS}</div>""",
+    "title outside": f"""<h1>{BLOCKS[0]}</h1><div>By us</div><div>{BODY}</div><p>{NOTICE}</p>""",
     "form around all": f"<form><ul>{LINKS}</ul><div>{ARTICLE}</div><button>Go</button></form>",
     "sections": f"""<div><h1>{BLOCKS[0]}</h1><section><p>{BLOCKS[1]}<p>{BLOCKS[2]}</section>
         <section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></div><div>{NOTICE}</div>""",
