@@ -119,9 +119,10 @@ def _sample_examples(
         "lang", "text", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1).alias("lot")
     )
     lots = labelled.select("lang", "lot").distinct()
+    sizes = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_documents)
     # Stretching the lots by a language's size gives every language the same expected share.
     drawn = (
-        lots.join(lots.groupBy("lang").count(), "lang")
+        lots.join(F.broadcast(sizes), "lang")
         .orderBy(F.col("lot").cast("double") * F.col("count"), "lot", "lang")
         .limit(max_documents)
     )
