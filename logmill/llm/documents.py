@@ -49,13 +49,17 @@ class DocumentSet:
 
     def __init__(self, rows: DataFrame):
         keys = materialize(rows.select(DOC_KEY).distinct(), "document-keys")
-        is_small = keys.count() <= MAX_BROADCAST_KEYS
-        self._keys = keys.hint("broadcast" if is_small else "shuffle_hash")
+        self._is_small = keys.count() <= MAX_BROADCAST_KEYS
+        self._keys = keys.hint("broadcast" if self._is_small else "shuffle_hash")
 
     def select_from(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are in the set."""
         return self._join(docs, "left_semi")
 
+    def thin_out(self, docs: DataFrame) -> DataFrame:
+        """Drop the rows outside the set if that needs no shuffle, ahead of a join that would."""
+        return self.select_from(docs) if self._is_small else docs
+
     def remove_from(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not in the set."""
         return self._join(docs, "left_anti")

@@ -83,7 +83,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """
     windows = materialize(_shared_windows(docs, search), "shared-windows")
     candidates = materialize(_sweep(_meet_first_holders(windows), search), "candidates")
-    near = materialize(_verify(docs, candidates, search), "near-passages")
+    near = materialize(_verify(docs, candidates, search).distinct(), "near-passages")
     left_over = materialize(_still_shared(windows, near, search), "left-over-windows")
     return near.unionByName(materialize(_exact_repeats(docs, left_over, search), "exact-passages"))
 
@@ -292,7 +292,7 @@ def _fetch_words(
                 yield binary_array(words.hashes.astype(np.uint32), 4 * words.first)
 
     key = f"{side}key" if side else DOC_KEY
-    hashed = keyed_texts(owners.select_from(docs)).select(
+    hashed = keyed_texts(owners.thin_out(docs)).select(
         F.col(DOC_KEY).alias(key), word_hashes("text").alias("all_words")
     )
     start, end = F.col(f"{side}start"), F.col(f"{side}end")

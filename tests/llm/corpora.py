@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "Two  WORDS",
     "123 ... !!",
     "it's we'LL 'd ''s a'b 'twas",
-    "ΟΔΟΣ İstanbul Straße ǅ é Å",
-    "a  b  c\u0085 d\x1c e᠎ f　\n\n  g  ",
-    "😀 👩‍👩‍👧 漢字かな \x00 ﻿",
+    "ΟΔΟΣ İstanbul Straße ǅ e\u0301 \u212b",
+    "a\u00a0 b\u2003 c\u0085 d\x1c e\u180e f\u3000\n\n  g  ",
+    "😀 👩\u200d👩\u200d👧 漢字かな \x00 \ufeff",
     "a  <|endoftext|> b<|startoftext|><|ENDOFTEXT|>",
     "ab" * 5_000,
 ]

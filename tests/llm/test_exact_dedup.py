@@ -20,7 +20,7 @@ def test_the_query_matches_its_sql(spark, corpus_dir):
 
 
 def test_only_runs_of_ascii_white_space_are_alike(spark):
-    texts = ["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a b", "A b", None, "", " ", "\n\n"]
+    texts = ["a b", "a\tb", "a \r\n\x0b\x0c b", " a b", "a\u00a0b", "A b", None, "", " ", "\n\n"]
     found = exact_groups(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.keep_id for row in found] == [0, 0, 0, 3, 4, 5, 6, 6, 8, 8]
 

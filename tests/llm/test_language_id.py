@@ -45,7 +45,7 @@ def test_scores_of_single_words_are_calibrated_and_rejection_raises_precision(do
 def test_odd_texts_get_a_defined_verdict(spark, docs, model):
     english, french = (docs.where(f"lang = '{lang}'").first().text for lang in ("en", "fr"))
     long_text = english + f" {french}" * (300_000 // len(french))
-    rows = [(None, None), (1, ""), (1, ""), (2, "123 ... ́"), (3, "漢字かな"), (4, long_text)]
+    rows = [(None, None), (1, ""), (1, ""), (2, "123 ... \u0301"), (3, "漢字かな"), (4, long_text)]
     found = documents(spark, rows).select("doc_id", model.predict("text")).collect()
     assert bag(found[:4]) == bag((doc_id, ("und", 0.0, False)) for doc_id in (None, 1, 1, 2))
     assert found[4][1].lang_pred in model.languages and not found[4][1].accepted

@@ -78,7 +78,8 @@ def test_planted_repeats_go_and_their_first_copy_and_near_misses_stay(spark, tmp
     assert [row.source_ids for row in rows[first:]] == [[4], [3]] + [[2]] * 31
 
 
-def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
+def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark, monkeypatch):
+    monkeypatch.setattr("logmill.llm.documents.MAX_BROADCAST_KEYS", 0)
     text = prose(1, 60)
     rows = [(None, text), (1, text), (1, text), (2, None), (3, "a " * 200)]
     cleaned = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
