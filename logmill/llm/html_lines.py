@@ -46,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
 _DISCUSSION_WORDS = frozenset("comment comments discussion related replies reply".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The parser raises on a number of thousands of digits. Eight are just as far beyond Unicode.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -76,7 +78,7 @@ class Line:
 def parse_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The visible lines of a page, and its blocks in order of opening, led by the page itself."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.lines, parser.blocks
 

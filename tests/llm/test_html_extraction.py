@@ -59,6 +59,7 @@ def test_the_whole_article_and_nothing_else_is_found_with(layout):
         ("</div><p>see <a href='/x'>this</a> page<![odd[ x ]]></b>", "see this page"),
         ("<nav>menu</nav><article></article><footer>legal</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep nesting"),
+        pytest.param(f"&#{'9' * 5_000};&#{'0' * 5_000}65;", "\ufffdA", id="huge references"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(page, text):
