@@ -19,7 +19,7 @@ from logmill.llm.html_extraction import main_text
 from logmill.llm.language_id import fit_language_model
 from logmill.llm.pieces import tokenizer_file
 from logmill.llm.quality import QualityModel, fit_quality_model
-from logmill.llm.secrets import DETECTORS, find_secrets
+from logmill.llm.secret_scan import DETECTORS, find_secrets
 from logmill.llm.simhash import simhash_groups
 from logmill.llm.substring_dedup import remove_repeated_passages
 from logmill.llm.token_files import read_token_files, write_token_files

@@ -3,7 +3,7 @@
 import random
 
 from logmill.llm.queries import document_secrets
-from logmill.llm.secrets import find_secrets
+from logmill.llm.secret_scan import find_secrets
 from tests.comparison import bag
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, dataset, documents
