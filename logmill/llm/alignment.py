@@ -24,22 +24,24 @@ def similar_ranges(
 ) -> Iterator[Match]:
     """From left to right, the longest ranges of ``least_size`` or more that reach ``threshold``.
 
-    A range begins and ends with shared shingles. It never spans a gap of half ``least_size``, so
-    that a long copy doesn't swallow a new paragraph in its middle.
+    A range begins and ends with shared shingles, and its counterpart has ``least_size`` too. It
+    never spans a gap of half that, so a long copy doesn't swallow a new paragraph in its middle.
     """
     here, there = _shared_places(shingles, source)
-    if not len(here):
+    if not len(here) or len(source) < least_size:
         return
     firsts = np.flatnonzero(np.r_[True, (np.diff(here) != 1) | (np.diff(there) != 1)])
     lasts = np.r_[firsts[1:], len(here)] - 1
     section = np.cumsum(np.r_[False, here[firsts[1:]] - here[lasts[:-1]] > least_size // 2])
+    latest_source_start = np.minimum(there[firsts], len(source) - least_size)
 
     run = 0
     while run < len(firsts):
         ahead = slice(run, min(run + _LOOKAHEAD, np.searchsorted(section, section[run], "right")))
         start, ends = here[firsts[run]], here[lasts[ahead]] + 1
-        source_starts = np.minimum.accumulate(there[firsts[ahead]])
+        source_starts = np.minimum.accumulate(latest_source_start[ahead])
         source_ends = np.maximum.accumulate(there[lasts[ahead]]) + 1
+        source_ends = np.maximum(source_ends, source_starts + least_size)
         shared = lasts[ahead] - firsts[run] + 1
         union = (ends - start) + (source_ends - source_starts) - shared
         promising = np.flatnonzero((ends - start >= least_size) & (shared / union >= threshold))
@@ -72,11 +74,12 @@ def _shared_places(shingles: np.ndarray, source: np.ndarray) -> tuple[np.ndarray
     low, high = np.searchsorted(ordered, shingles), np.searchsorted(ordered, shingles, "right")
     here = np.flatnonzero(high > low)
     low, high = low[here], high[here]
-    if not (high - low > 1).any():
+    unique = high - low == 1
+    if unique.all():
         return here, order[low]
 
-    rarest = high - low == (high - low).min()
-    expected = np.clip(here + int(np.median((order[low] - here)[rarest])), 0, len(source) - 1)
+    shift = int(np.median((order[low] - here)[unique])) if unique.any() else 0
+    expected = np.clip(here + shift, 0, len(source) - 1)
     by_shingle_and_place = np.searchsorted(ordered, ordered) * len(source) + order
     above = np.searchsorted(by_shingle_and_place, low * len(source) + expected)
     earlier, later = order[np.maximum(above - 1, low)], order[np.minimum(above, high - 1)]

@@ -42,6 +42,11 @@ def test_alignment_bridges_small_edits_but_no_new_paragraph():
     ]
 
 
+def test_a_repetitive_passage_does_not_repeat_a_mere_phrase():
+    phrase = np.r_[7, 100:200].astype(np.uint64)
+    assert not list(similar_ranges(np.full(60, 7, np.uint64), phrase, 46, 0.8))
+
+
 def test_every_passage_is_similar_and_every_exact_repeat_is_in_one(spark, texts):
     words = {doc_id: brute_force.spaced_words(text) for doc_id, text in texts.items()}
     passages = repeated_passages(documents(spark, texts.items())).collect()
