@@ -118,22 +118,23 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Move the logs past their retention from the log table to an archive."""
-    live, cutoff = _log_table(spark, args.table), args.run_time - timedelta(days=args.days)
+    live, cutoff = DatedTable(spark, args.table), args.run_time - timedelta(days=args.days)
     maintenance.purge_expired(live, _log_table(spark, args.archive), cutoff)
     return {"cutoff": cutoff, "table_rows": live.read().count()}
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the small files in the log table's date folders."""
-    dates = maintenance.merge_small_files(_log_table(spark, args.table), args.megabytes * 1024**2)
+    dates = maintenance.merge_small_files(DatedTable(spark, args.table), args.megabytes * 1024**2)
     return _sums(dates, "files_before", "files_after")
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Remove the users that a Parquet table of requests names from the log table and archive."""
-    tables = {"live": _log_table(spark, args.table), "archive": _log_table(spark, args.archive)}
+    paths = {"live": args.table, "archive": args.archive}
+    tables = {name: DatedTable(spark, path) for name, path in paths.items() if path}
     report = privacy.erase_users(tables, spark.read.parquet(args.requests))
-    return _sums(report, "live_removed", "archive_removed")
+    return _sums(report, *[f"{name}_removed" for name in tables])
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -189,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     purge.add_argument("--days", type=int, default=90, help="the retention period (default: 90)")
     compact = command("compact", _compact, "table")
     compact.add_argument("--megabytes", type=int, default=128, help="of a file (default: 128)")
-    command("erase", _erase, "requests", "table", "archive")
+    erase = command("erase", _erase, "requests", "table")
+    erase.add_argument("--archive", metavar="PATH", help="the table's archive, if it has one")
     export = command("export", _export, "input", "output", "key-file")
     stream = command("stream", _stream, "input", "output")
     _add_choice(stream, {name: entry.purpose for name, entry in STREAMS.items()})
@@ -240,6 +242,7 @@ def _database(args: argparse.Namespace) -> Database:
 
 
 def _log_table(spark: SparkSession, path: str) -> DatedTable:
+    """The log table at ``path``, which starts empty if there is none."""
     return DatedTable(spark, path, STORED_SCHEMA)
 
 

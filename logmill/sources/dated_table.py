@@ -36,7 +36,7 @@ class DatedTable:
     """The one writer's handle on a table whose folders follow the date of ``time_column``.
 
     Dates are passed as the text in their folder's name. Labels and ``empty_schema`` work as they
-    do for a ``Table``.
+    do for a ``Table``. Folders that another tool wrote are taken over with all their columns.
     """
 
     spark: SparkSession
@@ -121,6 +121,8 @@ class DatedTable:
             if not self._published.exists(name):
                 self._publish(name, mark)
             return StructType.fromJson(mark["schema"])
+        if _dates_in(self._folder):
+            return self.spark.read.parquet(self.path, mergeSchema=True).drop(DATE).schema
         return as_schema(self.empty_schema)
 
     def _publish(self, name: str, mark: dict) -> None:

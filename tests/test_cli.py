@@ -101,8 +101,10 @@ def test_logs_are_exported_compacted_and_erased(spark, tmp_path, capsys):
     run(capsys, "upsert", "--json-lines", input=snapshot, table=table)
     assert run(capsys, "compact", table=table) == {"files_before": 1, "files_after": 1}
     add_file(tmp_path, "erasure_requests", [(1, "u2", RUN_TIME)])
-    paths = {"requests": tmp_path / "erasure_requests.parquet", "archive": tmp_path / "archive"}
-    assert run(capsys, "erase", table=table, **paths) == {"live_removed": 1, "archive_removed": 0}
+    requests = tmp_path / "erasure_requests.parquet"
+    assert run(capsys, "erase", table=table, requests=requests) == {"live_removed": 1}
+    with pytest.raises(FileNotFoundError):
+        run(capsys, "erase", table=table, requests=requests, archive=tmp_path / "mistyped")
 
 
 def test_a_feed_is_gated_and_streamed(spark, tmp_path, capsys):

@@ -170,6 +170,14 @@ def test_purged_rows_leave_the_live_folder_and_other_dates_stay_untouched(spark,
     assert untouched and data_files(live.path, "date=2024-05-03") == untouched
 
 
+def test_date_folders_that_another_tool_wrote_keep_all_their_columns(spark, tmp_path):
+    logs = frame(spark, [Log("a").stored()], "stored_logs").withColumn("device", F.lit("phone"))
+    logs.write.parquet(str(tmp_path / "date=2024-05-05"))
+    table = DatedTable(spark, str(tmp_path), STORED_SCHEMA)
+    loads.upsert_logs(table, frame(spark, [Log("b").stored()], "stored_logs"))
+    assert bag(table.read().select("log_id", "device")) == bag([("a", "phone"), ("b", None)])
+
+
 def test_a_write_that_stopped_between_two_folders_is_finished_on_the_next_use(spark):
     table = stored_table(spark, on_day("moves", 1), on_day("stays", 2))
     source = frame(spark, [on_day("moves", 2).stored(), on_day(None, 3).stored()], "stored_logs")
