@@ -15,8 +15,8 @@ from logmill.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier fitted on the dataset's ``labels`` rejects, and all blank texts."""
-    model = quality_model(docs, Dataset(spark, sf_dir).table("labels"))
+    """Drop blank texts, and what a classifier fitted on the dataset's labelled ones rejects."""
+    model = quality_model(Dataset(spark, sf_dir))
     return docs.where(model.score("text") >= QUALITY_THRESHOLD)
 
 

@@ -115,8 +115,7 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a model that never saw the ``held_out`` fifth of the labels."""
     data = Dataset(spark, data_dir)
-    docs = data.table("documents")
-    score = quality_model(docs, data.table("labels")).score("text")
+    docs, score = data.table("documents"), quality_model(data).score("text")
     scored = docs.select("doc_id", _has_test_label().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
@@ -131,9 +130,10 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(Dataset(spark, data_dir).table("documents")).drop(DOC_KEY)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+def quality_model(data: Dataset) -> QualityModel:
     """The model that four fifths of the labels give; the others are left for testing it."""
-    return fit_quality_model(docs, labels.where(~_has_test_label()))
+    labels = data.table("labels").where(~_has_test_label())
+    return fit_quality_model(data.table("documents"), labels)
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
