@@ -7,7 +7,6 @@ one pass with no shuffle, and the file is broadcast, so executors need not be ab
 
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -19,9 +18,9 @@ from tokenizers import Tokenizer
 
 from logmill.llm.batches import CHUNK_BYTES, chunks, list_array, offsets_of
 from logmill.llm.documents import whole_text
-from logmill.llm.pieces import PieceEncoder, read_definition
+from logmill.llm.pieces import BYTE_LETTERS, PieceEncoder, read_definition
 
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "fuse_unk", "ignore_merges")
+_UNSUPPORTED = "dropout continuing_subword_prefix byte_fallback fuse_unk ignore_merges".split()
 _MERGED_AWAY = -1
 
 
@@ -104,11 +103,11 @@ class BytePairCodec:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}}
         steps = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._pieces = PieceEncoder(settings, lambda texts: list(map(self._encode_piece, texts)))
+        self._pieces = PieceEncoder(steps, self._encode_text, self._encode_word)
 
         self._is_byte_level = settings["decoder"] is not None
         tokens = {number: token for token, number in ids.items()}
@@ -135,28 +134,27 @@ class BytePairCodec:
         joined = pc.binary_join(list_array(strings, offsets), b"")
         return pa.array((text.as_py().decode(errors="replace") for text in joined), pa.string())
 
-    def _encode_piece(self, text: str) -> bytes:
-        ids = array("i")
+    def _encode_text(self, text: str) -> list[int]:
+        ids = []
         for place, part in enumerate(self._added_pattern.split(text)):
             if place % 2:
                 ids.append(self._added[part])
             else:
                 for word, _ in self._split(self._normalize(part)):
-                    ids.fromlist(merge_symbols(self._symbols(word), self._merges))
-        return ids.tobytes()
+                    ids += self._encode_word(word)
+        return ids
 
-    def _symbols(self, word: str) -> list[int]:
+    def _encode_word(self, word: str) -> list[int]:
         symbols = list(map(self._ids.get, [*word[:-1], word[-1] + self._word_end]))
         if None in symbols:
             symbols = [self._unknown if symbol is None else symbol for symbol in symbols]
-            return [symbol for symbol in symbols if symbol is not None]
-        return symbols
+            symbols = [symbol for symbol in symbols if symbol is not None]
+        return merge_symbols(symbols, self._merges)
 
 
 def _bytes_of(tokens: dict[int, str]) -> dict[int, bytes]:
-    """Undo the byte-level spelling: printable bytes stand for themselves, the rest from U+0100."""
-    unprintable = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    original = {256 + place: byte for place, byte in enumerate(unprintable)}
+    """Undo the byte-level spelling."""
+    original = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
     return {number: token.translate(original).encode("latin-1") for number, token in tokens.items()}
 
 

@@ -1,14 +1,20 @@
 """Tokenize each distinct word of a task once, however often the task's texts repeat it."""
 
+import codecs
 import json
 import os
-from collections.abc import Callable, Sequence
+import re
+from array import array
+from collections.abc import Callable
+from functools import cache
+from itertools import islice
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from logmill.llm.batches import ASCII_WHITE_SPACE, binary_array, byte_set, flat_bytes
 
@@ -19,19 +25,40 @@ _LONGEST_REMEMBERED = 48
 _LETTER = byte_set(ascii_letters.encode())
 _SPACE = byte_set(ASCII_WHITE_SPACE)
 _OTHER_ASCII = byte_set(range(128)) & ~_LETTER
-_WHITE_SPACE = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
-# By the last two bytes of a character: whether it may be white space, as U+180E once was.
-_MAY_BE_SPACE = np.zeros((256, 256), bool)
-for _code in [*_WHITE_SPACE, "\u180e".encode()]:
-    _MAY_BE_SPACE[_code[-2] if len(_code) > 1 else slice(None), _code[-1]] = True
-
-# The normalizers and split patterns of the GPT-2 and CLIP families, whose tokens never span a cut.
-_LOCAL_NORMALIZERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+# A word of Latin-1 letters, about which all versions of Unicode agree.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# The byte-level spelling: printable bytes stand for themselves, and the rest follow from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+# The normalizer and pre-tokenizer of the GPT-2 and CLIP families, whose tokens never span a cut.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_SPACED_WORDS = None, {**_BYTE_LEVEL, "use_regex": True}
+_LOWER_CASE_WORDS = (
+    {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {**_BYTE_LEVEL, "use_regex": False},
+        ],
+    },
 )
-_WORD_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -46,18 +73,29 @@ def read_definition(path: str) -> str:
 
 
 class PieceEncoder:
-    """Gives the ids that ``encode`` would give for whole texts, but calls it on new pieces only.
+    """Gives the ids that ``encode_text`` would give for whole texts, from their new pieces only.
 
     Texts are cut after an ASCII letter that another ASCII character follows, and ahead of each
-    run of white space. With a tokenizer that is not known to end its tokens there, and for a text
-    that holds an added token, the whole text is one piece.
+    run of white space. A piece that is a plain word needs no splitting, and goes straight to
+    ``encode_word`` in the model's spelling. With a tokenizer that is not known to end its tokens
+    at the cuts, and for a text that holds an added token, the whole text is one piece.
     """
 
-    def __init__(self, settings: dict, encode: Callable[[list[str]], Sequence[bytes]]):
-        """``encode`` returns the ids of each text as the bytes of native 32-bit integers."""
-        self._encode = encode
-        self._may_cut = _ends_tokens_at_cuts(settings)
-        self._added_tokens = [token["content"] for token in settings["added_tokens"]]
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        encode_text: Callable[[str], list[int]],
+        encode_word: Callable[[str], list[int]],
+    ):
+        parts = tokenizer.normalizer, tokenizer.pre_tokenizer
+        steps = tuple(None if part is None else json.loads(part.__getstate__()) for part in parts)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._may_cut = steps in (_SPACED_WORDS, _LOWER_CASE_WORDS) and not any(
+            token.normalized or _PLAIN_WORD.fullmatch(token.content) for token in added
+        )
+        self._lowers = steps == _LOWER_CASE_WORDS
+        self._added_tokens = [token.content for token in added]
+        self._encode_text, self._encode_word = encode_text, encode_word
         self._known: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,48 +105,44 @@ class PieceEncoder:
         if self._may_cut:
             cuts[1:-1] = _LETTER.take(data[:-1]) & _OTHER_ASCII.take(data[1:])
             spaces = np.flatnonzero(_SPACE.take(data[2:]) & ~cuts[2:-1]) + 2
-            cuts[spaces] = ~_MAY_BE_SPACE[data[spaces - 2], data[spaces - 1]]
+            cuts[spaces] = ~_may_end_space()[data[spaces - 2], data[spaces - 1]]
             for row in self._rows_with_added_tokens(texts, data):
                 cuts[offsets[row] : offsets[row + 1]] = False
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
 
         pieces = binary_array(data, bounds).view(pa.string()).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = flat_bytes(pa.array(self._ids(distinct), pa.binary()).take(pieces.indices))
+        if len(self._known) > _MAX_REMEMBERED:
+            # The pieces that came first are mostly the common ones.
+            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED // 2))
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._known.get(p) or self._encode(p) for p in distinct], pa.binary())
+        ids, id_bounds = flat_bytes(encoded.take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(bounds, offsets)] // 4
 
     def _rows_with_added_tokens(self, texts: pa.Array, data: np.ndarray) -> list[int]:
         everything = data.tobytes()
         present = [token for token in self._added_tokens if token.encode() in everything]
-        return [row for token in present for row in np.flatnonzero(pc.match_substring(texts, token))]
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode([pieces[p] for p in missing]), strict=True):
-            found[place] = ids
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[place]] = ids
-        return found
-
-
-def _ends_tokens_at_cuts(settings: dict) -> bool:
-    def steps(name: str, members: str) -> list[dict]:
-        step = settings[name]
-        return step.get(members, [step]) if step else []
-
-    match steps("pre_tokenizer", "pretokenizers"):
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            splits_words = True
-        case [{"type": "Split", "pattern": pattern}, {"add_prefix_space": False}]:
-            splits_words = pattern == _WORD_PATTERN
-        case _:
-            splits_words = False
-    return (
-        splits_words
-        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(token["normalized"] for token in settings["added_tokens"])
-    )
+        matches = [pc.match_substring(texts, token) for token in present]
+        return [row for found in matches for row in np.flatnonzero(found)]
+
+    def _encode(self, piece: str) -> bytes:
+        if self._may_cut and _PLAIN_WORD.fullmatch(piece):
+            word = piece.lstrip().lower() if self._lowers else piece
+            ids = self._encode_word(codecs.charmap_decode(word.encode(), None, BYTE_LETTERS)[0])
+        else:
+            ids = self._encode_text(piece)
+        packed = array("i", ids).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self._known[piece] = packed
+        return packed
+
+
+@cache
+def _may_end_space() -> np.ndarray:
+    """By the last two bytes of a character: whether it may be white space, as U+180E once was."""
+    table = np.zeros((256, 256), bool)
+    for space in [*filter(str.isspace, map(chr, range(0x3001))), "\u180e"]:
+        *leading, last = space.encode()
+        table[leading[-1] if leading else slice(None), last] = True
+    return table

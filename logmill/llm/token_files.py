@@ -8,8 +8,6 @@ A corpus is a folder of two Parquet tables, so Spark's writer commits it on any
   in the code of ``stream_vbyte``, in which the 256 commonest tokens take one data byte each.
 """
 
-import json
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,13 +87,12 @@ def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
-
-        def encode(texts: list[str]) -> list[bytes]:
-            # One call each, as a batch would start threads beside those that Spark has planned.
-            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
-            return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-        encoder = PieceEncoder(json.loads(definition.value), encode)
+        tokens_of = tokenizer.model.tokenize
+        encoder = PieceEncoder(
+            tokenizer,
+            encode_text=lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+            encode_word=lambda word: [token.id for token in tokens_of(word)],
+        )
         for batch in batches:
             for rows in chunks(batch["text"], 2 * CHUNK_BYTES):
                 ids, offsets = encoder(batch["text"][rows])
