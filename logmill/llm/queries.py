@@ -5,6 +5,7 @@ results come as digests, which make two runs easy to compare.
 """
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +49,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and read back each one's place, length and checksum."""
 
+    # Being of the decoder's kind, it runs in the same worker, so the ids never return to the JVM.
     @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids = (each.values.to_numpy().astype("<u4") for each in lists)
-        return pa.array(np.fromiter(map(zlib.crc32, ids), np.int64))
+    def checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            ids = (each.values.to_numpy().astype("<u4") for each in lists)
+            yield pa.array(np.fromiter(map(zlib.crc32, ids), np.int64))
 
     docs, path = Dataset(spark, data_dir).table("documents"), scratch_path(spark, "token-files")
     write_token_files(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
