@@ -77,10 +77,10 @@ def upsert_logs(
     table gains any columns that only the source has. ``newer_by`` is as in ``upsert``.
     """
     with cached(source):
-        stored = table.read().select(*LOG_KEY, "timestamp").dropna(subset=LOG_KEY)
-        by_date = stored.withColumn("timestamp", F.col("timestamp").cast("date")).distinct()
-        matched = by_date.join(source.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_semi")
-        dates = table.dates_of(matched, source)
+        dates = table.dates_of(source)
+        elsewhere = table.read(set(table.dates()) - dates)
+        ids = source.select(*LOG_KEY).distinct()
+        dates |= table.dates_of(elsewhere.join(ids, list(LOG_KEY), "left_semi"))
         widened = stack([table.read(dates), source.limit(0)])
         table.replace(dates, upsert(widened, source, LOG_KEY, newer_by=newer_by), label)
 
