@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logmill.llm.batches import CHUNK_BYTES, chunks, list_array, offsets_of
+from logmill.llm.batches import chunks, list_array, offsets_of
 from logmill.llm.documents import whole_text
 from logmill.llm.pieces import BYTE_LETTERS, PieceEncoder, read_definition
 
@@ -107,7 +107,7 @@ class BytePairCodec:
         steps = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._pieces = PieceEncoder(steps, self._encode_text, self._encode_word)
+        self._pieces = PieceEncoder(steps, self._encode_text, self._encode_word, remembered=200_000)
 
         self._is_byte_level = settings["decoder"] is not None
         tokens = {number: token for token, number in ids.items()}
@@ -117,7 +117,9 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The lists of ids of texts without nulls, a few rows at a time."""
-        for rows in chunks(texts, 4 * CHUNK_BYTES):
+        # Workers are reused, and Arrow would keep what earlier batches and jobs have freed.
+        pa.default_memory_pool().release_unused()
+        for rows in chunks(texts):
             yield list_array(*self._pieces(texts[rows]))
 
     def decode(self, lists: pa.Array) -> pa.Array:

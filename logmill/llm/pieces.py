@@ -18,8 +18,6 @@ from tokenizers import Tokenizer
 
 from logmill.llm.batches import ASCII_WHITE_SPACE, binary_array, byte_set, flat_bytes
 
-# A task remembers the ids of this many pieces, which take about 60 MB.
-_MAX_REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 48
 
 _LETTER = byte_set(ascii_letters.encode())
@@ -86,7 +84,9 @@ class PieceEncoder:
         tokenizer: Tokenizer,
         encode_text: Callable[[str], list[int]],
         encode_word: Callable[[str], list[int]],
+        remembered: int,
     ):
+        """The ids of up to ``remembered`` pieces are kept, at about 150 bytes each."""
         parts = tokenizer.normalizer, tokenizer.pre_tokenizer
         steps = tuple(None if part is None else json.loads(part.__getstate__()) for part in parts)
         added = tokenizer.get_added_tokens_decoder().values()
@@ -97,6 +97,7 @@ class PieceEncoder:
         self._added_tokens = [token.content for token in added]
         self._encode_text, self._encode_word = encode_text, encode_word
         self._known: dict[str, bytes] = {}
+        self._remembered = remembered
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after another, and each text's offset."""
@@ -112,9 +113,9 @@ class PieceEncoder:
         bounds = np.flatnonzero(cuts)
 
         pieces = binary_array(data, bounds).view(pa.string()).dictionary_encode()
-        if len(self._known) > _MAX_REMEMBERED:
+        if len(self._known) > self._remembered:
             # The pieces that came first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED // 2))
+            self._known = dict(islice(self._known.items(), self._remembered // 2))
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         encoded = pa.array([self._known.get(p) or self._encode(p) for p in distinct], pa.binary())
         ids, id_bounds = flat_bytes(encoded.take(pieces.indices))

@@ -92,6 +92,7 @@ def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             tokenizer,
             encode_text=lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
             encode_word=lambda word: [token.id for token in tokens_of(word)],
+            remembered=400_000,
         )
         for batch in batches:
             for rows in chunks(batch["text"], 2 * CHUNK_BYTES):
