@@ -68,14 +68,18 @@ def _split(members: DataFrame, masks: set[int], distance: int) -> tuple[DataFram
 
 
 def _verified_pairs(index: DataFrame, distance: int) -> DataFrame:
-    entries = index.select("bucket", "flipped", "fingerprint")
-    left, right = entries.toDF("bucket", "flipped", "a"), entries.toDF("bucket", "flipped", "b")
-    differing, flipped = F.col("a").bitwiseXOR(F.col("b")), F.col("flipped")
+    """Join the rows that lack their variant's ``flipped`` bit with those that have it."""
+    a, b, flipped = F.col("a"), F.col("b"), F.col("flipped")
+
+    def side(name: str, bit: Column | int) -> DataFrame:
+        rows = index.where(F.col("fingerprint").bitwiseAND(flipped) == bit)
+        return rows.select("bucket", F.col("fingerprint").alias(name))
+
     return (
-        left.join(right.hint("merge"), ["bucket", "flipped"])
-        .where(F.col("a") < F.col("b"))
-        .where((F.bit_count(differing) <= distance) & (differing.bitwiseAND(flipped) == flipped))
-        .select("a", "b")
+        side("a", 0)
+        .join(side("b", flipped).hint("merge"), "bucket")
+        .where(F.bit_count(a.bitwiseXOR(b)).between(1, distance))
+        .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         .distinct()
     )
 
