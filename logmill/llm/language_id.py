@@ -130,9 +130,10 @@ def _sample_examples(
     return (
         labelled.join(F.broadcast(drawn), ["lang", "lot"], "left_semi")
         .distinct()
-        .select("lang", "lot", F.size(runs).alias("runs"), F.explode(runs).alias("text"))
+        .withColumn("chars", F.length("text"))
+        .withColumn("text", F.explode(runs))
         .where(F.col("text").rlike(r"\p{L}"))
-        .orderBy(F.pmod(F.xxhash64("text"), 1 << 30) * F.col("runs"), "lot", "lang", "text")
+        .orderBy(F.pmod(F.xxhash64("text"), 1 << 30) * F.col("chars"), "lot", "lang", "text")
         .limit(max_examples)
         .select("lang", "text", (F.col("lot") % _CALIBRATION_EVERY == 0).alias("calibrates"))
     )
