@@ -107,7 +107,7 @@ class BytePairCodec:
         steps = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
-        self._pieces = PieceEncoder(steps, self._encode_text, self._encode_word, remembered=200_000)
+        self._pieces = PieceEncoder(steps, self._encode_text, self._encode_word, remembered=400_000)
 
         self._is_byte_level = settings["decoder"] is not None
         tokens = {number: token for token, number in ids.items()}
