@@ -6,11 +6,10 @@ results carry ``doc_key``, the id with a hash of the text, and rows that share a
 document.
 """
 
-from typing import Literal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmill.llm.key_screen import MAX_SCREENED_KEYS, KeyScreen
 from logmill.sources.scratch import materialize
 
 DOC_KEY = "doc_key"
@@ -44,28 +43,36 @@ def key_id(key: str = DOC_KEY) -> Column:
 class DocumentSet:
     """The documents that the ``doc_key`` column of ``rows`` names, as a filter for tables.
 
-    The keys are stored and counted once. A small set is broadcast; a large one is shuffled.
+    The keys are stored and counted once, and their number changes only the plan. A small set is
+    broadcast. A larger one is joined by a shuffle, which a ``KeyScreen`` spares most of the texts
+    outside the set, unless the set is so large that it would fill the screen.
     """
 
     def __init__(self, rows: DataFrame):
         keys = materialize(rows.select(DOC_KEY).distinct(), "document-keys")
-        self._is_small = keys.count() <= MAX_BROADCAST_KEYS
+        count = keys.count()
+        self._is_small = count <= MAX_BROADCAST_KEYS
         self._keys = keys.hint("broadcast" if self._is_small else "shuffle_hash")
+        is_screened = MAX_BROADCAST_KEYS < count <= MAX_SCREENED_KEYS
+        self._screen = KeyScreen(keys, DOC_KEY, count) if is_screened else None
 
     def select_from(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are in the set."""
-        return self._join(docs, "left_semi")
+        return self._suspects(docs).join(self._keys, DOC_KEY, "left_semi").select("row.*")
 
     def thin_out(self, docs: DataFrame) -> DataFrame:
-        """Drop the rows outside the set if that needs no shuffle, ahead of a join that would."""
-        return self.select_from(docs) if self._is_small else docs
+        """Drop the rows outside the set that can go with no shuffle, ahead of a join with one."""
+        return self.select_from(docs) if self._is_small else self._suspects(docs).select("row.*")
 
     def remove_from(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are not in the set."""
-        return self._join(docs, "left_anti")
+        others = self._suspects(docs).join(self._keys, DOC_KEY, "left_anti")
+        if self._screen:
+            others = self._screen.stopped(_packed(docs)).unionByName(others)
+        return others.select("row.*")
 
-    def _join(self, docs: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
-        return _packed(docs).join(self._keys, DOC_KEY, how).select("row.*")
+    def _suspects(self, docs: DataFrame) -> DataFrame:
+        return self._screen.passed(_packed(docs)) if self._screen else _packed(docs)
 
 
 def keep_winners(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
