@@ -27,16 +27,36 @@ def similar_ranges(
     A range begins and ends with shared shingles, and its counterpart has ``least_size`` too. It
     never spans a gap of half that, so a long copy doesn't swallow a new paragraph in its middle.
     """
+    if min(len(shingles), len(source)) < least_size:
+        return
+    if np.array_equal(shingles, source):
+        yield Match(0, len(shingles), 0, len(source), 1.0)
+        return
     here, there = _shared_places(shingles, source)
-    if not len(here) or len(source) < least_size:
+    if not len(here) or len(here) / least_size < threshold:
         return
-    firsts = np.flatnonzero(np.r_[True, (np.diff(here) != 1) | (np.diff(there) != 1)])
-    lasts = np.r_[firsts[1:], len(here)] - 1
-    section = np.cumsum(np.r_[False, here[firsts[1:]] - here[lasts[:-1]] > least_size // 2])
+    [breaks] = ((here[1:] != here[:-1] + 1) | (there[1:] != there[:-1] + 1)).nonzero()
+    if len(breaks):
+        yield from _join_runs(shingles, source, (here, there, breaks), least_size, threshold)
+    elif len(here) >= least_size:
+        yield Match(int(here[0]), int(here[-1]) + 1, int(there[0]), int(there[-1]) + 1, 1.0)
+
+
+def _join_runs(
+    shingles: np.ndarray,
+    source: np.ndarray,
+    runs: tuple[np.ndarray, np.ndarray, np.ndarray],
+    least_size: int,
+    threshold: float,
+) -> Iterator[Match]:
+    """Bridge the gaps in ``runs``: the shared places on both sides, and after which they break."""
+    here, there, breaks = runs
+    firsts, lasts = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(here) - 1]])
+    section = np.concatenate([[False], here[breaks + 1] - here[breaks] > least_size // 2]).cumsum()
     latest_source_start = np.minimum(there[firsts], len(source) - least_size)
 
     run = 0
-    while run < len(firsts):
+    while run < len(firsts) and (len(here) - firsts[run]) / least_size >= threshold:
         ahead = slice(run, min(run + _LOOKAHEAD, np.searchsorted(section, section[run], "right")))
         start, ends = here[firsts[run]], here[lasts[ahead]] + 1
         source_starts = np.minimum.accumulate(latest_source_start[ahead])
@@ -69,10 +89,10 @@ def _shared_places(shingles: np.ndarray, source: np.ndarray) -> tuple[np.ndarray
 
     Of several places in the source, the one nearest to the usual shift is taken.
     """
-    order = np.argsort(source, kind="stable")
+    order = source.argsort(kind="stable")
     ordered = source[order]
-    low, high = np.searchsorted(ordered, shingles), np.searchsorted(ordered, shingles, "right")
-    here = np.flatnonzero(high > low)
+    low, high = ordered.searchsorted(shingles), ordered.searchsorted(shingles, "right")
+    [here] = (high > low).nonzero()
     low, high = low[here], high[here]
     unique = high - low == 1
     if unique.all():

@@ -14,17 +14,26 @@ content of their passages, which finds every word-for-word repeat that is left.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from logmill.llm.alignment import similar_ranges
-from logmill.llm.batches import Words, binary_array, chunked, chunks, gram_hashes
+from logmill.llm.alignment import Match, similar_ranges
+from logmill.llm.batches import (
+    Words,
+    binary_array,
+    chunked,
+    chunks,
+    flat_bytes,
+    gram_hashes,
+    list_array,
+    offsets_of,
+    ranges,
+)
 from logmill.llm.bloom import BloomFilter
 from logmill.llm.compact_windows import Windows, compact_windows
 from logmill.llm.documents import DOC_KEY, DOC_KEY_TYPE, DocumentSet, key_id, keyed_texts
@@ -32,10 +41,8 @@ from logmill.llm.intervals import merge_intervals
 from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
 from logmill.sources.scratch import materialize
 
-_PASSAGE = (
-    f"{DOC_KEY} {DOC_KEY_TYPE}, source_key {DOC_KEY_TYPE}, "
-    "start int, end int, source_start int, source_end int, similarity double"
-)
+_MATCH = "start int, end int, source_start int, source_end int, similarity double"
+_MATCH_TYPE = pa.struct(dict.fromkeys(Match._fields, pa.int32()) | {"similarity": pa.float64()})
 # Candidates are widened by so many words, as the votes thin out at the ends of a near copy.
 _MARGIN = 12
 # Intervals of one document are joined within cells of so many words.
@@ -169,7 +176,9 @@ def _meet_first_holders(windows: DataFrame) -> DataFrame:
 
 def _sweep(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """The ranges of words, on both sides, of the passages that lie in enough shared windows."""
-    pair = [DOC_KEY, "source_key"]
+    # Led by a number, the sort seldom has to compare the keys themselves.
+    collisions = collisions.withColumn("pair_hash", F.xxhash64(DOC_KEY, "source_key"))
+    pair = ["pair_hash", DOC_KEY, "source_key"]
     edges = F.array(
         F.struct(F.col("first").alias("start"), F.lit(1).alias("step")),
         F.struct((F.col("last") + 1).alias("start"), F.lit(-1).alias("step")),
@@ -185,7 +194,8 @@ def _sweep(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     )
     merged = merge_intervals(voted, pair, F.min("shift").alias("low"), F.max("shift").alias("high"))
     return merged.select(
-        *pair,
+        DOC_KEY,
+        "source_key",
         "start",
         "end",
         F.greatest(F.col("start") + F.col("low"), F.lit(0)).alias("source_start"),
@@ -194,27 +204,27 @@ def _sweep(collisions: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _verify(docs: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    schema, tail = to_arrow_schema(StructType.fromDDL(_PASSAGE)), search.shingle_words - 1
-
-    def passages(candidate: dict) -> Iterator[dict]:
-        sides = (np.frombuffer(candidate[side], np.uint32) for side in ("words", "source_words"))
-        shingles = [gram_hashes(words, search.shingle_words) for words in sides]
-        for match in similar_ranges(*shingles, search.min_shingles, search.similarity):
-            yield candidate | {
-                "start": candidate["start"] + match.start,
-                "end": candidate["start"] + match.end + tail,
-                "source_start": candidate["source_start"] + match.source_start,
-                "source_end": candidate["source_start"] + match.source_end + tail,
-                "similarity": match.similarity,
-            }
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunked(batches, "words"):
-            found = [passage for candidate in batch.to_pylist() for passage in passages(candidate)]
-            yield pa.RecordBatch.from_pylist(found, schema)
+    def shingles(slices: pa.Array) -> Iterator[np.ndarray]:
+        hashes, offsets = _run_hashes(slices, search.shingle_words)
+        return (hashes[start:end] for start, end in pairwise(offsets.tolist()))
+
+    @F.arrow_udf(f"array<struct<{_MATCH}>>")
+    def matches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for words, sources in batches:
+            for rows in chunks(pc.binary_join_element_wise(words, sources, b"")):
+                pairs = zip(shingles(words[rows]), shingles(sources[rows]))
+                found = (similar_ranges(*p, search.min_shingles, search.similarity) for p in pairs)
+                yield pa.array(map(list, found), pa.list_(_MATCH_TYPE))
 
     sourced = _fetch_words(docs, candidates, DocumentSet(_sources(candidates)), "source_")
-    return _fetch_words(docs, sourced, DocumentSet(candidates)).mapInArrow(verify, _PASSAGE)
+    fetched, tail = _fetch_words(docs, sourced, DocumentSet(candidates)), search.shingle_words - 1
+    places = [
+        (F.col(f"{side}start") + F.col(f"match.{side}{edge}") + extra).alias(side + edge)
+        for side in ("", "source_")
+        for edge, extra in (("start", 0), ("end", tail))
+    ]
+    matched = fetched.withColumn("match", F.explode(matches("words", "source_words")))
+    return matched.select(DOC_KEY, "source_key", *places, "match.similarity")
 
 
 def _still_shared(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
@@ -244,10 +254,11 @@ def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -
     """Split the windows into single passages, hashed whole, and let those meet as windows do."""
 
     @F.arrow_udf("array<long>")
-    def passage_hashes(slices: pa.Array) -> pa.Array:
-        words = (np.frombuffer(each, np.uint32) for each in slices.to_pylist())
-        hashes = [gram_hashes(each, search.min_words).view(np.int64) for each in words]
-        return pa.array(hashes, pa.list_(pa.int64()))
+    def passage_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for slices in batches:
+            for rows in chunks(slices):
+                hashes, offsets = _run_hashes(slices[rows], search.min_words)
+                yield list_array(hashes.view(np.int64), offsets)
 
     starts = windows.withColumns({"start": F.col("first"), "end": F.col("last") + 1})
     last_word = F.col("end") + (search.min_words - 1)
@@ -272,6 +283,14 @@ def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -
     )
 
 
+def _run_hashes(slices: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of ``size`` words within a slice, and where each slice's hashes begin."""
+    data, offsets = flat_bytes(slices)
+    counts = np.maximum(np.diff(offsets) // 4 - size + 1, 0)
+    hashes = gram_hashes(data.view(np.uint32), size)
+    return hashes[ranges(offsets[:-1] // 4, counts)], offsets_of(counts)
+
+
 def _sources(candidates: DataFrame) -> DataFrame:
     return candidates.select(F.col("source_key").alias(DOC_KEY))
 

@@ -42,6 +42,14 @@ def test_alignment_bridges_small_edits_but_no_new_paragraph():
     ]
 
 
+@pytest.mark.parametrize("size, expected", [(46, [(5, 51, 10, 56, 1.0)]), (45, [])])
+def test_one_unbroken_run_matches_from_the_least_size_on(size, expected):
+    source = np.arange(100, dtype=np.uint64)
+    shingles = np.r_[1_000:1_005, 10 : 10 + size, 2_000:2_005].astype(np.uint64)
+    assert list(similar_ranges(shingles, source, 46, 0.8)) == expected
+    assert list(similar_ranges(source, source, 46, 0.8)) == [(0, 100, 0, 100, 1.0)]
+
+
 def test_a_repetitive_passage_does_not_repeat_a_mere_phrase():
     phrase = np.r_[7, 100:200].astype(np.uint64)
     assert not list(similar_ranges(np.full(60, 7, np.uint64), phrase, 46, 0.8))
