@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from logmill.operators.layout import rebalance, stack
 from logmill.operators.skew import salted_join
 from logmill.sources.folder import Folder
-from logmill.sources.parquet import empty_partitions, read_parquet, staged_parquet
+from logmill.sources.parquet import STAGED, empty_partitions, read_parquet, staged_parquet
 from logmill.sources.table import as_schema, checked_label, conform, empty_frame
 from logmill.sources.views import refresh_views
 
@@ -28,7 +28,6 @@ _log = logging.getLogger(__name__)
 DATE = "date"
 # The name that Spark gives the folder of a null value.
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-_STAGED = "_staged/rows"
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,7 @@ class DatedTable:
             return
         name = f"{len(self._marks.names()) + 1:010d}-{label}"
         dated = rows.withColumn(DATE, self.date())
-        with staged_parquet(dated if arranged else rebalance(dated, DATE), self._staged, DATE):
+        with staged_parquet(dated if arranged else rebalance(dated, DATE), self.path, DATE):
             emptied = sorted(set(dates).difference(self._staged_dates()))
             mark = {"schema": rows.schema.jsonValue(), "emptied": emptied}
             self._marks.write_text(name, json.dumps(mark))
@@ -128,7 +127,7 @@ class DatedTable:
     def _publish(self, name: str, mark: dict) -> None:
         """Move in the staged folders of new dates and copy over the others; safe to do again."""
         for day in set(self._staged_dates()).difference(_dates_in(self._folder)):
-            self._folder.move(f"{_STAGED}/{DATE}={day}", f"{DATE}={day}")
+            self._folder.move(f"{STAGED}/{DATE}={day}", f"{DATE}={day}")
         schema = StructType.fromJson(mark["schema"]).add(DATE, "string")
         staged = read_parquet(self.spark, self._staged, schema)
         if self._staged_dates():
@@ -144,7 +143,7 @@ class DatedTable:
 
     @property
     def _staged(self) -> str:
-        return f"{self.path}/{_STAGED}"
+        return f"{self.path}/{STAGED}"
 
     @cached_property
     def _folder(self) -> Folder:

@@ -17,6 +17,9 @@ from logmill.sources.folder import Folder, comparable_uri
 
 _log = logging.getLogger(__name__)
 
+# Below a table, where Parquet readers don't look.
+STAGED = "_staged/rows"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read with a known schema, which keeps the type and place of partition columns."""
@@ -50,12 +53,16 @@ def empty_partitions(table: DataFrame, path: str, column: str, values: Iterable[
 
 
 @contextmanager
-def staged_parquet(rows: DataFrame, path: str, column: str) -> Iterator[None]:
-    """Keep ``rows`` at ``path``, in folders by ``column``, until the block has succeeded."""
+def staged_parquet(rows: DataFrame, table_path: str, column: str) -> Iterator[None]:
+    """Keep ``rows`` in a table's ``STAGED`` folder, by ``column``, until the block has succeeded.
+
+    Only that folder, which this call has written, is removed afterwards.
+    """
+    staged = f"{table_path}/{STAGED}"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=column)
+    writer.parquet(staged, partitionBy=column)
     yield
-    Folder(rows.sparkSession, path).remove()
+    Folder(rows.sparkSession, staged).remove()
 
 
 def refuse_own_input(rows: DataFrame, path: str) -> None:
