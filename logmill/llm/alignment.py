@@ -5,8 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from logmill.llm.batches import offsets_of
+
 # A passage spans at most this many runs of shared shingles; a longer one comes in several parts.
 _LOOKAHEAD = 4_096
+# Allowed for in sums of floats, so that a range at the very threshold is not ruled out.
+_ROUNDING = 1e-3
 
 
 class Match(NamedTuple):
@@ -26,6 +30,7 @@ def similar_ranges(
 
     A range begins and ends with shared shingles, and its counterpart has ``least_size`` too. It
     never spans a gap of half that, so a long copy doesn't swallow a new paragraph in its middle.
+    It may begin within the range before it, if it reaches further.
     """
     if min(len(shingles), len(source)) < least_size:
         return
@@ -54,25 +59,86 @@ def _join_runs(
     firsts, lasts = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(here) - 1]])
     section = np.concatenate([[False], here[breaks + 1] - here[breaks] > least_size // 2]).cumsum()
     latest_source_start = np.minimum(there[firsts], len(source) - least_size)
-
-    run = 0
-    while run < len(firsts) and (len(here) - firsts[run]) / least_size >= threshold:
+    unshared = _is_first(shingles)
+    unshared[here] = False
+    own_before, source_before = offsets_of(unshared), offsets_of(_is_first(source))
+
+    # Shared shingles raise the balance and the union lowers it. It can't fall over a similar range.
+    def balance(count: np.ndarray, place: np.ndarray, source_place: np.ndarray) -> np.ndarray:
+        return count - threshold * (own_before[place] + source_before[source_place])
+
+    closing = np.append(balance(lasts + 1, here[lasts] + 1, there[lasts] + 1), -np.inf)
+    best_ahead = np.maximum.accumulate(closing[::-1])[::-1]
+    soonest = here[lasts].searchsorted(here[firsts] + least_size - 1)
+    opening = balance(firsts, here[firsts], there[firsts]) - _ROUNDING
+
+    taken = -1
+    for run in np.flatnonzero(best_ahead[soonest] >= opening).tolist():
+        if best_ahead[taken + 1] < opening[run]:
+            continue
         ahead = slice(run, min(run + _LOOKAHEAD, np.searchsorted(section, section[run], "right")))
         start, ends = here[firsts[run]], here[lasts[ahead]] + 1
         source_starts = np.minimum.accumulate(latest_source_start[ahead])
         source_ends = np.maximum.accumulate(there[lasts[ahead]]) + 1
         source_ends = np.maximum(source_ends, source_starts + least_size)
         shared = lasts[ahead] - firsts[run] + 1
-        union = (ends - start) + (source_ends - source_starts) - shared
+        # Only first occurrences count against a range, so this never underrates its similarity.
+        union = np.maximum(source_before[source_ends] - source_before[source_starts], shared)
+        union += own_before[ends] - own_before[start]
         promising = np.flatnonzero((ends - start >= least_size) & (shared / union >= threshold))
-        for longest in promising[::-1][:2]:
-            places = start, ends[longest], source_starts[longest], source_ends[longest]
-            similarity = jaccard(shingles[slice(*places[:2])], source[slice(*places[2:])])
-            if similarity >= threshold:
-                yield Match(*map(int, places), similarity)
-                run += longest
-                break
-        run += 1
+        promising = promising[run + promising > taken]
+        if len(promising):
+            edges = np.stack([ends - start, source_starts, source_ends])[:, promising]
+            if best := _longest_similar(shingles[start:], source, edges, threshold):
+                longest = promising[best[0]]
+                places = start, ends[longest], source_starts[longest], source_ends[longest]
+                yield Match(*map(int, places), best[1])
+                taken = run + longest
+
+
+def _longest_similar(
+    shingles: np.ndarray, source: np.ndarray, edges: np.ndarray, threshold: float
+) -> tuple[int, float] | None:
+    """The last column of ``edges`` that reaches ``threshold``, and its similarity.
+
+    A column has an end in ``shingles``, and a start and an end in ``source``.
+    """
+    end, source_start, source_end = edges[:, -1]
+    if (similarity := jaccard(shingles[:end], source[source_start:source_end])) >= threshold:
+        return edges.shape[1] - 1, similarity
+    # A counterpart that is padded to the least size can move left instead of growing.
+    nested = np.split(edges, np.flatnonzero(np.diff(edges[2]) < 0) + 1, axis=1)
+    similarities = np.concatenate([_growing_jaccard(shingles, source, *each) for each in nested])
+    [reached] = (similarities >= threshold).nonzero()
+    return (reached[-1], float(similarities[reached[-1]])) if len(reached) else None
+
+
+def _growing_jaccard(
+    shingles: np.ndarray,
+    source: np.ndarray,
+    ends: np.ndarray,
+    source_starts: np.ndarray,
+    source_ends: np.ndarray,
+) -> np.ndarray:
+    """The ``jaccard`` of ranges that grow step by step, from the step at which each value joins."""
+
+    def distinct(values: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        order = steps.argsort(kind="stable")
+        return np.bincount(steps[order][_is_first(values[order])], minlength=len(ends)).cumsum()
+
+    here, there = np.arange(ends[-1]), np.arange(source_starts[-1], source_ends[-1])
+    leftwards = (-source_starts).searchsorted(-there)
+    one = shingles[here], ends.searchsorted(here, "right")
+    other = source[there], np.maximum(leftwards, source_ends.searchsorted(there, "right"))
+    union = distinct(*map(np.concatenate, zip(one, other)))
+    return (distinct(*one) + distinct(*other) - union) / union
+
+
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs at no earlier place."""
+    is_first = np.zeros(len(values), bool)
+    is_first[np.unique(values, return_index=True)[1]] = True
+    return is_first
 
 
 def jaccard(one: np.ndarray, other: np.ndarray) -> float:

@@ -50,6 +50,32 @@ def test_one_unbroken_run_matches_from_the_least_size_on(size, expected):
     assert list(similar_ranges(source, source, 46, 0.8)) == [(0, 100, 0, 100, 1.0)]
 
 
+def test_a_near_repeat_is_found_when_the_longer_ranges_from_its_start_fail():
+    passage, line, numbers = prose(1, 89), prose(2, 45), {}
+    words, source = (
+        " ".join([text, *(f"{first + n} {line}" for n in range(5))]).split()
+        for text, first in ((edited(passage, 44), 10), (passage, 20))
+    )
+    shingles = (
+        np.array([numbers.setdefault(run, len(numbers)) for run in brute_force.runs(each, 5)])
+        for each in (words, source)
+    )
+    ends = range(89, len(words) + 1, 46)
+    scores = {end: brute_force.jaccard(words[:end], source[:end]) for end in ends}
+    end = max(end for end in ends if scores[end] >= 0.8)
+    assert end < ends[-2]
+    assert list(similar_ranges(*shingles, 46, 0.8))[:1] == [(0, end - 4, 0, end - 4, scores[end])]
+
+
+def test_a_near_repeat_may_begin_within_the_one_before_it():
+    source = np.arange(70, dtype=np.uint64)
+    shingles = np.r_[0:10, 1_000:1_005, 15:55, 2_000:2_005, 60:70].astype(np.uint64)
+    assert list(similar_ranges(shingles, source, 46, 0.8)) == [
+        (0, 55, 0, 55, 50 / 60),
+        (15, 70, 15, 70, 50 / 60),
+    ]
+
+
 def test_a_repetitive_passage_does_not_repeat_a_mere_phrase():
     phrase = np.r_[7, 100:200].astype(np.uint64)
     assert not list(similar_ranges(np.full(60, 7, np.uint64), phrase, 46, 0.8))
