@@ -38,7 +38,7 @@ from logmill.llm.bloom import BloomFilter
 from logmill.llm.compact_windows import Windows, compact_windows
 from logmill.llm.documents import DOC_KEY, DOC_KEY_TYPE, DocumentSet, key_id, keyed_texts
 from logmill.llm.intervals import merge_intervals
-from logmill.operators.skew import KEY_ROWS, key_counts, salted_join
+from logmill.operators.skew import KEY_ROWS, hottest_keys, key_counts, salted_join
 from logmill.sources.scratch import materialize
 
 _MATCH = "start int, end int, source_start int, source_end int, similarity double"
@@ -89,10 +89,10 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     rows. Null, empty and short texts have no passages.
     """
     windows = materialize(_shared_windows(docs, search), "shared-windows")
-    candidates = materialize(_sweep(_meet_first_holders(windows), search), "candidates")
-    near = materialize(_verify(docs, candidates, search).distinct(), "near-passages")
-    left_over = materialize(_still_shared(windows, near, search), "left-over-windows")
-    return near.unionByName(materialize(_exact_repeats(docs, left_over, search), "exact-passages"))
+    later = _meet_first_holders(windows)
+    near = materialize(_near_repeats(docs, later, search), "near-passages")
+    targets = materialize(_uncovered(later.select(windows.columns), near, search), "open-windows")
+    return _extended(near, _exact_repeats(docs, windows, targets, search))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -170,10 +170,15 @@ def _meet_first_holders(windows: DataFrame) -> DataFrame:
         .withColumn("source_key", F.col(f"holder.{DOC_KEY}"))
         .withColumn("shift", F.col("holder.centre") - F.col("centre"))
         .where(F.col(DOC_KEY) != F.col("source_key"))
-        .select(DOC_KEY, "source_key", "shift", "first", "last")
+        .select(*windows.columns, "source_key", "shift")
     )
 
 
+def _near_repeats(docs: DataFrame, collisions: DataFrame, search: PassageSearch) -> DataFrame:
+    candidates = materialize(_sweep(collisions, search), "candidates")
+    return _verify(docs, candidates, search).distinct()
+
+
 def _sweep(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     """The ranges of words, on both sides, of the passages that lie in enough shared windows."""
     # Led by a number, the sort seldom has to compare the keys themselves.
@@ -227,31 +232,38 @@ def _verify(docs: DataFrame, candidates: DataFrame, search: PassageSearch) -> Da
     return matched.select(DOC_KEY, "source_key", *places, "match.similarity")
 
 
-def _still_shared(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows that keep a whole passage and share their hash with another document's.
+def _uncovered(windows: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The windows that don't lie, with all their words, inside one of the passages."""
+    inside = (F.col("first") >= F.col("start")) & (F.col("last") + search.min_words <= F.col("end"))
+    return _join_spans(windows, passages, inside, "left_anti", search)
+
+
+def _join_spans(
+    windows: DataFrame, spans: DataFrame, condition: Column, how: str, search: PassageSearch
+) -> DataFrame:
+    """Join windows to the spans of their document, on a condition that implies an overlap."""
+    earliest = F.greatest(F.col("start") - 2 * search.min_words, F.lit(0))
+    cells = F.explode(F.sequence(F.floor(earliest / _CELL), F.floor(F.col("end") / _CELL)))
+    spans = spans.select(F.col(DOC_KEY).alias("owner"), "start", "end", cells.alias("cell"))
+    nearby = (F.col(DOC_KEY) == F.col("owner")) & (F.floor(F.col("first") / _CELL) == F.col("cell"))
+    return windows.join(spans, nearby & condition, how)
 
-    One hash function is enough, since every passage lies in one of its windows.
-    """
-    touched = passages.select(DOC_KEY, (F.col("start") - search.min_words).alias("after"), "end")
-    cells = F.sequence(F.floor(F.col("after") / _CELL), F.floor(F.col("end") / _CELL))
-    touched = touched.select(F.col(DOC_KEY).alias("owner"), "after", "end", F.explode(cells))
-    inside = [
-        F.col(DOC_KEY) == F.col("owner"),
-        F.floor(F.col("first") / _CELL) == F.col("col"),
-        F.col("first") > F.col("after"),
-        F.col("last") < F.col("end"),
-    ]
-    alive = windows.where(F.col("function") == 0).join(touched, inside, "left_anti")
-    shared = (
-        alive.groupBy("hash")
-        .agg(F.count("*").alias(KEY_ROWS), (F.min(DOC_KEY) != F.max(DOC_KEY)).alias("is_shared"))
-        .where("is_shared")
-    )
-    return salted_join(alive, shared.select("hash"), ["hash"], "left_semi", counts=shared)
 
+def _sharing_a_hash(windows: DataFrame, targets: DataFrame) -> DataFrame:
+    """All windows that have the min-hash of a target, whether or not their own words stay."""
+    hashes = materialize(targets.select("hash").distinct(), "open-hashes")
+    counts = materialize(hottest_keys(key_counts(windows, ["hash"]), ["hash"]), "hot-hashes")
+    sharing = salted_join(windows, hashes, ["hash"], "left_semi", counts=counts)
+    return materialize(sharing, "sharing-windows")
 
-def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Split the windows into single passages, hashed whole, and let those meet as windows do."""
+
+def _exact_repeats(
+    docs: DataFrame, windows: DataFrame, targets: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Split the targets and their sources into single passages, hashed whole, and let those meet.
+
+    One hash function is enough, since every passage lies in one of its windows.
+    """
 
     @F.arrow_udf("array<long>")
     def passage_hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -260,6 +272,7 @@ def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -
                 hashes, offsets = _run_hashes(slices[rows], search.min_words)
                 yield list_array(hashes.view(np.int64), offsets)
 
+    windows = _sharing_a_hash(*(each.where(F.col("function") == 0) for each in (windows, targets)))
     starts = windows.withColumns({"start": F.col("first"), "end": F.col("last") + 1})
     last_word = F.col("end") + (search.min_words - 1)
     spans = merge_intervals(starts, [DOC_KEY]).withColumn("end", last_word)
@@ -283,6 +296,20 @@ def _exact_repeats(docs: DataFrame, windows: DataFrame, search: PassageSearch) -
     )
 
 
+def _extended(found: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add to ``found`` the passages that reach beyond all those which begin no later."""
+    order = "start", F.desc("end"), "is_new", F.isnull("source_key.doc_id"), "source_key"
+    in_order = Window.partitionBy(DOC_KEY).orderBy(*order, "source_start", "source_end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    added = (
+        found.withColumn("is_new", F.lit(False))
+        .unionByName(passages.withColumn("is_new", F.lit(True)))
+        .withColumn("reached", F.coalesce(reached, F.lit(0)))
+        .where(F.col("is_new") & (F.col("end") > F.col("reached")))
+    )
+    return found.unionByName(materialize(added.select(found.columns), "further-passages"))
+
+
 def _run_hashes(slices: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run of ``size`` words within a slice, and where each slice's hashes begin."""
     data, offsets = flat_bytes(slices)

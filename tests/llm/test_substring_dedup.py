@@ -17,6 +17,11 @@ def edited(text: str, *places: int) -> str:
     return " ".join("edit" if n in places else word for n, word in enumerate(text.split()))
 
 
+def removed_ranges(spark, texts: list[str]) -> list[list[tuple[int, int]]]:
+    rows = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    return [list(map(tuple, row.removed)) for row in rows]
+
+
 @pytest.mark.parametrize("text", [prose(1, 400), "a b c " * 130, "a " * 400], ids=lambda t: t[:5])
 def test_each_passage_lies_in_one_window_which_has_its_min_hash(text):
     words = text.split()
@@ -117,6 +122,18 @@ def test_planted_repeats_go_and_their_first_copy_and_near_misses_stay(spark, tmp
     assert [row.source_ids for row in rows[first:]] == [[4], [3]] + [[2]] * 31
 
 
+def test_an_exact_repeat_is_found_where_it_overlaps_a_removed_passage(spark):
+    texts, expected = [], []
+    for n in range(0, 80, 10):
+        passage, tail = prose(n, 80), prose(n + 1, 10)
+        overlap = " ".join([*passage.split()[-45:], tail])
+        texts += [passage, f"{passage} {tail}", f"{prose(n + 2, 20)} {overlap}"]
+        expected += [[], [(0, 80)], [(20, 75)]]
+        texts += [f"{passage} {tail} {prose(n + 3, 5)}"]
+        expected += [[(0, 90)]]
+    assert removed_ranges(spark, texts) == expected
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark, monkeypatch):
     monkeypatch.setattr("logmill.llm.documents.MAX_BROADCAST_KEYS", 0)
     text = prose(1, 60)
