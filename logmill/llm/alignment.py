@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from logmill.llm.batches import offsets_of
+from logmill.llm.batches import offsets_of, ranges
 
 # A passage spans at most this many runs of shared shingles; a longer one comes in several parts.
 _LOOKAHEAD = 4_096
@@ -47,6 +47,27 @@ def similar_ranges(
         yield Match(int(here[0]), int(here[-1]) + 1, int(there[0]), int(there[-1]) + 1, 1.0)
 
 
+def possible_ranges(
+    shingles: np.ndarray, seen: np.ndarray, least_size: int, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Ranges that hold all ``similar_ranges`` with any source that shares only places in ``seen``.
+
+    A range can't be more similar than the share of its shingles that are seen. Counting each of
+    the others only where it first occurs keeps that an upper bound on repetitive text.
+    """
+    weights = -threshold * _is_first(shingles).astype(float)
+    weights[seen] = 1 - threshold
+    balance = np.concatenate([[0], weights.cumsum()])
+    for places in np.split(seen, np.flatnonzero(np.diff(seen) > max(least_size // 2, 1)) + 1):
+        if places[-1] + 1 - places[0] < least_size:
+            continue
+        best_ahead = np.maximum.accumulate(balance[places + 1][::-1])
+        ends = places[::-1][best_ahead.searchsorted(balance[places] - _ROUNDING)] + 1
+        large = ends - places >= least_size
+        ends, firsts = np.unique(np.maximum.accumulate(ends[large]), return_index=True)
+        yield from zip(places[large][firsts].tolist(), ends.tolist())
+
+
 def _join_runs(
     shingles: np.ndarray,
     source: np.ndarray,
@@ -153,18 +174,21 @@ def jaccard(one: np.ndarray, other: np.ndarray) -> float:
 def _shared_places(shingles: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the shingles that the source has too stand, here and there.
 
-    Of several places in the source, the one nearest to the usual shift is taken.
+    Of several places in the source, the one nearest to the most common shift is taken.
     """
     order = source.argsort(kind="stable")
     ordered = source[order]
     low, high = ordered.searchsorted(shingles), ordered.searchsorted(shingles, "right")
     [here] = (high > low).nonzero()
     low, high = low[here], high[here]
-    unique = high - low == 1
-    if unique.all():
+    counts = high - low
+    if (counts == 1).all():
         return here, order[low]
 
-    shift = int(np.median((order[low] - here)[unique])) if unique.any() else 0
+    once = _is_first(low)
+    all_shifts = order[ranges(low[once], counts[once])] - here[once].repeat(counts[once])
+    shifts, votes = np.unique(all_shifts, return_counts=True)
+    shift = min(shifts[votes == votes.max()].tolist(), key=abs)
     expected = np.clip(here + shift, 0, len(source) - 1)
     by_shingle_and_place = np.searchsorted(ordered, ordered) * len(source) + order
     above = np.searchsorted(by_shingle_and_place, low * len(source) + expected)

@@ -8,8 +8,12 @@
 4. Only the words of the candidates are fetched, and their true similarity is measured.
 
 The first holder of a min-hash may share no more than a phrase with the others, and so hide them
-from one another. The windows that are still shared after step 4 are therefore split by the exact
-content of their passages, which finds every word-for-word repeat that is left.
+from one another. A window therefore stays open while it has a word that is not yet removed, and
+that could be, going by the shingles that earlier documents have.
+
+5. Open windows and their sources are split by the exact content of their passages, which finds
+   every word-for-word repeat that is left.
+6. Those still open meet all earlier holders of their min-hash, and go through steps 3 and 4 again.
 """
 
 from collections.abc import Iterator
@@ -22,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmill.llm.alignment import Match, similar_ranges
+from logmill.llm.alignment import Match, possible_ranges, similar_ranges
 from logmill.llm.batches import (
     Words,
     binary_array,
@@ -47,6 +51,8 @@ _MATCH_TYPE = pa.struct(dict.fromkeys(Match._fields, pa.int32()) | {"similarity"
 _MARGIN = 12
 # Intervals of one document are joined within cells of so many words.
 _CELL = 1_024
+# Open windows meet their sources in batches, each so many times as large as all before it.
+_BATCH_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -90,9 +96,27 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """
     windows = materialize(_shared_windows(docs, search), "shared-windows")
     later = _meet_first_holders(windows)
-    near = materialize(_near_repeats(docs, later, search), "near-passages")
-    targets = materialize(_uncovered(later.select(windows.columns), near, search), "open-windows")
-    return _extended(near, _exact_repeats(docs, windows, targets, search))
+    collisions = later.withColumns({"low": F.col("shift"), "high": F.col("shift")})
+    found = materialize(_near_repeats(docs, collisions, search), "near-passages")
+
+    targets = materialize(_uncovered(later.select(windows.columns), found, search), "open-windows")
+    spans = _words_around(docs, _sharing_a_hash(windows, targets), search)
+    seen = _seen_shingles(spans, search)
+    possible = _possible_spans(spans, seen, search)
+    targets = _still_open(targets, possible, found, search)
+    if targets.isEmpty():
+        return found
+    found = _extended(found, _exact_repeats(docs, windows, targets, search))
+
+    targets = _still_open(targets, possible, found, search)
+    targets = materialize(_with_origins(targets, seen, search.min_shingles // 2, search), "targets")
+    sources = _with_origins(_sharing_a_hash(windows, targets), seen, 0, search)
+    for holders in _holder_batches(sources):
+        found = _extended(found, _near_repeats(docs, _meet_holders(targets, holders), search))
+        targets = _still_open(targets, possible, found, search)
+        if targets.isEmpty():
+            break
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -174,6 +198,51 @@ def _meet_first_holders(windows: DataFrame) -> DataFrame:
     )
 
 
+def _holder_batches(windows: DataFrame) -> Iterator[DataFrame]:
+    """Every holder of each hash, with its outermost places, in batches of growing size.
+
+    Most of a large group of near copies is settled by a few holders, and never meets the others.
+    A document is in one batch with all its hashes, so that its votes add up. Of equal texts, the
+    first stands for all.
+    """
+    holders = windows.groupBy("hash", f"{DOC_KEY}.text_hash").agg(
+        F.min(_rank(DOC_KEY))["key"].alias("source_key"),
+        F.min("centre").alias("low"),
+        F.max("centre").alias("high"),
+        F.flatten(F.collect_set("origins")).alias("source_origins"),
+    )
+    itself = F.array(F.xxhash64("source_key"))
+    holders = holders.withColumn("source_origins", F.array_union("source_origins", itself))
+    holders = materialize(holders.drop("text_hash"), "holders")
+    most = key_counts(holders, ["hash"]).agg(F.max(KEY_ROWS)).first()[0] or 0
+    bounds = [most]
+    while bounds[-1]:
+        bounds.append(bounds[-1] // _BATCH_GROWTH if bounds[-1] > 4 * _BATCH_GROWTH else 0)
+    for start, end in pairwise(reversed(bounds)):
+        yield holders.where(F.pmod(F.xxhash64("source_key"), F.lit(most)).between(start, end - 1))
+
+
+def _meet_holders(windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Pair each window with the earlier holders of its hash, at shifts from ``low`` to ``high``.
+
+    A match also shares a shingle that is half a shortest passage or more from the centre, and so
+    its origin. Joining on that as well keeps apart documents with only a short line in common.
+    """
+    key = ["hash", "origin"]
+    windows = windows.withColumn("origin", F.explode("origins"))
+    holders = holders.withColumn("origin", F.explode("source_origins"))
+    return (
+        salted_join(windows, holders, key, "inner", counts=key_counts(windows, key))
+        .where(F.col("origin") == F.array_min(F.array_intersect("origins", "source_origins")))
+        .where(_rank("source_key") < _rank(DOC_KEY))
+        .withColumns({edge: F.col(edge) - F.col("centre") for edge in ("low", "high")})
+    )
+
+
+def _rank(key: str) -> Column:
+    return F.struct(F.isnull(key_id(key)).alias("is_last"), F.col(key).alias("key"))
+
+
 def _near_repeats(docs: DataFrame, collisions: DataFrame, search: PassageSearch) -> DataFrame:
     candidates = materialize(_sweep(collisions, search), "candidates")
     return _verify(docs, candidates, search).distinct()
@@ -191,13 +260,13 @@ def _sweep(collisions: DataFrame, search: PassageSearch) -> DataFrame:
     in_order = Window.partitionBy(*pair).orderBy("start")
     voted = (
         collisions.repartition(*pair)
-        .select(*pair, "shift", F.inline(edges))
+        .select(*pair, "low", "high", F.inline(edges))
         .withColumn("votes", F.sum("step").over(in_order))
         .withColumn("end", F.lead("start").over(in_order) + (search.min_words - 1 + _MARGIN))
         .where(F.col("votes") >= search.votes)
         .withColumn("start", F.greatest(F.col("start") - _MARGIN, F.lit(0)))
     )
-    merged = merge_intervals(voted, pair, F.min("shift").alias("low"), F.max("shift").alias("high"))
+    merged = merge_intervals(voted, pair, F.min("low").alias("low"), F.max("high").alias("high"))
     return merged.select(
         DOC_KEY,
         "source_key",
@@ -238,13 +307,124 @@ def _uncovered(windows: DataFrame, passages: DataFrame, search: PassageSearch) -
     return _join_spans(windows, passages, inside, "left_anti", search)
 
 
+def _words_around(docs: DataFrame, windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """The spans that a shortest passage and its margin reach from the centres, with ``words``."""
+    centre, reach = F.col("centre"), search.min_words + _MARGIN
+    around = {"start": F.greatest(centre - reach, F.lit(0)), "end": centre + reach}
+    spans = materialize(merge_intervals(windows.withColumns(around), [DOC_KEY]), "spans")
+    return materialize(_fetch_words(docs, spans, DocumentSet(spans)), "span-words")
+
+
+def _seen_shingles(spans: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``places`` in each span whose shingles an earlier document has, by their ``origin``.
+
+    The origin of a shingle is a hash of its first holder's key.
+    """
+
+    def shingle_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches, "words"):
+            hashes, _ = _run_hashes(batch["words"], search.shingle_words)
+            yield pa.record_batch({"hash": hashes.view(np.int64)})
+
+    counts = key_counts(spans.select("words").mapInArrow(shingle_hashes, "hash long"), ["hash"])
+    shared = materialize(counts.where(F.col(KEY_ROWS) > 1), "shared-shingles")
+    screen = spans.sparkSession.sparkContext.broadcast(BloomFilter.of(shared, "hash"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches, "words"):
+            hashes, offsets = _run_hashes(batch["words"], search.shingle_words)
+            passed = np.arange(len(hashes))[screen.value.may_contain(hashes)]
+            rows = offsets.searchsorted(passed, "right") - 1
+            owners = batch.select([DOC_KEY, "start"]).take(rows).columns
+            yield pa.record_batch(
+                [*owners, hashes[passed].view(np.int64), (passed - offsets[rows]).astype(np.int32)],
+                [DOC_KEY, "start", "hash", "centre"],
+            )
+
+    schema = f"{DOC_KEY} {DOC_KEY_TYPE}, start int, hash long, centre int"
+    stretch = F.floor(F.col("centre") / search.min_shingles).alias("stretch")
+    seen = (
+        _meet_first_holders(spans.mapInArrow(shingles, schema))
+        .groupBy(DOC_KEY, "start", F.xxhash64("source_key").alias("origin"), stretch)
+        .agg(F.collect_list("centre").alias("places"))
+    )
+    return materialize(seen.drop("stretch"), "seen-shingles")
+
+
+def _with_origins(
+    windows: DataFrame, seen: DataFrame, distance: int, search: PassageSearch
+) -> DataFrame:
+    """Add the ``origins`` of the shingles around each centre, from ``distance`` places away on."""
+    start, end, centre = map(F.col, ("start", "end", "centre"))
+    edges = {"start": start + F.array_min("places"), "end": start + F.array_max("places") + 1}
+    reach = search.min_words + _MARGIN
+    before = (start <= centre - distance) & (end > centre - reach)
+    after = (start <= centre + reach) & (end > centre + distance)
+    joined = _join_spans(windows, seen.withColumns(edges), before | after, "left", search)
+    return joined.groupBy(*windows.columns).agg(F.collect_set("origin").alias("origins"))
+
+
+def _possible_spans(spans: DataFrame, seen: DataFrame, search: PassageSearch) -> DataFrame:
+    """The words of the spans that have enough seen shingles around them to repeat a passage.
+
+    This spares the holders of a common line, with text of their own around it, from meeting in
+    pairs.
+    """
+
+    @F.arrow_udf("array<array<int>>")
+    def possible(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for words, seen in batches:
+            for rows in chunks(words):
+                hashes, offsets = _run_hashes(words[rows], search.shingle_words)
+                places = (each.values.to_numpy() for each in seen[rows])
+                pairs = zip(np.split(hashes, offsets[1:-1]), places)
+                found = (possible_ranges(*p, search.min_shingles, search.similarity) for p in pairs)
+                yield pa.array(map(list, found), pa.list_(pa.list_(pa.int32())))
+
+    seen_before = (
+        seen.groupBy(DOC_KEY, "start")
+        .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("seen"))
+        .where(F.array_max("seen") - F.array_min("seen") + 1 >= search.min_shingles)
+    )
+    start, edges, tail = F.col("start"), F.col("edges"), search.shingle_words - 1
+    return materialize(
+        spans.join(seen_before.hint("shuffle_hash"), [DOC_KEY, "start"])
+        .withColumn("edges", F.explode(possible("words", "seen")))
+        .select(DOC_KEY, (start + edges[0]).alias("start"), (start + edges[1] + tail).alias("end")),
+        "possible-spans",
+    )
+
+
+def _still_open(
+    windows: DataFrame, possible: DataFrame, found: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The windows with a word that is in a ``possible`` span, and in none of the ``found``."""
+
+    def edges(spans: DataFrame, name: str) -> DataFrame:
+        steps = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1))
+        return spans.select(DOC_KEY, steps.alias("start", name))
+
+    in_order = Window.partitionBy(DOC_KEY).orderBy("start")
+    depths = {name: F.sum(name).over(in_order) for name in ("possible", "found")}
+    gaps = (
+        edges(possible, "possible")
+        .unionByName(edges(found, "found"), allowMissingColumns=True)
+        .fillna(0, list(depths))
+        .withColumns(depths | {"end": F.lead("start").over(in_order)})
+        .where((F.col("possible") > 0) & (F.col("found") == 0) & (F.col("start") < F.col("end")))
+    )
+    overlaps = (F.col("first") < F.col("end")) & (F.col("last") + search.min_words > F.col("start"))
+    return materialize(_join_spans(windows, gaps, overlaps, "left_semi", search), "open-windows")
+
+
 def _join_spans(
     windows: DataFrame, spans: DataFrame, condition: Column, how: str, search: PassageSearch
 ) -> DataFrame:
-    """Join windows to the spans of their document, on a condition that implies an overlap."""
-    earliest = F.greatest(F.col("start") - 2 * search.min_words, F.lit(0))
-    cells = F.explode(F.sequence(F.floor(earliest / _CELL), F.floor(F.col("end") / _CELL)))
-    spans = spans.select(F.col(DOC_KEY).alias("owner"), "start", "end", cells.alias("cell"))
+    """Join windows to the spans of their document, on a condition that implies they are near."""
+    reach = 2 * search.min_words + _MARGIN
+    low, high = F.greatest(F.col("start") - reach, F.lit(0)), F.col("end") + reach
+    cells = F.explode(F.sequence(F.floor(low / _CELL), F.floor(high / _CELL)))
+    spans = spans.withColumnRenamed(DOC_KEY, "owner").withColumn("cell", cells)
     nearby = (F.col(DOC_KEY) == F.col("owner")) & (F.floor(F.col("first") / _CELL) == F.col("cell"))
     return windows.join(spans, nearby & condition, how)
 

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logmill.llm.alignment import similar_ranges
+from logmill.llm.alignment import possible_ranges, similar_ranges
 from logmill.llm.batches import Words
 from logmill.llm.compact_windows import compact_windows
 from logmill.llm.queries import deduplicated_passages
@@ -134,6 +134,36 @@ def test_an_exact_repeat_is_found_where_it_overlaps_a_removed_passage(spark):
     assert removed_ranges(spark, texts) == expected
 
 
+def test_near_copies_are_found_behind_earlier_fragments_and_variants(spark):
+    texts, expected = [], []
+    for n in range(9):
+        passage = prose(n, 89)
+        head, tail = " ".join(passage.split()[:44]), " ".join(passage.split()[45:])
+        stays = [
+            [head, tail, passage],
+            [edited(passage, 20, 32, 44, 56, 68).replace("edit", "other"), passage],
+            [f"{tail} {prose(100 + n, 200)} {head} {prose(200 + n, 200)} {passage}"],
+        ][n % 3]
+        goes = [edited(passage, 44).replace("edit", f"edit{k}") for k in range(1 if n else 200)]
+        texts += stays + goes
+        expected += [[]] * len(stays) + [[(0, 89)]] * len(goes)
+    assert removed_ranges(spark, texts) == expected
+
+
+def test_possible_ranges_hold_every_match_but_no_lone_common_line():
+    chance, matched = np.random.default_rng(0), 0
+    for _ in range(300):
+        source = np.resize(np.arange(chance.integers(10, 150), dtype=np.uint64), 150)
+        shingles = source.copy()
+        shingles[chance.integers(0, 150, 20)] = chance.integers(1_000, 1_020, 20)
+        possible = list(possible_ranges(shingles, np.flatnonzero(shingles < 1_000), 46, 0.8))
+        for match in similar_ranges(shingles, source, 46, 0.8):
+            assert any(start <= match.start and match.end <= end for start, end in possible)
+            matched += 1
+    assert matched > 100
+    assert not list(possible_ranges(np.arange(200), np.r_[50:90, 110:115], 46, 0.8))
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark, monkeypatch):
     monkeypatch.setattr("logmill.llm.documents.MAX_BROADCAST_KEYS", 0)
     text = prose(1, 60)
