@@ -3,7 +3,8 @@
 This follows Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's
 ratio is smoothed with a Gaussian, and two-means clustering sets the threshold between content and
 the rest. The content lines then select a region of the page. It takes in the lines that are marked
-up as they are, so that a short heading or closing line is not lost to the smoothing.
+up as they are, so that a short heading or closing line is not lost to the smoothing, and the
+neighbouring boxes that have content paragraphs of their own.
 """
 
 from collections import Counter
@@ -54,10 +55,15 @@ def extract(html: str, sigma: float = 1.0) -> str:
         return ""
 
     smooth = smoothed(np.sqrt(ratios), sigma)
-    content = (smooth >= cluster_threshold(smooth[ratios > 0])) & (ratios > 0)
+    threshold = cluster_threshold(smooth[ratios > 0])
+    content = (smooth >= threshold) & (ratios > 0)
     titles, subtitles = (np.flatnonzero(usable & (tags == tag)) for tag in ("h1", "h2"))
     container = _main_container(lines, plain * content, titles if len(titles) else subtitles)
-    region = _from_title(_region(lines, blocks, container, plain * content) & usable, titles, plain)
+    region = _region(lines, blocks, container, plain * content)
+    # A line that only the smoothing lifts over the threshold doesn't speak for its box.
+    dense = content & (np.sqrt(ratios) >= threshold)
+    region |= _neighbours(lines, blocks, container, content, dense, titles)
+    region = _from_title(region & usable, titles, plain)
     return "\n\n".join(lines[place].text for place in np.flatnonzero(region))
 
 
@@ -155,6 +161,48 @@ def _region(
     return region
 
 
+def _neighbours(
+    lines: list[Line],
+    blocks: list[Block],
+    container: Block,
+    content: np.ndarray,
+    dense: np.ndarray,
+    titles: np.ndarray,
+) -> np.ndarray:
+    """The prose and content of the boxes that carry the article on with a ``dense`` paragraph.
+
+    Such a box is in the container, or in an element around it or around the title. It is neither
+    ahead of the title nor outside the container's landmark, and is no article of its own.
+    """
+    around, outer = {container}, container
+    while outer.parent and not outer.is_landmark:
+        around.add(outer := outer.parent)
+    title = titles[0] if len(titles) and titles[0] < container.end else -1
+    # Each block's box, and whether only prose and wrappers of the whole box lead to it.
+    boxes: dict[Block, tuple[Block, bool]] = {}
+    for block in blocks:
+        if block in around or block.is_landmark:
+            continue
+        if block.parent in around and block.tag not in _PARTS:
+            boxes[block] = block, True
+            if block.first <= title < block.end:
+                around.add(block)
+        elif block.parent in boxes:
+            box, is_prose = boxes[block.parent]
+            wraps = (block.first, block.end) == (box.first, box.end)
+            boxes[block] = box, is_prose and (wraps or block.tag in _PROSE)
+
+    placed = [boxes.get(line.block, (None, False)) for line in lines]
+    kept = {
+        box
+        for line, (box, is_prose), is_dense in zip(lines, placed, dense)
+        if is_dense and is_prose and box.end > title
+        if line.block.tag in _PARTS or line.block.end - line.block.first > 1
+    }
+    in_kept, is_prose = np.array([(box in kept, is_prose) for box, is_prose in placed]).T
+    return in_kept & (is_prose | content)
+
+
 def _from_title(region: np.ndarray, titles: np.ndarray, chars: np.ndarray) -> np.ndarray:
     """Begin the region at its title, which may stand a few lines ahead of it."""
     start = region.argmax()

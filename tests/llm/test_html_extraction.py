@@ -50,6 +50,25 @@ def test_the_whole_article_and_nothing_else_is_found_with(layout):
     assert extract(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("lead_size", [1, 2])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{title}<div class=lead>{lead}</div><div class=body>{body}</div>",
+        "{title}<div>{lead}</div><div>{body}</div>",
+        "<main>{title}<div class=lead>{lead}</div><div><div class=body>{body}</div></div></main>",
+        "<div>{title}<div>{lead}</div></div><aside>{lead}</aside><section>{body}</section>",
+    ],
+)
+def test_an_article_split_over_unlike_boxes_is_kept_whole(layout, lead_size):
+    texts = [*(prose(n, 70) for n in range(5)), "The end."]
+    parts = [f"<p>{text}</p>" for text in texts]
+    lead, body = "".join(parts[:lead_size]), "".join(parts[lead_size:])
+    article = layout.format(title="<h1>A title</h1>", lead=lead, body=body)
+    page = f"<ul>{LINKS}</ul>{article}<div>{COMMENTS}</div><div>{NOTICE}</div>"
+    assert extract(page).split("\n\n") == ["A title", *texts]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
