@@ -70,9 +70,13 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of strong findings, their digest, and the spans of all findings."""
+    """Each document's counts of strong findings, their digest, and the spans of all findings.
+
+    The span of a strong finding is its whole match, which for an assignment includes the name.
+    """
     docs = Dataset(spark, data_dir).table("documents")
     kind_order = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
+    start = F.when(F.col("strong"), F.col("match_start")).otherwise(F.col("start"))
     span = F.struct("start", kind_order, F.concat_ws(":", "kind", "start", "end").alias("text"))
     counts = {f"n_{d.kind}": F.count_if(F.col("kind") == d.kind) for d in DETECTORS if d.strong}
 
@@ -81,6 +85,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = (
         find_secrets(docs)
+        .withColumn("start", start)
         .groupBy(DOC_KEY)
         .agg(
             *[count.alias(name) for name, count in counts.items()],

@@ -54,7 +54,7 @@ def strong_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in detectors
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

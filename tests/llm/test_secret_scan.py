@@ -40,6 +40,14 @@ def test_strong_findings_agree_with_python_s_own_patterns(spark, tmp_path, texts
         assert brute_force.sha256(",".join(strong)) == row.base_sha256
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    rows = enumerate([f'😀 Token = "{HEX}"', f"api_key:{ACCESS_ID}", "password = 1234567"])
+    found = document_secrets(spark, dataset(tmp_path, documents=documents(spark, rows)))
+    spans = ["assign:2:43,hex:11:43", "assign:0:28,access:8:28", ""]
+    expected = [(n, brute_force.sha256(each), each) for n, each in enumerate(spans)]
+    assert bag(found.select("doc_id", "base_sha256", "spans")) == bag(expected)
+
+
 def test_weak_parts_are_reported_beside_a_complement(spark):
     texts = [
         f"😀 {ACCESS_ID}\n{RANDOM_KEY}",
