@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -172,5 +174,20 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark, monkeypa
     assert bag(cleaned) == bag([(None, ""), (1, text), (1, text), (2, ""), rows[-1]])
 
 
+def test_the_search_leaves_no_shuffle_files_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        return {name for name in disk.getAllFiles().mkString(",").split(",") if "shuffle_" in name}
+
+    earlier, passage = shuffle_files(), prose(1, 60)
+    passages = repeated_passages(documents(spark, [(1, passage), (2, f"new {passage}")]))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert bag(passages.select("doc_key.doc_id", "start", "end")) == bag([(2, 1, 61)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
