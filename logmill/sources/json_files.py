@@ -17,6 +17,13 @@ from logmill.session import session_settings
 from logmill.sources.folder import Folder
 from logmill.sources.scratch import scratch_path
 
+# On a mounted disk Hadoop puts a checksum file beside each file, which doubles the cost of small
+# ones. These options of a single write leave it out; other file systems ignore them.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_json(
     spark: SparkSession, path: str, schema: StructType | None, *, whole_files: bool
@@ -70,7 +77,8 @@ def unpack_files(files: DataFrame, path: str) -> None:
     # Creating a file costs far more than its few bytes suggest, so all cores get a share.
     tasks = max(spark.sparkContext.defaultParallelism, len(files.inputFiles()))
     contents = files.repartition(tasks, "file_id").select("snapshot", "content")
-    contents.write.option("maxRecordsPerFile", 1).partitionBy("snapshot").mode("append").text(path)
+    writer = contents.write.options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES)
+    writer.partitionBy("snapshot").mode("append").text(path)
 
 
 def _other_columns(rows: DataFrame, column: str) -> list[str]:

@@ -13,6 +13,8 @@ from logmill.sources.scratch import scratch_path
 _MEGABYTE = 1024**2
 # A backlog is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 1024**3
+# A task reads about so much of a full batch of JSON files at most.
+_TASK_BYTES = 1024**3
 
 
 def batch_partitions(spark: SparkSession, backlog_bytes: int) -> int:
@@ -44,7 +46,9 @@ def watch_json_files(
     Folders named ``column=value`` fill that column of the schema.
     """
     options = {"multiLine": True, "maxBytesPerTrigger": batch_bytes, **STRICT_JSON}
-    return spark.readStream.schema(schema).options(**options).json(path)
+    # Spark reckons 4 MB for opening a file, and would start a task for every few small ones.
+    tasks = max(4 * spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _TASK_BYTES))
+    return spark.readStream.schema(schema).options(**options).json(path).coalesce(tasks)
 
 
 def replay_in_order(

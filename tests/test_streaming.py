@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from logmill.queries import streams_sql
 from logmill.queries.dataset import SCHEMAS, dated_copy
 from logmill.record import current_run_time
+from logmill.session import session_settings
 from logmill.sources.json_files import unpack_files
 from logmill.sources.streams import replay_in_order, watch_parquet
 from logmill.streaming.cleaning import CleanLogStream
@@ -88,6 +89,25 @@ def test_each_delivered_file_is_counted_once(spark, tmp_path, folder):
     assert_matches_sql(summary, streams_sql.FILE_SUMMARY, tmp_path)
 
 
+def test_many_small_files_take_few_tasks_and_no_further_files(spark, tmp_path, folder):
+    inbox, tasks = tmp_path / "inbox", []
+
+    class Observed(FileSummary):
+        def store(self, batch, label):
+            tasks.append(batch.rdd.getNumPartitions())
+            super().store(batch, label)
+
+    most_tasks = max(64, 4 * spark.sparkContext.defaultParallelism)
+    files = [(n, "raw", as_json(Log(f"id-{n}"))) for n in range(3 * most_tasks)]
+    unpack_files(frame(spark, files, "log_files"), str(inbox))
+    stream = watch_snapshot_files(spark, str(inbox))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        summary = Observed(spark, folder, RUN_TIME).catch_up(stream, 2)
+    assert [row.total_logs for row in summary.collect()] == [len(files)]
+    assert len(list((inbox / "snapshot=raw").iterdir())) == len(files)
+    assert 0 < sum(tasks) <= most_tasks
+
+
 def test_clean_rows_are_withdrawn_when_their_id_comes_again(spark, tmp_path, folder):
     job = feed_with_a_stop(partial(CleanLogStream, spark, folder, RUN_TIME), tmp_path, IN_ORDER, 2)
     assert_matches_sql(job.result(), streams_sql.CLEAN_FEED, tmp_path)
